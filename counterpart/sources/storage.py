@@ -1,0 +1,62 @@
+"""Listing and moving paths on whichever file system Spark is configured for. Nothing here deletes."""
+
+import re
+import uuid
+from collections.abc import Iterator
+
+from pyspark.sql import SparkSession
+
+# Where replaced output is kept. Spark's readers pass over names that start with an underscore.
+SUPERSEDED_FOLDER = "_superseded"
+
+
+def join(folder: str, *names: str) -> str:
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def escape_glob(path: str) -> str:
+    """The path in a form that Spark's readers take literally instead of as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
+def stays_inside(relative: str) -> bool:
+    """Whether a relative path that came from data names something below its folder."""
+    return all(part not in ("", ".", "..") for part in relative.split("/"))
+
+
+class FileSystem:
+    """The Hadoop file system that holds ``location``."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._path(str(location)).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._files.exists(self._path(path))
+
+    def find(self, folder: str, pattern: str) -> Iterator[str]:
+        """The paths below ``folder`` that match a glob pattern, in order of name."""
+        for status in self._files.globStatus(self._path(join(escape_glob(folder), pattern))) or []:
+            yield status.getPath().toString()
+
+    def make_folder(self, path: str) -> None:
+        if not self._files.mkdirs(self._path(path)):
+            raise OSError(f"could not create {path}")
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder, refusing to replace anything."""
+        destination = self._path(target)
+        if self._files.exists(destination):
+            raise FileExistsError(target)
+        self._files.mkdirs(destination.getParent())
+        if not self._files.rename(self._path(source), destination):
+            raise OSError(f"could not move {source} to {target}")
+
+    def set_aside(self, folder: str, name: str) -> None:
+        """Make room for a new ``folder/name``, keeping what is there below ``folder/_superseded``."""
+        if self.exists(join(folder, name)):
+            self.move(join(folder, name), join(folder, SUPERSEDED_FOLDER, unique_name(name)))
+
+
+def unique_name(label: str) -> str:
+    return f"{label}-{uuid.uuid4().hex[:12]}"
