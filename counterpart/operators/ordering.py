@@ -103,4 +103,4 @@ def _with_carries(slices: DataFrame, carries: DataFrame, group: Sequence[str]) -
     carried = [f"carry.{quote(name)}" for name in carries.columns if name not in shared]
     same = all_of(F.equal_null(f"row.{name}", f"carry.{name}") for name in quote_all(shared))
     joined = slices.alias("row").join(broadcast_if_small(materialize(carries)).alias("carry"), same)
-    return joined.select("row.*", *carried)
+    return joined.select("row.*", *carried).drop(_SLICE)

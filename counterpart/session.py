@@ -1,0 +1,20 @@
+"""Spark settings that suit this library. It works without them and never changes a session it is given."""
+
+from pyspark.sql import SparkSession
+
+RECOMMENDED_SETTINGS = {
+    # The JVM does not compile methods above 8000 bytes, which a comparison of many columns can exceed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job over many datasets needs more generated classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Let Spark remove a checkpoint once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression slows down building plans with many columns.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+
+def session_builder(app_name: str = "counterpart") -> SparkSession.Builder:
+    """A builder with the recommended settings. The master and the checkpoint folder are left to the cluster."""
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)

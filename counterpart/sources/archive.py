@@ -102,4 +102,7 @@ def restore_files(
         if not storage.stays_inside(relative):
             raise ValueError(f"the archive names a file outside its root: {relative!r}")
         files.move(written, storage.join(folder, relative))
-    return Directories(*(storage.join(folder, name) for name in ("root1", "root2", "manifest")))
+    restored = Directories(*(storage.join(folder, name) for name in ("root1", "root2", "manifest")))
+    if manifest_lines is not None:
+        files.touch(storage.join(restored.manifest_folder, MANIFEST_FILE))
+    return restored

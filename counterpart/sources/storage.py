@@ -43,6 +43,10 @@ class FileSystem:
         if not self._files.mkdirs(self._path(path)):
             raise OSError(f"could not create {path}")
 
+    def touch(self, path: str) -> None:
+        """Create an empty file unless the path exists."""
+        self._files.createNewFile(self._path(path))
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, refusing to replace anything."""
         destination = self._path(target)
