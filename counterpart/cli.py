@@ -8,15 +8,15 @@ from pyspark.sql import SparkSession
 
 from counterpart.functions.rules import EXACT
 from counterpart.operators import intake
-from counterpart.plans.concurrency import DEFAULT_PARALLELISM
 from counterpart.plans.directories import PREVIEW_ROWS, compare_directories, compare_directories_by_key
 from counterpart.plans.resumable import resume_comparison
 from counterpart.plans.tables import ERROR, MATCH, compare_tables, compare_tables_by_key
-from counterpart.session import session_builder
+from counterpart.runtime.concurrency import DEFAULT_PARALLELISM
+from counterpart.runtime.session import session_builder
+from counterpart.runtime.storage import join
+from counterpart.runtime.workspace import scratch_folder, store
 from counterpart.sources.archive import capture_lines
 from counterpart.sources.manifest import OK, read_manifest_file
-from counterpart.sources.storage import join
-from counterpart.sources.workspace import scratch_folder, store
 
 log = logging.getLogger(__name__)
 

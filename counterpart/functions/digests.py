@@ -8,25 +8,36 @@ from pyspark.sql import functions as F
 from counterpart.functions.names import quote_all
 
 _SAMPLE_RESOLUTION = 1 << 30
+# A hash is added up in pieces of this many bits, so that two trillion rows cannot overflow a 64-bit sum.
+_PIECE_BITS = 22
 
 
-def row_hashes(names: Sequence[str]) -> list[Column]:
-    """Two independent 64-bit hashes of the named columns, widened so that any number of them can be added.
+def row_hash(names: Sequence[str]) -> Column:
+    """A 64-bit hash of the named columns.
 
     ``xxhash64`` passes over nulls, so each column is preceded by whether it is null; otherwise a
     value could move to an empty neighbour unnoticed. All NaNs hash alike, and so do both zeros.
     """
-    parts = [part for name in quote_all(names) for part in (F.isnull(name), F.col(name))]
-    return [F.xxhash64(F.lit(seed), *parts).cast("decimal(28,0)") for seed in (1, 2)]
+    return F.xxhash64(*[part for name in quote_all(names) for part in (F.isnull(name), name)])
+
+
+def hash_pieces(names: Sequence[str]) -> list[Column]:
+    """The :func:`row_hash` cut into small numbers. Their sums over a group stand for the group's rows.
+
+    Hashes are added rather than combined by exclusive or, under which a row added twice would vanish.
+    """
+    whole = row_hash(names)
+    mask = (1 << _PIECE_BITS) - 1
+    return [F.shiftrightunsigned(whole, start).bitwiseAND(mask) for start in range(0, 64, _PIECE_BITS)]
 
 
 def bag_digest(names: Sequence[str]) -> Column:
     """Aggregate: 64 hex digits that are equal for groups holding the same rows equally often.
 
-    Hashes are added rather than combined by exclusive or, under which a row added twice would vanish.
-    The digest detects accidents; it is not proof against someone who forges a collision.
+    Two different groups get the same digest about once in 2**64 times. That detects accidents; it is not
+    proof against someone who forges a collision.
     """
-    totals = [F.count("*"), *map(F.sum, row_hashes(names))]
+    totals = [F.count("*"), *map(F.sum, hash_pieces(names))]
     return F.sha2(F.concat_ws(":", *totals), 256)
 
 

@@ -2,7 +2,10 @@ r"""Cutting a delimited line into fields.
 
 A field that starts with a double quote runs to its closing quote, or else to the end of the line,
 and may hold delimiters; inside it ``\"`` is a quote. Nothing is trimmed and an empty field is null.
-Files, line archives and the manifest are all cut by these expressions, so they agree on what a record is.
+
+Spark's CSV parser follows nearly the same rules, but it drops backslashes from some quoted fields and
+keeps the quote of others that were cut off, which would show up as differences that are not in the data.
+Files, line archives and the manifest are therefore all cut by these expressions.
 """
 
 from pyspark.sql import Column
@@ -18,30 +21,53 @@ def literal_pattern(text: str) -> str:
 
 
 def is_blank(line: Column) -> Column:
-    """Whether the line is empty or holds only spaces and tabs."""
-    return F.ltrim(line, F.lit(" \t")) == ""
+    """Whether the line is empty or holds only spaces and tabs. For most lines the first byte decides."""
+    return (line < "!") & (F.ltrim(line, F.lit(" \t")) == "")
+
+
+def count_pieces(line: Column, delimiter: str) -> Column:
+    """Into how many pieces the delimiter cuts the line, without regard to quotes."""
+    delimiter_bytes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(delimiter)))
+    return (delimiter_bytes / len(delimiter.encode())).cast("int") + 1
+
+
+def count_fields(line: Column, delimiter: str) -> Column:
+    """The size of :func:`split_fields`, without building the fields of lines that have no quote."""
+    return F.when(_has_quote(line), F.size(_written_fields(line, delimiter))).otherwise(count_pieces(line, delimiter))
+
+
+def split_fields(line: Column, delimiter: str) -> Column:
+    """The line's fields without their quotes; empty ones are still empty texts."""
+    unquoted = F.transform(_written_fields(line, delimiter), _unquote)
+    return F.when(_has_quote(line), unquoted).otherwise(F.split(line, literal_pattern(delimiter), -1))
+
 
+def field_value(field: Column) -> Column:
+    """What one of :func:`split_fields` stands for."""
+    return F.nullif(field, F.lit(""))
 
-def raw_fields(line: Column, delimiter: str) -> Column:
-    """The line's fields as written, quotes included. Lines without a quote take a plain split."""
+
+def field_values(fields: Column) -> Column:
+    """The values of a whole array of :func:`split_fields`."""
+    return F.transform(fields, field_value)
+
+
+def _has_quote(line: Column) -> Column:
+    return F.contains(line, F.lit('"'))
+
+
+def _written_fields(line: Column, delimiter: str) -> Column:
+    """The fields as they are written, quotes included."""
     if not delimiter:
         raise ValueError("the delimiter must not be empty")
     cut = literal_pattern(delimiter)
-    field = f'(?s){cut}((?:"{_INSIDE_QUOTES}"?)?(?:(?!{cut}).)*+)'
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(field), 1)
-    return F.when(F.contains(line, F.lit('"')), with_quotes).otherwise(F.split(line, cut, -1))
-
-
-def field_value(raw: Column) -> Column:
-    """What one of :func:`raw_fields` stands for."""
-    inside = F.regexp_replace(raw, f'\\A"({_INSIDE_QUOTES})"?', "$1")
-    return (
-        F.when(raw.isin("", '"', '""'), None)
-        .when(F.startswith(raw, F.lit('"')), F.replace(inside, F.lit('\\"'), F.lit('"')))
-        .otherwise(raw)
-    )
+    other_character = f"[^{cut}]" if len(delimiter) == 1 else f"(?:(?!{cut}).)"
+    field = f'(?s){cut}((?:"{_INSIDE_QUOTES}"?)?{other_character}*+)'
+    return F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(field), 1)
 
 
-def field_values(raw: Column) -> Column:
-    """The values of a whole array of :func:`raw_fields`."""
-    return F.transform(raw, field_value)
+def _unquote(field: Column) -> Column:
+    """Whatever follows the closing quote is kept as it is written."""
+    inside, after = (F.regexp_extract(field, f'(?s)"({_INSIDE_QUOTES})"?(.*)', group) for group in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('\\"'), F.lit('"')), after)
+    return F.when(F.startswith(field, F.lit('"')), unquoted).otherwise(field)

@@ -1,6 +1,6 @@
 """Referring to columns whose names come from the data and may hold dots, spaces or backticks."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -21,12 +21,25 @@ def column(name: str) -> Column:
     return F.col(quote(name))
 
 
+def aliased(values: Mapping[str, Column]) -> list[Column]:
+    return [value.alias(name) for name, value in values.items()]
+
+
+def named_struct(fields: Mapping[str, Column]) -> Column:
+    return F.struct(*aliased(fields))
+
+
+def require_columns(available: Sequence[str], wanted: Iterable[str]) -> None:
+    """Raise if one of the wanted names is not available."""
+    unknown = [name for name in wanted if name not in available]
+    if unknown:
+        raise ValueError(f"unknown columns {unknown}; the columns are {list(available)}")
+
+
 def other_columns(table: DataFrame, keys: Sequence[str]) -> list[str]:
     """The columns outside ``keys``, in table order. Raises if a key is not a column."""
     names = table.columns
-    unknown = [key for key in keys if key not in names]
-    if unknown:
-        raise ValueError(f"unknown key columns {unknown}; the table has {names}")
+    require_columns(names, keys)
     return [name for name in names if name not in keys]
 
 

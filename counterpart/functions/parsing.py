@@ -62,33 +62,41 @@ def _bits(*names: str) -> int:
 
 
 def fitting_types(text: Column) -> Column:
-    """The inferable types that the text fits, as a bit set; null for null.
+    """The inferable types that the text fits, as a bit set; null for null and for the empty text.
 
-    ``bit_and`` over a column leaves the types that all of its values fit.
+    ``bit_and`` over a column leaves the types that all of its values fit. Cheap tests come first, so that
+    a typical value meets a single pattern.
     """
-
-    def casts_to(name: str) -> Column:
-        return F.isnotnull(text.try_cast(INFERRED_TYPES[name]))
-
-    # Short numbers are judged by their length and value, since a failing cast is slow.
-    whole = (
-        F.when(F.octet_length(text) <= 9, _bits("integer", "long", "decimal", "double"))
-        .when(~casts_to("decimal"), _bits("double"))
-        .when(_within_bits(text, 32), _bits("integer", "long", "decimal", "double"))
-        .when(_within_bits(text, 64), _bits("long", "decimal", "double"))
-        .otherwise(_bits("decimal", "double"))
+    size = F.octet_length(text)
+    may_be_time = size.isin(10, 19) & (F.substring(text, 5, 1) == "-")
+    is_time = may_be_time & F.isnotnull(parse(text, INFERRED_TYPES["timestamp"]))
+    word = (
+        F.when(text.isin("NaN", "Infinity"), _bits("double"))
+        .when((size <= 5) & text.rlike(TRUTH_VALUE), _bits("boolean"))
+        .otherwise(_bits())
     )
+    # Digits, signs and the decimal point all sort before the letters.
     return (
-        F.when(text.rlike(WHOLE_NUMBER), whole)
+        F.when(F.isnull(text) | (size == 0), None)
+        .when(text >= "A", word)
+        .when(is_time, _bits("timestamp"))
+        .when(~text.contains(".") & text.rlike(WHOLE_NUMBER), _whole_number_types(text))
         .when(text.rlike(DECIMAL_NUMBER), _bits("double"))
-        .when(text.rlike(DATE_AND_TIME) & casts_to("timestamp"), _bits("timestamp"))
-        .when(text.rlike(TRUTH_VALUE), _bits("boolean"))
-        .when(F.isnotnull(text), _bits())
+        .otherwise(_bits())
     )
 
 
-def _within_bits(whole_number: Column, bits: int) -> Column:
-    return whole_number.try_cast("decimal(38,0)").between(-(2 ** (bits - 1)), 2 ** (bits - 1) - 1)
+def _whole_number_types(text: Column) -> Column:
+    """Lengths decide wherever they can, since a failing cast is slow."""
+    size, digits = F.octet_length(text), F.octet_length(F.ltrim(text, F.lit("+-0")))
+    value = text.try_cast("bigint")
+    return (
+        F.when(size <= 9, _bits("integer", "long", "decimal", "double"))
+        .when((size > 38) & (digits > 38), _bits("double"))
+        .when((size > 18) & ((digits > 19) | F.isnull(value)), _bits("decimal", "double"))
+        .when(F.shiftright(value, 31).isin(0, -1), _bits("integer", "long", "decimal", "double"))
+        .otherwise(_bits("long", "decimal", "double"))
+    )
 
 
 def narrowest_type(fitting: Column) -> Column:

@@ -1,6 +1,5 @@
 """Case folding, Unicode normalisation and word sets."""
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,16 +30,9 @@ def fold_name(name: str) -> str:
 
 
 def compose(text: Column) -> Column:
-    """The text in Unicode normal form NFC.
-
-    Spark has no function for this. ASCII text is normal already and is not sent to Python.
-    """
-
-    @F.pandas_udf("string")
-    def to_nfc(values: pd.Series) -> pd.Series:
-        return values.str.normalize("NFC")
-
-    return F.coalesce(to_nfc(F.when(~is_ascii(text), text)), text)
+    """The text in Unicode normal form NFC. Spark has no function for this, but it ships the ICU library."""
+    normal = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    return F.when(~is_ascii(text), normal).otherwise(text)
 
 
 def word_set(*texts: Column) -> Column:

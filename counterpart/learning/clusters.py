@@ -8,14 +8,15 @@ clusters however it is partitioned, which MLlib's k-means does not promise.
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from counterpart.functions.names import any_of, quote_all
+from counterpart.functions.literals import matrix_literal
+from counterpart.functions.names import quote_all
 from counterpart.functions.rules import Rules
-from counterpart.operators.cells import compared_cells, unpivot
-from counterpart.operators.pairing import is_paired, pair_ids
-from counterpart.sources.workspace import materialize
+from counterpart.operators.cells import DIFFERING, changed_pairs, compared_columns
+from counterpart.operators.pairing import pair_ids
+from counterpart.runtime.workspace import broadcast_if_small, materialize
 
 # The starting centres are chosen among this many of the most frequent patterns.
 _SEED_PATTERNS = 512
@@ -23,19 +24,19 @@ _SEED_PATTERNS = 512
 
 def cluster_faults(pairs: DataFrame, max_clusters: int = 8, rules: Rules | None = None) -> DataFrame:
     """Per differing pair its ``pattern``, its ``cluster`` and the squared ``distance`` from that cluster's mean."""
-    cells = compared_cells(pairs, rules)
-    vector = F.array(*[cell.differs.cast("int") for cell in cells])
-    unequal = unpivot(pairs, is_paired() & any_of(cell.unequal for cell in cells), [F.struct(vector.alias("vector"))])
-    rows = materialize(unequal.where(F.array_contains("vector", 1)))
-    patterns = materialize(rows.groupBy("vector").count())
+    names = [column.name for column in compared_columns(pairs, rules)]
+    ids = quote_all(pair_ids(pairs))
+    vector = F.array(*[F.array_contains(DIFFERING, name) for name in names]).cast("array<int>")
+    pattern = F.array_join(DIFFERING, ",")
+    rows = materialize(changed_pairs(pairs, rules).select(*ids, DIFFERING))
+    patterns = materialize(rows.groupBy(DIFFERING).count().withColumns({"pattern": pattern, "vector": vector}))
 
     centres, previous = _starting_centres(patterns, max_clusters), None
     while centres and centres != previous:
-        centres, previous = _means(_assign(patterns, centres), len(cells)), centres
+        centres, previous = _means(_assign(patterns, centres), len(names)), centres
 
-    names = F.zip_with("vector", F.lit([cell.name for cell in cells]), lambda differs, name: F.when(differs == 1, name))
-    pattern = F.array_join(names, ",").alias("pattern")
-    return _assign(rows, centres).select(*quote_all(pair_ids(pairs)), pattern, "cluster", "distance")
+    clusters = broadcast_if_small(_assign(patterns, centres).select("pattern", "cluster", "distance"))
+    return rows.withColumn("pattern", pattern).join(clusters, "pattern").select(*ids, "pattern", "cluster", "distance")
 
 
 def _starting_centres(patterns: DataFrame, count: int) -> list[list[float]]:
@@ -55,16 +56,18 @@ def _starting_centres(patterns: DataFrame, count: int) -> list[list[float]]:
 
 def _assign(rows: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
     """Add the nearest centre's number and distance; a tie goes to the lower number."""
-    table = F.from_json(F.lit(str(centres)), "array<array<double>>")
-    distances = F.transform(
-        table,
-        lambda centre: F.aggregate(F.zip_with("vector", centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b),
-    )
+
+    def squared_distance(centre: Column) -> Column:
+        squares = F.zip_with("vector", centre, lambda own, mean: (own - mean) * (own - mean))
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+    distances = F.transform(matrix_literal(centres), squared_distance)
     nearest = F.array_min("_distances")
     found = {"cluster": (F.array_position("_distances", nearest) - 1).cast("int"), "distance": nearest}
     return rows.withColumn("_distances", distances).withColumns(found).drop("_distances")
 
 
 def _means(assigned: DataFrame, width: int) -> list[list[float]]:
+    """The centres of the clusters that have members, in their order."""
     mean = F.array(*[F.sum(F.get("vector", place) * F.col("count")) / F.sum("count") for place in range(width)])
     return [centre for _, centre in sorted(assigned.groupBy("cluster").agg(mean).collect())]

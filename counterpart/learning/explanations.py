@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from counterpart.functions.names import any_of
 from counterpart.functions.numbers import is_usable
 from counterpart.functions.rules import Rules
-from counterpart.operators.cells import compared_cells
+from counterpart.operators.cells import DIFFERING, compared_columns, with_differing
 from counterpart.operators.pairing import is_paired, left_value
-from counterpart.sources.workspace import materialize, small_table
+from counterpart.runtime.workspace import materialize, small_table
 
 RESULT_SCHEMA = (
     "column_name string, rank int, rule string, n_pairs bigint, n_mismatches bigint, "
@@ -26,6 +26,7 @@ RESULT_SCHEMA = (
 )
 # The log-likelihood that each of a rule's two parts must earn; chance alone does not get this far.
 _PRICE_OF_A_CONDITION = 12.0
+_COUNTS = ("pairs", "faults")
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,8 @@ class Axis:
 def by_day(name: str) -> Axis:
     """The calendar day of the left row's timestamp ``name``."""
     first_day = datetime.date(1970, 1, 1)
-    return Axis(name, F.unix_date(left_value(name).cast("date")), lambda day: f"'{first_day + datetime.timedelta(day)}'")
+    day_number = F.unix_date(left_value(name).cast("date"))
+    return Axis(name, day_number, lambda day: f"'{first_day + datetime.timedelta(day)}'")
 
 
 def by_magnitude(name: str) -> Axis:
@@ -51,23 +53,27 @@ def by_magnitude(name: str) -> Axis:
 
 
 def explain_mismatches(
-    pairs: DataFrame, categories: Sequence[str], axes: Sequence[Axis], rules_per_column: int = 3, rules: Rules | None = None
+    pairs: DataFrame,
+    categories: Sequence[str],
+    axes: Sequence[Axis],
+    rules_per_column: int = 3,
+    rules: Rules | None = None,
 ) -> DataFrame:
     """Per column up to ``rules_per_column`` conditions on the left row under which it differs far more often.
 
     ``n_pairs`` and ``n_mismatches`` count the pairs that meet a ``rule`` and none of lower ``rank``.
     ``rate_elsewhere`` is the mismatch rate of the pairs that then remain unexplained.
     """
-    cells = compared_cells(pairs, rules)
+    names = [column.name for column in compared_columns(pairs, rules)]
     # Place 0 of both arrays is a constant and stands for "no condition of this kind".
     values = F.array(F.lit(""), *[left_value(name).cast("string") for name in categories])
     steps = F.array(F.lit(0), *[axis.step.cast("int") for axis in axes])
-    faults = F.array(*[F.count_if(cell.differs) for cell in cells])
-    grouped = pairs.where(is_paired()).groupBy(values.alias("values"), steps.alias("steps"))
+    faults = F.array(*[F.count_if(F.array_contains(DIFFERING, name)) for name in names])
+    grouped = with_differing(pairs.where(is_paired()), rules).groupBy(values.alias("values"), steps.alias("steps"))
     counts = materialize(grouped.agg(F.count("*").alias("pairs"), faults.alias("faults")))
 
     explained: dict[int, list[Column]] = defaultdict(list)
-    open_columns, learned = range(len(cells)), []
+    open_columns, learned = range(len(names)), []
     for rank in range(1, rules_per_column + 1):
         if not open_columns:
             break
@@ -75,7 +81,8 @@ def explain_mismatches(
         for rule in best:
             explained[rule.column].append(_condition(rule))
             rates = (rule.faults / rule.pairs, rule.other_faults / rule.other_pairs)
-            learned.append((cells[rule.column].name, rank, _describe(rule, categories, axes), rule.pairs, rule.faults, *rates))
+            text = _describe(rule, categories, axes)
+            learned.append((names[rule.column], rank, text, rule.pairs, rule.faults, *rates))
         open_columns = [rule.column for rule in best]
     return small_table(pairs.sparkSession, sorted(learned), RESULT_SCHEMA)
 
@@ -96,36 +103,48 @@ def _unexplained(counts: DataFrame, explained: Mapping[int, Column]) -> DataFram
         .agg(*[F.sum(name).alias(name) for name in remaining])
     )
     per_column = [part for place in explained for part in (F.lit(place), f"pairs{place}", f"faults{place}")]
-    return summed.select(*cell, F.stack(F.lit(len(explained)), *per_column).alias("column", "pairs", "faults")).where("pairs > 0")
+    one_row_per_column = F.stack(F.lit(len(explained)), *per_column).alias("column", "pairs", "faults")
+    return summed.select(*cell, one_row_per_column).where("pairs > 0")
 
 
 def _best_rules(steps: DataFrame) -> DataFrame:
-    """Each column's rule with the highest likelihood gain, if any is worth its conditions: one row per column.
+    """Each column's rule with the highest likelihood gain, if any is worth its conditions: one row per column."""
+    n_conditions = (F.col("category") > 0).cast("int") + (F.col("axis") > 0).cast("int")
+    better_fit = _log_likelihood("") + _log_likelihood("other_") - _log_likelihood("all_")
+    outside = {f"other_{name}": F.col(f"all_{name}") - F.col(name) for name in _COUNTS}
+    worthwhile = (
+        _candidate_ranges(materialize(steps))
+        .withColumns(outside)
+        .withColumn("gain", better_fit - n_conditions * _PRICE_OF_A_CONDITION)
+        .where("gain > 0 AND faults > usual_rate * pairs")
+    )
+    rule = F.struct("gain", "category", "value", "axis", "since", "until", *_COUNTS, *outside)
+    return worthwhile.groupBy("column").agg(F.max(rule).alias("rule")).select("column", "rule.*")
+
 
-    For every category value and axis the candidate range is the one in which the faults most exceed twice
-    the column's usual rate. It ends at some step and starts after the lowest running excess before it.
-    A window holds one row per step of an axis; the broadcast totals are one row per column.
+def _candidate_ranges(steps: DataFrame) -> DataFrame:
+    """For every step, the range ending there in which the faults most exceed twice the column's usual rate.
+
+    That range starts after the lowest running excess before the step. It reaches from ``since`` to just
+    before ``until``; null leaves an end open. A window holds one row per step of an axis, and the
+    broadcast totals are one row per column.
     """
-    steps = materialize(steps)
-    totals = steps.where("category = 0 AND axis = 0").select("column", "pairs", "faults").toDF("column", "all_pairs", "all_faults")
+    totals = steps.where("category = 0 AND axis = 0").selectExpr(
+        "column", "pairs AS all_pairs", "faults AS all_faults", "faults / pairs AS usual_rate"
+    )
     along = Window.partitionBy("column", "category", "value", "axis").orderBy("step")
-    usual = F.col("all_faults") / F.col("all_pairs")
-    excess = F.col("faults") - F.col("pairs") * F.least(2 * usual, (1 + usual) / 2)
+    earlier_steps = along.rowsBetween(Window.unboundedPreceding, -1)
+    excess = F.expr("faults - pairs * least(2 * usual_rate, (1 + usual_rate) / 2)")
+    lowest_before = F.min(F.struct(excess.alias("excess"), *_COUNTS, "until")).over(earlier_steps)
     beginning = F.expr("struct(0D AS excess, 0L AS pairs, 0L AS faults, CAST(NULL AS INT) AS until)")
-    lowest_before = F.min(F.struct(excess.alias("excess"), "pairs", "faults", "until")).over(along.rowsBetween(Window.unboundedPreceding, -1))
-    ranges = (
+    return (
         steps.join(F.broadcast(totals), "column")
-        .withColumns({"pairs": F.sum("pairs").over(along), "faults": F.sum("faults").over(along), "until": F.lead("step").over(along)})
+        .withColumns({name: F.sum(name).over(along) for name in _COUNTS})
+        .withColumn("until", F.lead("step").over(along))
         .withColumn("start", F.least(lowest_before, beginning))
-        .withColumns({name: F.col(name) - F.col(f"start.{name}") for name in ("pairs", "faults")})
-        .withColumns({f"other_{name}": F.col(f"all_{name}") - F.col(name) for name in ("pairs", "faults")})
+        .withColumns({name: F.col(name) - F.col(f"start.{name}") for name in _COUNTS})
         .withColumn("since", F.col("start.until"))
     )
-    n_conditions = (F.col("category") > 0).cast("int") + (F.col("axis") > 0).cast("int")
-    gain = _log_likelihood("") + _log_likelihood("other_") - _log_likelihood("all_") - n_conditions * _PRICE_OF_A_CONDITION
-    worthwhile = ranges.withColumn("gain", gain).where((F.col("gain") > 0) & (F.col("faults") > usual * F.col("pairs")))
-    rule = F.struct("gain", "category", "value", "axis", "since", "until", "pairs", "faults", "other_pairs", "other_faults")
-    return worthwhile.groupBy("column").agg(F.max(rule).alias("rule")).select("column", "rule.*")
 
 
 def _log_likelihood(prefix: str) -> Column:
@@ -135,6 +154,7 @@ def _log_likelihood(prefix: str) -> Column:
 
 
 def _condition(rule: Row) -> Column:
+    """Whether a row of the table of counts falls under the rule."""
     condition, step = F.col("values")[rule.category].eqNullSafe(rule.value), F.col("steps")[rule.axis]
     if rule.since is not None:
         condition &= step >= rule.since
@@ -144,6 +164,7 @@ def _condition(rule: Row) -> Column:
 
 
 def _describe(rule: Row, categories: Sequence[str], axes: Sequence[Axis]) -> str:
+    """The rule as an SQL condition on the left table."""
     parts = []
     if rule.category:
         test = "IS NULL" if rule.value is None else "= '" + rule.value.replace("'", "''") + "'"

@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from counterpart.functions.barriers import computed_once
+from counterpart.functions.literals import matrix_literal
 from counterpart.functions.names import column, other_columns
 from counterpart.functions.rules import STANDARD
 from counterpart.functions.text import fold_case
 from counterpart.operators.pairing import left_value, pair_by_key, right_value
-from counterpart.sources.workspace import materialize
+from counterpart.runtime.workspace import materialize, materialize_counted
 
 # The levels of agreement between two values.
 MISSING, DIFFERENT, SHARED_WORD, EQUAL = LEVELS = range(4)
@@ -35,7 +37,7 @@ class LinkModel:
     weights: list[list[float]]
 
     def log_odds(self, left: Column, right: Column) -> Column:
-        table = F.from_json(F.lit(str(self.weights)), "array<array<double>>")
+        table = matrix_literal(self.weights)
         terms = F.zip_with(table, _levels(left, right), lambda weights, level: F.get(weights, level))
         return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
@@ -74,18 +76,20 @@ def _train(left: DataFrame, right: DataFrame, width: int) -> LinkModel:
     both = F.stack(F.lit(2), F.lit(True), "own", F.lit(False), "stranger").alias("same", "other")
     examples = shared.withColumn("stranger", stranger).select("texts", both)
     levels = examples.select("same", F.posexplode(_levels("texts", "other")).alias("place", "level"))
-    counts = Counter({tuple(row[:3]): row["count"] for row in levels.groupBy("same", "place", "level").count().collect()})
+    tallies = levels.groupBy("same", "place", "level").count().collect()
+    counts = Counter({(same, place, level): count for same, place, level, count in tallies})
 
     def chance(same: bool, place: int, level: int) -> float:
         total = sum(counts[same, place, any_level] for any_level in LEVELS)
         return (counts[same, place, level] + 0.5) / (total + 0.5 * len(LEVELS))
 
-    return LinkModel(
-        [[math.log(chance(True, place, level) / chance(False, place, level)) for level in LEVELS] for place in range(width)]
-    )
+    def weight(place: int, level: int) -> float:
+        return math.log(chance(True, place, level) / chance(False, place, level))
+
+    return LinkModel([[weight(place, level) for level in LEVELS] for place in range(width)])
 
 
-def _candidates(left: DataFrame, right: DataFrame, blockings: Sequence[Sequence[int]]) -> DataFrame:
+def _candidates(left: DataFrame, right: DataFrame, blockings: Sequence[Sequence[int]], n_rows: int) -> DataFrame:
     """Pairs that agree in some blocking, with the finest such ``blocking``.
 
     Where several rows share a block the n-th left row meets the n-th right row, so the work stays linear
@@ -98,8 +102,25 @@ def _candidates(left: DataFrame, right: DataFrame, blockings: Sequence[Sequence[
         rows.select(F.posexplode(blocks).alias("blocking", "block"), F.xxhash64("texts").alias("content"), "id")
         for rows in (left, right)
     )
-    met = pair_by_key(lefts, rights, ["blocking", "block"])
-    return met.groupBy(left_value("id").alias("left_id"), right_value("id").alias("right_id")).agg(F.min("blocking").alias("blocking"))
+    met = pair_by_key(lefts, rights, ["blocking", "block"], n_rows=n_rows * len(blockings))
+    per_pair = met.groupBy(left_value("id").alias("left_id"), right_value("id").alias("right_id"))
+    return per_pair.agg(F.min("blocking").alias("blocking"))
+
+
+def _mutual_best(candidates: DataFrame, left: DataFrame, right: DataFrame, evidence: Column) -> DataFrame:
+    """The likely candidates that are the best of both their rows, with the ``score`` that the log odds give."""
+    best_first = [F.desc("evidence"), "blocking", "left_id", "right_id"]
+    ranks = [F.row_number().over(Window.partitionBy(side).orderBy(*best_first)) for side in ("left_id", "right_id")]
+    return (
+        candidates.join(left.toDF("left_id", "left_texts"), "left_id")
+        .join(right.toDF("right_id", "right_texts"), "right_id")
+        .withColumn("evidence", computed_once(evidence))
+        .withColumn("score", 1 / (1 + F.exp(-F.col("evidence"))))
+        .where(F.col("score") > MIN_SCORE)
+        .withColumn("worse_rank", F.greatest(*ranks))
+        .where("worse_rank = 1")
+        .select("left_id", "right_id", "score")
+    )
 
 
 def link_records(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -112,27 +133,19 @@ def link_records(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     schema = T.StructType([left.schema[name] for name in other_columns(left, [key])])
     left, right = _printed(left, key, schema), _printed(right, key, schema)
     model = _train(left, right, len(schema))
-    lost = materialize(left.join(right, "id", "left_anti"))
-    free_left, free_right = lost, materialize(right.join(left, "id", "left_anti"))
-
-    prior = -math.log(max(free_right.count(), 1))
+    lost, n_lost = materialize_counted(left.join(right, "id", "left_anti"))
+    added, n_added = materialize_counted(right.join(left, "id", "left_anti"))
+    prior = -math.log(max(n_added, 1))
     evidence = model.log_odds(F.col("left_texts"), F.col("right_texts")) + prior
-    best_first = [F.desc("evidence"), "blocking", "left_id", "right_id"]
-    ranks = [F.row_number().over(Window.partitionBy(side).orderBy(*best_first)) for side in ("left_id", "right_id")]
+
     found: list[DataFrame] = []
-    while not found or not found[-1].isEmpty():
-        if found:
-            free_left = materialize(free_left.join(found[-1], F.col("id") == F.col("left_id"), "left_anti"))
-            free_right = materialize(free_right.join(found[-1], F.col("id") == F.col("right_id"), "left_anti"))
-        links = (
-            _candidates(free_left, free_right, model.blockings())
-            .join(free_left.toDF("left_id", "left_texts"), "left_id")
-            .join(free_right.toDF("right_id", "right_texts"), "right_id")
-            .withColumn("evidence", evidence)
-            .withColumn("score", 1 / (1 + F.exp(-F.col("evidence"))))
-            .where(F.col("score") > MIN_SCORE)
-            .withColumn("worse_rank", F.greatest(*ranks))
-            .where("worse_rank = 1")
-        )
-        found.append(materialize(links.select("left_id", "right_id", "score")))
-    return lost.select(F.col("id").alias("left_id")).join(reduce(DataFrame.union, found), "left_id", "left")
+    free_left, free_right, n_free = lost, added, n_lost + n_added
+    while True:
+        candidates = _candidates(free_left, free_right, model.blockings(), n_free)
+        links, n_links = materialize_counted(_mutual_best(candidates, free_left, free_right, evidence))
+        found.append(links)
+        if not n_links:
+            return lost.select(F.col("id").alias("left_id")).join(reduce(DataFrame.union, found), "left_id", "left")
+        free_left = materialize(free_left.join(links, F.col("id") == F.col("left_id"), "left_anti"))
+        free_right = materialize(free_right.join(links, F.col("id") == F.col("right_id"), "left_anti"))
+        n_free -= 2 * n_links

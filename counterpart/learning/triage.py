@@ -1,6 +1,6 @@
 """Learning from people's verdicts which differing rows are real defects."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -15,9 +15,9 @@ from counterpart.functions.names import quote_all
 from counterpart.functions.parsing import TEMPORAL_TYPES
 from counterpart.functions.rules import Rules
 from counterpart.functions.text import fold_case
-from counterpart.operators.cells import Cell, any_differs, compared_cells, unpivot
-from counterpart.operators.pairing import is_paired, pair_ids
-from counterpart.sources.workspace import materialize
+from counterpart.operators.cells import Cell, cell_rows, compared_columns
+from counterpart.operators.pairing import pair_ids
+from counterpart.runtime.workspace import materialize
 
 DEFECT, HARMLESS = "defect", "harmless"
 TEST_SHARE = 0.2
@@ -42,42 +42,51 @@ def latest_labels(reviews: DataFrame, keys: Sequence[str]) -> DataFrame:
     return clear.groupBy(*quote_all(keys)).agg(F.max_by("verdict", F.struct("reviewed_at", "review_id")).alias("label"))
 
 
-def _evidence(cell: Cell) -> Iterator[Column]:
-    """Numbers that describe a differing cell: whether the value was lost, and how large the change is."""
+def _log_size(size: Column) -> Column:
+    """NaN and infinite sizes exceed every number and so end up at the bound."""
+    return F.when(F.isnotnull(size), F.least(F.log1p(F.abs(size)), F.lit(_MAX_LOG_SIZE)))
 
-    def log_size(size: Column) -> Column:
-        # NaN and infinite sizes exceed every number and so end up at the bound.
-        return F.when(F.isnotnull(size), F.least(F.log1p(F.abs(size)), F.lit(_MAX_LOG_SIZE)))
 
-    yield F.when(F.isnull(cell.right), 2.0).otherwise(1.0)
+def _change_size(cell: Cell) -> Column:
+    """How far apart the two values are, in a measure that suits their type."""
     if isinstance(cell.data_type, T.NumericType):
-        left, right = cell.left.cast("double"), cell.right.cast("double")
-        yield log_size(right - left)
-    elif isinstance(cell.data_type, TEMPORAL_TYPES):
-        yield log_size(F.datediff(cell.right, cell.left))
-    elif isinstance(cell.data_type, T.StringType):
+        return _log_size(cell.right.cast("double") - cell.left.cast("double"))
+    if isinstance(cell.data_type, TEMPORAL_TYPES):
+        return _log_size(F.datediff(cell.right, cell.left))
+    if isinstance(cell.data_type, T.StringType):
+        # The distance is -1 beyond the bound, which the remainder turns into one more than the bound.
         edits = F.levenshtein(fold_case(cell.left), fold_case(cell.right), _MAX_EDITS)
-        yield F.pmod(edits, F.lit(_MAX_EDITS + 2)).cast("double")
+        return F.pmod(edits, F.lit(_MAX_EDITS + 2))
+    return F.lit(0.0)
+
+
+def _evidence(cell: Cell) -> dict[str, Column]:
+    """Whether a differing cell's value was changed (1) or lost (2), and how large the change is."""
+    return {
+        "state": F.when(F.isnull(cell.right), 2.0).otherwise(1.0),
+        "size": F.coalesce(_change_size(cell), F.lit(0.0)),
+    }
 
 
 def describe_differences(pairs: DataFrame, rules: Rules | None = None) -> DataFrame:
     """The key and a vector of ``features`` for each pair with a differing cell. The key is no feature."""
-    cells = compared_cells(pairs, rules)
-    per_cell = []
-    for cell in cells:
-        evidence = [F.coalesce(value, F.lit(0.0)) for value in _evidence(cell)]
-        per_cell.append(F.when(cell.differs, F.array(*evidence)).otherwise(F.array_repeat(F.lit(0.0), len(evidence))))
-    described = unpivot(pairs, is_paired() & any_differs(cells), [F.struct(F.array(*per_cell).alias("cells"))])
-    states = F.transform("cells", lambda evidence: evidence[0])
-    overall = F.array(F.array_max(states), F.size(F.array_remove(states, 0.0)).cast("double"))
-    return described.withColumn("features", array_to_vector(F.concat(overall, F.flatten("cells")))).drop("cells")
+    columns = compared_columns(pairs, rules)
+    per_column = [
+        F.max(F.when(F.col("column_name") == column.name, F.col(measure)).otherwise(0.0))
+        for column in columns
+        for measure in ("state", "size")
+    ]
+    features = array_to_vector(F.array(F.max("state"), F.count("*"), *per_column))
+    cells = cell_rows(pairs, columns, Cell.differs, _evidence)
+    return cells.groupBy(*quote_all(pair_ids(pairs))).agg(features.alias("features"))
 
 
 def triage_differences(pairs: DataFrame, reviews: DataFrame, model_path: str, rules: Rules | None = None) -> Triage:
     """Train a random forest on four fifths of the reviewed pairs, store it, and score every differing pair with it."""
     keys = pair_ids(pairs)
     label = F.col("label")
-    split = F.when(F.isnull(label), "unlabelled").when(in_hash_sample(keys, TEST_SHARE, "test rows"), "test").otherwise("train")
+    held_out = in_hash_sample(keys, TEST_SHARE, "test rows")
+    split = F.when(F.isnull(label), "unlabelled").when(held_out, "test").otherwise("train")
     rows = materialize(
         describe_differences(pairs, rules)
         .join(latest_labels(reviews, keys), keys, "left")

@@ -10,15 +10,7 @@ from counterpart.functions.numbers import cents, is_usable
 from counterpart.operators.cells import cell_named
 from counterpart.operators.ordering import running_sums
 from counterpart.operators.pairing import is_paired, left_value, pair_unrepeated, right_value
-from counterpart.operators.sides import (
-    count_by,
-    on_left,
-    on_right,
-    right_minus_left,
-    rows_per_side,
-    stack,
-    sum_or_zero,
-)
+from counterpart.operators.sides import count_by, on_left, on_right, right_minus_left, rows_per_side, stack, sum_or_zero
 from counterpart.operators.skew import find_hot_keys
 
 
@@ -62,7 +54,9 @@ def sweep_tolerances(pairs: DataFrame, amount: str, tolerances: Sequence[int]) -
     return _with_gap(pairs, amount).agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
-def gap_quantiles(pairs: DataFrame, amount: str, group: str, percents: Sequence[int], accuracy: int = 10_000) -> DataFrame:
+def gap_quantiles(
+    pairs: DataFrame, amount: str, group: str, percents: Sequence[int], accuracy: int = 10_000
+) -> DataFrame:
     """Approximate percentiles of the gaps above one cent, per left value of ``group``.
 
     Each result is a real gap whose rank is off by at most ``1 / accuracy`` of the group's size.
@@ -70,7 +64,8 @@ def gap_quantiles(pairs: DataFrame, amount: str, group: str, percents: Sequence[
     gaps = _with_gap(pairs, amount).where("gap > 1").select(left_value(group).alias(group), "gap")
     quantiles = F.percentile_approx("gap", [percent / 100 for percent in percents], accuracy)
     per_group = gaps.groupBy(quote(group)).agg(F.count("*").alias("n_pairs"), quantiles.alias("gaps"))
-    listed = per_group.select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), "gaps")).alias("percent", "gap_cents"))
+    by_percent = F.map_from_arrays(F.lit(list(percents)), "gaps")
+    listed = per_group.select("*", F.explode(by_percent).alias("percent", "gap_cents"))
     return listed.select(quote(group), "percent", "n_pairs", "gap_cents")
 
 
@@ -79,7 +74,7 @@ def largest_gaps(pairs: DataFrame, owner: str, amount: str, limit: int = 100) ->
     cell = cell_named(pairs, amount)
     # An absent or unusable amount counts as nothing, so one formula serves changed and unpaired rows.
     at_stake = F.abs(F.zeroifnull(cents(cell.right)) - F.zeroifnull(cents(cell.left)))
-    faulty = pairs.where(F.isnotnull(quote(owner)) & (~is_paired() | cell.differs))
+    faulty = pairs.where(F.isnotnull(quote(owner)) & (~is_paired() | cell.differs()))
     totals = (
         faulty.select(quote(owner), is_paired().alias("paired"), at_stake.alias("at_stake"))
         .groupBy(quote(owner))

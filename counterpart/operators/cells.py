@@ -1,120 +1,136 @@
-"""Comparing paired rows cell by cell."""
+"""Comparing paired rows cell by cell.
 
-from collections.abc import Iterable, Sequence
+A pair is first tested for being identical, which is cheap and settles most pairs. For the others, the
+columns that share a type and a rule are gathered into one array, and the rule is applied to its elements.
+A plan thus holds each rule once, not once per column, and stays small enough for the JVM to compile.
+"""
+
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from counterpart.functions.names import any_of, quote_all
+from counterpart.functions.barriers import computed_once, keep_where
+from counterpart.functions.names import named_struct, quote, quote_all, require_columns
 from counterpart.functions.rules import STANDARD, Rule, Rules
-from counterpart.operators.pairing import IN_LEFT, IN_RIGHT, LEFT_ROW, is_paired, left_value, pair_ids, right_value
+from counterpart.operators.pairing import (
+    IN_LEFT,
+    IN_RIGHT,
+    LEFT_ROW,
+    RIGHT_ROW,
+    is_paired,
+    left_value,
+    pair_ids,
+    right_value,
+)
 
 # Stands in for a column name where a finding concerns a whole row.
 WHOLE_ROW = "*"
+# The array with the names of a pair's differing columns, in table order.
+DIFFERING = "_differing"
 
 
 @dataclass(frozen=True)
 class Cell:
-    """One column of a set of pairs, with the rule that it is compared by."""
+    """A left and a right value of one type, with the rule that compares them."""
 
-    name: str
+    left: Column
+    right: Column
     data_type: T.DataType
     rule: Rule
 
-    @cached_property
-    def left(self) -> Column:
-        return left_value(self.name)
+    def differs(self) -> Column:
+        return self.rule.differs(self.left, self.right, self.data_type)
 
-    @cached_property
-    def right(self) -> Column:
-        return right_value(self.name)
+    def is_tolerated(self) -> Column:
+        """Whether the values are not identical and pass all the same."""
+        return ~F.equal_null(self.left, self.right) & ~self.differs()
 
-    @cached_property
-    def unequal(self) -> Column:
-        """Whether the two values are not identical, whatever the rule makes of that."""
-        return ~F.equal_null(self.left, self.right)
+    def printed(self) -> dict[str, Column]:
+        """Both values as reports print them."""
+        return {
+            "left_value": self.rule.show(self.left, self.data_type),
+            "right_value": self.rule.show(self.right, self.data_type),
+        }
 
-    @cached_property
-    def differs(self) -> Column:
-        return self.rule.differs(self.left, self.right, self.data_type)
 
-    def entry(self, **fields: Column) -> Column:
-        """A struct of ``column_name`` and the given fields."""
-        return column_entry(self.name, **fields)
+@dataclass(frozen=True)
+class PairedColumn:
+    """One column of a set of pairs, with its rule."""
 
-    def printed(self) -> Column:
-        """A struct of ``column_name``, ``left_value`` and ``right_value`` as reports print them."""
-        left, right = (self.rule.show(value, self.data_type) for value in (self.left, self.right))
-        return self.entry(left_value=left, right_value=right)
+    name: str
+    data_type: T.DataType
+    rule: Rule
 
+    @property
+    def is_compared(self) -> bool:
+        return self.rule.compares(self.data_type)
 
-def column_entry(name: str, /, **fields: Column) -> Column:
-    return F.struct(F.lit(name).alias("column_name"), *[value.alias(field) for field, value in fields.items()])
+    def cell(self) -> Cell:
+        return Cell(left_value(self.name), right_value(self.name), self.data_type, self.rule)
+
+
+# Says whether a cell is of interest.
+Wanted = Callable[[Cell], Column]
+# Gives the fields to report of a cell. Their names and types must be the same for all cells.
+Describe = Callable[[Cell], Mapping[str, Column]]
 
 
-def cells_in(schema: T.StructType, rules: Rules | None = None) -> list[Cell]:
+def columns_in(schema: T.StructType, rules: Rules | None = None) -> list[PairedColumn]:
     """Every column of the schema with its rule, in order. Raises if a rule names no column."""
     rules = rules or {}
-    unknown = sorted(set(rules) - set(schema.names))
-    if unknown:
-        raise ValueError(f"rules for unknown columns {unknown}; the comparable columns are {schema.names}")
-    return [Cell(field.name, field.dataType, rules.get(field.name, STANDARD)) for field in schema]
+    require_columns(schema.names, rules)
+    return [PairedColumn(field.name, field.dataType, rules.get(field.name, STANDARD)) for field in schema]
 
 
-def all_cells(pairs: DataFrame, rules: Rules | None = None) -> list[Cell]:
-    return cells_in(pairs.schema[LEFT_ROW].dataType, rules)
+def paired_columns(pairs: DataFrame, rules: Rules | None = None) -> list[PairedColumn]:
+    return columns_in(pairs.schema[LEFT_ROW].dataType, rules)
 
 
-def compared_cells(pairs: DataFrame, rules: Rules | None = None) -> list[Cell]:
+def compared_columns(pairs: DataFrame, rules: Rules | None = None) -> list[PairedColumn]:
     """The columns that can differ: neither ignored nor of a skipped type."""
-    return [cell for cell in all_cells(pairs, rules) if cell.rule.compares(cell.data_type)]
-
-
-def cell_named(pairs: DataFrame, name: str, rule: Rule = STANDARD) -> Cell:
-    return next(cell for cell in all_cells(pairs, {name: rule}) if cell.name == name)
+    return [column for column in paired_columns(pairs, rules) if column.is_compared]
 
 
 def skipped_columns(schema: T.StructType, rules: Rules | None = None) -> list[str]:
     """The columns that nobody asked to ignore and that still go uncompared because of their type."""
-    cells = cells_in(schema, rules)
-    return [cell.name for cell in cells if not cell.rule.ignore and not cell.rule.compares(cell.data_type)]
+    return [column.name for column in columns_in(schema, rules) if not column.rule.ignore and not column.is_compared]
 
 
-def any_differs(cells: Iterable[Cell]) -> Column:
-    return any_of(cell.differs for cell in cells)
+def cell_named(pairs: DataFrame, name: str, rule: Rule = STANDARD) -> Cell:
+    return next(column.cell() for column in paired_columns(pairs, {name: rule}) if column.name == name)
 
 
-def differing_names(cells: Iterable[Cell]) -> Column:
-    """The names of a pair's differing columns, joined with commas in table order."""
-    return F.concat_ws(",", *[F.when(cell.differs, cell.name) for cell in cells])
+def column_entry(name: str, /, **fields: Column) -> Column:
+    """A struct of ``column_name`` and the given fields."""
+    return named_struct({"column_name": F.lit(name), **fields})
 
 
-def unpivot(pairs: DataFrame, wanted: Column, entries: Sequence[Column]) -> DataFrame:
-    """One row per ``wanted`` pair and entry that is not null: the pair's ids, then the entry's fields.
+def cell_rows(pairs: DataFrame, columns: Sequence[PairedColumn], wanted: Wanted, describe: Describe) -> DataFrame:
+    """One row per ``wanted`` cell: the pair's ids, ``column_name`` and the fields that ``describe`` gives.
 
-    ``wanted`` is deliberately not a filter. Spark derives constraints from a filter for every
-    combination of the aliases above it, which for a condition on all columns never finishes.
+    ``wanted`` must be false for identical values.
     """
-    ids = quote_all(pair_ids(pairs))
-    exploded = pairs.select(*ids, F.explode(F.when(wanted, F.array(*entries))).alias("_entry"))
-    return exploded.where(F.isnotnull("_entry")).select(*ids, "_entry.*")
+    cells = _listed_cells(columns, wanted, describe)
+    return _unequal_pairs(pairs, columns).select(*quote_all(pair_ids(pairs)), F.inline(cells)).drop("_place")
 
 
 def differing_cells(pairs: DataFrame, rules: Rules | None = None, unpaired_too: bool = False) -> DataFrame:
     """One row per differing cell: the pair's ids, ``column_name``, ``left_value`` and ``right_value``.
 
     With ``unpaired_too``, a row without a partner gives one finding named ``*`` that has no values.
-    Identical pairs, usually most of them, are dropped before anything is rounded, folded or printed.
     """
-    cells = compared_cells(pairs, rules)
-    paired, no_value = is_paired(), F.lit(None).cast("string")
-    unequal = any_of(cell.unequal for cell in cells)
-    entries = [F.when(paired & cell.differs, cell.printed()) for cell in cells]
-    entries.append(F.when(~paired, column_entry(WHOLE_ROW, left_value=no_value, right_value=no_value)))
-    return unpivot(pairs, ~paired | unequal if unpaired_too else paired & unequal, entries)
+    columns = compared_columns(pairs, rules)
+    if not unpaired_too:
+        return cell_rows(pairs, columns, Cell.differs, Cell.printed)
+    no_values = dict.fromkeys(["left_value", "right_value"], F.lit(None).cast("string"))
+    whole_row = named_struct({"_place": F.lit(0), "column_name": F.lit(WHOLE_ROW), **no_values})
+    findings = F.when(is_paired(), _listed_cells(columns, Cell.differs, Cell.printed)).otherwise(F.array(whole_row))
+    unequal = _unequal_pairs(pairs, columns, unpaired_too=True)
+    return unequal.select(*quote_all(pair_ids(pairs)), F.inline(findings)).drop("_place")
 
 
 def all_findings(pairs: DataFrame, rules: Rules | None = None) -> DataFrame:
@@ -124,25 +140,76 @@ def all_findings(pairs: DataFrame, rules: Rules | None = None) -> DataFrame:
     return findings.withColumn("column_name", F.when(F.col("kind") == "CELL", F.col("column_name")))
 
 
-def with_flags(pairs: DataFrame, cells: Sequence[Cell]) -> tuple[DataFrame, list[Column]]:
-    """Evaluate each cell's rule once, for uses that need it several times: the pairs with a flag per cell."""
-    flags = {f"_differs{place}": cell.differs for place, cell in enumerate(cells)}
-    return pairs.withColumns(flags), [F.col(name) for name in flags]
+def with_differing(pairs: DataFrame, rules: Rules | None = None) -> DataFrame:
+    """The pairs with the column ``DIFFERING``, which is null for a row without a partner."""
+    columns = compared_columns(pairs, rules)
+    names = F.when(_all_identical(columns), F.array()).otherwise(_differing_names(columns))
+    return _flattened(pairs, columns).select(*quote_all(pairs.columns), F.when(is_paired(), names).alias(DIFFERING))
+
+
+def changed_pairs(pairs: DataFrame, rules: Rules | None = None, unpaired_too: bool = False) -> DataFrame:
+    """Those of :func:`with_differing` that have a differing cell or, with ``unpaired_too``, no partner."""
+    columns = compared_columns(pairs, rules)
+    names = computed_once(F.when(is_paired(), _differing_names(columns)))
+    named = _unequal_pairs(pairs, columns, unpaired_too).select(*quote_all(pairs.columns), names.alias(DIFFERING))
+    return named.where(F.isnull(DIFFERING) | (F.array_size(DIFFERING) > 0))
 
 
 def row_status(pairs: DataFrame, rules: Rules | None = None) -> DataFrame:
     """Per pair its ``status`` (SAME, CHANGED, ONLY_LEFT or ONLY_RIGHT), ``n_differing`` and ``differing_columns``."""
-    cells = compared_cells(pairs, rules)
-    flagged, flags = with_flags(pairs, cells)
-    n_differing = sum((flag.cast("int") for flag in flags), F.lit(0))
-    names = F.concat_ws(",", *[F.when(flag, cell.name) for cell, flag in zip(cells, flags)])
-    return flagged.select(
+    n_differing = F.array_size(DIFFERING)
+    return with_differing(pairs, rules).select(
         *quote_all(pair_ids(pairs)),
         _one_sided().when(n_differing > 0, "CHANGED").otherwise("SAME").alias("status"),
-        F.when(is_paired(), n_differing).alias("n_differing"),
-        F.when(is_paired(), names).alias("differing_columns"),
+        n_differing.alias("n_differing"),
+        F.array_join(DIFFERING, ",").alias("differing_columns"),
     )
 
 
+def _flattened(pairs: DataFrame, columns: Sequence[PairedColumn]) -> DataFrame:
+    """Add the values as ``_left0``, ``_right0`` and so on. Unlike struct fields, Spark prunes these anywhere."""
+    values = [
+        f"{row}.{quote(column.name)} AS _{side}{place}"
+        for place, column in enumerate(columns)
+        for side, row in (("left", LEFT_ROW), ("right", RIGHT_ROW))
+    ]
+    return pairs.selectExpr("*", *values)
+
+
+def _all_identical(columns: Sequence[PairedColumn]) -> Column:
+    return F.expr(" AND ".join(f"_left{place} <=> _right{place}" for place in range(len(columns))) or "true")
+
+
+def _unequal_pairs(pairs: DataFrame, columns: Sequence[PairedColumn], unpaired_too: bool = False) -> DataFrame:
+    return keep_where(_flattened(pairs, columns), F.when(is_paired(), ~_all_identical(columns)).otherwise(unpaired_too))
+
+
+def _listed_cells(columns: Sequence[PairedColumn], wanted: Wanted, describe: Describe) -> Column:
+    """A flattened pair's ``wanted`` cells as an array of structs: ``_place``, ``column_name`` and the fields."""
+    names = F.lit([column.name for column in columns]).cast("array<string>")
+
+    def listed(data_type: T.DataType, rule: Rule, elements: str) -> Column:
+        def cell(element: Column) -> Cell:
+            return Cell(element["left"], element["right"], data_type, rule)
+
+        def entry(element: Column) -> Column:
+            place = element["place"]
+            return named_struct({"_place": place, "column_name": F.get(names, place), **describe(cell(element))})
+
+        return F.transform(F.filter(F.expr(elements), lambda element: wanted(cell(element))), entry)
+
+    if not columns:
+        return listed(T.IntegerType(), STANDARD, "CAST(array() AS array<struct<place: int, left: int, right: int>>)")
+    alike = defaultdict(list)
+    for place, column in enumerate(columns):
+        element = f"struct({place} AS place, _left{place} AS left, _right{place} AS right)"
+        alike[column.data_type, column.rule].append(element)
+    return F.concat(*[listed(*kind, f"array({', '.join(elements)})") for kind, elements in alike.items()])
+
+
+def _differing_names(columns: Sequence[PairedColumn]) -> Column:
+    return F.sort_array(_listed_cells(columns, Cell.differs, lambda _: {}))["column_name"]
+
+
 def _one_sided() -> Column:
     return F.when(~F.col(IN_RIGHT), "ONLY_LEFT").when(~F.col(IN_LEFT), "ONLY_RIGHT")

@@ -5,39 +5,61 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from counterpart.functions.names import any_of, quote, quote_all
-from counterpart.functions.numbers import is_finite, round_exact
-from counterpart.functions.rules import EXACT, IGNORE, STANDARD, Rule, Rules
+from counterpart.functions.numbers import cents, is_finite, round_exact
+from counterpart.functions.rules import EXACT, STANDARD, Rule, Rules
 from counterpart.functions.text import compose, fold_case
 from counterpart.functions.times import micros_between
-from counterpart.operators.cells import Cell, all_cells, cell_named, differing_cells, unpivot
+from counterpart.operators.cells import Cell, PairedColumn, cell_named, cell_rows, paired_columns
 from counterpart.operators.pairing import is_paired, pair_ids
 
 
-def _rules_by_type(pairs: DataFrame, types: tuple[type, ...], rule: Rule) -> Rules:
-    return {cell.name: rule if isinstance(cell.data_type, types) else IGNORE for cell in all_cells(pairs)}
-
-
 def double_gaps(pairs: DataFrame, rule: Rule = STANDARD) -> DataFrame:
     """The differing cells of all double columns as rounded numbers, with the ``gap`` from left to right."""
-    cells = [cell for cell in all_cells(pairs) if isinstance(cell.data_type, T.DoubleType)]
-    if not cells:
-        raise ValueError("the tables have no double column")
-    entries = [F.when(cell.unequal, cell.entry(left_value=cell.left, right_value=cell.right)) for cell in cells]
+
+    def rounded(cell: Cell) -> dict[str, Column]:
+        return {
+            "left_value": round_exact(cell.left, rule.decimals),
+            "right_value": round_exact(cell.right, rule.decimals),
+        }
+
     left, right = F.col("left_value"), F.col("right_value")
     gap = F.when(is_finite(left) & is_finite(right), round_exact(right - left, rule.decimals))
-    return (
-        unpivot(pairs, is_paired(), entries)
-        .where(rule.differs(left, right, T.DoubleType()))
-        .withColumns({"left_value": round_exact(left, rule.decimals), "right_value": round_exact(right, rule.decimals)})
-        .withColumn("gap", gap)
+    return cell_rows(pairs, _columns_of(pairs, rule, T.DoubleType), Cell.differs, rounded).withColumn("gap", gap)
+
+
+def number_errors(pairs: DataFrame, small_cents: int = 5) -> DataFrame:
+    """The differing cells of all double columns, unrounded, each with the first ``kind`` that explains it.
+
+    The kinds are ONE_NULL, OUT_OF_RANGE (NaN, infinite or absurdly large), ZEROED, SIGN_FLIPPED, SMALL (at most
+    ``small_cents`` apart), POINT_MOVED (by up to three places, as between units and cents) and OTHER.
+    """
+    columns = _columns_of(pairs, STANDARD, T.DoubleType)
+    cells = cell_rows(pairs, columns, Cell.differs, lambda cell: {"left_value": cell.left, "right_value": cell.right})
+    in_cents = {"_left": cents(F.col("left_value")), "_right": cents(F.col("right_value"))}
+    left, right = map(F.col, in_cents)
+    # The smaller value may have been rounded, which the factor enlarges to half of itself.
+    point_moved = any_of(
+        (smaller != 0) & (F.abs(smaller * factor - larger) <= factor // 2)
+        for factor in (10, 100, 1000)
+        for smaller, larger in ((left, right), (right, left))
     )
+    kind = (
+        F.when(F.isnull("left_value") | F.isnull("right_value"), "ONE_NULL")
+        .when(F.isnull(left) | F.isnull(right), "OUT_OF_RANGE")
+        .when(right == 0, "ZEROED")
+        .when(right == -left, "SIGN_FLIPPED")
+        .when(F.abs(right - left) <= small_cents, "SMALL")
+        .when(point_moved, "POINT_MOVED")
+        .otherwise("OTHER")
+    )
+    return cells.withColumns(in_cents).withColumn("kind", kind).drop(*in_cents)
 
 
 def day_shifts(pairs: DataFrame, name: str) -> DataFrame:
     """The pairs whose timestamp ``name`` falls on different days, with the shift in days and in microseconds."""
     cell = cell_named(pairs, name)
     left_day, right_day = cell.left.cast("date"), cell.right.cast("date")
-    return pairs.where(is_paired() & cell.differs).select(
+    return pairs.where(is_paired() & cell.differs()).select(
         *quote_all(pair_ids(pairs)),
         left_day.alias("left_day"),
         right_day.alias("right_day"),
@@ -46,19 +68,44 @@ def day_shifts(pairs: DataFrame, name: str) -> DataFrame:
     )
 
 
+def shift_counts(pairs: DataFrame, name: str) -> DataFrame:
+    """Per exact shift of the timestamp ``name``: its pairs, how many of them change day, and when it occurs.
+
+    A wrong time zone is one shift shared by many rows, of which the comparison by day reports only those
+    near midnight.
+    """
+    cell = cell_named(pairs, name)
+    shift = micros_between(cell.left, cell.right)
+    return (
+        pairs.where(cell.left != cell.right)
+        .groupBy(shift.alias("shift_micros"))
+        .agg(
+            F.count("*").alias("n_pairs"),
+            F.count_if(cell.differs()).alias("n_other_day"),
+            F.min(cell.left.cast("date")).alias("first_day"),
+            F.max(cell.left.cast("date")).alias("last_day"),
+        )
+    )
+
+
 def text_changes(pairs: DataFrame) -> DataFrame:
     """The differing cells of all text columns, each with the first ``kind`` that explains it.
 
     The kinds are ONE_NULL, SPACING (outer spaces), UNICODE_FORM, TRUNCATED (the right text is a
     beginning of the left) and OTHER. Case is ignored throughout.
     """
-    cells = differing_cells(pairs, _rules_by_type(pairs, (T.StringType,), STANDARD))
+    cells = cell_rows(pairs, _columns_of(pairs, STANDARD, T.StringType), Cell.differs, Cell.printed)
     left, right = F.col("left_value"), F.col("right_value")
-    prepared = {"_left": fold_case(left), "_right": fold_case(right), "_nfc_left": compose(left), "_nfc_right": compose(right)}
+    prepared = {
+        "_left": fold_case(left),
+        "_right": fold_case(right),
+        "_composed_left": compose(left),
+        "_composed_right": compose(right),
+    }
     kind = (
         F.when(F.isnull(left) | F.isnull(right), "ONE_NULL")
         .when(F.trim("_left") == F.trim("_right"), "SPACING")
-        .when(fold_case(F.col("_nfc_left")) == fold_case(F.col("_nfc_right")), "UNICODE_FORM")
+        .when(fold_case(F.col("_composed_left")) == fold_case(F.col("_composed_right")), "UNICODE_FORM")
         .when(F.startswith("_left", "_right"), "TRUNCATED")
         .otherwise("OTHER")
     )
@@ -67,19 +114,25 @@ def text_changes(pairs: DataFrame) -> DataFrame:
 
 def exact_changes(pairs: DataFrame) -> DataFrame:
     """The unequal cells of all integer, boolean and decimal columns, without any tolerance."""
-    return differing_cells(pairs, _rules_by_type(pairs, (T.IntegralType, T.BooleanType, T.DecimalType), EXACT))
+    columns = _columns_of(pairs, EXACT, T.IntegralType, T.BooleanType, T.DecimalType)
+    return cell_rows(pairs, columns, Cell.differs, Cell.printed)
 
 
 def tolerated_cells(pairs: DataFrame, key: str, rules: Rules | None = None) -> DataFrame:
     """Count the cells that are not identical and yet pass, by column and ``reason``, with the smallest ``key``."""
-    cells = [cell for cell in all_cells(pairs, rules) if not cell.rule.ignore]
-    entries = [F.when(cell.unequal & ~cell.differs, cell.entry(reason=_why_tolerated(cell))) for cell in cells]
-    tolerated = unpivot(pairs, is_paired() & any_of(cell.unequal for cell in cells), entries)
+    columns = [column for column in paired_columns(pairs, rules) if not column.rule.ignore]
+    tolerated = cell_rows(pairs, columns, Cell.is_tolerated, lambda cell: {"reason": _why_tolerated(cell)})
     return tolerated.groupBy("column_name", "reason").agg(
         F.count("*").alias("n_cells"), F.min(quote(key)).alias(f"first_{key}")
     )
 
 
+def _columns_of(pairs: DataFrame, rule: Rule, *types: type) -> list[PairedColumn]:
+    """The columns of the given types, all under one rule."""
+    chosen = (column for column in paired_columns(pairs) if isinstance(column.data_type, types))
+    return [PairedColumn(column.name, column.data_type, rule) for column in chosen]
+
+
 def _why_tolerated(cell: Cell) -> Column:
     if not cell.rule.compares(cell.data_type):
         return F.lit("SKIPPED_TYPE")

@@ -5,19 +5,26 @@ unlisted datasets are filtered out at the scan and every delimiter's pattern is
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from counterpart.functions.fields import field_value, field_values, is_blank, literal_pattern, raw_fields
+from counterpart.functions.barriers import computed_once
+from counterpart.functions.fields import (
+    count_fields,
+    count_pieces,
+    field_values,
+    is_blank,
+    literal_pattern,
+    split_fields,
+)
 from counterpart.functions.parsing import fitting_types, narrowest_type
 from counterpart.functions.text import fold_case
 from counterpart.operators.sides import sum_or_zero
-from counterpart.operators.skew import broadcast_if_small
-from counterpart.sources.archive import FILE, SIDES, first_lines, is_data_file
+from counterpart.runtime.workspace import materialize, small_table
+from counterpart.sources.archive import FILE, PLACE, SIDES, file_starts, is_data_file, lines_at
 from counterpart.sources.manifest import Entry
-from counterpart.sources.workspace import materialize, small_table
 
 # The delimiters that layout detection tries; a tie goes to the earlier one.
 CANDIDATE_DELIMITERS = (",", "|", ";", "\t", "~")
@@ -37,21 +44,22 @@ def _listed_data(lines: DataFrame, entries: Sequence[Entry]) -> DataFrame:
     return lines.where(_dataset_in(entries) & F.col("side").isin(*SIDES) & is_data_file())
 
 
-def _split_line(entries: Sequence[Entry]) -> Column:
-    """The raw fields of ``line`` under its own dataset's delimiter."""
-    by_delimiter = defaultdict(list)
+def _by_delimiter(entries: Sequence[Entry], cut: Callable[[Column, str], Column]) -> Column:
+    """``cut(line, delimiter)`` with the delimiter of the line's own dataset."""
+    datasets = defaultdict(list)
     for entry in entries:
-        by_delimiter[entry.delimiter].append(entry)
-    splits = [F.when(_dataset_in(group), raw_fields(F.col("line"), cut)) for cut, group in by_delimiter.items()]
-    return F.coalesce(*splits, F.lit(None).cast("array<string>"))
+        datasets[entry.delimiter].append(entry)
+    # Without entries there are no lines either, but the result still needs its type.
+    groups = datasets.items() or [(",", [])]
+    return F.coalesce(*[F.when(_dataset_in(group), cut(F.col("line"), delimiter)) for delimiter, group in groups])
 
 
-def _layouts(heads: DataFrame, entries: Sequence[Entry]) -> DataFrame:
+def _layouts(first_lines: DataFrame, entries: Sequence[Entry], fields: Column) -> DataFrame:
     """Per dataset and side its ``width`` and column ``names``: at most two rows per manifest entry."""
-    first = heads.groupBy(*_SIDE).agg(F.min_by("line", "file_name").alias("line"))
-    positional = F.transform("raw", lambda _, place: F.concat(F.lit("_c"), place))
-    names = F.when(_has_header(entries), field_values(F.col("raw"))).otherwise(positional)
-    return first.withColumn("raw", _split_line(entries)).select(*_SIDE, F.size("raw").alias("width"), names.alias("names"))
+    first = first_lines.groupBy(*_SIDE).agg(F.min_by("line", "file_name").alias("line")).withColumn("fields", fields)
+    positional = F.transform("fields", lambda _, place: F.concat(F.lit("_c"), place))
+    names = F.when(_has_header(entries), field_values(F.col("fields"))).otherwise(positional)
+    return first.select(*_SIDE, F.size("fields").alias("width"), names.alias("names"))
 
 
 class ParsedArchive:
@@ -59,37 +67,36 @@ class ParsedArchive:
 
     def __init__(self, lines: DataFrame, entries: Sequence[Entry]):
         listed = _listed_data(lines, entries)
-        heads = materialize(first_lines(listed))
-        headers = broadcast_if_small(heads.where(_has_header(entries)).select(*FILE, "line_no"))
-        self._layouts = _layouts(heads, entries)
-        # Exploding the one-element array keeps the line from being split again for every later use.
+        starts = file_starts(listed)
+        self._entries = entries
+        self._fields = _by_delimiter(entries, split_fields)
+        self._layouts = materialize(_layouts(lines_at(listed, starts), entries, self._fields))
         self._data_lines = (
             listed.where(~is_blank(F.col("line")))
-            .join(headers, [*FILE, "line_no"], "left_anti")
+            .join(starts.where(_has_header(entries)), PLACE, "left_anti")
             .join(F.broadcast(self._layouts.drop("names")), _SIDE)
-            .withColumn("raw", F.explode(F.array(_split_line(entries))))
         )
-        self._well_formed = self._data_lines.where(F.size("raw") == F.col("width"))
 
     def records(self) -> DataFrame:
         """``dataset``, ``side`` and ``fields`` of every data line that is as wide as its side's first line."""
-        return self._well_formed.select(*_SIDE, field_values(F.col("raw")).alias("fields"))
+        return self._well_formed().select(*_SIDE, field_values(F.col("fields")).alias("fields"))
 
     def malformed_lines(self) -> DataFrame:
         """The other data lines, as they stand in the archive, with ``expected_fields`` and ``found_fields``."""
-        return self._data_lines.where(F.size("raw") != F.col("width")).select(
-            *FILE, "line_no", "line", F.col("width").alias("expected_fields"), F.size("raw").alias("found_fields")
-        )
+        found = computed_once(_by_delimiter(self._entries, count_fields)).alias("found_fields")
+        counted = self._data_lines.select(*PLACE, "line", F.col("width").alias("expected_fields"), found)
+        return counted.where("found_fields != expected_fields")
 
     def column_types(self) -> DataFrame:
         """Per dataset, side and ``position`` the ``column_name`` and the narrowest type that fits all records."""
-        place = [*_SIDE, "position"]
-        values = self._well_formed.select(*_SIDE, F.posexplode("raw").alias("position", "field"))
-        texts = values.select(*place, field_value(F.col("field")).alias("text"))
-        fitting = texts.groupBy(*place).agg(F.bit_and(fitting_types(F.col("text"))).alias("fitting"))
+        values = self._well_formed().select(*_SIDE, F.posexplode("fields").alias("position", "text"))
+        fitting = values.groupBy(*_SIDE, "position").agg(F.bit_and(fitting_types(F.col("text"))).alias("fitting"))
         columns = self._layouts.select(*_SIDE, F.posexplode("names").alias("position", "column_name"))
-        inferred = narrowest_type(F.col("fitting")).alias("inferred_type")
-        return columns.join(fitting, place, "left").select(*place, "column_name", inferred)
+        typed = columns.join(fitting, [*_SIDE, "position"], "left")
+        return typed.select(*_SIDE, "position", "column_name", narrowest_type(F.col("fitting")).alias("inferred_type"))
+
+    def _well_formed(self) -> DataFrame:
+        return self._data_lines.withColumn("fields", computed_once(self._fields)).where("size(fields) = width")
 
 
 def schema_drift(column_types: DataFrame) -> DataFrame:
@@ -116,7 +123,8 @@ def schema_drift(column_types: DataFrame) -> DataFrame:
 
 def validate_entries(lines: DataFrame, entries: Sequence[Entry]) -> DataFrame:
     """Per entry the ``finding`` of :meth:`Entry.check` and both sides' widths."""
-    layouts = _layouts(first_lines(_listed_data(lines, entries)), entries)
+    listed = _listed_data(lines, entries)
+    layouts = _layouts(lines_at(listed, file_starts(listed)), entries, _by_delimiter(entries, split_fields))
     names = {(layout.dataset, layout.side): layout.names for layout in layouts.collect()}
     findings = []
     for entry in entries:
@@ -132,7 +140,7 @@ def tally_widths(lines: DataFrame, entries: Sequence[Entry]) -> DataFrame:
     so every width is kept. ``first_file`` is the first file that starts with this width and
     ``n_files`` the number of those; blank lines have a null width. See :func:`merge_tallies`.
     """
-    width = F.when(~is_blank(F.col("line")), F.size(_split_line(entries)))
+    width = F.when(~is_blank(F.col("line")), _by_delimiter(entries, count_fields))
     per_file = (
         _listed_data(lines, entries)
         .groupBy(*FILE, width.alias("width"))
@@ -195,8 +203,7 @@ def detect_layouts(lines: DataFrame) -> DataFrame:
     file, all pieces of the first line start like a name.
     """
     data = lines.where(is_data_file() & ~is_blank(F.col("line")))
-    length = F.octet_length("line")
-    widths = [length - F.octet_length(F.replace("line", F.lit(cut))) + 1 for cut in CANDIDATE_DELIMITERS]
+    widths = [count_pieces(F.col("line"), delimiter) for delimiter in CANDIDATE_DELIMITERS]
     votes = data.select("dataset", F.posexplode(F.array(*widths)).alias("candidate", "width"))
     standing = F.struct((-F.col("count")).alias("fewest_last"), "candidate", "width", "count")
     winners = (
@@ -211,7 +218,7 @@ def detect_layouts(lines: DataFrame) -> DataFrame:
     )
     unnamed_piece = [rf"(?:\A|{literal_pattern(cut)})(?![A-Za-z_])" for cut in CANDIDATE_DELIMITERS]
     only_names = F.array(*[F.bool_and(~F.col("line").rlike(pattern)) for pattern in unnamed_piece])
-    headers = first_lines(data).groupBy("dataset").agg(only_names.alias("only_names"))
+    headers = lines_at(data, file_starts(data)).groupBy("dataset").agg(only_names.alias("only_names"))
     return winners.join(headers, "dataset").select(
         "dataset",
         F.get(F.lit(list(CANDIDATE_DELIMITERS)), "winner.candidate").alias("delimiter"),

@@ -12,7 +12,7 @@ from counterpart.operators.ordering import running_sums
 from counterpart.operators.pairing import IN_LEFT, LEFT_ROW, OCCURRENCE, RIGHT_ROW, is_paired, pair_by_key
 from counterpart.operators.sides import IS_LEFT, count_by, stack, sum_or_zero
 from counterpart.operators.skew import find_hot_keys, look_up, repeat_rows
-from counterpart.sources.workspace import materialize
+from counterpart.runtime.workspace import materialize
 
 
 def missing_key_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -107,7 +107,8 @@ def unpaired_rows(left: DataFrame, right: DataFrame, keys: Sequence[str], parent
         explained = look_up(explained, opposite, by_parent, find_hot_keys(flat, by_parent), identity)
         reason = reason.when(F.isnull("_parent"), parents.reason)
     side = F.when(F.col(IS_LEFT), "left").otherwise("right")
-    return explained.select(side.alias("side"), reason.otherwise("KEY_ABSENT").alias("reason"), *quote_all(left.columns))
+    reason = reason.otherwise("KEY_ABSENT")
+    return explained.select(side.alias("side"), reason.alias("reason"), *quote_all(left.columns))
 
 
 def missing_ranges(left: DataFrame, right: DataFrame, group: Sequence[str], number: str) -> DataFrame:
@@ -152,5 +153,9 @@ def near_miss_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     )
     joined = lefts.alias("l").join(rights.alias("r"), ["folded", "lane"])
     return joined.select(
-        left_text.alias(f"left_{key}"), right_text.alias(f"right_{key}"), cause.alias("cause"), "left_rows", "right_rows"
+        left_text.alias(f"left_{key}"),
+        right_text.alias(f"right_{key}"),
+        cause.alias("cause"),
+        "left_rows",
+        "right_rows",
     )

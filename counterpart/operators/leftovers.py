@@ -23,7 +23,7 @@ from counterpart.operators.ordering import number_rows, running_sums
 from counterpart.operators.pairing import IN_LEFT, is_paired, left_value, pair_by_key, pair_unrepeated, right_value
 from counterpart.operators.sides import IS_LEFT
 from counterpart.operators.skew import find_hot_keys, hot_rows, look_up
-from counterpart.sources.workspace import materialize
+from counterpart.runtime.workspace import materialize
 
 # The tile solver travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(timeline)
@@ -79,7 +79,8 @@ def _solve(tiles: DataFrame, line: Sequence[str], max_gap: int, tile_rows: int |
 def _match_whole_lines(rows: DataFrame, line: Sequence[str], max_gap: int) -> DataFrame:
     """Solve each line as a single tile. Most lines have rows of one side only and never reach Python."""
     whole = Window.partitionBy(*line)
-    two_sided = rows.withColumn("two_sided", F.min(IS_LEFT).over(whole) != F.max(IS_LEFT).over(whole)).where("two_sided")
+    has_both_sides = F.min(IS_LEFT).over(whole) != F.max(IS_LEFT).over(whole)
+    two_sided = rows.withColumn("two_sided", has_both_sides).where("two_sided")
     return _solve(two_sided.withColumn("tile", F.lit(0)), line, max_gap, None).select(*line, *_MATCH)
 
 
@@ -105,7 +106,10 @@ def _match_across_borders(rows: DataFrame, line: Sequence[str], max_gap: int) ->
         rival = F.when(F.isnotnull(far), F.struct(far_reach.alias("gap"), F.col(f"{far}.id").alias("id")))
         return F.struct(F.col(f"{near}.border").alias("border"), reach.alias("reach"), rival.alias("rival"))
 
-    both_ways = F.array(facing("before", reach_before, "after", reach_after), facing("after", reach_after, "before", reach_before))
+    both_ways = F.array(
+        facing("before", reach_before, "after", reach_after),
+        facing("after", reach_after, "before", reach_before),
+    )
     queued = hopeful.select(*line, *_ROW, F.inline(both_ways)).where(F.col("reach") <= max_gap)
     lefts, rights = (
         queued.where(F.col(IS_LEFT) == is_left).select(*line, "border", "reach", "id", "time", "rival")
@@ -119,7 +123,8 @@ def _match_across_borders(rows: DataFrame, line: Sequence[str], max_gap: int) ->
     certain = beats(left_value("rival"), right_value("id")) & beats(right_value("rival"), left_value("id"))
     accepted = pair_by_key(lefts, rights, [*line, "border"]).where((gap <= max_gap) & certain)
     matches = materialize(accepted.select(*line, left_value("id"), right_value("id"), gap).toDF(*line, *_MATCH))
-    taken = matches.select(*line, F.stack(F.lit(2), F.lit(True), "left_id", F.lit(False), "right_id").alias(IS_LEFT, "id"))
+    both_rows = F.stack(F.lit(2), F.lit(True), "left_id", F.lit(False), "right_id")
+    taken = matches.select(*line, both_rows.alias(IS_LEFT, "id"))
     return matches, hopeful.join(taken, [*line, IS_LEFT, "id"], "left_anti").select(*line, *_ROW)
 
 
@@ -142,7 +147,8 @@ def _with_neighbours(rows: DataFrame, line: Sequence[str]) -> DataFrame:
 
     def seen_across(border: str, row: str, name: str) -> DataFrame:
         neighbour = (F.col(border) - F.col("stretch")).alias("stretch")
-        return ends.select(*line, (~is_left).alias(IS_LEFT), neighbour, F.col(row).withField("border", F.col(border)).alias(name))
+        nearest = F.col(row).withField("border", F.col(border))
+        return ends.select(*line, (~is_left).alias(IS_LEFT), neighbour, nearest.alias(name))
 
     neighbours = seen_across("end", "latest", "before").join(seen_across("start", "earliest", "after"), stretch, "full")
     return look_up(placed, neighbours, stretch, find_hot_keys(placed, stretch), spread_by=["id"])

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from counterpart.functions.names import column, other_columns, quote, quote_all
 from counterpart.operators.pairing import IN_LEFT, IN_RIGHT, LEFT_ROW, RIGHT_ROW
-from counterpart.operators.skew import HotKeys, find_hot_keys, hot_rows, look_up
-from counterpart.sources.workspace import materialize
+from counterpart.operators.skew import find_hot_keys, look_up
+from counterpart.runtime.workspace import keep_and_measure
 
 
 def resolve_moves(moves: DataFrame) -> DataFrame:
@@ -24,16 +24,16 @@ def resolve_moves(moves: DataFrame) -> DataFrame:
     latest = moves.groupBy("old_id").agg(F.max_by("new_id", F.struct("moved_at", "move_id")).alias("new_id"))
     target = F.coalesce("new_id", "old_id")
     stays = target == F.col("old_id")
-    paths = materialize(
+    paths, n_open = _keep_and_count_open(
         latest.select("old_id", target.alias("target"), (~stays).cast("bigint").alias("hops"), stays.alias("closed"))
     )
     closed: list[DataFrame] = []
-    n_open, previously_open = paths.where("NOT closed").count(), None
+    previously_open = None
     while n_open not in (0, previously_open):
         known = reduce(DataFrame.union, closed, paths)
         closed.append(paths.where("closed"))
-        paths = materialize(_jump(paths.where("NOT closed"), n_open, known))
-        n_open, previously_open = paths.where("NOT closed").count(), n_open
+        previously_open = n_open
+        paths, n_open = _keep_and_count_open(_jump(paths.where("NOT closed"), n_open, known))
 
     is_closed = F.col("closed")
     return reduce(DataFrame.union, closed, paths).select(
@@ -44,9 +44,14 @@ def resolve_moves(moves: DataFrame) -> DataFrame:
     )
 
 
+def _keep_and_count_open(paths: DataFrame) -> tuple[DataFrame, int]:
+    kept, measured = keep_and_measure(paths, {"n_open": F.count_if(~F.col("closed"))})
+    return kept, measured["n_open"]
+
+
 def _jump(open_paths: DataFrame, n_open: int, known: DataFrame) -> DataFrame:
     """Extend each open path by its target's own path. Merges can make any target hot at any time."""
-    hot = find_hot_keys(open_paths, ["target"]) if n_open >= hot_rows(open_paths.sparkSession) else HotKeys()
+    hot = find_hot_keys(open_paths, ["target"], n_open)
     onward = known.toDF("target", "next_target", "next_hops", "next_closed")
     return look_up(open_paths, onward, ["target"], hot, spread_by=["old_id"]).select(
         "old_id",

@@ -6,15 +6,17 @@ came before. The slices are checkpointed: their bounds come from a sample, so co
 time, after a lost executor for instance, could cut them differently from what the carries describe.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from counterpart.functions.names import all_of, column, quote, quote_all
-from counterpart.operators.skew import ANY_KEY_MAY_BE_HOT, HotKeys, broadcast_if_small
-from counterpart.sources.workspace import materialize
+from counterpart.functions.names import all_of, column, other_columns, quote, quote_all
+from counterpart.operators.skew import ANY_KEY_MAY_BE_HOT, HotKeys
+from counterpart.runtime.workspace import broadcast_if_small, materialize
+
+ROW_INDEX = "row_index"
 
 _SLICE = "_slice"
 
@@ -25,9 +27,9 @@ def total_order(rows: DataFrame, names: Sequence[str]) -> list[Column | str]:
     The order is ascending with nulls first and NaN last. Spark sorts 0.0 and -0.0 as equal although
     they print differently, so as a last resort the sign of a zero decides.
     """
-    schema = rows.schema
-    doubles = [column(name) for name in names if isinstance(schema[name].dataType, T.DoubleType)]
-    return [*quote_all(names), *[F.when(value == 0, value.cast("string")) for value in doubles]]
+    doubles = list(_double_paths(rows.schema[name] for name in names))
+    signs = ", ".join(f"IF({path} = 0, CAST({path} AS STRING), '')" for path in doubles)
+    return [*quote_all(names), F.expr(f"concat({signs})")] if doubles else quote_all(names)
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, first: int = 1) -> DataFrame:
@@ -53,8 +55,8 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], nam
 
 def index_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows with ``row_index`` in front: their position from 0 by key, then by the other columns."""
-    order = [*keys, *[name for name in rows.columns if name not in keys]]
-    return number_rows(rows, [], order, "row_index", first=0).select("row_index", *quote_all(rows.columns))
+    indexed = number_rows(rows, [], [*keys, *other_columns(rows, keys)], "_index", first=0)
+    return indexed.select(F.col("_index").alias(ROW_INDEX), *quote_all(rows.columns))
 
 
 def running_sums(
@@ -92,6 +94,15 @@ def running_sums(
     return hot.route(rows.withColumns(dict(sums)), group, in_one_window, in_slices)
 
 
+def _double_paths(fields: Iterable[T.StructField]) -> Iterator[str]:
+    """The quoted names of the doubles among the fields and inside their structs."""
+    for field in fields:
+        if isinstance(field.dataType, T.DoubleType):
+            yield quote(field.name)
+        elif isinstance(field.dataType, T.StructType):
+            yield from (f"{quote(field.name)}.{path}" for path in _double_paths(field.dataType))
+
+
 def _so_far(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
     ordered = Window.partitionBy(*quote_all(group)).orderBy(*quote_all(order))
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -100,7 +111,7 @@ def _so_far(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
 def _with_carries(slices: DataFrame, carries: DataFrame, group: Sequence[str]) -> DataFrame:
     """Give every row the carried values of its slice and group; null is a group like any other."""
     shared = [_SLICE, *group]
-    carried = [f"carry.{quote(name)}" for name in carries.columns if name not in shared]
-    same = all_of(F.equal_null(f"row.{name}", f"carry.{name}") for name in quote_all(shared))
-    joined = slices.alias("row").join(broadcast_if_small(materialize(carries)).alias("carry"), same)
-    return joined.select("row.*", *carried).drop(_SLICE)
+    carried = [f"_carries.{quote(name)}" for name in carries.columns if name not in shared]
+    same = all_of(F.equal_null(f"_slices.{name}", f"_carries.{name}") for name in quote_all(shared))
+    joined = slices.alias("_slices").join(broadcast_if_small(carries).alias("_carries"), same)
+    return joined.select("_slices.*", *carried).drop(_SLICE)

@@ -2,24 +2,30 @@
 
 Every function returns *pairs*: a DataFrame with the columns that identify a pair, the flags
 ``in_left`` and ``in_right``, and the structs ``left_row`` and ``right_row`` with the values to compare.
-The struct of an absent side holds only nulls. Both tables must have the same column names and types;
+All values of an absent side are null. Both tables must have the same column names and types;
 :mod:`counterpart.operators.schemas` brings them there.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from counterpart.functions.names import column, none_null, other_columns, quote, quote_all
-from counterpart.operators.ordering import number_rows, total_order
+from counterpart.functions.names import column, named_struct, none_null, other_columns, quote, quote_all
+from counterpart.operators.ordering import ROW_INDEX, number_rows, total_order
 from counterpart.operators.sides import IS_LEFT, on_left, on_right, rows_per_side, stack
 from counterpart.operators.skew import find_hot_keys
+from counterpart.runtime.concurrency import run_concurrently
+from counterpart.runtime.workspace import broadcast_bytes, keep_and_measure, size_in_bytes
 
 LEFT_ROW, RIGHT_ROW = "left_row", "right_row"
 IN_LEFT, IN_RIGHT = "in_left", "in_right"
 OCCURRENCE = "occurrence"
-ROW_INDEX = "row_index"
+
+_SIDE_COLUMNS = (IN_LEFT, IN_RIGHT, LEFT_ROW, RIGHT_ROW)
+# A row's values as one struct, which shuffles and windows move as a whole however many columns there are.
+_ROW = "_row"
 
 
 def left_value(name: str) -> Column:
@@ -36,34 +42,56 @@ def is_paired() -> Column:
 
 def pair_ids(pairs: DataFrame) -> list[str]:
     """The columns that say which pair a row of ``pairs`` is."""
-    return [name for name in pairs.columns if name not in (IN_LEFT, IN_RIGHT, LEFT_ROW, RIGHT_ROW)]
+    return [name for name in pairs.columns if name not in _SIDE_COLUMNS]
 
 
 def pair_by_primary_key(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", carry: Sequence[str] = ()
 ) -> DataFrame:
-    """Pair two tables in which no key repeats. ``how`` is the join type; either table may be a stream.
+    """Pair two tables in which no key repeats. ``how`` is the join type.
 
     ``carry`` names columns that only the right table has and that are kept beside the key.
     """
-    values = quote_all(other_columns(left, keys))
-    flagged_left = left.withColumn(IN_LEFT, F.lit(True)).alias("l")
-    flagged_right = right.withColumn(IN_RIGHT, F.lit(True)).alias("r")
+    values = quote_all(_value_columns(left, keys))
+    flagged_left = left.withColumn("_in_left", F.lit(True)).alias("_left")
+    flagged_right = right.withColumn("_in_right", F.lit(True)).alias("_right")
     return flagged_left.join(flagged_right, list(keys), how).select(
         *quote_all([*keys, *carry]),
-        F.isnotnull(IN_LEFT).alias(IN_LEFT),
-        F.isnotnull(IN_RIGHT).alias(IN_RIGHT),
-        F.struct(*[f"l.{name}" for name in values]).alias(LEFT_ROW),
-        F.struct(*[f"r.{name}" for name in values]).alias(RIGHT_ROW),
+        F.isnotnull("_in_left").alias(IN_LEFT),
+        F.isnotnull("_in_right").alias(IN_RIGHT),
+        F.struct(*[f"_left.{name}" for name in values]).alias(LEFT_ROW),
+        F.struct(*[f"_right.{name}" for name in values]).alias(RIGHT_ROW),
     )
 
 
+def pair_with_trusted(
+    trusted: DataFrame, batch: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()
+) -> DataFrame:
+    """Every row of a ``batch`` (right) with the row of its primary key in a far larger table (left), if there is one.
+
+    The batch's key range is pushed down to the large table's scan, which skips most of a table that is
+    stored in key order. Unless the batch's keys are too many to broadcast, only their rows are shuffled.
+    """
+    key_schema = batch.select(*quote_all(keys)).schema
+    first_key = column(keys[0])
+    measures = {"key_bytes": size_in_bytes(key_schema)}
+    if isinstance(key_schema[0].dataType, (T.IntegralType, T.StringType)):
+        measures |= {"lowest": F.min(first_key), "highest": F.max(first_key)}
+    batch, measured = keep_and_measure(batch, measures)
+    if "lowest" in measured:
+        trusted = trusted.where(first_key.between(measured["lowest"], measured["highest"]))
+    if measured["key_bytes"] <= broadcast_bytes(batch.sparkSession):
+        trusted = trusted.join(F.broadcast(batch.select(*quote_all(keys))), list(keys), "left_semi")
+    return pair_by_primary_key(trusted, batch, keys, "right", carry)
+
+
 def pair_by_key(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
     keep_unpaired: bool = False,
     null_keys_pair: bool = False,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Pair rows one to one on a key that may repeat or hold nulls.
 
@@ -71,28 +99,31 @@ def pair_by_key(
     columns, and equal numbers pair. A key with a null pairs with nothing unless ``null_keys_pair``.
 
     Ordinary keys cost one shuffle for both tables together. Hot keys are numbered in slices and then
-    paired by key and occurrence, so no task ever holds all of one.
+    paired by key and occurrence, so no task ever holds all of one. Finding them takes a pass over the
+    keys, which small tables are spared if ``n_rows``, the rows of both together, is known.
     """
-    values = other_columns(left, keys)
-    rows = stack(left, right)
-    ids = quote_all([*keys, OCCURRENCE])
+    key_columns = quote_all(keys)
+    values = F.struct(*quote_all(_value_columns(left, keys)))
+    rows = stack(left, right).select(*key_columns, IS_LEFT, values.alias(_ROW))
+    ids = [*key_columns, OCCURRENCE]
     slot: list[Column | str] = list(ids)
     if not null_keys_pair and keep_unpaired:
+        # True for every row except the right ones with a null in their key, which keeps those from the left ones.
         slot.append(none_null(keys) | F.col(IS_LEFT))
     elif not null_keys_pair:
         rows = rows.where(none_null(keys))
 
     def in_one_task(part: DataFrame) -> DataFrame:
         # With the key's hash in front, the sorts settle nearly every comparison on their 8-byte prefix.
-        gathered = part.repartition(*quote_all(keys)).withColumn("_hash", F.xxhash64(*quote_all(keys)))
-        one_side = Window.partitionBy("_hash", *quote_all(keys), IS_LEFT)
-        number = F.row_number().over(one_side.orderBy(*total_order(part, values or keys))).cast("bigint")
-        return _zip_sides(gathered.withColumn(OCCURRENCE, number), ["_hash", *slot], ids, values, keep_unpaired)
+        gathered = part.repartition(*key_columns).withColumn("_hash", F.xxhash64(*key_columns))
+        one_side = Window.partitionBy("_hash", *key_columns, IS_LEFT).orderBy(*total_order(part, [_ROW]))
+        numbered = gathered.withColumn(OCCURRENCE, F.row_number().over(one_side).cast("bigint"))
+        return _zip_sides(numbered, ["_hash", *slot], ids, keep_unpaired)
 
     def in_slices(part: DataFrame) -> DataFrame:
-        return _zip_sides(number_rows(part, [*keys, IS_LEFT], values, OCCURRENCE), slot, ids, values, keep_unpaired)
+        return _zip_sides(number_rows(part, [*keys, IS_LEFT], [_ROW], OCCURRENCE), slot, ids, keep_unpaired)
 
-    return find_hot_keys(rows, keys).route(rows, keys, in_one_task, in_slices)
+    return find_hot_keys(rows, keys, n_rows).route(rows, keys, in_one_task, in_slices)
 
 
 def pair_by_position(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -101,52 +132,50 @@ def pair_by_position(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     The keys need not agree: a pair is named by its left key, and the key columns are among the values
     to compare. Rows beyond the end of the shorter table are left out.
     """
-    order = [*keys, *other_columns(left, keys)]
-    numbered = number_rows(stack(left, right), [IS_LEFT], order, ROW_INDEX, first=0)
-    return _zip_sides(numbered, [ROW_INDEX], quote_all([ROW_INDEX, *keys]), left.columns, keep_unpaired=False)
+    order = [*keys, *_value_columns(left, keys)]
+
+    def numbered(side: DataFrame) -> DataFrame:
+        return number_rows(side, [], order, "_index", first=0)
+
+    pairs = pair_by_primary_key(*run_concurrently(left.sparkSession, numbered, [left, right]), ["_index"])
+    return pairs.select(F.col("_index").alias(ROW_INDEX), *[left_value(key).alias(key) for key in keys], *_SIDE_COLUMNS)
 
 
 def pair_unrepeated(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row, paired or not, for each key without nulls that neither table has more than once."""
-    values = other_columns(left, keys)
-    picked = [
-        F.first(on_side(column(name)), ignorenulls=True).alias(f"{prefix}{place}")
-        for prefix, on_side in (("_left", on_left), ("_right", on_right))
-        for place, name in enumerate(values)
-    ]
-    merged = stack(left, right).where(none_null(keys)).groupBy(*quote_all(keys)).agg(*rows_per_side(), *picked)
+    values = _value_columns(left, keys)
+
+    def only_row(on_side: Callable[[Column], Column]) -> Column:
+        return named_struct({name: F.first(on_side(column(name)), ignorenulls=True) for name in values})
+
+    per_key = stack(left, right).where(none_null(keys)).groupBy(*quote_all(keys))
+    merged = per_key.agg(*rows_per_side(), only_row(on_left).alias(LEFT_ROW), only_row(on_right).alias(RIGHT_ROW))
     return merged.where("left_rows <= 1 AND right_rows <= 1").select(
         *quote_all(keys),
         (F.col("left_rows") == 1).alias(IN_LEFT),
         (F.col("right_rows") == 1).alias(IN_RIGHT),
-        _struct({name: F.col(f"_left{place}") for place, name in enumerate(values)}).alias(LEFT_ROW),
-        _struct({name: F.col(f"_right{place}") for place, name in enumerate(values)}).alias(RIGHT_ROW),
+        LEFT_ROW,
+        RIGHT_ROW,
     )
 
 
-def _zip_sides(
-    rows: DataFrame, slot: Sequence[Column | str], ids: Sequence[str], values: Sequence[str], keep_unpaired: bool
-) -> DataFrame:
+def _value_columns(table: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The columns outside the key. Those may have any name, but a key stands beside the pairs' own columns."""
+    taken = [key for key in keys if key.lower() in (*_SIDE_COLUMNS, OCCURRENCE, ROW_INDEX)]
+    if taken:
+        raise ValueError(f"the key columns {taken} need other names, since pairs have such columns of their own")
+    return other_columns(table, keys)
+
+
+def _zip_sides(rows: DataFrame, slot: Sequence[Column | str], ids: Sequence[str], keep_unpaired: bool) -> DataFrame:
     """Turn stacked rows into pairs, given a ``slot`` that holds at most one row of each side."""
-    left_first = Window.partitionBy(*slot).orderBy(F.desc(IS_LEFT))
-    next_values = {f"_next{place}": F.lead(quote(name)).over(left_first) for place, name in enumerate(values)}
-    zipped = rows.withColumns(
-        {**next_values, "_next_side": F.lead(IS_LEFT).over(left_first), "_last_side": F.lag(IS_LEFT).over(left_first)}
-    )
-    is_left, has_partner = F.col(IS_LEFT), F.isnotnull("_next_side")
-    left_row = {name: column(name) for name in values}
-    right_row = dict(zip(values, map(F.col, next_values)))
-    if keep_unpaired:
-        right_row = {name: F.when(is_left, right_row[name]).otherwise(left_row[name]) for name in values}
-        left_row = {name: F.when(is_left, left_row[name]) for name in values}
-    return zipped.where(F.isnull("_last_side") if keep_unpaired else has_partner).select(
+    right_first = Window.partitionBy(*slot).orderBy(IS_LEFT)
+    zipped = rows.withColumns({"_next": F.lead(_ROW).over(right_first), "_previous": F.lag(IS_LEFT).over(right_first)})
+    is_left, has_partner = F.col(IS_LEFT), F.isnotnull("_next")
+    return zipped.where(F.isnull("_previous") if keep_unpaired else has_partner).select(
         *ids,
-        is_left.alias(IN_LEFT),
-        (has_partner | ~is_left).alias(IN_RIGHT),
-        _struct(left_row).alias(LEFT_ROW),
-        _struct(right_row).alias(RIGHT_ROW),
+        (is_left | has_partner).alias(IN_LEFT),
+        (~is_left).alias(IN_RIGHT),
+        F.when(is_left, F.col(_ROW)).otherwise(F.col("_next")).alias(LEFT_ROW),
+        F.when(~is_left, F.col(_ROW)).alias(RIGHT_ROW),
     )
-
-
-def _struct(fields: Mapping[str, Column]) -> Column:
-    return F.struct(*[value.alias(name) for name, value in fields.items()])

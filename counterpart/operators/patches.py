@@ -1,4 +1,4 @@
-"""Changes to a keyed table: deriving them, choosing among them and applying them.
+"""Changes to a keyed table: deriving them and choosing among them.
 
 A change is a whole row with an ``op``. A ``delete`` removes its key; any other op puts the row in place.
 """
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from counterpart.functions.names import other_columns, quote_all
 from counterpart.functions.rules import Rules
-from counterpart.operators.cells import any_differs, compared_cells
+from counterpart.operators.cells import changed_pairs
 from counterpart.operators.pairing import IN_LEFT, IN_RIGHT, LEFT_ROW, pair_by_primary_key
 
 OP = "op"
@@ -21,14 +21,9 @@ FIX_ORDER = ("issued_at", "fix_id")
 
 def sync_patch(left: DataFrame, right: DataFrame, keys: Sequence[str], rules: Rules | None = None) -> DataFrame:
     """The inserts, updates and deletes that bring ``right`` in line with ``left``; tolerated differences stay."""
-    pairs = pair_by_primary_key(left, right, keys, "full")
-    op = (
-        F.when(~F.col(IN_RIGHT), "insert")
-        .when(~F.col(IN_LEFT), DELETE)
-        .when(any_differs(compared_cells(pairs, rules)), "update")
-    )
-    # Exploding the one-element array keeps the rules from being evaluated a second time for the filter.
-    return pairs.select(F.explode(F.array(op)).alias(OP), *quote_all(keys), f"{LEFT_ROW}.*").where(F.isnotnull(OP))
+    pairs = changed_pairs(pair_by_primary_key(left, right, keys, "full"), rules, unpaired_too=True)
+    op = F.when(~F.col(IN_RIGHT), "insert").when(~F.col(IN_LEFT), DELETE).otherwise("update")
+    return pairs.select(op.alias(OP), *quote_all(keys), f"{LEFT_ROW}.*")
 
 
 def is_valid_fix() -> Column:
@@ -45,12 +40,6 @@ def deciding_fixes(fixes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return per_key.select(*quote_all(keys), "_fix.*")
 
 
-def surviving_rows(changes: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The rows that the changes put in place, with the named columns."""
-    return changes.where(F.col(OP) != DELETE).select(*quote_all(names))
-
-
-def apply_changes(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table after at most one change per key. Applying the same changes again makes no difference."""
-    untouched = table.join(changes.select(*quote_all(keys)), list(keys), "left_anti")
-    return surviving_rows(changes, table.columns).unionByName(untouched)
+def leaves_a_row() -> Column:
+    """Whether the change puts a row in place, as opposed to removing one."""
+    return F.col(OP) != DELETE

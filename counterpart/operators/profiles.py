@@ -11,7 +11,7 @@ from counterpart.functions.names import column, quote_all
 from counterpart.functions.rules import STANDARD
 from counterpart.operators.cells import column_entry
 from counterpart.operators.sides import IS_LEFT, count_by, rows_per_side, stack, sum_or_zero
-from counterpart.sources.workspace import small_table
+from counterpart.runtime.workspace import small_table
 
 _SIDES = ("left", "right")
 
@@ -44,15 +44,16 @@ def value_frequencies(left: DataFrame, right: DataFrame, names: Sequence[str]) -
     values = F.array(*[column_entry(name, value=STANDARD.show(column(name), schema[name].dataType)) for name in names])
     counts = rows.select(IS_LEFT, F.inline(values)).groupBy("column_name", "value").agg(*rows_per_side())
     shares = {f"{side}_share": F.try_divide(f"{side}_rows", F.lit(totals[f"{side}_rows"])) for side in _SIDES}
-    presence = F.when(F.col("right_rows") == 0, "ONLY_LEFT").when(F.col("left_rows") == 0, "ONLY_RIGHT").otherwise("BOTH")
-    return counts.withColumns({**shares, "presence": presence})
+    one_sided = F.when(F.col("right_rows") == 0, "ONLY_LEFT").when(F.col("left_rows") == 0, "ONLY_RIGHT")
+    return counts.withColumns({**shares, "presence": one_sided.otherwise("BOTH")})
 
 
 def rank_candidate_keys(left: DataFrame, right: DataFrame, names: Sequence[str], max_width: int = 2) -> DataFrame:
     """Rank every combination of up to ``max_width`` of the named columns by how many rows it pairs for certain.
 
     ``left_unique`` and ``right_unique`` count the values without nulls that a side has exactly once, and
-    ``n_pairable`` those that both have exactly once. All candidates share one scan and one shuffle.
+    ``n_pairable`` those that both have exactly once. Rows that agree in all the columns, as most left and
+    right rows do, are merged first; that halves the one large shuffle that all candidates share.
     """
     candidates = [chosen for width in range(1, max_width + 1) for chosen in combinations(names, width)]
     # Spark numbers a grouping set by the columns that it leaves out, the first column being the highest bit.
@@ -60,10 +61,10 @@ def rank_candidate_keys(left: DataFrame, right: DataFrame, names: Sequence[str],
     numbered = [(sum(bits[name] for name in names if name not in chosen), ",".join(chosen)) for chosen in candidates]
     null_bits = sum(F.when(F.isnull(column(name)), bit).otherwise(0) for name, bit in bits.items())
 
-    grouped = stack(left, right, names).groupingSets([quote_all(chosen) for chosen in candidates], *quote_all(names))
-    values = grouped.agg(F.grouping_id().alias("_candidate"), *rows_per_side())
-    complete = null_bits == F.col("_candidate")
-    once_left, once_right = complete & (F.col("left_rows") == 1), complete & (F.col("right_rows") == 1)
+    grouped = count_by(left, right, names).groupingSets([quote_all(chosen) for chosen in candidates], *quote_all(names))
+    sums = [F.sum(f"{side}_rows").alias(f"{side}_rows") for side in _SIDES]
+    values = grouped.agg(F.grouping_id().alias("_candidate"), *sums).where(null_bits == F.col("_candidate"))
+    once_left, once_right = F.col("left_rows") == 1, F.col("right_rows") == 1
     measured = values.groupBy("_candidate").agg(
         F.count_if(once_left).alias("left_unique"),
         F.count_if(once_right).alias("right_unique"),

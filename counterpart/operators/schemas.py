@@ -12,7 +12,7 @@ from counterpart.functions.parsing import convert
 from counterpart.functions.rules import STANDARD
 from counterpart.functions.text import fold_case
 from counterpart.operators.cells import column_entry
-from counterpart.sources.workspace import small_table
+from counterpart.runtime.workspace import small_table
 
 
 def _converted(source: T.StructField, target: T.StructField) -> Column:
@@ -69,13 +69,15 @@ def map_columns(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     most often (``n_agree``), provided that it does so for half of the ``n_filled`` pairs with a value.
     """
     left_names, right_names = other_columns(left, keys), sorted(other_columns(right, keys))
-    pairs = _printed_once(left, keys, left_names, "lefts").join(_printed_once(right, keys, right_names, "rights"), list(keys))
+    lefts, rights = _printed_once(left, keys, left_names, "lefts"), _printed_once(right, keys, right_names, "rights")
+    pairs = lefts.join(rights, list(keys))
 
     # The left text is appended to the right ones, where it always agrees and so counts the filled pairs.
     itself = F.col("right_place") == len(right_names)
     agreements = (
         pairs.select(F.posexplode("lefts").alias("left_place", "text"), "rights")
-        .select("left_place", "text", F.posexplode(F.array_append("rights", F.col("text"))).alias("right_place", "other"))
+        .withColumn("others", F.array_append("rights", F.col("text")))
+        .select("left_place", "text", F.posexplode("others").alias("right_place", "other"))
         .where(F.col("text") == F.col("other"))
         .groupBy("left_place", "right_place")
         .count()

@@ -15,14 +15,16 @@ from counterpart.functions.names import column
 from counterpart.functions.text import word_set
 from counterpart.operators.sides import IS_LEFT, stack
 from counterpart.operators.skew import find_hot_keys, look_up
-from counterpart.sources.workspace import materialize
+from counterpart.runtime.workspace import materialize
 
 # Sets up to this size meet on pairs of words; larger ones would have too many and meet on single words.
 _SHORT_SET = 16
 
 
-def similar_rows(left: DataFrame, right: DataFrame, key: str, texts: Sequence[str], threshold: float = 0.6) -> DataFrame:
-    """Every ``left_id`` and ``right_id`` whose words in ``texts`` have a Jaccard ``similarity`` of the threshold or more.
+def similar_rows(
+    left: DataFrame, right: DataFrame, key: str, texts: Sequence[str], threshold: float = 0.6
+) -> DataFrame:
+    """Every ``left_id`` and ``right_id`` whose words in ``texts`` reach the threshold in Jaccard ``similarity``.
 
     Rows with the same words are searched as one set and only told apart again in the result.
     """
@@ -80,12 +82,13 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     # Both sizes go into the signature. That fixes the overlap needed and keeps the prefix so short that
     # rows which merely share their common words, such as one address, do not meet. The empty word is
     # appended so that even a single word makes a pair.
+    partner_sizes = F.sequence(smallest_partner, F.least(largest_partner, F.lit(_SHORT_SET)))
     partner = F.col("partner_size")
     overlap = F.ceil(times(size + partner, threshold / (1 + threshold)))
     sizes = F.when(F.col(IS_LEFT), F.array(size, partner)).otherwise(F.array(partner, size))
     by_pair = (
         sets.where(size <= _SHORT_SET)
-        .withColumn("partner_size", F.explode(F.sequence(smallest_partner, F.least(largest_partner, F.lit(_SHORT_SET)))))
+        .withColumn("partner_size", F.explode(partner_sizes))
         .withColumn("prefix", F.slice(F.array_append("words", ""), 1, (size - overlap + 2).cast("int")))
         .select("*", F.posexplode("prefix").alias("place", "word"))
         .withColumn("second_word", F.explode(F.slice("prefix", F.col("place") + 2, _SHORT_SET)))

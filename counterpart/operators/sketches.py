@@ -9,8 +9,8 @@ from counterpart.functions.digests import in_hash_sample
 from counterpart.functions.names import all_of, none_null, quote_all
 from counterpart.functions.rules import Rules
 from counterpart.operators.pairing import pair_by_primary_key
-from counterpart.operators.skew import broadcast_bytes
 from counterpart.operators.summaries import column_summary
+from counterpart.runtime.workspace import broadcast_bytes
 
 # 2**17 registers: a standard error of 0.3 percent from a sketch of at most 128 KiB.
 SKETCH_PRECISION = 17
@@ -56,7 +56,10 @@ def sample_mismatch_rates(
     sampled = in_hash_sample(keys, share, "mismatch rates")
     summary = column_summary(pair_by_primary_key(left.where(sampled), right.where(sampled), keys), rules)
     return summary.select(
-        "column_name", F.col("n_pairs").alias("n_sampled"), "n_mismatches", F.col("mismatch_rate").alias("estimated_rate")
+        "column_name",
+        F.col("n_pairs").alias("n_sampled"),
+        "n_mismatches",
+        F.col("mismatch_rate").alias("estimated_rate"),
     )
 
 

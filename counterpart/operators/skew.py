@@ -5,17 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from counterpart.functions.names import column, quote, quote_all
-from counterpart.sources.workspace import shuffle_partitions
+from counterpart.runtime.workspace import shuffle_partitions
 
 # A key with about this many rows or more is spread over several tasks.
 HOT_ROWS_SETTING = "spark.counterpart.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
-# A table is only ever broadcast after it was measured to be at most this large.
-BROADCAST_BYTES_SETTING = "spark.counterpart.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
 
 MAX_LISTED_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
@@ -25,10 +21,6 @@ def hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
-def broadcast_bytes(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """Hashes of the keys that are too large for one task, largest first.
@@ -68,9 +60,14 @@ class HotKeys:
 ANY_KEY_MAY_BE_HOT = HotKeys(complete=False)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Find the hot keys from a thin sample. Only the key columns are read."""
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> HotKeys:
+    """Find the hot keys from a thin sample. Only the key columns are read.
+
+    If the caller knows that there are at most ``n_rows`` and those are too few for a hot key, nothing is read.
+    """
     threshold = hot_rows(rows.sparkSession)
+    if n_rows is not None and n_rows < threshold:
+        return HotKeys()
     needed = min(threshold, _SAMPLED_ROWS_PER_HOT_KEY)
     found = (
         rows.select(F.xxhash64(*quote_all(keys)).alias("hash"))
@@ -112,15 +109,3 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
         .select(*kept, F.explode(F.array_repeat(F.lit(True), copies)).alias("_copy"))
         .drop("_copy")
     )
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a stored or checkpointed table and mark it for broadcast if it is within the limit.
-
-    A larger table is returned as it is, and is then joined by a shuffle.
-    """
-    fields = table.schema.fields
-    texts = [field.name for field in fields if isinstance(field.dataType, (T.StringType, T.BinaryType))]
-    n_rows, *text_bytes = table.agg(F.count("*"), *[F.sum(F.octet_length(quote(name))) for name in texts]).first()
-    size = 8 * (len(fields) + 1) * n_rows + sum(filter(None, text_bytes))
-    return F.broadcast(table) if size <= broadcast_bytes(table.sparkSession) else table

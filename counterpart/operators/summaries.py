@@ -5,30 +5,32 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from counterpart.functions.names import quote, quote_all
+from counterpart.functions.names import aliased, quote, quote_all
 from counterpart.functions.rules import Rules
-from counterpart.operators.cells import any_differs, compared_cells, differing_names, with_flags
-from counterpart.operators.pairing import IN_LEFT, IN_RIGHT, is_paired, left_value
-from counterpart.sources.workspace import materialize
+from counterpart.operators.cells import DIFFERING, changed_pairs, column_entry, compared_columns, with_differing
+from counterpart.operators.pairing import IN_LEFT, IN_RIGHT, is_paired, left_value, right_value
+from counterpart.runtime.workspace import keep_and_measure, materialize
 
 _VALUES = ["left_value", "right_value"]
 
 
 def column_summary(pairs: DataFrame, rules: Rules | None = None) -> DataFrame:
     """Per compared column how many cells differ, and how many of those were lost, filled in or changed."""
-    cells = compared_cells(pairs, rules)
-    flagged, flags = with_flags(pairs.where(is_paired()), cells)
-    per_column = [
-        cell.entry(
+
+    def counts(name: str) -> Column:
+        differs = F.array_contains(DIFFERING, name)
+        return column_entry(
+            name,
             n_pairs=F.count("*"),
             n_mismatches=F.count_if(differs),
-            n_lost=F.count_if(differs & F.isnull(cell.right)),
-            n_filled=F.count_if(differs & F.isnull(cell.left)),
+            n_lost=F.count_if(F.isnull(right_value(name)) & differs),
+            n_filled=F.count_if(F.isnull(left_value(name)) & differs),
         )
-        for cell, differs in zip(cells, flags)
-    ]
+
+    per_column = [counts(column.name) for column in compared_columns(pairs, rules)]
     return (
-        flagged.agg(F.array(*per_column).alias("columns"))
+        with_differing(pairs.where(is_paired()), rules)
+        .agg(F.array(*per_column).alias("columns"))
         .select(F.inline("columns"))
         .withColumn("n_changed", F.col("n_mismatches") - F.col("n_lost") - F.col("n_filled"))
         .withColumn("mismatch_rate", F.try_divide("n_mismatches", "n_pairs"))
@@ -37,15 +39,10 @@ def column_summary(pairs: DataFrame, rules: Rules | None = None) -> DataFrame:
 
 def pattern_counts(pairs: DataFrame, owner: str, rules: Rules | None = None) -> DataFrame:
     """Which columns go wrong together: per ``pattern`` its pairs, their distinct ``owner`` values and its share."""
-    pattern = differing_names(compared_cells(pairs, rules))
-    # Exploding the one-element array keeps the rules from being evaluated a second time for the filter.
-    named = pairs.where(is_paired()).select(quote(owner), F.explode(F.array(pattern)).alias("pattern"))
-    counted = materialize(
-        named.where(F.col("pattern") != "")
-        .groupBy("pattern")
-        .agg(F.count("*").alias("n_pairs"), F.count_distinct(quote(owner)).alias("n_owners"))
-    )
-    return counted.withColumn("share", F.col("n_pairs") / counted.select(F.sum("n_pairs")).scalar())
+    patterns = changed_pairs(pairs, rules).groupBy(F.array_join(DIFFERING, ",").alias("pattern"))
+    counted = patterns.agg(F.count("*").alias("n_pairs"), F.count_distinct(quote(owner)).alias("n_owners"))
+    counted, total = keep_and_measure(counted, {"n_pairs": F.sum("n_pairs")})
+    return counted.withColumn("share", F.col("n_pairs") / F.lit(total["n_pairs"]))
 
 
 def top_substitutions(cells: DataFrame, per_column: int = 10) -> DataFrame:
@@ -77,15 +74,11 @@ def _top_per_column(rows: DataFrame, order: list[Column | str], limit: int, tota
 
 def _fault_counts(pairs: DataFrame, groups: Mapping[str, Column], rules: Rules | None) -> DataFrame:
     """Per group of left rows: ``n_rows``, ``n_unpaired`` and ``n_changed``."""
-    in_right = F.col(IN_RIGHT)
-    changed = F.when(in_right, any_differs(compared_cells(pairs, rules)))
-    rows = pairs.where(IN_LEFT).select(
-        *[value.alias(name) for name, value in groups.items()], in_right, changed.cast("int").alias("_changed")
-    )
-    return rows.groupBy(*quote_all(groups)).agg(
+    left_rows = with_differing(pairs.where(IN_LEFT), rules)
+    return left_rows.groupBy(*aliased(groups)).agg(
         F.count("*").alias("n_rows"),
-        F.count_if(~in_right).alias("n_unpaired"),
-        F.sum(F.coalesce("_changed", F.lit(0))).alias("n_changed"),
+        F.count_if(~F.col(IN_RIGHT)).alias("n_unpaired"),
+        F.count_if(F.array_size(DIFFERING) > 0).alias("n_changed"),
     )
 
 

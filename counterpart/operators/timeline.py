@@ -101,7 +101,9 @@ def _unlink(instants: list[_Instant], gone: _Instant) -> None:
         instants[gone.later].earlier = gone.earlier
 
 
-def match_tiles(batches: Iterable[pa.RecordBatch], schema: pa.Schema, max_gap: int, tile_rows: int | None) -> Iterator[pa.RecordBatch]:
+def match_tiles(
+    batches: Iterable[pa.RecordBatch], schema: pa.Schema, max_gap: int, tile_rows: int | None
+) -> Iterator[pa.RecordBatch]:
     """Run :func:`match_tile` over a partition sorted by ``(*line, tile, time, is_left, id)``, one tile at a time.
 
     An output row is the line's columns, then either a match or a doubted row. A tile is cut at its

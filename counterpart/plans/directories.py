@@ -14,22 +14,24 @@ from pyspark.sql import functions as F
 
 from counterpart.operators.pairing import OCCURRENCE
 from counterpart.operators.schemas import conform_by_position
-from counterpart.plans.concurrency import DEFAULT_PARALLELISM, run_concurrently
 from counterpart.plans.tables import (
     COUNT_MISMATCH,
     ERROR,
     MISMATCH,
     Comparison,
     KeyedVerdict,
+    Side,
     Verdict,
-    compare_tables,
-    compare_tables_by_key,
+    compare_sides,
+    compare_sides_by_key,
     verdict_schema,
 )
-from counterpart.sources import reports, storage
+from counterpart.runtime import storage
+from counterpart.runtime.concurrency import DEFAULT_PARALLELISM, run_concurrently
+from counterpart.runtime.workspace import keep_and_measure, small_table, store
+from counterpart.sources import reports
 from counterpart.sources.delimited import DelimitedFiles, infer_schema
 from counterpart.sources.manifest import OK, Entry, read_manifest_file
-from counterpart.sources.workspace import materialize, small_table, store
 
 log = logging.getLogger(__name__)
 
@@ -44,8 +46,8 @@ class InvalidEntry(Exception):
 class DatasetPair:
     """Both sides of a dataset in side 1's types. Header names may repeat or be empty, so columns go by position."""
 
-    left: DataFrame
-    right: DataFrame
+    left: Side
+    right: Side
     header: Mapping[str, str | None]
     listed_keys: list[str]
 
@@ -76,17 +78,23 @@ def load_pair(spark: SparkSession, root1: str, root2: str, entry: Entry) -> Data
     """Check an entry against the files and parse both sides once, for the several passes of a comparison."""
     if not storage.stays_inside(entry.dataset):
         raise InvalidEntry("NAME_LEAVES_ROOT")
-    side1, side2 = (
-        DelimitedFiles(spark, storage.join(root, entry.dataset), entry.delimiter, entry.has_header) for root in (root1, root2)
+    files1, files2 = (
+        DelimitedFiles(spark, storage.join(root, entry.dataset), entry.delimiter, entry.has_header)
+        for root in (root1, root2)
     )
-    finding = entry.check(side1.names, side2.names)
+    finding = entry.check(files1.names, files2.names)
     if finding != OK:
         raise InvalidEntry(finding)
-    records1, records2 = side1.records(), side2.records()
+    records1, records2 = files1.records(), files2.records()
     schema = infer_schema(records1)
-    left, right = (materialize(conform_by_position(records, schema)) for records in (records1, records2))
-    keys = [schema.names[position] for position in entry.key_positions(side1.names)]
-    return DatasetPair(left, right, dict(zip(schema.names, side1.names)), keys)
+    keys = [schema.names[position] for position in entry.key_positions(files1.names)]
+
+    def parsed(records: DataFrame) -> Side:
+        rows, measured = keep_and_measure(conform_by_position(records, schema), Side.measures(keys))
+        return Side(rows, **measured)
+
+    left, right = run_concurrently(spark, parsed, [records1, records2])
+    return DatasetPair(left, right, dict(zip(schema.names, files1.names)), keys)
 
 
 def compare_dataset(spark: SparkSession, root1: str, root2: str, entry: Entry) -> Outcome:
@@ -95,14 +103,8 @@ def compare_dataset(spark: SparkSession, root1: str, root2: str, entry: Entry) -
         pair = load_pair(spark, root1, root2, entry)
     except InvalidEntry as problem:
         return Outcome(Verdict(ERROR), note=str(problem))
-    comparison = compare_tables(pair.left, pair.right, pair.keys)
-    findings, due = comparison.findings, {}
-    if comparison.verdict.status == MISMATCH:
-        due[entry.dataset] = reports.mismatch_lines(findings, pair.left.schema, pair.listed_keys, pair.column_label())
-    elif comparison.verdict.status == COUNT_MISMATCH:
-        for side, suffix in reports.MISSING_KEY_SUFFIXES.items():
-            due[entry.dataset + suffix] = reports.key_fields(findings.where(F.col("missing_from") == side), pair.listed_keys)
-    return Outcome(comparison.verdict, due, pair.skipped_note(comparison))
+    comparison = compare_sides(pair.left, pair.right, pair.keys)
+    return Outcome(comparison.verdict, _due_reports(entry.dataset, pair, comparison), pair.skipped_note(comparison))
 
 
 def write_reports(outcome: Outcome, output: str) -> None:
@@ -133,7 +135,8 @@ def compare_directories(
         write_reports(outcome, output)
         return outcome
 
-    outcomes = run_entries(spark, read_manifest_file(spark, manifest_folder), job, Verdict(ERROR), parallelism, preview_rows)
+    entries = read_manifest_file(spark, manifest_folder)
+    outcomes = run_entries(spark, entries, job, Verdict(ERROR), parallelism, preview_rows)
     return _verdict_table(spark, outcomes, Verdict)
 
 
@@ -158,8 +161,8 @@ def compare_directories_by_key(
             pair = load_pair(spark, root1, root2, entry)
         except InvalidEntry as problem:
             return Outcome(KeyedVerdict(ERROR), note=str(problem))
-        comparison = compare_tables_by_key(pair.left, pair.right, pair.keys)
-        key = reports.key_text(pair.left.schema, pair.listed_keys)
+        comparison = compare_sides_by_key(pair.left, pair.right, pair.keys)
+        key = reports.key_text(pair.left.rows.schema, pair.listed_keys)
         findings = comparison.findings.select(
             "kind", key.alias("key"), OCCURRENCE, pair.column_label().alias("column_name"), "left_value", "right_value"
         )
@@ -223,6 +226,19 @@ def read_missing_key_reports(spark: SparkSession, output: str, entries: Iterable
     return reduce(DataFrame.union, found(), small_table(spark, [], "dataset string, folder string, key_text string"))
 
 
+def _due_reports(dataset: str, pair: DatasetPair, comparison: Comparison) -> dict[str, DataFrame]:
+    """The reports that a verdict calls for, by folder name."""
+    findings, keys = comparison.findings, pair.listed_keys
+    if comparison.verdict.status == MISMATCH:
+        return {dataset: reports.mismatch_lines(findings, pair.left.rows.schema, keys, pair.column_label())}
+    if comparison.verdict.status == COUNT_MISMATCH:
+        return {
+            dataset + suffix: reports.key_fields(findings.where(F.col("missing_from") == side), keys)
+            for side, suffix in reports.MISSING_KEY_SUFFIXES.items()
+        }
+    return {}
+
+
 def _refuse_existing(spark: SparkSession, output: str, names: Iterable[str]) -> None:
     """Fail before the comparison rather than after it, when the report is about to be written."""
     files = storage.FileSystem(spark, output)

@@ -10,10 +10,10 @@ from counterpart.functions.rules import Rules
 from counterpart.operators.cells import all_findings
 from counterpart.operators.pairing import pair_by_key
 from counterpart.operators.schemas import conform_by_position
-from counterpart.sources import storage
+from counterpart.runtime import storage
+from counterpart.runtime.workspace import materialize
 from counterpart.sources.delimited import DelimitedFiles
 from counterpart.sources.tables import replace_partition
-from counterpart.sources.workspace import materialize
 
 
 def load_side(files: DelimitedFiles, schema: T.StructType, table: str, side: int) -> None:
@@ -30,7 +30,9 @@ def read_loaded(spark: SparkSession, table: str, schema: T.StructType) -> DataFr
     return spark.read.schema(stored).parquet(storage.escape_glob(table)).select(*quote_all(stored.names))
 
 
-def check_export(table: DataFrame, export: DelimitedFiles, keys: Sequence[str], rules: Rules | None = None) -> DataFrame:
+def check_export(
+    table: DataFrame, export: DelimitedFiles, keys: Sequence[str], rules: Rules | None = None
+) -> DataFrame:
     """The differing cells and unpaired rows between a table (left) and the text export made from it (right)."""
     records = materialize(conform_by_position(export.records(), table.schema))
     return all_findings(pair_by_key(table, records, keys, keep_unpaired=True), rules)

@@ -9,10 +9,10 @@ from counterpart.functions.names import quote_all
 from counterpart.functions.rules import Rules
 from counterpart.operators.cells import differing_cells
 from counterpart.operators.pairing import pair_by_primary_key
-from counterpart.operators.patches import apply_changes, deciding_fixes, is_valid_fix, surviving_rows, sync_patch
+from counterpart.operators.patches import deciding_fixes, is_valid_fix, leaves_a_row, sync_patch
 from counterpart.operators.sides import count_by
-from counterpart.sources.tables import VersionedTable
-from counterpart.sources.workspace import materialize, store
+from counterpart.runtime.workspace import broadcast_if_small, materialize, store
+from counterpart.sources.tables import UpsertTable, VersionedTable
 
 
 class StillDifferent(Exception):
@@ -25,34 +25,35 @@ def findings_of(left: DataFrame, right: DataFrame, keys: Sequence[str], rules: R
     return differing_cells(pairs, rules, unpaired_too=True).select(*quote_all(keys), "column_name")
 
 
-def synchronize(
-    left: DataFrame, copy: VersionedTable, keys: Sequence[str], patch_path: str, rules: Rules | None = None
-) -> DataFrame:
-    """Store the patch that brings ``copy`` in line with ``left``, apply it, confirm the result and return the patch."""
-    right = copy.read()
-    patch = store(sync_patch(left, right, keys, rules), patch_path)
-    version = copy.write(apply_changes(right, patch, keys))
-    remaining = sync_patch(left, copy.read(version), keys, rules).count()
+def synchronize(left: DataFrame, copy: UpsertTable, patch_path: str, rules: Rules | None = None) -> DataFrame:
+    """Store and return the patch that brings ``copy`` in line with ``left``, after applying and confirming it."""
+    patch = store(sync_patch(left, copy.read(), copy.keys, rules), patch_path)
+    copy.upsert(patch, copy.next_version(), leaves_a_row())
+    remaining = sync_patch(left, copy.read(), copy.keys, rules).count()
     if remaining:
-        raise StillDifferent(f"{remaining} rows of version {version} of {copy.path} still differ")
+        raise StillDifferent(f"{remaining} rows of {copy.path} still differ")
     return patch
 
 
-def merge_feed(table: VersionedTable, fixes: DataFrame, keys: Sequence[str], rejects: VersionedTable) -> DataFrame:
-    """Store and return the table's next version, with each key's deciding fix applied.
+def merge_feed(table: UpsertTable, fixes: DataFrame, rejects: VersionedTable) -> DataFrame:
+    """Make each key's deciding fix the table's next version, and return the table.
 
     Fixes with an unknown op go to the same version of ``rejects``. Until the new version is complete
     readers see the old one, and after a failure the merge is simply run again.
     """
-    current = table.read()
-    version = table.latest() + 1
+    version = table.next_version()
     rejects.write(fixes.where(~is_valid_fix()), version)
-    table.write(apply_changes(current, deciding_fixes(fixes, keys), keys), version)
-    return table.read(version)
+    table.upsert(deciding_fixes(fixes, table.keys), version, leaves_a_row())
+    return table.read()
 
 
 def recompare_fixed(
-    findings: VersionedTable, version: int, left: DataFrame, fixes: DataFrame, keys: Sequence[str], rules: Rules | None = None
+    findings: VersionedTable,
+    version: int,
+    left: DataFrame,
+    fixes: DataFrame,
+    keys: Sequence[str],
+    rules: Rules | None = None,
 ) -> DataFrame:
     """Derive ``version`` of the stored :func:`findings_of` from the one before it and a feed of fixes.
 
@@ -60,16 +61,19 @@ def recompare_fixed(
     all. If the version exists already nothing is written. Returns every finding of either version
     with its ``state``, RESOLVED, PERSISTING or NEW, and with ``was_fixed``.
     """
-    keys = list(keys)
     deciding = materialize(deciding_fixes(fixes, keys))
-    fixed_keys = deciding.select(*quote_all(keys))
+    fixed_keys = broadcast_if_small(deciding.select(*quote_all(keys)))
+
+    def with_fix(table: DataFrame) -> DataFrame:
+        return table.join(fixed_keys, list(keys), "left_semi")
+
     before = findings.read(version - 1)
-    untouched = before.join(fixed_keys, keys, "left_anti")
+    untouched = before.join(fixed_keys, list(keys), "left_anti")
     if version not in findings.folders():
-        fresh = findings_of(left.join(fixed_keys, keys, "left_semi"), surviving_rows(deciding, left.columns), keys, rules)
-        findings.write(untouched.union(fresh), version)
+        fixed_rows = deciding.where(leaves_a_row()).select(*quote_all(left.columns))
+        findings.write(untouched.union(findings_of(with_fix(left), fixed_rows, keys, rules)), version)
 
-    old, new = (stored.join(fixed_keys, keys, "left_semi") for stored in (before, findings.read(version)))
+    counts = count_by(with_fix(before), with_fix(findings.read(version)), before.columns)
     state = F.when(F.col("right_rows") == 0, "RESOLVED").when(F.col("left_rows") == 0, "NEW").otherwise("PERSISTING")
-    touched = count_by(old, new, old.columns).select(*quote_all(old.columns), state.alias("state"), F.lit(True).alias("was_fixed"))
+    touched = counts.select(*quote_all(before.columns), state.alias("state"), F.lit(True).alias("was_fixed"))
     return touched.union(untouched.select("*", F.lit("PERSISTING"), F.lit(False)))

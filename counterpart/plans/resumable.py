@@ -9,13 +9,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from counterpart.plans.concurrency import DEFAULT_PARALLELISM
 from counterpart.plans.directories import PREVIEW_ROWS, Outcome, compare_dataset, run_entries, write_reports
 from counterpart.plans.tables import ERROR, Verdict, verdict_schema
-from counterpart.sources import reports, storage
+from counterpart.runtime import storage
+from counterpart.runtime.concurrency import DEFAULT_PARALLELISM
+from counterpart.runtime.workspace import small_table
+from counterpart.sources import reports
 from counterpart.sources.manifest import Entry, read_manifest_file
 from counterpart.sources.tables import VersionedTable
-from counterpart.sources.workspace import small_table
 
 JOURNAL_SCHEMA = f"{verdict_schema(Verdict)}, finished_in_run int, note string"
 
@@ -38,7 +39,8 @@ class Journal:
         return self._table(dataset).latest() is not None
 
     def record(self, dataset: str, outcome: Outcome, run: int) -> None:
-        self._table(dataset).write(small_table(self.spark, [(dataset, *outcome.verdict, run, outcome.note)], JOURNAL_SCHEMA))
+        row = (dataset, *outcome.verdict, run, outcome.note)
+        self._table(dataset).write(small_table(self.spark, [row], JOURNAL_SCHEMA))
 
     def verdicts(self, datasets: Sequence[str]) -> DataFrame:
         """The stored verdicts of those of the datasets that are finished."""
@@ -59,7 +61,8 @@ def resume_comparison(
     preview_rows: int = PREVIEW_ROWS,
 ) -> DataFrame:
     """Start or continue the comparison of a manifest's datasets; see :func:`resume_entries`."""
-    return resume_entries(spark, root1, root2, output, read_manifest_file(spark, manifest_folder), parallelism, preview_rows)
+    entries = read_manifest_file(spark, manifest_folder)
+    return resume_entries(spark, root1, root2, output, entries, parallelism, preview_rows)
 
 
 def resume_entries(
@@ -90,5 +93,9 @@ def resume_entries(
         return outcome
 
     outcomes = run_entries(spark, pending, job, Verdict(ERROR), parallelism, preview_rows)
-    failed = [(name, *outcome.verdict, None, outcome.note) for name, outcome in outcomes.items() if not journal.is_finished(name)]
+    failed = [
+        (dataset, *outcome.verdict, None, outcome.note)
+        for dataset, outcome in outcomes.items()
+        if not journal.is_finished(dataset)
+    ]
     return journal.verdicts([entry.dataset for entry in entries]).union(small_table(spark, failed, JOURNAL_SCHEMA))

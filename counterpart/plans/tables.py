@@ -4,18 +4,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterpart.functions.digests import bag_digest
-from counterpart.functions.names import other_columns, quote_all
+from counterpart.functions.names import aliased, quote_all, require_columns
 from counterpart.functions.rules import Rules
 from counterpart.operators.cells import all_findings, differing_cells, skipped_columns
 from counterpart.operators.keys import missing_keys
 from counterpart.operators.pairing import OCCURRENCE, ROW_INDEX, pair_by_key, pair_by_position
 from counterpart.operators.schemas import conform_by_position
 from counterpart.operators.sides import IS_LEFT, stack
-from counterpart.sources.workspace import materialize, store
+from counterpart.runtime.workspace import keep_and_measure
 
 MATCH, MISMATCH, COUNT_MISMATCH, ERROR = "MATCH", "MISMATCH", "COUNT_MISMATCH", "ERROR"
 
@@ -44,6 +44,8 @@ class KeyedVerdict(NamedTuple):
 
 @dataclass(frozen=True)
 class Comparison:
+    """A verdict together with what it rests on."""
+
     verdict: Verdict | KeyedVerdict
     # Computed already, so reading them again is cheap.
     findings: DataFrame
@@ -51,6 +53,20 @@ class Comparison:
     skipped_columns: list[str]
 
 
+@dataclass(frozen=True)
+class Side:
+    """A table with the number of its rows and a digest of its keys."""
+
+    rows: DataFrame
+    count: int = 0
+    key_digest: str | None = None
+
+    @staticmethod
+    def measures(keys: Sequence[str]) -> dict[str, Column]:
+        """The aggregates that give ``count`` and ``key_digest``."""
+        return {"count": F.count("*"), "key_digest": bag_digest(keys)}
+
+
 def verdict_schema(kind: type[Verdict] | type[KeyedVerdict]) -> str:
     """The schema of a table with a dataset's name followed by its verdict."""
     return ", ".join(["dataset string", "status string", *(f"{name} bigint" for name in kind._fields[1:])])
@@ -66,28 +82,8 @@ def compare_tables(
     counts, rows are paired by their position in key order, and the findings are the left key,
     ``column_name``, ``left_value`` and ``right_value`` of each differing cell. Given an ``output`` path,
     they are written there as a Parquet table.
-
-    The pass that counts also digests the keys. If both sides hold the same keys equally often, as they
-    usually do, pairing by key gives the very same pairs and the global sort is not needed.
     """
-    right, skipped = _prepare(left, right, keys, rules)
-    sides = stack(left, right, keys).groupBy(IS_LEFT).agg(F.count("*"), bag_digest(keys))
-    summary = {is_left: (count, digest) for is_left, count, digest in sides.collect()}
-    (count1, digest1), (count2, digest2) = (summary.get(is_left, (0, None)) for is_left in (True, False))
-
-    if count1 != count2:
-        missing = _keep(missing_keys(left, right, keys), output)
-        only_in = missing.agg(*[F.count_if(F.col("missing_from") == side) for side in ("right", "left")]).first()
-        return Comparison(Verdict(COUNT_MISMATCH, count1, count2, None, *only_in), missing, skipped)
-
-    if digest1 == digest2:
-        pairs = pair_by_key(left, right, keys, null_keys_pair=True).drop(OCCURRENCE)
-        rules = {name: rule for name, rule in (rules or {}).items() if name not in keys}
-    else:
-        pairs = pair_by_position(left, right, keys).drop(ROW_INDEX)
-    cells = _keep(differing_cells(pairs, rules), output)
-    n_mismatches = cells.count()
-    return Comparison(Verdict(MISMATCH if n_mismatches else MATCH, count1, count2, n_mismatches), cells, skipped)
+    return compare_sides(*_measured_sides(left, right, keys, rules), keys, rules, output)
 
 
 def compare_tables_by_key(
@@ -97,30 +93,69 @@ def compare_tables_by_key(
 
     The findings hold both the differing cells and the unpaired rows; ``kind`` tells them apart.
     """
-    right, skipped = _prepare(left, right, keys, rules)
-    findings = _keep(all_findings(pair_by_key(left, right, keys, keep_unpaired=True), rules), output)
-    kind = F.col("kind")
-    unpaired_1, unpaired_2, n_changed, n_mismatches = findings.agg(
-        F.count_if(kind == "ONLY_LEFT"),
-        F.count_if(kind == "ONLY_RIGHT"),
-        F.count_distinct(F.when(kind == "CELL", F.col(OCCURRENCE)), *quote_all(keys)),
-        F.count_if(kind == "CELL"),
-    ).first()
-    status = MISMATCH if unpaired_1 or unpaired_2 or n_changed else MATCH
-    verdict = KeyedVerdict(status, left.count() - unpaired_1, unpaired_1, unpaired_2, n_changed, n_mismatches)
+    return compare_sides_by_key(*_measured_sides(left, right, keys, rules), keys, rules, output)
+
+
+def compare_sides(
+    left: Side, right: Side, keys: Sequence[str], rules: Rules | None = None, output: str | None = None
+) -> Comparison:
+    """:func:`compare_tables` for sides that have one schema and are measured already.
+
+    If both hold the same keys equally often, as they usually do, pairing by key gives the very same
+    pairs as pairing by position, and the global sort is not needed.
+    """
+    skipped = skipped_columns(left.rows.schema, rules)
+    if left.count != right.count:
+        only_in = {
+            "only_in_1": F.count_if(F.col("missing_from") == "right"),
+            "only_in_2": F.count_if(F.col("missing_from") == "left"),
+        }
+        missing, counts = keep_and_measure(missing_keys(left.rows, right.rows, keys), only_in, output)
+        return Comparison(Verdict(COUNT_MISMATCH, left.count, right.count, **counts), missing, skipped)
+
+    if left.key_digest == right.key_digest:
+        pairs = pair_by_key(left.rows, right.rows, keys, null_keys_pair=True, n_rows=left.count + right.count)
+        cells = differing_cells(pairs.drop(OCCURRENCE), _outside_keys(rules, keys))
+    else:
+        cells = differing_cells(pair_by_position(left.rows, right.rows, keys).drop(ROW_INDEX), rules)
+    cells, counts = keep_and_measure(cells, {"n_mismatches": F.count("*")}, output)
+    status = MISMATCH if counts["n_mismatches"] else MATCH
+    return Comparison(Verdict(status, left.count, right.count, **counts), cells, skipped)
+
+
+def compare_sides_by_key(
+    left: Side, right: Side, keys: Sequence[str], rules: Rules | None = None, output: str | None = None
+) -> Comparison:
+    """:func:`compare_tables_by_key` for sides that have one schema and are measured already."""
+    skipped = skipped_columns(left.rows.schema, rules)
+    pairs = pair_by_key(left.rows, right.rows, keys, keep_unpaired=True, n_rows=left.count + right.count)
+    kinds = {"unpaired_1": "ONLY_LEFT", "unpaired_2": "ONLY_RIGHT", "n_mismatches": "CELL"}
+    per_kind = {name: F.count_if(F.col("kind") == kind) for name, kind in kinds.items()}
+    findings, counts = keep_and_measure(all_findings(pairs, _outside_keys(rules, keys)), per_kind, output)
+
+    changed = findings.where("kind = 'CELL'").select(*quote_all(keys), OCCURRENCE).distinct()
+    verdict = KeyedVerdict(
+        status=MISMATCH if any(counts.values()) else MATCH,
+        n_pairs=left.count - counts["unpaired_1"],
+        n_changed=changed.count() if counts["n_mismatches"] else 0,
+        **counts,
+    )
     return Comparison(verdict, findings, skipped)
 
 
-def _prepare(left: DataFrame, right: DataFrame, keys: Sequence[str], rules: Rules | None) -> tuple[DataFrame, list[str]]:
-    """Check the arguments before any work is done; return the conformed right table and the skipped columns."""
+def _outside_keys(rules: Rules | None, keys: Sequence[str]) -> Rules:
+    """Rows that were paired by key agree in it, so rules for the key columns have nothing to decide."""
+    return {name: rule for name, rule in (rules or {}).items() if name not in keys}
+
+
+def _measured_sides(left: DataFrame, right: DataFrame, keys: Sequence[str], rules: Rules | None) -> tuple[Side, Side]:
+    """Check the arguments, conform the right table to the left, and measure both in one pass over their keys."""
     if not keys:
         raise ValueError("at least one key column is needed")
-    other_columns(left, keys)
+    require_columns(left.columns, [*keys, *(rules or {})])
     if len(right.columns) < len(left.columns):
         raise ValueError(f"the right table lacks a column for each of {left.columns[len(right.columns) :]}")
-    skipped = skipped_columns(left.schema, rules)
-    return conform_by_position(right, left.schema), skipped
-
-
-def _keep(findings: DataFrame, output: str | None) -> DataFrame:
-    return materialize(findings) if output is None else store(findings, output)
+    right = conform_by_position(right, left.schema)
+    per_side = stack(left, right, keys).groupBy(IS_LEFT).agg(*aliased(Side.measures(keys)))
+    measured = {is_left: measures for is_left, *measures in per_side.collect()}
+    return Side(left, *measured.get(True, ())), Side(right, *measured.get(False, ()))

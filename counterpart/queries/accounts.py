@@ -41,6 +41,11 @@ def double_column_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return details.double_gaps(account_pairs(spark, data_dir))
 
 
+def number_error_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balances and rates that differ, telling zeroed values, flipped signs and moved points from the rest."""
+    return details.number_errors(account_pairs(spark, data_dir))
+
+
 def text_column_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts that differ, telling lost values, spacing, Unicode form and truncation from real changes."""
     return details.text_changes(account_pairs(spark, data_dir))

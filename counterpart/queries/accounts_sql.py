@@ -39,6 +39,23 @@ DOUBLE_GAPS = sql.union_all(
     for name in ("balance", "rate")
 )
 
+_DIFFERING_NUMBERS = sql.union_all(
+    f"""SELECT account_id, '{name}' AS column_name, l.{name} AS left_value, r.{name} AS right_value
+        FROM {PAIRS} WHERE {sql.differs("double", f"l.{name}", f"r.{name}")}"""
+    for name in ("balance", "rate")
+)
+NUMBER_ERRORS = f"""
+SELECT * EXCLUDE (a, b), CASE
+    WHEN left_value IS NULL OR right_value IS NULL THEN 'ONE_NULL'
+    WHEN a IS NULL OR b IS NULL THEN 'OUT_OF_RANGE'
+    WHEN b = 0 THEN 'ZEROED'
+    WHEN a + b = 0 THEN 'SIGN_FLIPPED'
+    WHEN b BETWEEN a - 5 AND a + 5 THEN 'SMALL'
+    WHEN a <> 0 AND list_min([least(abs(b / f - a), abs(a / f - b)) FOR f IN [10, 100, 1000]]) <= 0.5 THEN 'POINT_MOVED'
+    ELSE 'OTHER' END AS kind
+FROM (SELECT *, {sql.cents("left_value")} AS a, {sql.cents("right_value")} AS b FROM ({_DIFFERING_NUMBERS}))
+"""
+
 _TEXT_COLUMNS = {name: kind for name, kind in ACCOUNT_COLUMNS.items() if kind == "text"}
 TEXT_CHANGES = f"""
 SELECT *, CASE
@@ -89,7 +106,8 @@ SELECT min(account_id) AS first_id, max(account_id) AS last_id, shift, count(*)
 FROM runs WHERE shift <> 0 GROUP BY run, shift
 """
 
-_UNEQUAL = " OR ".join(f"l.{name} IS DISTINCT FROM r.{name}" for name in ["account_id", *ACCOUNT_COLUMNS, "credit_limit"])
+_ALL_COLUMNS = ["account_id", *ACCOUNT_COLUMNS, "credit_limit"]
+_UNEQUAL = " OR ".join(f"l.{name} IS DISTINCT FROM r.{name}" for name in _ALL_COLUMNS)
 DIFFERING_RANGES = f"""
 SELECT width, account_id - (account_id % width + width) % width AS range_start,
     count(l.account_id) AS left_rows, count(r.account_id) AS right_rows

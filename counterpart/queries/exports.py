@@ -7,13 +7,13 @@ from pyspark.sql.types import StructType
 from counterpart.operators import intake
 from counterpart.operators.pairing import OCCURRENCE
 from counterpart.plans import directories, loading
-from counterpart.plans.concurrency import run_concurrently
 from counterpart.queries.tables import PRODUCT_KEY, read_table
-from counterpart.sources import storage
+from counterpart.runtime import storage
+from counterpart.runtime.concurrency import run_concurrently
+from counterpart.runtime.workspace import scratch_folder, store
 from counterpart.sources.archive import SIDES, Directories, restore_files
 from counterpart.sources.delimited import DelimitedFiles
 from counterpart.sources.manifest import Entry, manifest_entries, parse_manifest
-from counterpart.sources.workspace import scratch_folder, store
 
 INVOICE_SCHEMA = (
     "invoice_id bigint, customer string, issued_on date, paid_at timestamp_ntz, line_count int, "

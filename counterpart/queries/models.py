@@ -11,7 +11,7 @@ from counterpart.learning.triage import triage_differences
 from counterpart.queries.accounts import account_pairs
 from counterpart.queries.postings import posting_pairs
 from counterpart.queries.tables import accounts, read_table
-from counterpart.sources.workspace import scratch_folder, store
+from counterpart.runtime.workspace import scratch_folder, store
 
 log = logging.getLogger(__name__)
 

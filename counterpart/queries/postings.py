@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from counterpart.operators import amounts, cells, details, fingerprints, keys, leftovers, profiles, sketches, summaries
 from counterpart.operators.ordering import index_rows
 from counterpart.operators.pairing import left_value, pair_by_key
-from counterpart.plans.concurrency import run_concurrently
 from counterpart.queries.tables import ACCOUNT_KEY, POSTING_KEY, accounts, postings, read_sides, read_table
-from counterpart.sources.workspace import scratch_folder, store
+from counterpart.runtime.concurrency import run_concurrently
+from counterpart.runtime.workspace import scratch_folder, store
 
 TOLERANCES_IN_CENTS = (0, 1, 2, 5, 10, 100, 1000, 10000)
 GAP_PERCENTS = (25, 50, 75, 90, 99)
@@ -23,11 +23,22 @@ def composite_key_cell_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.differing_cells(posting_pairs(spark, data_dir))
 
 
+def screened_cell_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every differing cell and unpaired row, found by pairing only the entries whose hashes disagree."""
+    left, right = fingerprints.without_identical_keys(*postings(spark, data_dir), POSTING_KEY)
+    return cells.all_findings(pair_by_key(left, right, POSTING_KEY, keep_unpaired=True))
+
+
 def calendar_day_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that were posted on another day in the copy, with the size of the shift."""
     return details.day_shifts(posting_pairs(spark, data_dir), "posted_at")
 
 
+def timestamp_shift_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much the posting times moved, how often and when, which exposes a wrong time zone."""
+    return details.shift_counts(posting_pairs(spark, data_dir), "posted_at")
+
+
 def global_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every left row with its position in key order."""
     return index_rows(read_table(spark, data_dir, "postings_left"), POSTING_KEY)

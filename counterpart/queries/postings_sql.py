@@ -24,6 +24,23 @@ _CHANGED = f"{sql.n_differing(POSTING_COLUMNS)} > 0"
 
 DIFFERING_CELLS = f"WITH {_NUMBERED} {sql.cells(f'{KEY}, occurrence', POSTING_COLUMNS, _PAIRS)}"
 
+CELLS_AND_UNPAIRED_ROWS = f"""
+WITH {_NUMBERED}
+SELECT 'CELL' AS kind, * FROM ({sql.cells(f"{KEY}, occurrence", POSTING_COLUMNS, _PAIRS)})
+UNION ALL
+SELECT 'ONLY_LEFT', {KEY}, occurrence, NULL, NULL, NULL FROM l ANTI JOIN r {_ON_PAIR}
+UNION ALL
+SELECT 'ONLY_RIGHT', {KEY}, occurrence, NULL, NULL, NULL FROM r ANTI JOIN l {_ON_PAIR}
+"""
+
+SHIFT_COUNTS = f"""
+WITH {_NUMBERED}
+SELECT epoch_us(r.posted_at) - epoch_us(l.posted_at) AS shift_micros, count(*) AS n_pairs,
+    count(*) FILTER (l.posted_at::DATE <> r.posted_at::DATE) AS n_other_day,
+    min(l.posted_at)::DATE AS first_day, max(l.posted_at)::DATE AS last_day
+FROM {_PAIRS} WHERE shift_micros <> 0 GROUP BY 1
+"""
+
 DAY_SHIFTS = f"""
 WITH {_NUMBERED}
 SELECT {KEY}, occurrence, l.posted_at::DATE AS left_day, r.posted_at::DATE AS right_day,

@@ -4,31 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from counterpart.plans import repair
 from counterpart.queries.tables import ACCOUNT_KEY, accounts, read_table
-from counterpart.sources.tables import VersionedTable
-from counterpart.sources.workspace import scratch_folder
+from counterpart.runtime.workspace import scratch_folder
+from counterpart.sources.tables import UpsertTable, VersionedTable
 
 
-def _first_version(rows: DataFrame, label: str) -> VersionedTable:
-    table = VersionedTable(rows.sparkSession, scratch_folder(rows.sparkSession, label))
-    table.write(rows)
-    return table
+def _stored_copy(spark: SparkSession, data_dir: str) -> UpsertTable:
+    migrated = read_table(spark, data_dir, "accounts_right")
+    return UpsertTable.create(migrated, scratch_folder(spark, "accounts"), ACCOUNT_KEY)
 
 
 def build_sync_patch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that bring the copy in line, after applying and confirming them."""
-    left, right = accounts(spark, data_dir)
-    return repair.synchronize(left, _first_version(right, "accounts"), ACCOUNT_KEY, scratch_folder(spark, "patch"))
+    left = read_table(spark, data_dir, "accounts_left")
+    return repair.synchronize(left, _stored_copy(spark, data_dir), scratch_folder(spark, "patch"))
 
 
 def merge_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The copy's next version, after merging the feed of corrections into it."""
-    copy = _first_version(read_table(spark, data_dir, "accounts_right"), "accounts")
     rejects = VersionedTable(spark, scratch_folder(spark, "rejected-fixes"))
-    return repair.merge_feed(copy, read_table(spark, data_dir, "account_fixes"), ACCOUNT_KEY, rejects)
+    return repair.merge_feed(_stored_copy(spark, data_dir), read_table(spark, data_dir, "account_fixes"), rejects)
 
 
 def incremental_recompare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which findings the corrections resolved, left or caused, from comparing only the corrected accounts again."""
     left, right = accounts(spark, data_dir)
-    findings = _first_version(repair.findings_of(left, right, ACCOUNT_KEY), "findings")
-    return repair.recompare_fixed(findings, 1, left, read_table(spark, data_dir, "account_fixes"), ACCOUNT_KEY)
+    findings = VersionedTable(spark, scratch_folder(spark, "findings"))
+    first = findings.write(repair.findings_of(left, right, ACCOUNT_KEY))
+    return repair.recompare_fixed(findings, first + 1, left, read_table(spark, data_dir, "account_fixes"), ACCOUNT_KEY)

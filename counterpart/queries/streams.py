@@ -11,9 +11,9 @@ from counterpart.queries.tables import (
     read_sides,
     read_table,
 )
+from counterpart.runtime.workspace import scratch_folder
 from counterpart.sources.archive import FILE
 from counterpart.sources.manifest import manifest_entries
-from counterpart.sources.workspace import scratch_folder
 from counterpart.streaming import monitors
 from counterpart.streaming.replay import replay
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from counterpart.sources import storage
+from counterpart.runtime import storage
 from counterpart.sources.archive import ARCHIVE_SCHEMA
 
 ACCOUNT_KEY = ["account_id"]

@@ -4,17 +4,20 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from counterpart.plans.concurrency import run_concurrently
 from counterpart.plans.tables import Verdict, compare_tables, verdict_schema
 from counterpart.queries.tables import ACCOUNT_KEY, POSTING_KEY, accounts, postings
-from counterpart.sources.workspace import scratch_folder, small_table
+from counterpart.runtime.concurrency import run_concurrently
+from counterpart.runtime.workspace import scratch_folder, small_table
 
 log = logging.getLogger(__name__)
 
 
 def compare_table_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict for the accounts and one for the postings; the findings behind each are stored as a table."""
-    pairs = {"accounts": (*accounts(spark, data_dir), ACCOUNT_KEY), "postings": (*postings(spark, data_dir), POSTING_KEY)}
+    pairs = {
+        "accounts": (*accounts(spark, data_dir), ACCOUNT_KEY),
+        "postings": (*postings(spark, data_dir), POSTING_KEY),
+    }
 
     def judge(name: str) -> tuple:
         comparison = compare_tables(*pairs[name], output=scratch_folder(spark, f"{name}-findings"))

@@ -13,7 +13,8 @@ def _verdict(name: str, keys: list[str], values: Mapping[str, str]) -> str:
     facts AS (
         SELECT (SELECT count(*) FROM l) AS count1, (SELECT count(*) FROM r) AS count2,
             (SELECT coalesce(sum({sql.n_differing(columns)}), 0)::BIGINT FROM l JOIN r USING (row_index)) AS n_cells,
-            (SELECT count(*) FROM l ANTI JOIN r {on_key}) AS lost, (SELECT count(*) FROM r ANTI JOIN l {on_key}) AS added
+            (SELECT count(*) FROM l ANTI JOIN r {on_key}) AS lost,
+            (SELECT count(*) FROM r ANTI JOIN l {on_key}) AS added
     )
     SELECT '{name}' AS dataset,
         CASE WHEN count1 <> count2 THEN 'COUNT_MISMATCH' WHEN n_cells > 0 THEN 'MISMATCH' ELSE 'MATCH' END AS status,

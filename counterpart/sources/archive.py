@@ -12,15 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from counterpart.functions.fields import is_blank
-from counterpart.sources import storage
+from counterpart.runtime import storage
+from counterpart.runtime.workspace import broadcast_if_small, materialize, shuffle_partitions
 from counterpart.sources.delimited import DATA_FILE_PREFIX
 from counterpart.sources.manifest import MANIFEST_FILE
-from counterpart.sources.workspace import materialize, shuffle_partitions
 
 ARCHIVE_SCHEMA = "dataset string, side int, file_name string, line_no bigint, line string"
 SIDES = (1, 2)
 FILE = ["dataset", "side", "file_name"]
-LINES_PER_PIECE = 1_000_000
+PLACE = [*FILE, "line_no"]
+LINES_PER_PIECE = 500_000
 
 
 @dataclass(frozen=True)
@@ -36,10 +37,14 @@ def is_data_file() -> Column:
     return F.col("file_name").startswith(DATA_FILE_PREFIX)
 
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """The first non-blank line of every file that has one."""
+def file_starts(lines: DataFrame) -> DataFrame:
+    """The place, ``FILE`` and ``line_no``, of every file's first non-blank line, ready to be joined with the lines."""
     filled = lines.where(~is_blank(F.col("line")))
-    return filled.groupBy(*FILE).agg(F.min("line_no").alias("line_no"), F.min_by("line", "line_no").alias("line"))
+    return broadcast_if_small(filled.groupBy(*FILE).agg(F.min("line_no").alias("line_no")))
+
+
+def lines_at(lines: DataFrame, places: DataFrame) -> DataFrame:
+    return lines.join(places, PLACE, "left_semi")
 
 
 def capture_lines(spark: SparkSession, root1: str, root2: str) -> DataFrame:
@@ -80,15 +85,10 @@ def restore_files(
     pieces hold the same records as the file did.
     """
     spark = lines.sparkSession
-    lines = lines.where(F.col("side").isin(*SIDES))
-    piece = F.greatest(F.floor((F.col("line_no") - 1) / lines_per_piece), F.lit(0))
+    pieces = _cut_into_pieces(lines.where(F.col("side").isin(*SIDES)), with_header, lines_per_piece)
     name = F.concat_ws(".", "file_name", F.nullif("piece", F.lit(0)))
-    target = F.concat_ws("/", F.concat(F.lit("root"), "side"), "dataset", name).alias("target")
-
-    headed = lines.where(is_data_file() & F.col("dataset").isin(*with_header))
-    later_pieces = headed.where(F.col("line_no") > lines_per_piece).select(*FILE, piece.alias("piece")).distinct()
-    repeated_headers = first_lines(headed).join(later_pieces, FILE).where(F.col("piece") > piece)
-    placed = lines.withColumn("piece", piece).unionByName(repeated_headers).select(target, "line_no", "line")
+    target = F.concat_ws("/", F.concat(F.lit("root"), "side"), "dataset", name)
+    placed = pieces.select(target.alias("target"), "line_no", "line")
     if manifest_lines is not None:
         placed = placed.union(manifest_lines.select(F.lit(f"manifest/{MANIFEST_FILE}"), "line_no", "line"))
 
@@ -106,3 +106,16 @@ def restore_files(
     if manifest_lines is not None:
         files.touch(storage.join(restored.manifest_folder, MANIFEST_FILE))
     return restored
+
+
+def _cut_into_pieces(lines: DataFrame, with_header: Collection[str], lines_per_piece: int) -> DataFrame:
+    """Add each line's ``piece``, counted from 0, and give every later piece of a data file its header line."""
+    piece = F.greatest(F.floor((F.col("line_no") - 1) / lines_per_piece), F.lit(0))
+    pieces = lines.withColumn("piece", piece)
+    headed = lines.where(is_data_file() & F.col("dataset").isin(*with_header))
+    overflow = headed.where(F.col("line_no") > lines_per_piece)
+    if overflow.isEmpty():
+        return pieces
+    later_pieces = overflow.select(*FILE, piece.alias("piece")).distinct()
+    headers = lines_at(headed, file_starts(headed)).join(later_pieces, FILE)
+    return pieces.unionByName(headers.where(F.col("piece") > piece))

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from counterpart.functions.fields import field_value, field_values, is_blank, raw_fields
+from counterpart.functions.barriers import computed_once
+from counterpart.functions.fields import field_value, field_values, is_blank, split_fields
 from counterpart.functions.names import quote_all
 from counterpart.functions.parsing import INFERRED_TYPES, fitting_types, narrowest_type
-from counterpart.sources import storage
-from counterpart.sources.workspace import small_table
+from counterpart.runtime import storage
+from counterpart.runtime.workspace import small_table
 
 # Only files with this prefix hold data; markers, logs and stale copies lie beside them.
 DATA_FILE_PREFIX = "part-"
@@ -37,7 +38,7 @@ class DelimitedFiles:
         line = F.col("value")
         for path in storage.FileSystem(self.spark, self.folder).find(self.folder, f"{DATA_FILE_PREFIX}*"):
             filled = self.spark.read.text(storage.escape_glob(path)).where(~is_blank(line))
-            first = filled.select(line, field_values(raw_fields(line, self.delimiter)).alias("fields")).first()
+            first = filled.select(line, field_values(split_fields(line, self.delimiter)).alias("fields")).first()
             if first is not None:
                 return first
         return None
@@ -55,10 +56,10 @@ class DelimitedFiles:
         Lines with another number of fields than ``width``, by default that of the first line, are dropped.
         """
         width = width or len(self.names or [None])
-        # Exploding the one-element array keeps the line from being split again for the filter and each field.
-        split = self._data_lines().select(F.explode(F.array(raw_fields(F.col("line"), self.delimiter))).alias("raw"))
-        fields = [field_value(F.get("raw", place)).alias(name) for place, name in enumerate(positional_names(width))]
-        return split.where(F.size("raw") == width).select(*fields)
+        fields = computed_once(split_fields(F.col("line"), self.delimiter))
+        well_formed = self._data_lines().select(fields.alias("fields")).where(F.size("fields") == width)
+        values = [field_value(F.get("fields", place)) for place in range(width)]
+        return well_formed.select(*values).toDF(*positional_names(width))
 
     def _data_lines(self) -> DataFrame:
         """The lines that are neither blank nor a file's header.

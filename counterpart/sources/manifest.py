@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from counterpart.functions.fields import field_values, is_blank, raw_fields
+from counterpart.functions.fields import field_values, is_blank, split_fields
 from counterpart.functions.text import fold_name
-from counterpart.sources import storage
+from counterpart.runtime import storage
 
 # The manifest's file name, its field separator, the separator within a key list, and how a tab is written.
 MANIFEST_FILE = "properties"
@@ -70,7 +70,7 @@ def parse_manifest(lines: DataFrame) -> DataFrame:
         .where(~is_blank(F.col("line")))
         .withColumn("place", F.row_number().over(in_file_order))
         .where("place > 1")
-        .select("line_no", field_values(raw_fields(F.col("line"), FIELD_SEPARATOR)).alias("fields"))
+        .select("line_no", field_values(split_fields(F.col("line"), FIELD_SEPARATOR)).alias("fields"))
     )
     keys, dataset, delimiter, flag = (F.get("fields", place) for place in range(4))
     complete = (F.size("fields") == 4) & F.forall("fields", F.isnotnull)

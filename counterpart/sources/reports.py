@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from counterpart.functions.names import column, quote_all
 from counterpart.functions.parsing import TEMPORAL_TYPES
 from counterpart.functions.rules import NULL_TEXT
-from counterpart.sources import storage
+from counterpart.runtime import storage
 from counterpart.sources.delimited import positional_names
 
 # The fixed report format: separator of a file's columns, of a line's pieces and of a key's values,
@@ -28,6 +28,10 @@ def report_names(dataset: str) -> list[str]:
     return [dataset, *(dataset + suffix for suffix in MISSING_KEY_SUFFIXES.values())]
 
 
+def _day_columns(schema: T.StructType) -> list[str]:
+    return [field.name for field in schema if isinstance(field.dataType, TEMPORAL_TYPES)]
+
+
 def _or_null_text(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(NULL_TEXT))
 
@@ -48,7 +52,7 @@ def mismatch_lines(cells: DataFrame, schema: T.StructType, keys: Sequence[str],
 
     The format has one irregularity, which its consumers rely on: of two days, side 1's comes first.
     """
-    days = [field.name for field in schema if isinstance(field.dataType, TEMPORAL_TYPES)]
+    days = _day_columns(schema)
     two_days = F.col("column_name").isin(*days) & F.isnotnull("left_value") & F.isnotnull("right_value")
     left, right = _or_null_text("left_value"), _or_null_text("right_value")
     values = F.when(two_days, F.array(left, right)).otherwise(F.array(right, left))
@@ -58,9 +62,8 @@ def mismatch_lines(cells: DataFrame, schema: T.StructType, keys: Sequence[str],
 
 def key_fields(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The key columns as a missing-key report prints them: doubles unrounded, timestamps as days."""
-    schema = rows.schema
-    values = [column(key).cast("date") if isinstance(schema[key].dataType, TEMPORAL_TYPES) else column(key) for key in keys]
-    texts = [value.cast("string") for value in values]
+    days = _day_columns(rows.schema)
+    texts = [(column(key).cast("date") if key in days else column(key)).cast("string") for key in keys]
     if len(texts) == 1:
         # A lone null would make an empty line, which the writer leaves out; an empty text is written as "".
         texts = [F.coalesce(texts[0], F.lit(""))]

@@ -1,13 +1,14 @@
 """Parquet tables that change over time without ever being overwritten in place."""
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from counterpart.functions.names import quote_all
-from counterpart.sources import storage
+from counterpart.runtime import storage
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -31,15 +32,22 @@ class VersionedTable:
         return {int(folder.rpartition("/v")[2].partition("-")[0]): storage.escape_glob(folder) for folder in complete}
 
     def latest(self, before: float = float("inf")) -> int | None:
+        """The number of the last complete version, if there is one."""
         return max((version for version in self.folders() if version < before), default=None)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The given version, by default the latest."""
+    def read(self, version: int | None = None, schema: str | None = None) -> DataFrame:
+        """The given version, by default the latest. Declaring its schema saves a job."""
         folders = self.folders()
         version = max(folders, default=0) if version is None else version
         if version not in folders:
             raise FileNotFoundError(f"{self.path} has no complete version {version}")
-        return self.spark.read.parquet(folders[version])
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(folders[version])
+
+    def read_all(self, schema: str, after: int = -1) -> DataFrame:
+        """The rows of all versions ``after`` the given one together."""
+        folders = [folder for version, folder in self.folders().items() if version > after]
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def write(self, rows: DataFrame, version: int | None = None) -> int:
         """Store the rows as the given version, by default the next, and return its number."""
@@ -51,42 +59,52 @@ class VersionedTable:
 
 
 class UpsertTable:
-    """A keyed table that a stream keeps current, at a cost per batch that follows the batch and not the table.
+    """A keyed table whose updates cost as much as the changed rows, however large the table is.
 
-    Each batch stores only the rows it changed, under its batch number, so a replayed batch changes
-    nothing. Every ``snapshot_every`` batches the current rows are stored whole, without the removed
-    ones; reading takes the last snapshot and the changes since.
+    Each version stores only the rows that it changed, so writing a version again changes nothing. Every
+    ``snapshot_every`` versions the current rows are stored whole, without the removed ones; reading takes
+    the last snapshot and the changes since. Keys must not be null.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 50):
-        self.spark = spark
+        self.path = str(path)
+        self.schema = schema
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
         self._names = quote_all(T.StructType.fromDDL(schema).names)
-        self._stored_schema = f"{schema}, _batch bigint, _present boolean"
         self._changes = VersionedTable(spark, storage.join(path, "changes"))
         self._snapshots = VersionedTable(spark, storage.join(path, "snapshots"))
 
-    def upsert(self, rows: DataFrame, batch: int, present: Column | None = None) -> None:
+    @classmethod
+    def create(cls, rows: DataFrame, path: str, keys: Sequence[str]) -> Self:
+        """Start a new table with these rows as its version 0."""
+        table = cls(rows.sparkSession, path, rows.schema.toNullable().toDDL(), keys)
+        if table.next_version() > 0:
+            raise FileExistsError(f"{path} holds a table already")
+        table._snapshots.write(rows, 0)
+        return table
+
+    def next_version(self) -> int:
+        return max([*self._changes.folders(), *self._snapshots.folders()], default=-1) + 1
+
+    def upsert(self, rows: DataFrame, version: int, present: Column) -> None:
         """Insert or replace the rows, at most one per key; a row that is not ``present`` removes its key."""
-        self._changes.write(self._stamped(rows, batch, present), batch)
-        if (batch + 1) % self.snapshot_every == 0:
-            self._snapshots.write(self._stamped(self.read(), batch), batch)
+        stamp = [F.lit(version).cast("bigint").alias("_version"), present.alias("_present")]
+        self._changes.write(rows.select(*self._names, *stamp), version)
+        if (version + 1) % self.snapshot_every == 0:
+            self._snapshots.write(self.read(), version)
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        snapshots = self._snapshots.folders()
-        base = max(snapshots, default=-1)
-        folders = [folder for batch, folder in self._changes.folders().items() if batch > base]
-        if snapshots:
-            folders.append(snapshots[base])
-        stored = self.spark.read.schema(self._stored_schema).parquet(*folders)
-        age = F.row_number().over(Window.partitionBy(*quote_all(self.keys)).orderBy(F.desc("_batch")))
-        return stored.withColumn("_age", age).where("_age = 1 AND _present").select(*self._names)
-
-    def _stamped(self, rows: DataFrame, batch: int, present: Column | None = None) -> DataFrame:
-        present = F.lit(True) if present is None else present
-        return rows.select(*self._names, F.lit(batch).cast("bigint").alias("_batch"), present.alias("_present"))
+        """The current rows. While the changes are few, Spark broadcasts their keys and only scans the snapshot."""
+        base = self._snapshots.latest()
+        stamped_schema = f"{self.schema}, _version bigint, _present boolean"
+        changes = self._changes.read_all(stamped_schema, after=-1 if base is None else base)
+        age = F.row_number().over(Window.partitionBy(*quote_all(self.keys)).orderBy(F.desc("_version")))
+        changed = changes.withColumn("_age", age).where("_age = 1 AND _present").select(*self._names)
+        if base is None:
+            return changed
+        snapshot = self._snapshots.read(base, self.schema)
+        return changed.unionByName(snapshot.join(changes.select(*quote_all(self.keys)), self.keys, "left_anti"))
 
 
 def replace_partition(rows: DataFrame, table: str, name: str, value: int) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from counterpart.sources import storage
+from counterpart.runtime import storage
 from counterpart.sources.tables import UpsertTable
 
 UNTIL_CAUGHT_UP = {"availableNow": True}
@@ -26,7 +26,7 @@ class Monitor(ABC):
         self.progress_path = storage.join(folder, "progress")
 
     def start(self, *streams: DataFrame, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        """Start the job. By default it ends once it has caught up; ``{"processingTime": "1 minute"}`` keeps it going."""
+        """Start the job. It ends once it has caught up, unless the trigger is a ``processingTime``."""
         return self._writer(*streams).option("checkpointLocation", self.progress_path).trigger(**trigger).start()
 
     @abstractmethod

@@ -13,14 +13,13 @@ from counterpart.functions.times import MICROS_PER_SECOND, hour_start, micros_be
 from counterpart.operators.amounts import side_totals
 from counterpart.operators.cells import differing_cells, row_status
 from counterpart.operators.intake import merge_tallies, side_counts, tally_widths
-from counterpart.operators.pairing import pair_by_primary_key
+from counterpart.operators.pairing import pair_with_trusted
 from counterpart.operators.patches import DELETE, OP, deciding_fixes
 from counterpart.operators.sides import IS_LEFT, count_by, on_left, on_right, stack
-from counterpart.sources import storage
+from counterpart.runtime.workspace import small_table
 from counterpart.sources.archive import ARCHIVE_SCHEMA
 from counterpart.sources.manifest import Entry
 from counterpart.sources.tables import VersionedTable
-from counterpart.sources.workspace import small_table
 from counterpart.streaming.base import KeyedMonitor, Monitor
 
 
@@ -33,16 +32,19 @@ class CellMonitor(Monitor):
     def __init__(self, folder: str, trusted: DataFrame, keys: Sequence[str], rules: Rules | None = None):
         super().__init__(trusted.sparkSession, folder)
         self.trusted, self.keys, self.rules = trusted, keys, rules
+        self.findings = VersionedTable(self.spark, self.table_path)
 
     def _writer(self, arriving: DataFrame) -> DataStreamWriter:
-        pairs = pair_by_primary_key(self.trusted, arriving, self.keys, "right")
-        findings = differing_cells(pairs, self.rules, unpaired_too=True)
-        return findings.writeStream.format("parquet").option("path", self.table_path)
+        return arriving.writeStream.foreachBatch(self._check)
+
+    def _check(self, rows: DataFrame, batch: int) -> None:
+        # The findings are stored under their batch's number, so a replayed batch replaces them.
+        pairs = pair_with_trusted(self.trusted, rows, self.keys)
+        self.findings.write(differing_cells(pairs, self.rules, unpaired_too=True), batch)
 
     def read(self) -> DataFrame:
         key_schema = self.trusted.select(*quote_all(self.keys)).schema.toDDL()
-        schema = f"{key_schema}, column_name string, left_value string, right_value string"
-        return self.spark.read.schema(schema).parquet(self.table_path)
+        return self.findings.read_all(f"{key_schema}, column_name string, left_value string, right_value string")
 
 
 class NullKeyMonitor(Monitor):
@@ -90,7 +92,8 @@ class HourlyTotalsMonitor(KeyedMonitor):
 
     def _aggregate(self, left: DataFrame, right: DataFrame) -> DataFrame:
         timed = F.isnotnull(quote(self.time))
-        return side_totals(left.where(timed), right.where(timed), {"hour_start": hour_start(column(self.time))}, self.amount)
+        hours = {"hour_start": hour_start(column(self.time))}
+        return side_totals(left.where(timed), right.where(timed), hours, self.amount)
 
 
 class LagMonitor(KeyedMonitor):
@@ -109,7 +112,9 @@ class LagMonitor(KeyedMonitor):
         needed = [*self.keys, self.arrival]
         arrival = column(self.arrival).cast("timestamp_ntz")
         per_key = stack(left, right, needed).where(none_null(needed)).groupBy(*quote_all(self.keys))
-        return per_key.agg(F.min(on_left(arrival)).alias("left_loaded_at"), F.min(on_right(arrival)).alias("right_loaded_at"))
+        return per_key.agg(
+            F.min(on_left(arrival)).alias("left_loaded_at"), F.min(on_right(arrival)).alias("right_loaded_at")
+        )
 
     def _rows(self, touched: DataFrame) -> DataFrame:
         return (
@@ -131,14 +136,15 @@ class FixMonitor(KeyedMonitor):
 
     def __init__(self, folder: str, trusted: DataFrame, keys: Sequence[str], rules: Rules | None = None):
         key_schema = trusted.select(*quote_all(keys)).schema.toDDL()
-        super().__init__(trusted.sparkSession, folder, f"{key_schema}, fix_id bigint, status string, n_differing int", keys)
+        schema = f"{key_schema}, fix_id bigint, status string, n_differing int"
+        super().__init__(trusted.sparkSession, folder, schema, keys)
         self.trusted, self.rules = trusted, rules
 
     def _aggregate(self, fixes: DataFrame) -> DataFrame:
         return deciding_fixes(fixes, self.keys)
 
     def _rows(self, touched: DataFrame) -> DataFrame:
-        pairs = pair_by_primary_key(self.trusted, touched, self.keys, "right", carry=["fix_id", OP])
+        pairs = pair_with_trusted(self.trusted, touched, self.keys, carry=["fix_id", OP])
         compared = row_status(pairs, self.rules)
         deleted = F.col(OP) == DELETE
         after_delete = F.when(F.col("status") == "ONLY_RIGHT", "GONE").otherwise("ONLY_LEFT")

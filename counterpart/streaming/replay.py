@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterpart.functions.names import quote_all
-from counterpart.sources import storage
-from counterpart.sources.workspace import scratch_folder
+from counterpart.runtime import storage
+from counterpart.runtime.workspace import scratch_folder
 from counterpart.streaming.base import Monitor
 
 DEFAULT_DELIVERIES = 3

@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from counterpart.operators.skew import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING
+from counterpart.operators.skew import HOT_ROWS_SETTING
+from counterpart.runtime.workspace import BROADCAST_BYTES_SETTING
 from tests.hostile_tables import write_empty_tables, write_hostile_tables
 from tests.support import settings
 

@@ -6,13 +6,17 @@ Values come from short lists, so that keys collide, sort orders tie and every ru
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from math import inf, nan
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-TEXTS = [None, "", " ", "NULL", "null", "a", "A", " a", "a b", "A,B c", "b a c", "ß", "SS", "ΟΔΟΣ", "οδος", "İ", "ı", "é", "é", "😀", "￮", 'q"|~']
-DOUBLES = [None, 0.0, -0.001, 0.125, 1.0, 1.0149, 1.0151, 2.675, 2.69, -2.675, 12500000.0, 1e12, float("nan"), float("inf"), -float("inf")]
+TEXTS = [
+    *[None, "", " ", "NULL", "null", "a", "A", " a", "a b", "A,B c", "b a c"],
+    *["ß", "SS", "ΟΔΟΣ", "οδος", "İ", "ı", "é", "e\u0301", "😀", "\uffee", 'q"|~'],
+]
+DOUBLES = [None, 0.0, -0.001, 0.125, 1.0, 1.0149, 1.0151, 2.675, 2.69, -2.675, 1.25e7, 1e12, nan, inf, -inf]
 # Around midnight, and within the hours that daylight saving skips and repeats in the tests' time zone.
 MOMENTS = [
     None,
@@ -30,7 +34,8 @@ ACCOUNT_VALUES = [
     TEXTS, TEXTS, TEXTS, [None, 1, -1], [None, 2**53, 2**53 + 1], DOUBLES, DOUBLES, FLAGS, DAYS, MOMENTS,
     [None, Decimal("0.00"), Decimal("0.01")], TEXTS,
 ]
-POSTING_VALUES = [MOMENTS, DOUBLES, [None, "EUR", "eur", "USD"], [None, "NULL", "card"], [None, 0, 7], FLAGS, TEXTS, MOMENTS]
+CURRENCIES, CHANNELS = [None, "EUR", "eur", "USD"], [None, "NULL", "card"]
+POSTING_VALUES = [MOMENTS, DOUBLES, CURRENCIES, CHANNELS, [None, 0, 7], FLAGS, TEXTS, MOMENTS]
 SKUS = [None, "", "k", "K", " k", "K ", "İ", "i", *(f"s{number}" for number in range(40))]
 
 NUMBER_FIELDS = ["", "1", "+1", "007", "-2147483648", "2147483647"]
@@ -44,12 +49,20 @@ DATASETS = {
         "ID",
         ",",
         "id,who,issued,paid,,total,total,bank,remark",
-        [NUMBER_FIELDS, TEXT_FIELDS, TIME_FIELDS, TIME_FIELDS, NUMBER_FIELDS, DOUBLE_FIELDS, ["", "TRUE", "false"], ["", "9" * 22, "5"], TEXT_FIELDS],
+        [
+            *[NUMBER_FIELDS, TEXT_FIELDS, TIME_FIELDS, TIME_FIELDS, NUMBER_FIELDS, DOUBLE_FIELDS],
+            *[["", "TRUE", "false"], ["", "9" * 22, "5"], TEXT_FIELDS],
+        ],
     ),
     "same keys [1]": ("_c1, _c0", "\t", None, [DOUBLE_FIELDS, TIME_FIELDS, TEXT_FIELDS, ["4294967296", "1"]]),
     "uneven": ("name", "|", "size|name", [NUMBER_FIELDS, [*TEXT_FIELDS, " ", *map(str, range(60))]]),
     "triple": ("c,a,b,a", ";", "a;b;c", [TIME_FIELDS, DOUBLE_FIELDS, TEXT_FIELDS]),
-    "products": ("sku", ",", "sku,title,category,price", [[sku or "" for sku in SKUS], TEXT_FIELDS, TEXT_FIELDS, DOUBLE_FIELDS]),
+    "products": (
+        "sku",
+        ",",
+        "sku,title,category,price",
+        [[sku or "" for sku in SKUS], TEXT_FIELDS, TEXT_FIELDS, DOUBLE_FIELDS],
+    ),
 }
 
 
@@ -73,7 +86,8 @@ def _draw(chance: random.Random, choices: list[list]) -> list:
 def _damage(chance: random.Random, row: list, choices: list[list]) -> list:
     """The row with some of its last columns drawn again."""
     kept = len(row) - len(choices)
-    return row[:kept] + [chance.choice(values) if chance.random() < 0.15 else old for old, values in zip(row[kept:], choices)]
+    last = [chance.choice(values) if chance.random() < 0.15 else old for old, values in zip(row[kept:], choices)]
+    return row[:kept] + last
 
 
 def _tables(chance: random.Random) -> dict[str, list[list]]:
@@ -83,32 +97,46 @@ def _tables(chance: random.Random) -> dict[str, list[list]]:
     postings = [_draw(chance, posting_keys + POSTING_VALUES) for _ in range(400)]
     postings += [[1, 0, *postings[0][2:]]] * 40
     products = [
-        _draw(chance, [SKUS, TEXTS, TEXTS, DOUBLES, [None, 1, 7], FLAGS, DAYS, [None, 1, 7], [None, 7], [None]]) for _ in range(60)
+        _draw(chance, [SKUS, TEXTS, TEXTS, DOUBLES, [None, 1, 7], FLAGS, DAYS, [None, 1, 7], [None, 7], [None]])
+        for _ in range(60)
     ]
-    drifted = [["", "7"], DOUBLE_FIELDS + UNFIT_FIELDS, ["TRUE", "false", "1"], [None, 7, 2**32], [1, 7], TIME_FIELDS + UNFIT_FIELDS, TEXTS]
+    prices, launches = DOUBLE_FIELDS + UNFIT_FIELDS, TIME_FIELDS + UNFIT_FIELDS
+    drifted = [["", "7"], prices, ["TRUE", "false", "1"], [None, 7, 2**32], [1, 7], launches, TEXTS]
+    ops = ["upsert", "upsert", "delete", "UPSERT", "noop"]
     stamps = [datetime(2024, 7, 1) + timedelta(hours=hour) for hour in range(3)]
     fixes = [
-        [number, chance.choice(["upsert", "upsert", "delete", "UPSERT", "noop"]), chance.choice(stamps), *_damage(chance, chance.choice(accounts), ACCOUNT_VALUES)]
+        [number, chance.choice(ops), chance.choice(stamps), *_damage(chance, chance.choice(accounts), ACCOUNT_VALUES)]
         for number in range(150)
     ]
-    moves = [[number, chance.randrange(40), chance.choice([None, *range(50)]), chance.choice(stamps)] for number in range(70)]
+    moves = [[number, *_draw(chance, [range(40), [None, *range(50)], stamps])] for number in range(70)]
+    verdicts = ["defect", "harmless", "unsure", None]
     return {
         "accounts_left": chance.sample(accounts, 80),
         "accounts_right": [_damage(chance, row, ACCOUNT_VALUES) for row in chance.sample(accounts, 80)],
         "postings_left": chance.sample(postings, 370),
         "postings_right": [_damage(chance, row, POSTING_VALUES) for row in chance.sample(postings, 370)],
         "products_left": products,
-        "products_right": [[sku, category, title, *_draw(chance, drifted)] for sku, title, category, *_ in chance.sample(products, 45)],
+        "products_right": [
+            [sku, category, title, *_draw(chance, drifted)] for sku, title, category, *_ in chance.sample(products, 45)
+        ],
         "account_fixes": fixes + fixes[:20],
         "account_moves": moves + moves[:5],
-        "account_reviews": [[number, *_draw(chance, [ids, stamps, ["defect", "harmless", "unsure", None]])] for number in range(120)],
+        "account_reviews": [[number, *_draw(chance, [ids, stamps, verdicts])] for number in range(120)],
         "manifest_lines": _manifest_lines(),
         "export_lines": _export_lines(chance),
     }
 
 
 def _manifest_lines() -> list[list]:
-    lines = [" \t", "id~looks like an entry~,~true", "a~b~,", "a~absent~,~False", 'a~"quoted~name"~"~"~TRUE', "a~headers~,~true", "a,~blank~,~true"]
+    lines = [
+        " \t",
+        "id~looks like an entry~,~true",
+        "a~b~,",
+        "a~absent~,~False",
+        'a~"quoted~name"~"~"~TRUE',
+        "a~headers~,~true",
+        "a,~blank~,~true",
+    ]
     for name, (key, delimiter, header, _) in DATASETS.items():
         lines.append("~".join([key, name, delimiter.replace("\t", r"\t"), str(header is not None)]))
     return [[number, line] for number, line in enumerate([*lines, "who~invoices~;~false"], start=1)][::-1]

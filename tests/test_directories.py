@@ -11,11 +11,11 @@ from counterpart.cli import main
 from counterpart.operators.intake import ParsedArchive
 from counterpart.plans import directories, resumable
 from counterpart.plans.loading import load_side, read_loaded
+from counterpart.runtime.workspace import small_table
 from counterpart.sources import reports
 from counterpart.sources.archive import ARCHIVE_SCHEMA, capture_lines, restore_files
 from counterpart.sources.delimited import DelimitedFiles
 from counterpart.sources.manifest import Entry
-from counterpart.sources.workspace import small_table
 from tests.support import assert_same_rows, settings, write_files, written_lines
 
 FILES = {
@@ -132,7 +132,8 @@ def test_a_dataset_that_failed_is_tried_again(spark, paths, monkeypatch):
 def test_any_key_survives_a_report(spark, tmp_path, width):
     chance = random.Random(width)
     keys = [
-        ["".join(chance.choices('a "\\|#\t~é', k=chance.randrange(5))) or None for _ in range(width)] for _ in range(3000)
+        ["".join(chance.choices('a "\\|#\t~é', k=chance.randrange(5))) or None for _ in range(width)]
+        for _ in range(3000)
     ]
     names = [f"k{place}" for place in range(width)]
     table = small_table(spark, keys, ", ".join(f"{name} string" for name in names))

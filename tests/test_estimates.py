@@ -6,7 +6,7 @@ from collections import defaultdict
 from counterpart.operators.fingerprints import fingerprint_groups
 from counterpart.operators.sketches import bloom_filter, keys_absent_from
 from counterpart.queries import accounts, accounts_sql, postings, postings_sql
-from counterpart.sources.workspace import materialize, small_table
+from counterpart.runtime.workspace import materialize, small_table
 from tests.support import run_sql
 
 
@@ -37,7 +37,8 @@ def test_gap_quantiles_are_real_gaps_of_about_the_right_rank(spark, data_dir):
 
 def test_sampled_rates_lie_near_the_true_ones(spark, data_dir):
     [(n_pairs,)] = run_sql(data_dir, f"SELECT count(*) FROM {accounts_sql.PAIRS}")[1]
-    n_cells = dict(run_sql(data_dir, f"SELECT column_name, count(*) FROM ({accounts_sql.DIFFERING_CELLS}) GROUP BY 1")[1])
+    cells_per_column = f"SELECT column_name, count(*) FROM ({accounts_sql.DIFFERING_CELLS}) GROUP BY 1"
+    n_cells = dict(run_sql(data_dir, cells_per_column)[1])
     rates = accounts.sampled_mismatch_rates(spark, str(data_dir)).collect()
     assert len(rates) == 11
     for name, n_sampled, _, estimate in rates:
@@ -76,6 +77,7 @@ def test_digests_notice_doubled_rows_and_moved_text_but_not_order(spark):
     }
     rows = [(name, *row) for name, bag in bags.items() for row in bag]
     table = small_table(spark, rows, "name string, a string, b string, x double")
-    digests = {name: fingerprint_groups(table.where(table.name == name).drop("name"), []).first().digest for name in bags}
+    tables = {name: table.where(table.name == name).drop("name") for name in bags}
+    digests = {name: fingerprint_groups(rows, []).first().digest for name, rows in tables.items()}
     assert digests["plain"] == digests["reordered"]
     assert len(set(digests.values())) == len(bags) - 1

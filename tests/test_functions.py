@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from counterpart.functions.fields import field_values, raw_fields
+from counterpart.functions.fields import field_values, split_fields
 from counterpart.functions.numbers import cents, round_exact
 from counterpart.functions.parsing import convert
 from counterpart.functions.rules import EXACT, IGNORE, STANDARD, Rule
 from counterpart.functions.text import fold_case, fold_name
+from counterpart.runtime.workspace import small_table
 from counterpart.sources.delimited import infer_schema
-from counterpart.sources.workspace import small_table
 from tests.support import assert_same_rows
 
 NAN, INF = float("nan"), float("inf")
@@ -51,7 +51,10 @@ MIDNIGHT, NOON, EVE = datetime(2024, 3, 10), datetime(2024, 3, 10, 12), datetime
             STANDARD,
             "double",
             [(1.0, 1.01), (1.0, 1.0149), (2.675, 2.66), (0.0, -0.0), (NAN, NAN), (INF, INF), (4e9 + 0.1, 4e9 + 0.11)],
-            [(1.0, 1.02), (1.0, 1.0151), (1.004, 1.016), (2.675, 2.69), (NAN, 1.0), (INF, -INF), (INF, NAN), (0.0, None)],
+            [
+                *[(1.0, 1.02), (1.0, 1.0151), (1.004, 1.016), (2.675, 2.69)],
+                *[(NAN, 1.0), (INF, -INF), (INF, NAN), (0.0, None)],
+            ],
         ),
         (
             STANDARD,
@@ -126,7 +129,7 @@ def test_lines_are_cut_as_by_hand(spark, delimiter):
     lines = ["".join(chance.choices(pieces, k=chance.randrange(10))) for _ in range(3000)]
     lines.append('"' + 'x\\"' * 50_000 + '"' + delimiter + "y" * 50_000)
     table = small_table(spark, [(line,) for line in lines], "line string")
-    cut = table.select("line", field_values(raw_fields(F.col("line"), delimiter)))
+    cut = table.select("line", field_values(split_fields(F.col("line"), delimiter)))
     assert_same_rows(cut, [(line, split_by_hand(line, delimiter)) for line in lines])
 
 

@@ -44,7 +44,8 @@ def test_triage_ranks_held_out_defects_above_harmless_rows(spark, data_root):
 def test_triage_learns_the_size_of_a_gap_and_stores_its_model(spark, tmp_path):
     left = spark.range(300).selectExpr("id", "100.0D AS x")
     pairs = pair_by_primary_key(left, left.selectExpr("id", "if(id % 3 = 0, 9000.0D, 100.05D) AS x"), ["id"])
-    reviews = left.selectExpr("id", "id AS review_id", "0 AS reviewed_at", "if(id % 3 = 0, 'defect', 'harmless') AS verdict")
+    verdict = "if(id % 3 = 0, 'defect', 'harmless') AS verdict"
+    reviews = left.selectExpr("id", "id AS review_id", "0 AS reviewed_at", verdict)
     assert triage_differences(pairs, reviews, str(tmp_path / "model")).test_auc == 1
     assert RandomForestClassificationModel.load(str(tmp_path / "model")).numClasses == 2
 
@@ -69,11 +70,12 @@ def test_links_recover_the_logged_moves_without_reading_them(spark, data_root, s
     folder = data_root / scale
     links = {row[:2] for row in models.learn_record_links(spark, str(folder)).collect() if row.right_id is not None}
     left, right = (
-        {key: facts for key, *facts in run_sql(folder, f"SELECT account_id, opened_on, owner_ref FROM accounts_{side}")[1]}
-        for side in ("left", "right")
+        {key: facts for key, *facts in run_sql(folder, f"SELECT account_id, opened_on, owner_ref FROM {table}")[1]}
+        for table in ("accounts_left", "accounts_right")
     )
     moves = run_sql(folder, accounts_sql.RESOLVED_MOVES)[1]
-    logged = {(old, new) for old, new, *_ in moves if old in left.keys() - right.keys() and new in right and new not in left}
+    lost, added = left.keys() - right.keys(), right.keys() - left.keys()
+    logged = {(old, new) for old, new, *_ in moves if old in lost and new in added}
     assert len(links & logged) >= 0.95 * len(logged) > 0
     strangers = [link for link in links if all(a != b for a, b in zip(left[link[0]], right[link[1]]))]
     assert len(strangers) <= max(1, 0.01 * len(links))
@@ -125,7 +127,8 @@ def test_planted_faults_are_explained_and_noise_is_not(spark):
     }
     noise = "pmod(hash(id, 4), 100) = 0"
     right = left.withColumns({name: F.expr(f"int({fault} OR {noise})") for name, fault in faults.items()})
-    learned = explain_mismatches(pair_by_primary_key(left, right, ["id"]), ["channel"], [by_day("day"), by_magnitude("amount")])
+    pairs = pair_by_primary_key(left, right, ["id"])
+    learned = explain_mismatches(pairs, ["channel"], [by_day("day"), by_magnitude("amount")])
     expected = [
         ("cut", 1, "channel IS NULL AND abs(amount) >= 1000", 1.0),
         ("recoded", 1, "channel = 'cash' AND day >= '2024-02-01'", 1.0),

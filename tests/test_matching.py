@@ -14,7 +14,7 @@ from counterpart.operators.similarity import similar_rows
 from counterpart.operators.timeline import match_tile
 from counterpart.queries.postings import match_leftover_rows
 from counterpart.queries.postings_sql import LEFTOVER_CANDIDATES
-from counterpart.sources.workspace import small_table
+from counterpart.runtime.workspace import small_table
 from tests.support import assert_same_rows, run_sql
 
 
@@ -83,14 +83,17 @@ def test_similar_rows_are_exactly_those_of_comparing_all_pairs(spark, threshold)
     chance = random.Random(0)
     vocabulary = [f"w{number}" for number in range(45)]
     originals = [chance.sample(vocabulary, chance.choice([0, 1, 2, 3, 5, 7, 11, 16, 17, 27, 40])) for _ in range(120)]
-    variants = [[word for word in words if chance.random() < 0.8] + chance.sample(vocabulary, chance.randrange(3)) for words in originals]
+    variants = [
+        [word for word in words if chance.random() < 0.8] + chance.sample(vocabulary, chance.randrange(3))
+        for words in originals
+    ]
     expected = [
         (left_id, right_id, len(a & b) / len(a | b))
         for (left_id, a), (right_id, b) in product(enumerate(map(set, originals)), enumerate(map(set, variants)))
         if a & b and len(a & b) / len(a | b) >= threshold
     ]
-    left = small_table(spark, [(number, " ".join(words) or None) for number, words in enumerate(originals)], "k int, t string")
-    right = small_table(spark, [(number, ", ".join(words).upper()) for number, words in enumerate(variants)], "k int, t string")
+    left = small_table(spark, enumerate(" ".join(words) or None for words in originals), "k int, t string")
+    right = small_table(spark, enumerate(", ".join(words).upper() for words in variants), "k int, t string")
     assert_same_rows(similar_rows(left, right, "k", ["t"], threshold), expected)
 
 

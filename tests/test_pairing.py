@@ -21,7 +21,7 @@ from counterpart.operators import skew
 from counterpart.operators.ordering import index_rows, number_rows, running_sums
 from counterpart.operators.positions import positional_cells, shift_runs
 from counterpart.plans.tables import KeyedVerdict, Verdict
-from counterpart.sources.workspace import small_table
+from counterpart.runtime.workspace import small_table
 from tests.support import assert_same_rows
 
 SCHEMA = "k int, x double, s string"
@@ -51,7 +51,8 @@ def test_a_flood_of_identical_rows_is_numbered_by_several_tasks(spark):
 
 
 def test_running_sums_equal_one_window(spark, any_size):
-    rows = small_table(spark, [(k, place, place % 7 - 3) for place, (k, *_) in enumerate(random_rows(1))], "k int, o int, v int")
+    values = [(k, place, place % 7 - 3) for place, (k, *_) in enumerate(random_rows(1))]
+    rows = small_table(spark, values, "k int, o int, v int")
     group = Window.partitionBy("k")
     plain = rows.select("*", F.sum("v").over(group.orderBy("o")), F.sum("v").over(group))
     summed = running_sums(rows, ["k"], ["o"], {"sum": F.col("v")}, skew.find_hot_keys(rows, ["k"]))
@@ -147,7 +148,8 @@ def test_columns_go_by_position_and_skipped_ones_are_named(spark):
 
 def test_bad_arguments_are_refused(spark):
     table = spark.sql("SELECT 1 AS k, 2 AS x")
-    for right, keys, rules in [(table, [], None), (table, ["y"], None), (table.drop("x"), ["k"], None), (table, ["k"], {"y": EXACT})]:
+    cases = [(table, [], None), (table, ["y"], None), (table.drop("x"), ["k"], None), (table, ["k"], {"y": EXACT})]
+    for right, keys, rules in cases:
         with pytest.raises(ValueError):
             compare_tables(table, right, keys, rules)
 
@@ -162,7 +164,8 @@ def test_column_names_may_hold_anything(spark, any_size):
 
 def test_wide_tables_can_be_compared(spark):
     kinds = ["double", "string", "int"] * 50
-    left = spark.range(50).select("id", *[F.col("id").cast(kind).alias(f"c{place}") for place, kind in enumerate(kinds)])
+    values = [F.col("id").cast(kind).alias(f"c{place}") for place, kind in enumerate(kinds)]
+    left = spark.range(50).select("id", *values)
     right = left.withColumn("c148", F.when(F.col("id") != 7, F.col("c148")))
     assert_same_rows(compare_tables(left, right, ["id"]).findings, [(7, "c148", "7", None)])
     statuses = row_status(pair_by_primary_key(left, right, ["id"], "full"))

@@ -40,6 +40,7 @@ JOBS = {
     accounts.keyed_cell_diff: accounts_sql.DIFFERING_CELLS,
     accounts.row_status_report: accounts_sql.ROW_STATUSES,
     accounts.double_column_diff: accounts_sql.DOUBLE_GAPS,
+    accounts.number_error_kinds: accounts_sql.NUMBER_ERRORS,
     accounts.text_column_diff: accounts_sql.TEXT_CHANGES,
     accounts.exact_column_diff: accounts_sql.EXACT_CHANGES,
     accounts.tolerated_differences: accounts_sql.TOLERATED_COUNTS,
@@ -50,7 +51,9 @@ JOBS = {
     accounts.diff_across_moved_keys: accounts_sql.STATUSES_ACROSS_MOVES,
     accounts.similar_unmatched_rows: accounts_sql.SIMILAR_UNMATCHED,
     postings.composite_key_cell_diff: postings_sql.DIFFERING_CELLS,
+    postings.screened_cell_diff: postings_sql.CELLS_AND_UNPAIRED_ROWS,
     postings.calendar_day_diff: postings_sql.DAY_SHIFTS,
+    postings.timestamp_shift_profile: postings_sql.SHIFT_COUNTS,
     postings.global_row_index: postings_sql.INDEXED_ROWS,
     postings.missing_keys_both_ways: postings_sql.MISSING_KEYS,
     postings.missing_key_ranges: postings_sql.MISSING_RANGES,

@@ -7,10 +7,10 @@ from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from counterpart.plans import repair
+from counterpart.runtime.workspace import shared_folder, small_table
 from counterpart.sources.archive import ARCHIVE_SCHEMA
 from counterpart.sources.manifest import Entry
 from counterpart.sources.tables import UpsertTable, VersionedTable
-from counterpart.sources.workspace import shared_folder, small_table
 from counterpart.streaming.monitors import BreakMonitor, IntakeMonitor, LagMonitor, NullKeyMonitor
 from tests.support import assert_same_rows
 
@@ -45,18 +45,19 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_a_failed_merge_leaves_the_old_version_and_a_rerun_completes_it(spark, tmp_path):
-    table, rejects = VersionedTable(spark, tmp_path / "table"), VersionedTable(spark, tmp_path / "rejects")
-    table.write(small_table(spark, [(1, "a"), (2, "b"), (3, "c")], ROW))
+    table = UpsertTable.create(small_table(spark, [(1, "a"), (2, "b"), (3, "c")], ROW), tmp_path / "table", ["k"])
+    rejects = VersionedTable(spark, tmp_path / "rejects")
     feed = [(1, "upsert", 5, 1, None), (2, "upsert", 4, 1, "older"), (3, "delete", 1, 2, None), (4, "noop", 9, 3, "x")]
     fixes = small_table(spark, feed + feed[:1], FIX)
 
-    poisoned = fixes.repartition(2).withColumn("v", F.when(F.col("k") == 1, F.raise_error("lost")).otherwise(F.col("v")))
+    failing_value = F.when(F.col("k") == 1, F.raise_error("lost")).otherwise(F.col("v"))
+    poisoned = fixes.repartition(2).withColumn("v", failing_value)
     with pytest.raises(PySparkException):
-        repair.merge_feed(table, poisoned, ["k"], rejects)
+        repair.merge_feed(table, poisoned, rejects)
     assert_same_rows(table.read(), [(1, "a"), (2, "b"), (3, "c")])
 
     for _ in range(2):
-        assert_same_rows(repair.merge_feed(table, fixes, ["k"], rejects), [(1, None), (3, "c")])
+        assert_same_rows(repair.merge_feed(table, fixes, rejects), [(1, None), (3, "c")])
     assert_same_rows(rejects.read(), feed[3:])
 
 
@@ -72,12 +73,11 @@ def test_a_version_without_its_success_marker_does_not_exist(spark, tmp_path):
 
 def test_synchronizing_fails_if_the_patch_did_not_take(spark, tmp_path, monkeypatch):
     left = small_table(spark, [(1, "a"), (2, "b"), (4, "d")], ROW)
-    copy = VersionedTable(spark, tmp_path / "copy")
-    copy.write(small_table(spark, [(1, "A"), (2, "x"), (3, "c")], ROW))
+    copy = UpsertTable.create(small_table(spark, [(1, "A"), (2, "x"), (3, "c")], ROW), tmp_path / "copy", ["k"])
     with monkeypatch.context() as patched, pytest.raises(repair.StillDifferent):
-        patched.setattr(repair, "apply_changes", lambda table, changes, keys: table)
-        repair.synchronize(left, copy, ["k"], str(tmp_path / "lost patch"))
-    patch = repair.synchronize(left, copy, ["k"], str(tmp_path / "patch"))
+        patched.setattr(copy, "upsert", lambda rows, version, present: None)
+        repair.synchronize(left, copy, str(tmp_path / "lost patch"))
+    patch = repair.synchronize(left, copy, str(tmp_path / "patch"))
     assert_same_rows(patch, [("update", 2, "b"), ("delete", 3, None), ("insert", 4, "d")])
     assert_same_rows(copy.read(), [(1, "A"), (2, "b"), (4, "d")])
 
@@ -87,7 +87,12 @@ def test_recomparing_again_changes_nothing(spark, tmp_path):
     findings = VersionedTable(spark, tmp_path)
     findings.write(repair.findings_of(left, small_table(spark, [(1, "x"), (2, "x")], ROW), ["k"]))
     fixes = small_table(spark, [(1, "delete", 1, 1, None), (2, "upsert", 1, 2, "y")], FIX)
-    expected = [(1, "v", "RESOLVED", True), (1, "*", "NEW", True), (2, "v", "PERSISTING", True), (3, "*", "PERSISTING", False)]
+    expected = [
+        (1, "v", "RESOLVED", True),
+        (1, "*", "NEW", True),
+        (2, "v", "PERSISTING", True),
+        (3, "*", "PERSISTING", False),
+    ]
     for _ in range(2):
         assert_same_rows(repair.recompare_fixed(findings, 1, left, fixes, ["k"]), expected)
     assert len(list(tmp_path.iterdir())) == 2
