@@ -16,4 +16,6 @@ def computed_once(value: Column) -> Column:
 
 def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
     """Like ``rows.where(condition)``, for a condition that involves any number of columns."""
-    return rows.withColumn("_kept", computed_once(condition)).where("_kept").drop("_kept")
+    # The condition gets a step of its own because Spark does not prune the fields of structs that a generator reads.
+    decided = rows.withColumn("_kept", condition)
+    return decided.withColumn("_kept", computed_once(F.col("_kept"))).where("_kept").drop("_kept")

@@ -11,11 +11,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from counterpart.functions.barriers import keep_where
 from counterpart.functions.literals import matrix_literal
 from counterpart.functions.names import quote_all
 from counterpart.functions.rules import Rules
-from counterpart.operators.cells import DIFFERING, changed_pairs, compared_columns
-from counterpart.operators.pairing import pair_ids
+from counterpart.operators.cells import compared_columns
+from counterpart.operators.pairing import is_paired, pair_ids
 from counterpart.runtime.workspace import broadcast_if_small, materialize
 
 # The starting centres are chosen among this many of the most frequent patterns.
@@ -24,19 +25,23 @@ _SEED_PATTERNS = 512
 
 def cluster_faults(pairs: DataFrame, max_clusters: int = 8, rules: Rules | None = None) -> DataFrame:
     """Per differing pair its ``pattern``, its ``cluster`` and the squared ``distance`` from that cluster's mean."""
-    names = [column.name for column in compared_columns(pairs, rules)]
+    columns = compared_columns(pairs, rules)
     ids = quote_all(pair_ids(pairs))
-    vector = F.array(*[F.array_contains(DIFFERING, name) for name in names]).cast("array<int>")
-    pattern = F.array_join(DIFFERING, ",")
-    rows = materialize(changed_pairs(pairs, rules).select(*ids, DIFFERING))
-    patterns = materialize(rows.groupBy(DIFFERING).count().withColumns({"pattern": pattern, "vector": vector}))
+    # A row's vector travels as a text of zeros and ones, which is cheap to group and join by.
+    digits = F.concat(*[column.cell().differs().cast("int") for column in columns])
+    marked = pairs.where(is_paired()).select(*ids, digits.alias("digits"))
+    rows = materialize(keep_where(marked, F.col("digits").contains("1")))
+    vector = F.split("digits", "").cast("array<int>")
+    patterns = materialize(rows.groupBy("digits").count().withColumn("vector", vector))
 
     centres, previous = _starting_centres(patterns, max_clusters), None
     while centres and centres != previous:
-        centres, previous = _means(_assign(patterns, centres), len(names)), centres
+        centres, previous = _means(_assign(patterns, centres), len(columns)), centres
 
-    clusters = broadcast_if_small(_assign(patterns, centres).select("pattern", "cluster", "distance"))
-    return rows.withColumn("pattern", pattern).join(clusters, "pattern").select(*ids, "pattern", "cluster", "distance")
+    names = [F.when(F.get("vector", place) == 1, column.name) for place, column in enumerate(columns)]
+    pattern = F.concat_ws(",", *names).alias("pattern")
+    assigned = _assign(patterns, centres).select("digits", pattern, "cluster", "distance")
+    return rows.join(broadcast_if_small(assigned), "digits").drop("digits")
 
 
 def _starting_centres(patterns: DataFrame, count: int) -> list[list[float]]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from counterpart.functions.names import any_of
 from counterpart.functions.numbers import is_usable
 from counterpart.functions.rules import Rules
-from counterpart.operators.cells import DIFFERING, compared_columns, with_differing
+from counterpart.operators.cells import compared_columns
 from counterpart.operators.pairing import is_paired, left_value
 from counterpart.runtime.workspace import materialize, small_table
 
@@ -64,16 +64,16 @@ def explain_mismatches(
     ``n_pairs`` and ``n_mismatches`` count the pairs that meet a ``rule`` and none of lower ``rank``.
     ``rate_elsewhere`` is the mismatch rate of the pairs that then remain unexplained.
     """
-    names = [column.name for column in compared_columns(pairs, rules)]
+    columns = compared_columns(pairs, rules)
     # Place 0 of both arrays is a constant and stands for "no condition of this kind".
     values = F.array(F.lit(""), *[left_value(name).cast("string") for name in categories])
     steps = F.array(F.lit(0), *[axis.step.cast("int") for axis in axes])
-    faults = F.array(*[F.count_if(F.array_contains(DIFFERING, name)) for name in names])
-    grouped = with_differing(pairs.where(is_paired()), rules).groupBy(values.alias("values"), steps.alias("steps"))
+    faults = F.array(*[F.count_if(column.cell().differs()) for column in columns])
+    grouped = pairs.where(is_paired()).groupBy(values.alias("values"), steps.alias("steps"))
     counts = materialize(grouped.agg(F.count("*").alias("pairs"), faults.alias("faults")))
 
     explained: dict[int, list[Column]] = defaultdict(list)
-    open_columns, learned = range(len(names)), []
+    open_columns, learned = range(len(columns)), []
     for rank in range(1, rules_per_column + 1):
         if not open_columns:
             break
@@ -82,7 +82,7 @@ def explain_mismatches(
             explained[rule.column].append(_condition(rule))
             rates = (rule.faults / rule.pairs, rule.other_faults / rule.other_pairs)
             text = _describe(rule, categories, axes)
-            learned.append((names[rule.column], rank, text, rule.pairs, rule.faults, *rates))
+            learned.append((columns[rule.column].name, rank, text, rule.pairs, rule.faults, *rates))
         open_columns = [rule.column for rule in best]
     return small_table(pairs.sparkSession, sorted(learned), RESULT_SCHEMA)
 

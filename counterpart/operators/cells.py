@@ -1,20 +1,15 @@
-"""Comparing paired rows cell by cell.
-
-A pair is first tested for being identical, which is cheap and settles most pairs. For the others, the
-columns that share a type and a rule are gathered into one array, and the rule is applied to its elements.
-A plan thus holds each rule once, not once per column, and stays small enough for the JVM to compile.
-"""
+"""Comparing paired rows cell by cell."""
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from counterpart.functions.barriers import computed_once, keep_where
-from counterpart.functions.names import named_struct, quote, quote_all, require_columns
+from counterpart.functions.barriers import keep_where
+from counterpart.functions.names import any_of, named_struct, quote, quote_all, require_columns
 from counterpart.functions.rules import STANDARD, Rule, Rules
 from counterpart.operators.pairing import (
     IN_LEFT,
@@ -29,8 +24,6 @@ from counterpart.operators.pairing import (
 
 # Stands in for a column name where a finding concerns a whole row.
 WHOLE_ROW = "*"
-# The array with the names of a pair's differing columns, in table order.
-DIFFERING = "_differing"
 
 
 @dataclass(frozen=True)
@@ -73,7 +66,7 @@ class PairedColumn:
         return Cell(left_value(self.name), right_value(self.name), self.data_type, self.rule)
 
 
-# Says whether a cell is of interest.
+# Says whether a cell is of interest; never for identical values.
 Wanted = Callable[[Cell], Column]
 # Gives the fields to report of a cell. Their names and types must be the same for all cells.
 Describe = Callable[[Cell], Mapping[str, Column]]
@@ -109,13 +102,32 @@ def column_entry(name: str, /, **fields: Column) -> Column:
     return named_struct({"column_name": F.lit(name), **fields})
 
 
-def cell_rows(pairs: DataFrame, columns: Sequence[PairedColumn], wanted: Wanted, describe: Describe) -> DataFrame:
+def cell_rows(
+    pairs: DataFrame, columns: Sequence[PairedColumn], wanted: Wanted, describe: Describe, unpaired_too: bool = False
+) -> DataFrame:
     """One row per ``wanted`` cell: the pair's ids, ``column_name`` and the fields that ``describe`` gives.
 
-    ``wanted`` must be false for identical values.
+    With ``unpaired_too``, a row without a partner gives one row named ``*`` whose fields are null.
+
+    Identical cells, usually nearly all, are dropped first. The values of the others move to a slot that
+    all columns of one type and rule share, and the rule is applied there. A plan thus holds each rule once
+    rather than once per column, which keeps the generated code small enough for the JVM to compile.
     """
-    cells = _listed_cells(columns, wanted, describe)
-    return _unequal_pairs(pairs, columns).select(*quote_all(pair_ids(pairs)), F.inline(cells)).drop("_place")
+    ids = quote_all(pair_ids(pairs))
+    slots = _slots(columns)
+    values = [value for slot in slots for value in slot.values()]
+    cells = _unequal_places(pairs, columns, unpaired_too).selectExpr(*ids, "_place", *values)
+    whole_row = F.col("_place") == len(columns)
+    chosen = keep_where(cells, whole_row | any_of(wanted(slot.cell) for slot in slots))
+
+    fields = defaultdict(list)
+    for slot in slots:
+        in_use = F.col("_place").isin(*slot.places)
+        for name, value in describe(slot.cell).items():
+            fields[name].append(F.when(in_use, value))
+    column_name = F.get(F.lit([*(column.name for column in columns), WHOLE_ROW]), "_place")
+    described = [F.coalesce(*options).alias(name) for name, options in fields.items()]
+    return chosen.select(*ids, column_name.alias("column_name"), *described)
 
 
 def differing_cells(pairs: DataFrame, rules: Rules | None = None, unpaired_too: bool = False) -> DataFrame:
@@ -123,14 +135,7 @@ def differing_cells(pairs: DataFrame, rules: Rules | None = None, unpaired_too:
 
     With ``unpaired_too``, a row without a partner gives one finding named ``*`` that has no values.
     """
-    columns = compared_columns(pairs, rules)
-    if not unpaired_too:
-        return cell_rows(pairs, columns, Cell.differs, Cell.printed)
-    no_values = dict.fromkeys(["left_value", "right_value"], F.lit(None).cast("string"))
-    whole_row = named_struct({"_place": F.lit(0), "column_name": F.lit(WHOLE_ROW), **no_values})
-    findings = F.when(is_paired(), _listed_cells(columns, Cell.differs, Cell.printed)).otherwise(F.array(whole_row))
-    unequal = _unequal_pairs(pairs, columns, unpaired_too=True)
-    return unequal.select(*quote_all(pair_ids(pairs)), F.inline(findings)).drop("_place")
+    return cell_rows(pairs, compared_columns(pairs, rules), Cell.differs, Cell.printed, unpaired_too)
 
 
 def all_findings(pairs: DataFrame, rules: Rules | None = None) -> DataFrame:
@@ -140,75 +145,74 @@ def all_findings(pairs: DataFrame, rules: Rules | None = None) -> DataFrame:
     return findings.withColumn("column_name", F.when(F.col("kind") == "CELL", F.col("column_name")))
 
 
-def with_differing(pairs: DataFrame, rules: Rules | None = None) -> DataFrame:
-    """The pairs with the column ``DIFFERING``, which is null for a row without a partner."""
-    columns = compared_columns(pairs, rules)
-    names = F.when(_all_identical(columns), F.array()).otherwise(_differing_names(columns))
-    return _flattened(pairs, columns).select(*quote_all(pairs.columns), F.when(is_paired(), names).alias(DIFFERING))
-
-
-def changed_pairs(pairs: DataFrame, rules: Rules | None = None, unpaired_too: bool = False) -> DataFrame:
-    """Those of :func:`with_differing` that have a differing cell or, with ``unpaired_too``, no partner."""
-    columns = compared_columns(pairs, rules)
-    names = computed_once(F.when(is_paired(), _differing_names(columns)))
-    named = _unequal_pairs(pairs, columns, unpaired_too).select(*quote_all(pairs.columns), names.alias(DIFFERING))
-    return named.where(F.isnull(DIFFERING) | (F.array_size(DIFFERING) > 0))
+def any_differs(pairs: DataFrame, rules: Rules | None = None) -> Column:
+    """Whether a pair has a differing cell."""
+    return any_of(column.cell().differs() for column in compared_columns(pairs, rules))
 
 
 def row_status(pairs: DataFrame, rules: Rules | None = None) -> DataFrame:
-    """Per pair its ``status`` (SAME, CHANGED, ONLY_LEFT or ONLY_RIGHT), ``n_differing`` and ``differing_columns``."""
-    n_differing = F.array_size(DIFFERING)
-    return with_differing(pairs, rules).select(
+    """Per pair its ``status`` (SAME, CHANGED, ONLY_LEFT or ONLY_RIGHT), ``n_differing`` and ``differing_columns``.
+
+    The names are joined with commas in table order. A row without a partner has neither count nor names.
+    """
+    # Spark computes an expression that one step uses twice only once, and in a method of its own.
+    flags = {column.name: column.cell().differs() for column in compared_columns(pairs, rules)}
+    count = F.array_size(F.array_remove(F.array(F.lit(False), *flags.values()), False))
+    names = F.concat_ws(",", *[F.when(flag, name) for name, flag in flags.items()])
+    return pairs.withColumns({"_count": count, "_names": names}).select(
         *quote_all(pair_ids(pairs)),
-        _one_sided().when(n_differing > 0, "CHANGED").otherwise("SAME").alias("status"),
-        n_differing.alias("n_differing"),
-        F.array_join(DIFFERING, ",").alias("differing_columns"),
+        _one_sided().when(F.col("_count") > 0, "CHANGED").otherwise("SAME").alias("status"),
+        F.when(is_paired(), F.col("_count")).alias("n_differing"),
+        F.when(is_paired(), F.col("_names")).alias("differing_columns"),
     )
 
 
-def _flattened(pairs: DataFrame, columns: Sequence[PairedColumn]) -> DataFrame:
-    """Add the values as ``_left0``, ``_right0`` and so on. Unlike struct fields, Spark prunes these anywhere."""
-    values = [
-        f"{row}.{quote(column.name)} AS _{side}{place}"
-        for place, column in enumerate(columns)
-        for side, row in (("left", LEFT_ROW), ("right", RIGHT_ROW))
-    ]
-    return pairs.selectExpr("*", *values)
-
-
-def _all_identical(columns: Sequence[PairedColumn]) -> Column:
-    return F.expr(" AND ".join(f"_left{place} <=> _right{place}" for place in range(len(columns))) or "true")
-
-
-def _unequal_pairs(pairs: DataFrame, columns: Sequence[PairedColumn], unpaired_too: bool = False) -> DataFrame:
-    return keep_where(_flattened(pairs, columns), F.when(is_paired(), ~_all_identical(columns)).otherwise(unpaired_too))
+def changed_rows(pairs: DataFrame, rules: Rules | None = None) -> DataFrame:
+    """The :func:`row_status` of the pairs that have a differing cell."""
+    return keep_where(row_status(pairs, rules), F.col("n_differing") > 0)
 
 
-def _listed_cells(columns: Sequence[PairedColumn], wanted: Wanted, describe: Describe) -> Column:
-    """A flattened pair's ``wanted`` cells as an array of structs: ``_place``, ``column_name`` and the fields."""
-    names = F.lit([column.name for column in columns]).cast("array<string>")
+@dataclass(frozen=True)
+class _Slot:
+    """Where a cell's two values stand if its column is at one of the ``places``; otherwise it holds nulls."""
 
-    def listed(data_type: T.DataType, rule: Rule, elements: str) -> Column:
-        def cell(element: Column) -> Cell:
-            return Cell(element["left"], element["right"], data_type, rule)
+    number: int
+    places: Sequence[int]
+    cell: Cell
 
-        def entry(element: Column) -> Column:
-            place = element["place"]
-            return named_struct({"_place": place, "column_name": F.get(names, place), **describe(cell(element))})
+    def values(self) -> Iterator[str]:
+        for side in ("left", "right"):
+            branches = " ".join(f"WHEN {place} THEN _{side}{place}" for place in self.places)
+            value = f"CASE _place {branches} END" if branches else "CAST(NULL AS DOUBLE)"
+            yield f"{value} AS _{side}_slot{self.number}"
 
-        return F.transform(F.filter(F.expr(elements), lambda element: wanted(cell(element))), entry)
 
-    if not columns:
-        return listed(T.IntegerType(), STANDARD, "CAST(array() AS array<struct<place: int, left: int, right: int>>)")
-    alike = defaultdict(list)
+def _slots(columns: Sequence[PairedColumn]) -> list[_Slot]:
+    """One slot for each combination of type and rule. Without columns an idle one gives the result its schema."""
+    alike = {} if columns else {(T.DoubleType(), STANDARD): []}
     for place, column in enumerate(columns):
-        element = f"struct({place} AS place, _left{place} AS left, _right{place} AS right)"
-        alike[column.data_type, column.rule].append(element)
-    return F.concat(*[listed(*kind, f"array({', '.join(elements)})") for kind, elements in alike.items()])
+        alike.setdefault((column.data_type, column.rule), []).append(place)
+    return [
+        _Slot(number, places, Cell(F.col(f"_left_slot{number}"), F.col(f"_right_slot{number}"), data_type, rule))
+        for number, ((data_type, rule), places) in enumerate(alike.items())
+    ]
+
 
+def _unequal_places(pairs: DataFrame, columns: Sequence[PairedColumn], unpaired_too: bool) -> DataFrame:
+    """One row per pair and ``_place`` of a column in which it is not identical; one past the last is the whole row.
 
-def _differing_names(columns: Sequence[PairedColumn]) -> Column:
-    return F.sort_array(_listed_cells(columns, Cell.differs, lambda _: {}))["column_name"]
+    The values are laid out as ``_left0``, ``_right0`` and so on, since Spark would carry along a whole struct.
+    """
+    values = [
+        f"{row}.{quote(column.name)} AS _{side}{place}"
+        for place, column in enumerate(columns)
+        for side, row in (("left", LEFT_ROW), ("right", RIGHT_ROW))
+    ]
+    places = ["-1", *(f"IF(_left{place} <=> _right{place}, -1, {place})" for place in range(len(columns)))]
+    unequal = F.when(is_paired(), F.expr(f"array_remove(array({', '.join(places)}), -1)"))
+    if unpaired_too:
+        unequal = unequal.otherwise(F.lit([len(columns)]))
+    return pairs.selectExpr("*", *values).withColumn("_place", F.explode(unequal))
 
 
 def _one_sided() -> Column:

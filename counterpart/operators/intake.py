@@ -22,8 +22,8 @@ from counterpart.functions.fields import (
 from counterpart.functions.parsing import fitting_types, narrowest_type
 from counterpart.functions.text import fold_case
 from counterpart.operators.sides import sum_or_zero
-from counterpart.runtime.workspace import materialize, small_table
-from counterpart.sources.archive import FILE, PLACE, SIDES, file_starts, is_data_file, lines_at
+from counterpart.runtime.workspace import broadcast_if_small, small_table
+from counterpart.sources.archive import FILE, PLACE, SIDES, first_lines, is_data_file
 from counterpart.sources.manifest import Entry
 
 # The delimiters that layout detection tries; a tie goes to the earlier one.
@@ -54,9 +54,9 @@ def _by_delimiter(entries: Sequence[Entry], cut: Callable[[Column, str], Column]
     return F.coalesce(*[F.when(_dataset_in(group), cut(F.col("line"), delimiter)) for delimiter, group in groups])
 
 
-def _layouts(first_lines: DataFrame, entries: Sequence[Entry], fields: Column) -> DataFrame:
+def _layouts(starts: DataFrame, entries: Sequence[Entry], fields: Column) -> DataFrame:
     """Per dataset and side its ``width`` and column ``names``: at most two rows per manifest entry."""
-    first = first_lines.groupBy(*_SIDE).agg(F.min_by("line", "file_name").alias("line")).withColumn("fields", fields)
+    first = starts.groupBy(*_SIDE).agg(F.min_by("line", "file_name").alias("line")).withColumn("fields", fields)
     positional = F.transform("fields", lambda _, place: F.concat(F.lit("_c"), place))
     names = F.when(_has_header(entries), field_values(F.col("fields"))).otherwise(positional)
     return first.select(*_SIDE, F.size("fields").alias("width"), names.alias("names"))
@@ -67,13 +67,13 @@ class ParsedArchive:
 
     def __init__(self, lines: DataFrame, entries: Sequence[Entry]):
         listed = _listed_data(lines, entries)
-        starts = file_starts(listed)
+        starts = broadcast_if_small(first_lines(listed))
         self._entries = entries
         self._fields = _by_delimiter(entries, split_fields)
-        self._layouts = materialize(_layouts(lines_at(listed, starts), entries, self._fields))
+        self._layouts = _layouts(starts, entries, self._fields)
         self._data_lines = (
             listed.where(~is_blank(F.col("line")))
-            .join(starts.where(_has_header(entries)), PLACE, "left_anti")
+            .join(starts.where(_has_header(entries)).select(*PLACE), PLACE, "left_anti")
             .join(F.broadcast(self._layouts.drop("names")), _SIDE)
         )
 
@@ -123,8 +123,7 @@ def schema_drift(column_types: DataFrame) -> DataFrame:
 
 def validate_entries(lines: DataFrame, entries: Sequence[Entry]) -> DataFrame:
     """Per entry the ``finding`` of :meth:`Entry.check` and both sides' widths."""
-    listed = _listed_data(lines, entries)
-    layouts = _layouts(lines_at(listed, file_starts(listed)), entries, _by_delimiter(entries, split_fields))
+    layouts = _layouts(first_lines(_listed_data(lines, entries)), entries, _by_delimiter(entries, split_fields))
     names = {(layout.dataset, layout.side): layout.names for layout in layouts.collect()}
     findings = []
     for entry in entries:
@@ -218,7 +217,7 @@ def detect_layouts(lines: DataFrame) -> DataFrame:
     )
     unnamed_piece = [rf"(?:\A|{literal_pattern(cut)})(?![A-Za-z_])" for cut in CANDIDATE_DELIMITERS]
     only_names = F.array(*[F.bool_and(~F.col("line").rlike(pattern)) for pattern in unnamed_piece])
-    headers = lines_at(data, file_starts(data)).groupBy("dataset").agg(only_names.alias("only_names"))
+    headers = first_lines(data).groupBy("dataset").agg(only_names.alias("only_names"))
     return winners.join(headers, "dataset").select(
         "dataset",
         F.get(F.lit(list(CANDIDATE_DELIMITERS)), "winner.candidate").alias("delimiter"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from counterpart.functions.names import other_columns, quote_all
 from counterpart.functions.rules import Rules
-from counterpart.operators.cells import changed_pairs
+from counterpart.operators.cells import differing_cells
 from counterpart.operators.pairing import IN_LEFT, IN_RIGHT, LEFT_ROW, pair_by_primary_key
 
 OP = "op"
@@ -21,9 +21,10 @@ FIX_ORDER = ("issued_at", "fix_id")
 
 def sync_patch(left: DataFrame, right: DataFrame, keys: Sequence[str], rules: Rules | None = None) -> DataFrame:
     """The inserts, updates and deletes that bring ``right`` in line with ``left``; tolerated differences stay."""
-    pairs = changed_pairs(pair_by_primary_key(left, right, keys, "full"), rules, unpaired_too=True)
+    pairs = pair_by_primary_key(left, right, keys, "full")
     op = F.when(~F.col(IN_RIGHT), "insert").when(~F.col(IN_LEFT), DELETE).otherwise("update")
-    return pairs.select(op.alias(OP), *quote_all(keys), f"{LEFT_ROW}.*")
+    findings = differing_cells(pairs.withColumns({OP: op, "_row": F.col(LEFT_ROW)}), rules, unpaired_too=True)
+    return findings.dropDuplicates(list(keys)).select(OP, *quote_all(keys), "_row.*")
 
 
 def is_valid_fix() -> Column:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from counterpart.functions.names import aliased, quote, quote_all
 from counterpart.functions.rules import Rules
-from counterpart.operators.cells import DIFFERING, changed_pairs, column_entry, compared_columns, with_differing
-from counterpart.operators.pairing import IN_LEFT, IN_RIGHT, is_paired, left_value, right_value
+from counterpart.operators.cells import Cell, any_differs, changed_rows, column_entry, compared_columns
+from counterpart.operators.pairing import IN_LEFT, IN_RIGHT, is_paired, left_value
 from counterpart.runtime.workspace import keep_and_measure, materialize
 
 _VALUES = ["left_value", "right_value"]
@@ -17,19 +17,19 @@ _VALUES = ["left_value", "right_value"]
 def column_summary(pairs: DataFrame, rules: Rules | None = None) -> DataFrame:
     """Per compared column how many cells differ, and how many of those were lost, filled in or changed."""
 
-    def counts(name: str) -> Column:
-        differs = F.array_contains(DIFFERING, name)
+    def counts(name: str, cell: Cell) -> Column:
+        differs = cell.differs()
         return column_entry(
             name,
             n_pairs=F.count("*"),
             n_mismatches=F.count_if(differs),
-            n_lost=F.count_if(F.isnull(right_value(name)) & differs),
-            n_filled=F.count_if(F.isnull(left_value(name)) & differs),
+            n_lost=F.count_if(differs & F.isnull(cell.right)),
+            n_filled=F.count_if(differs & F.isnull(cell.left)),
         )
 
-    per_column = [counts(column.name) for column in compared_columns(pairs, rules)]
+    per_column = [counts(column.name, column.cell()) for column in compared_columns(pairs, rules)]
     return (
-        with_differing(pairs.where(is_paired()), rules)
+        pairs.where(is_paired())
         .agg(F.array(*per_column).alias("columns"))
         .select(F.inline("columns"))
         .withColumn("n_changed", F.col("n_mismatches") - F.col("n_lost") - F.col("n_filled"))
@@ -39,7 +39,7 @@ def column_summary(pairs: DataFrame, rules: Rules | None = None) -> DataFrame:
 
 def pattern_counts(pairs: DataFrame, owner: str, rules: Rules | None = None) -> DataFrame:
     """Which columns go wrong together: per ``pattern`` its pairs, their distinct ``owner`` values and its share."""
-    patterns = changed_pairs(pairs, rules).groupBy(F.array_join(DIFFERING, ",").alias("pattern"))
+    patterns = changed_rows(pairs, rules).groupBy(F.col("differing_columns").alias("pattern"))
     counted = patterns.agg(F.count("*").alias("n_pairs"), F.count_distinct(quote(owner)).alias("n_owners"))
     counted, total = keep_and_measure(counted, {"n_pairs": F.sum("n_pairs")})
     return counted.withColumn("share", F.col("n_pairs") / F.lit(total["n_pairs"]))
@@ -74,11 +74,11 @@ def _top_per_column(rows: DataFrame, order: list[Column | str], limit: int, tota
 
 def _fault_counts(pairs: DataFrame, groups: Mapping[str, Column], rules: Rules | None) -> DataFrame:
     """Per group of left rows: ``n_rows``, ``n_unpaired`` and ``n_changed``."""
-    left_rows = with_differing(pairs.where(IN_LEFT), rules)
-    return left_rows.groupBy(*aliased(groups)).agg(
+    per_group = pairs.where(IN_LEFT).groupBy(*aliased(groups))
+    return per_group.agg(
         F.count("*").alias("n_rows"),
         F.count_if(~F.col(IN_RIGHT)).alias("n_unpaired"),
-        F.count_if(F.array_size(DIFFERING) > 0).alias("n_changed"),
+        F.count_if(F.col(IN_RIGHT) & any_differs(pairs, rules)).alias("n_changed"),
     )
 
 

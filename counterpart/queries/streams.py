@@ -1,6 +1,7 @@
 """The streaming monitors, fed with the whole tables in several deliveries and restarted between them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from counterpart.queries.tables import (
     ACCOUNT_KEY,
@@ -15,18 +16,21 @@ from counterpart.runtime.workspace import scratch_folder
 from counterpart.sources.archive import FILE
 from counterpart.sources.manifest import manifest_entries
 from counterpart.streaming import monitors
+from counterpart.streaming.base import Monitor
 from counterpart.streaming.replay import replay
 
 
-def _ledgers(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [side.select(*names) for side in read_sides(spark, data_dir, "postings")]
+def _replay_ledgers(spark: SparkSession, data_dir: str, consumers: list[Monitor], names: list[str]) -> None:
+    """Feed the named columns of both ledgers to the monitors, a whole day's arrivals at a time and in no order."""
+    ledgers = [side.select(*names) for side in read_sides(spark, data_dir, "postings")]
+    replay(consumers, ledgers, together=[F.col("loaded_at").cast("date")])
 
 
 def stream_cell_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The differing cells of the migrated accounts, found while they arrive."""
     left, right = accounts(spark, data_dir)
     monitor = monitors.CellMonitor(scratch_folder(spark, "cells"), left, ACCOUNT_KEY)
-    replay([monitor], [right])
+    replay([monitor], [right], together=ACCOUNT_KEY)
     return monitor.read()
 
 
@@ -42,21 +46,21 @@ def stream_open_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys whose row counts still disagree between the two feeds; rows with null keys are set aside."""
     breaks = monitors.BreakMonitor(spark, scratch_folder(spark, "breaks"), POSTING_KEY_SCHEMA)
     null_keys = monitors.NullKeyMonitor(spark, scratch_folder(spark, "null-keys"), POSTING_SCHEMA, POSTING_KEY)
-    replay([breaks, null_keys], _ledgers(spark, data_dir, "*"))
+    _replay_ledgers(spark, data_dir, [breaks, null_keys], ["*"])
     return breaks.read()
 
 
 def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feeds' row counts and money totals per hour of business time."""
     monitor = monitors.HourlyTotalsMonitor(spark, scratch_folder(spark, "hours"), "posted_at", "amount")
-    replay([monitor], _ledgers(spark, data_dir, "posted_at", "amount"))
+    _replay_ledgers(spark, data_dir, [monitor], ["posted_at", "amount", "loaded_at"])
     return monitor.read()
 
 
 def stream_replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every key that reached the right side over an hour after the left, or never."""
     monitor = monitors.LagMonitor(spark, scratch_folder(spark, "lag"), POSTING_KEY_SCHEMA, "loaded_at")
-    replay([monitor], _ledgers(spark, data_dir, *POSTING_KEY, "loaded_at"))
+    _replay_ledgers(spark, data_dir, [monitor], [*POSTING_KEY, "loaded_at"])
     return monitor.read()
 
 
@@ -64,5 +68,5 @@ def stream_fix_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corrected account's current comparison status, kept while the corrections stream in."""
     left = read_table(spark, data_dir, "accounts_left")
     monitor = monitors.FixMonitor(scratch_folder(spark, "fixes"), left, ACCOUNT_KEY)
-    replay([monitor], [read_table(spark, data_dir, "account_fixes")])
+    replay([monitor], [read_table(spark, data_dir, "account_fixes")], together=["fix_id"])
     return monitor.read()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from counterpart.functions.fields import is_blank
 from counterpart.runtime import storage
-from counterpart.runtime.workspace import broadcast_if_small, materialize, shuffle_partitions
+from counterpart.runtime.workspace import materialize, shuffle_partitions
 from counterpart.sources.delimited import DATA_FILE_PREFIX
 from counterpart.sources.manifest import MANIFEST_FILE
 
@@ -37,14 +37,17 @@ def is_data_file() -> Column:
     return F.col("file_name").startswith(DATA_FILE_PREFIX)
 
 
-def file_starts(lines: DataFrame) -> DataFrame:
-    """The place, ``FILE`` and ``line_no``, of every file's first non-blank line, ready to be joined with the lines."""
-    filled = lines.where(~is_blank(F.col("line")))
-    return broadcast_if_small(filled.groupBy(*FILE).agg(F.min("line_no").alias("line_no")))
-
+def first_lines(lines: DataFrame) -> DataFrame:
+    """The first non-blank line of every file that has one.
 
-def lines_at(lines: DataFrame, places: DataFrame) -> DataFrame:
-    return lines.join(places, PLACE, "left_semi")
+    Spark sorts the input of an aggregate that holds a text. A pass over the numbers alone therefore first
+    finds how far down any file starts, and only the lines up to there are sorted.
+    """
+    filled = lines.where(~is_blank(F.col("line")))
+    first_number = F.min("line_no").alias("line_no")
+    latest_start = filled.groupBy(*FILE).agg(first_number).agg(F.max("line_no")).first()[0]
+    early = filled.where(F.col("line_no") <= F.lit(latest_start))
+    return early.groupBy(*FILE).agg(first_number, F.min_by("line", "line_no").alias("line"))
 
 
 def capture_lines(spark: SparkSession, root1: str, root2: str) -> DataFrame:
@@ -117,5 +120,5 @@ def _cut_into_pieces(lines: DataFrame, with_header: Collection[str], lines_per_p
     if overflow.isEmpty():
         return pieces
     later_pieces = overflow.select(*FILE, piece.alias("piece")).distinct()
-    headers = lines_at(headed, file_starts(headed)).join(later_pieces, FILE)
+    headers = first_lines(headed).join(later_pieces, FILE)
     return pieces.unionByName(headers.where(F.col("piece") > piece))

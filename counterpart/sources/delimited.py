@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from counterpart.functions.barriers import computed_once
-from counterpart.functions.fields import field_value, field_values, is_blank, split_fields
+from counterpart.functions.fields import field_value, is_blank, split_fields
 from counterpart.functions.names import quote_all
 from counterpart.functions.parsing import INFERRED_TYPES, fitting_types, narrowest_type
 from counterpart.runtime import storage
@@ -32,13 +32,16 @@ class DelimitedFiles:
     delimiter: str = ","
     has_header: bool = True
 
+    @cached_property
+    def _fields(self) -> Column:
+        return split_fields(F.col("line"), self.delimiter)
+
     @cached_property
     def _first(self) -> Row | None:
-        """The first non-blank line of the first file that has one; only the start of that file is read."""
-        line = F.col("value")
+        """The first non-blank ``line`` of the first file that has one, with its ``fields``."""
         for path in storage.FileSystem(self.spark, self.folder).find(self.folder, f"{DATA_FILE_PREFIX}*"):
-            filled = self.spark.read.text(storage.escape_glob(path)).where(~is_blank(line))
-            first = filled.select(line, field_values(split_fields(line, self.delimiter)).alias("fields")).first()
+            filled = self.spark.read.text(storage.escape_glob(path)).toDF("line").where(~is_blank(F.col("line")))
+            first = filled.withColumn("fields", self._fields).first()
             if first is not None:
                 return first
         return None
@@ -48,7 +51,8 @@ class DelimitedFiles:
         """The column names, whose number is the dataset's width; None if there is no data."""
         if self._first is None:
             return None
-        return self._first.fields if self.has_header else positional_names(len(self._first.fields))
+        fields = self._first.fields
+        return [name or None for name in fields] if self.has_header else positional_names(len(fields))
 
     def records(self, width: int | None = None) -> DataFrame:
         """The well-formed records as text columns ``_c0``, ``_c1`` and so on.
@@ -56,10 +60,9 @@ class DelimitedFiles:
         Lines with another number of fields than ``width``, by default that of the first line, are dropped.
         """
         width = width or len(self.names or [None])
-        fields = computed_once(split_fields(F.col("line"), self.delimiter))
-        well_formed = self._data_lines().select(fields.alias("fields")).where(F.size("fields") == width)
+        split = self._data_lines().withColumn("fields", computed_once(self._fields))
         values = [field_value(F.get("fields", place)) for place in range(width)]
-        return well_formed.select(*values).toDF(*positional_names(width))
+        return split.where(F.size("fields") == width).select(*values).toDF(*positional_names(width))
 
     def _data_lines(self) -> DataFrame:
         """The lines that are neither blank nor a file's header.
@@ -69,7 +72,7 @@ class DelimitedFiles:
         """
         if self._first is None:
             return small_table(self.spark, [], "line string")
-        whole_line = T.StructType([T.StructField(self._first.value, T.StringType())])
+        whole_line = T.StructType([T.StructField(self._first.line, T.StringType())])
         reader = self.spark.read.schema(whole_line).options(header=self.has_header, sep="\r", quote="\n", escape="\n")
         return reader.csv(storage.join(storage.escape_glob(self.folder), f"{DATA_FILE_PREFIX}*")).toDF("line")
 

@@ -1,6 +1,7 @@
 """Parquet tables that change over time without ever being overwritten in place."""
 
 from collections.abc import Sequence
+from math import inf
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,7 +32,7 @@ class VersionedTable:
         complete = (marker.removesuffix("/_SUCCESS") for marker in self._files.find(self.path, "v*-*/_SUCCESS"))
         return {int(folder.rpartition("/v")[2].partition("-")[0]): storage.escape_glob(folder) for folder in complete}
 
-    def latest(self, before: float = float("inf")) -> int | None:
+    def latest(self, before: float = inf) -> int | None:
         """The number of the last complete version, if there is one."""
         return max((version for version in self.folders() if version < before), default=None)
 
@@ -44,9 +45,9 @@ class VersionedTable:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(folders[version])
 
-    def read_all(self, schema: str, after: int = -1) -> DataFrame:
-        """The rows of all versions ``after`` the given one together."""
-        folders = [folder for version, folder in self.folders().items() if version > after]
+    def read_all(self, schema: str, after: int = -1, before: float = inf) -> DataFrame:
+        """The rows of all versions between the two bounds together."""
+        folders = [folder for version, folder in self.folders().items() if after < version < before]
         return self.spark.read.schema(schema).parquet(*folders)
 
     def write(self, rows: DataFrame, version: int | None = None) -> int:
@@ -94,11 +95,14 @@ class UpsertTable:
         if (version + 1) % self.snapshot_every == 0:
             self._snapshots.write(self.read(), version)
 
-    def read(self) -> DataFrame:
-        """The current rows. While the changes are few, Spark broadcasts their keys and only scans the snapshot."""
-        base = self._snapshots.latest()
+    def read(self, before: float = inf) -> DataFrame:
+        """The current rows, or the rows as they were ``before`` a version.
+
+        While the changes are few, Spark broadcasts their keys and only scans the snapshot.
+        """
+        base = self._snapshots.latest(before)
         stamped_schema = f"{self.schema}, _version bigint, _present boolean"
-        changes = self._changes.read_all(stamped_schema, after=-1 if base is None else base)
+        changes = self._changes.read_all(stamped_schema, -1 if base is None else base, before)
         age = F.row_number().over(Window.partitionBy(*quote_all(self.keys)).orderBy(F.desc("_version")))
         changed = changes.withColumn("_age", age).where("_age = 1 AND _present").select(*self._names)
         if base is None:

@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from counterpart.functions.names import quote_all
 from counterpart.runtime import storage
 from counterpart.runtime.workspace import scratch_folder
 from counterpart.streaming.base import Monitor
@@ -16,17 +15,18 @@ DEFAULT_DELIVERIES = 3
 class FileFeed:
     """All rows of a table, cut into deliveries that land one after another in the folder behind ``stream``."""
 
-    def __init__(self, table: DataFrame, deliveries: int, together: Sequence[str] | None = None):
+    def __init__(self, table: DataFrame, deliveries: int, together: Sequence[Column | str]):
         spark = table.sparkSession
         folder = scratch_folder(spark, "feed")
         self._files = storage.FileSystem(spark, folder)
         self._waiting, self._landed = storage.join(folder, "waiting"), storage.join(folder, "landed")
-        delivery = F.pmod(F.xxhash64(*quote_all(together or table.columns)), F.lit(deliveries))
+        delivery = F.pmod(F.xxhash64(*together), F.lit(deliveries))
         table.withColumn("_delivery", delivery).write.partitionBy("_delivery").parquet(self._waiting)
         self._files.make_folder(self._landed)
         self.stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(self._landed)
 
     def land(self, delivery: int) -> None:
+        """Let the rows of one delivery appear in the stream."""
         source = storage.join(self._waiting, f"_delivery={delivery}")
         if self._files.exists(source):
             self._files.move(source, storage.join(self._landed, str(delivery)))
@@ -35,8 +35,8 @@ class FileFeed:
 def replay(
     monitors: Sequence[Monitor],
     tables: Sequence[DataFrame],
+    together: Sequence[Column | str],
     deliveries: int = DEFAULT_DELIVERIES,
-    together: Sequence[str] | None = None,
 ) -> None:
     """Stream the whole tables through the monitors; rows that agree in ``together`` arrive in one batch.
 

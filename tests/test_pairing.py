@@ -162,6 +162,19 @@ def test_column_names_may_hold_anything(spark, any_size):
     assert compare_tables_by_key(left, right, names[:2]).verdict == KeyedVerdict("MISMATCH", 20, 0, 0, 1, 1)
 
 
+def test_a_key_named_like_a_column_of_the_pairs_is_refused(spark):
+    table = spark.sql("SELECT 1 AS Occurrence, 2 AS x")
+    with pytest.raises(ValueError, match="other names"):
+        pair_by_key(table, table, ["Occurrence"])
+
+
+def test_tables_may_consist_of_their_key_alone(spark, any_size):
+    left, right = (small_table(spark, zip(keys), "k int") for keys in ([1] * 9 + [2], [1] * 8 + [2, 3]))
+    assert compare_tables(left, left, ["k"]).verdict == Verdict("MATCH", 10, 10, 0)
+    assert compare_tables(left, right, ["k"]).verdict == Verdict("MISMATCH", 10, 10, 2)
+    assert compare_tables_by_key(left, right, ["k"]).verdict == KeyedVerdict("MISMATCH", 9, 1, 1, 0, 0)
+
+
 def test_wide_tables_can_be_compared(spark):
     kinds = ["double", "string", "int"] * 50
     values = [F.col("id").cast(kind).alias(f"c{place}") for place, kind in enumerate(kinds)]

@@ -112,6 +112,12 @@ def test_upserts_survive_replays_and_snapshots(spark, tmp_path):
             assert_same_rows(table.read(), expected)
 
 
+def test_a_table_is_not_created_over_another(spark, tmp_path):
+    UpsertTable.create(spark.range(1), tmp_path, ["id"])
+    with pytest.raises(FileExistsError):
+        UpsertTable.create(spark.range(2), tmp_path, ["id"])
+
+
 def test_breaks_close_and_reopen_and_a_crash_doubles_nothing(spark, tmp_path, monkeypatch):
     left, right = Feed(spark, tmp_path / "left", ROW), Feed(spark, tmp_path / "right", ROW)
     monitor = BreakMonitor(spark, str(tmp_path / "breaks"), "k int")
