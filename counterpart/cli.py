@@ -1,16 +1,17 @@
 """The command line. The exit status is 0 if everything matches, 1 if something differs and 2 after an error."""
 
 import argparse
+import json
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
-from counterpart.functions.rules import EXACT
+from counterpart.functions.rules import EXACT, Rule
 from counterpart.operators import intake
 from counterpart.plans.directories import PREVIEW_ROWS, compare_directories, compare_directories_by_key
 from counterpart.plans.resumable import resume_comparison
-from counterpart.plans.tables import ERROR, MATCH, compare_tables, compare_tables_by_key
+from counterpart.plans.tables import ERROR, MATCH, compare_tables, compare_tables_by_key, verdict_text
 from counterpart.runtime.concurrency import DEFAULT_PARALLELISM
 from counterpart.runtime.session import session_builder
 from counterpart.runtime.storage import join
@@ -27,15 +28,22 @@ def _exit_status(statuses: Iterable[str]) -> int:
     return max(({MATCH: SAME, ERROR: TROUBLE}.get(status, DIFFERENT) for status in statuses), default=SAME)
 
 
+def _rules(parameters: Mapping[str, Mapping]) -> dict[str, Rule]:
+    return {column: Rule(**values) for column, values in parameters.items()}
+
+
 def _directories(spark: SparkSession, args: argparse.Namespace) -> int:
-    verdicts = args.job(spark, args.root1, args.root2, args.output, args.manifest_folder, args.parallelism, args.show)
+    folders = (args.root1, args.root2, args.output, args.manifest_folder)
+    rules = {dataset: _rules(parameters) for dataset, parameters in args.rules.items()}
+    verdicts = args.job(spark, *folders, rules=rules, parallelism=args.parallelism, preview_rows=args.show)
     return _exit_status(row.status for row in verdicts.collect())
 
 
 def _tables(spark: SparkSession, args: argparse.Namespace) -> int:
     left, right = (spark.read.format(args.format).load(path).drop(*args.ignore) for path in (args.left, args.right))
-    comparison = args.job(left, right, args.key, dict.fromkeys(args.exact, EXACT), args.output)
-    print(comparison.verdict)
+    rules = _rules(args.rules) | dict.fromkeys(args.exact, EXACT)
+    comparison = args.job(left, right, args.key, rules, args.output)
+    print(verdict_text(comparison.verdict))
     if comparison.skipped_columns:
         print("skipped for their type:", ", ".join(comparison.skipped_columns))
     if args.show and comparison.verdict.status != MATCH:
@@ -80,6 +88,9 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--by-key", const=compare_directories_by_key, help="pair by key, not by position", **switch)
     mode.add_argument("--resume", const=resume_comparison, help="keep a journal and skip finished datasets", **switch)
     directories.add_argument("--parallelism", type=int, default=DEFAULT_PARALLELISM, help="datasets at a time")
+    directories.add_argument(
+        "--rules", type=json.loads, default={}, help='JSON such as {"invoices": {"total": {"tolerance": 0}}}'
+    )
 
     tables.add_argument("left", help="path of the trusted table")
     tables.add_argument("right", help="path of the other table")
@@ -88,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("--format", default="parquet", help="any Spark source that carries its own schema")
     tables.add_argument("--ignore", nargs="+", default=[], help="columns to leave out")
     tables.add_argument("--exact", nargs="+", default=[], help="columns to compare without any leniency")
+    tables.add_argument("--rules", type=json.loads, default={}, help='JSON such as {"rate": {"decimals": 3}}')
     tables.add_argument("--by-key", const=compare_tables_by_key, help="pair by key, not by position", **switch)
 
     for command in (directories, tables, inspect):

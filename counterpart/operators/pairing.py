@@ -26,6 +26,8 @@ OCCURRENCE = "occurrence"
 _SIDE_COLUMNS = (IN_LEFT, IN_RIGHT, LEFT_ROW, RIGHT_ROW)
 # A row's values as one struct, which shuffles and windows move as a whole however many columns there are.
 _ROW = "_row"
+# False sorts first, so this flag puts a left row before its partner.
+_IS_RIGHT = "_is_right"
 
 
 def left_value(name: str) -> Column:
@@ -104,24 +106,24 @@ def pair_by_key(
     """
     key_columns = quote_all(keys)
     values = F.struct(*quote_all(_value_columns(left, keys)))
-    rows = stack(left, right).select(*key_columns, IS_LEFT, values.alias(_ROW))
+    rows = stack(left, right).select(*key_columns, (~F.col(IS_LEFT)).alias(_IS_RIGHT), values.alias(_ROW))
     ids = [*key_columns, OCCURRENCE]
     slot: list[Column | str] = list(ids)
     if not null_keys_pair and keep_unpaired:
-        # True for every row except the right ones with a null in their key, which keeps those from the left ones.
-        slot.append(none_null(keys) | F.col(IS_LEFT))
+        # True for every row except the left ones with a null in their key, which keeps those from the right ones.
+        slot.append(none_null(keys) | F.col(_IS_RIGHT))
     elif not null_keys_pair:
         rows = rows.where(none_null(keys))
 
     def in_one_task(part: DataFrame) -> DataFrame:
         # With the key's hash in front, the sorts settle nearly every comparison on their 8-byte prefix.
         gathered = part.repartition(*key_columns).withColumn("_hash", F.xxhash64(*key_columns))
-        one_side = Window.partitionBy("_hash", *key_columns, IS_LEFT).orderBy(*total_order(part, [_ROW]))
+        one_side = Window.partitionBy("_hash", *key_columns, _IS_RIGHT).orderBy(*total_order(part, [_ROW]))
         numbered = gathered.withColumn(OCCURRENCE, F.row_number().over(one_side).cast("bigint"))
         return _zip_sides(numbered, ["_hash", *slot], ids, keep_unpaired)
 
     def in_slices(part: DataFrame) -> DataFrame:
-        return _zip_sides(number_rows(part, [*keys, IS_LEFT], [_ROW], OCCURRENCE), slot, ids, keep_unpaired)
+        return _zip_sides(number_rows(part, [*keys, _IS_RIGHT], [_ROW], OCCURRENCE), slot, ids, keep_unpaired)
 
     return find_hot_keys(rows, keys, n_rows).route(rows, keys, in_one_task, in_slices)
 
@@ -169,13 +171,12 @@ def _value_columns(table: DataFrame, keys: Sequence[str]) -> list[str]:
 
 def _zip_sides(rows: DataFrame, slot: Sequence[Column | str], ids: Sequence[str], keep_unpaired: bool) -> DataFrame:
     """Turn stacked rows into pairs, given a ``slot`` that holds at most one row of each side."""
-    right_first = Window.partitionBy(*slot).orderBy(IS_LEFT)
-    zipped = rows.withColumns({"_next": F.lead(_ROW).over(right_first), "_previous": F.lag(IS_LEFT).over(right_first)})
-    is_left, has_partner = F.col(IS_LEFT), F.isnotnull("_next")
-    return zipped.where(F.isnull("_previous") if keep_unpaired else has_partner).select(
+    left_first = Window.partitionBy(*slot).orderBy(_IS_RIGHT)
+    zipped = rows.withColumns({"_next": F.lead(_ROW).over(left_first), "_previous": F.lag(_IS_RIGHT).over(left_first)})
+    return zipped.where("_previous IS NULL" if keep_unpaired else "_next IS NOT NULL").selectExpr(
         *ids,
-        (is_left | has_partner).alias(IN_LEFT),
-        (~is_left).alias(IN_RIGHT),
-        F.when(is_left, F.col(_ROW)).otherwise(F.col("_next")).alias(LEFT_ROW),
-        F.when(~is_left, F.col(_ROW)).alias(RIGHT_ROW),
+        f"NOT {_IS_RIGHT} AS {IN_LEFT}",
+        f"{_IS_RIGHT} OR _next IS NOT NULL AS {IN_RIGHT}",
+        f"IF({_IS_RIGHT}, NULL, {_ROW}) AS {LEFT_ROW}",
+        f"IF({_IS_RIGHT}, {_ROW}, _next) AS {RIGHT_ROW}",
     )

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from counterpart.functions.names import column
 from counterpart.functions.text import word_set
-from counterpart.operators.sides import IS_LEFT, stack
-from counterpart.operators.skew import find_hot_keys, look_up
-from counterpart.runtime.workspace import materialize
+from counterpart.operators.sides import IS_LEFT, stack, sum_or_zero
+from counterpart.operators.skew import HotKeys, find_hot_keys, look_up
+from counterpart.runtime.workspace import keep_and_measure, materialize
 
 # Sets up to this size meet on pairs of words; larger ones would have too many and meet on single words.
 _SHORT_SET = 16
+_SIDES = ("left", "right")
 
 
 def similar_rows(
@@ -32,38 +33,64 @@ def similar_rows(
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     words = F.array_sort(word_set(*map(column, texts)))
     rows = stack(left, right, [key, *texts]).select(IS_LEFT, column(key).alias("id"), words.alias("words"))
-    rows = materialize(rows.withColumn("set_id", F.unhex(F.md5(F.array_join("words", " ")))))
-    sets = materialize(_rarest_first(rows))
+    rows = rows.withColumn("set_id", F.unhex(F.md5(F.array_join("words", " "))))
+    rows, sizes = keep_and_measure(rows, {"n_rows": F.count("*"), "n_words": sum_or_zero(F.size("words"))})
+    sets = materialize(_rarest_first(rows, sizes["n_words"]))
+    crowds = find_hot_keys(rows, ["set_id"], sizes["n_rows"])
+    return _row_pairs(_similar_sets(sets, threshold), rows, crowds).select("left_id", "right_id", "similarity")
 
-    def side(table: DataFrame, name: str, *kept: str) -> DataFrame:
-        own = table.where(F.col(IS_LEFT) == (name == "left"))
-        return own.select(*[F.col(kept_name).alias(f"{name}_{kept_name}") for kept_name in ("set_id", *kept)])
 
+def _side(table: DataFrame, side: str, *names: str) -> DataFrame:
+    """One side's ``set_id`` and named columns, each with the side in front of its name."""
+    own = table.where(F.col(IS_LEFT) == (side == "left"))
+    return own.select(*[F.col(name).alias(f"{side}_{name}") for name in ("set_id", *names)])
+
+
+def _similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """``left_set_id``, ``right_set_id`` and ``similarity`` of the sets that reach the threshold."""
     signatures = _signatures(sets, Fraction(str(threshold)))
     candidates = (
-        side(signatures, "left", "signature")
-        .join(side(signatures, "right", "signature"), F.col("left_signature") == F.col("right_signature"))
+        _side(signatures, "left", "signature")
+        .join(_side(signatures, "right", "signature"), F.col("left_signature") == F.col("right_signature"))
         .select("left_set_id", "right_set_id")
         .distinct()
     )
     n_shared = F.size(F.array_intersect("left_words", "right_words"))
     return (
-        candidates.join(side(sets, "left", "words"), "left_set_id")
-        .join(side(sets, "right", "words"), "right_set_id")
+        candidates.join(_side(sets, "left", "words"), "left_set_id")
+        .join(_side(sets, "right", "words"), "right_set_id")
         .withColumn("similarity", n_shared / (F.size("left_words") + F.size("right_words") - n_shared))
         .where(F.col("similarity") >= threshold)
-        .join(side(rows, "left", "id"), "left_set_id")
-        .join(side(rows, "right", "id"), "right_set_id")
-        .select("left_id", "right_id", "similarity")
+        .drop("left_words", "right_words")
+    )
+
+
+def _row_pairs(matches: DataFrame, rows: DataFrame, crowds: HotKeys) -> DataFrame:
+    """Turn matching sets into matching rows.
+
+    The rows of a set that very many share are dealt into parts. Each match is then completed once per
+    left and right part, so that no task gets a whole crowd.
+    """
+    if not crowds:
+        return matches.join(_side(rows, "left", "id"), "left_set_id").join(_side(rows, "right", "id"), "right_set_id")
+    spark = rows.sparkSession
+    members = rows.withColumn("part", F.pmod(F.hash("id"), crowds.salts(spark, ["set_id"])))
+    for side in _SIDES:
+        parts = F.sequence(F.lit(0), crowds.salts(spark, [f"{side}_set_id"]) - 1)
+        matches = matches.withColumn(f"{side}_part", F.explode(parts))
+    tiles = materialize(matches)
+    lefts, rights = (
+        tiles.join(_side(members, side, "part", "id"), [f"{side}_set_id", f"{side}_part"]) for side in _SIDES
     )
+    return lefts.join(rights, tiles.columns)
 
 
-def _rarest_first(rows: DataFrame) -> DataFrame:
+def _rarest_first(rows: DataFrame, n_words: int) -> DataFrame:
     """Each side's distinct non-empty sets, with their words ordered by how many sets hold them."""
     words = rows.select(IS_LEFT, "set_id", F.explode("words").alias("word"))
     members = words.distinct()
     frequencies = members.groupBy("word").count()
-    weighed = look_up(members, frequencies, ["word"], find_hot_keys(words, ["word"]), spread_by=["set_id"])
+    weighed = look_up(members, frequencies, ["word"], find_hot_keys(words, ["word"], n_words), spread_by=["set_id"])
     ordered = F.sort_array(F.collect_list(F.struct("count", "word"))).getField("word")
     return weighed.groupBy(IS_LEFT, "set_id").agg(ordered.alias("words"))
 

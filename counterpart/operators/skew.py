@@ -15,6 +15,8 @@ DEFAULT_HOT_ROWS = 50_000
 
 MAX_LISTED_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+# Salts land on partitions at random, so it takes several per partition to load them evenly.
+_SALTS_PER_PARTITION = 4
 
 
 def hot_rows(spark: SparkSession) -> int:
@@ -41,6 +43,10 @@ class HotKeys:
     def may_be_hot(self, keys: Sequence[str]) -> Column:
         return self.listed(keys) if self.complete else F.lit(True)
 
+    def salts(self, spark: SparkSession, keys: Sequence[str]) -> Column:
+        """Over how many tasks a row's key is to be spread: one, unless it is listed."""
+        return F.when(self.listed(keys), _SALTS_PER_PARTITION * shuffle_partitions(spark)).otherwise(1)
+
     def route(
         self,
         rows: DataFrame,
@@ -91,8 +97,7 @@ def look_up(
     """
     if not hot.hashes:
         return rows.join(table, list(keys), "left")
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    n_salts = F.when(hot.listed(keys), salts).otherwise(1)
+    n_salts = hot.salts(rows.sparkSession, keys)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*quote_all(spread_by)), n_salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], "left").drop("_salt")

@@ -6,108 +6,30 @@ compared side by side and independently: one that fails gets the status ERROR an
 
 import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterpart.operators.pairing import OCCURRENCE
-from counterpart.operators.schemas import conform_by_position
-from counterpart.plans.tables import (
-    COUNT_MISMATCH,
-    ERROR,
-    MISMATCH,
-    Comparison,
-    KeyedVerdict,
-    Side,
-    Verdict,
-    compare_sides,
-    compare_sides_by_key,
-    verdict_schema,
-)
+from counterpart.functions.rules import Rules
+from counterpart.plans.datasets import Outcome, compare_dataset, compare_dataset_by_key
+from counterpart.plans.tables import ERROR, KeyedVerdict, Verdict, verdict_schema, verdict_text
 from counterpart.runtime import storage
 from counterpart.runtime.concurrency import DEFAULT_PARALLELISM, run_concurrently
-from counterpart.runtime.workspace import keep_and_measure, small_table, store
+from counterpart.runtime.workspace import small_table
 from counterpart.sources import reports
-from counterpart.sources.delimited import DelimitedFiles, infer_schema
-from counterpart.sources.manifest import OK, Entry, read_manifest_file
+from counterpart.sources.manifest import Entry, read_manifest_file
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 20
 
-
-class InvalidEntry(Exception):
-    """A manifest entry does not fit the files. Trying again would not help."""
-
-
-@dataclass(frozen=True)
-class DatasetPair:
-    """Both sides of a dataset in side 1's types. Header names may repeat or be empty, so columns go by position."""
-
-    left: Side
-    right: Side
-    header: Mapping[str, str | None]
-    listed_keys: list[str]
-
-    @property
-    def keys(self) -> list[str]:
-        return list(dict.fromkeys(self.listed_keys))
-
-    def column_label(self) -> Column:
-        """The header's name for the positional ``column_name`` of a finding."""
-        labels = F.map_from_arrays(F.lit(list(self.header)), F.lit(list(self.header.values())))
-        return F.try_element_at(labels, "column_name")
-
-    def skipped_note(self, comparison: Comparison) -> str | None:
-        names = [str(self.header[name]) for name in comparison.skipped_columns]
-        return f"skipped for their type: {', '.join(names)}" if names else None
-
-
-@dataclass(frozen=True)
-class Outcome:
-    """What became of one dataset: its verdict, its reports by folder name, and a note for people."""
-
-    verdict: Verdict | KeyedVerdict
-    reports: Mapping[str, DataFrame] = field(default_factory=dict)
-    note: str | None = None
-
-
-def load_pair(spark: SparkSession, root1: str, root2: str, entry: Entry) -> DatasetPair:
-    """Check an entry against the files and parse both sides once, for the several passes of a comparison."""
-    if not storage.stays_inside(entry.dataset):
-        raise InvalidEntry("NAME_LEAVES_ROOT")
-    files1, files2 = (
-        DelimitedFiles(spark, storage.join(root, entry.dataset), entry.delimiter, entry.has_header)
-        for root in (root1, root2)
-    )
-    finding = entry.check(files1.names, files2.names)
-    if finding != OK:
-        raise InvalidEntry(finding)
-    records1, records2 = files1.records(), files2.records()
-    schema = infer_schema(records1)
-    keys = [schema.names[position] for position in entry.key_positions(files1.names)]
-
-    def parsed(records: DataFrame) -> Side:
-        rows, measured = keep_and_measure(conform_by_position(records, schema), Side.measures(keys))
-        return Side(rows, **measured)
-
-    left, right = run_concurrently(spark, parsed, [records1, records2])
-    return DatasetPair(left, right, dict(zip(schema.names, files1.names)), keys)
-
-
-def compare_dataset(spark: SparkSession, root1: str, root2: str, entry: Entry) -> Outcome:
-    """Compare one dataset by :func:`compare_tables`. The reports that its verdict calls for are not written yet."""
-    try:
-        pair = load_pair(spark, root1, root2, entry)
-    except InvalidEntry as problem:
-        return Outcome(Verdict(ERROR), note=str(problem))
-    comparison = compare_sides(pair.left, pair.right, pair.keys)
-    return Outcome(comparison.verdict, _due_reports(entry.dataset, pair, comparison), pair.skipped_note(comparison))
+# Per dataset the rules of its columns, by their names on side 1.
+DatasetRules = Mapping[str, Rules]
 
 
 def write_reports(outcome: Outcome, output: str) -> None:
+    """Write the text reports that are due below ``output``."""
     for name, report in outcome.reports.items():
         reports.write_report(report, storage.join(output, name))
 
@@ -118,6 +40,8 @@ def compare_directories(
     root2: str,
     output: str,
     manifest_folder: str,
+    *,
+    rules: DatasetRules | None = None,
     parallelism: int = DEFAULT_PARALLELISM,
     preview_rows: int = PREVIEW_ROWS,
 ) -> DataFrame:
@@ -131,7 +55,7 @@ def compare_directories(
 
     def job(entry: Entry) -> Outcome:
         _refuse_existing(spark, output, reports.report_names(entry.dataset))
-        outcome = compare_dataset(spark, root1, root2, entry)
+        outcome = compare_dataset(spark, root1, root2, entry, (rules or {}).get(entry.dataset))
         write_reports(outcome, output)
         return outcome
 
@@ -146,6 +70,8 @@ def compare_directories_by_key(
     root2: str,
     output: str,
     manifest_folder: str,
+    *,
+    rules: DatasetRules | None = None,
     parallelism: int = DEFAULT_PARALLELISM,
     preview_rows: int = PREVIEW_ROWS,
 ) -> DataFrame:
@@ -157,17 +83,10 @@ def compare_directories_by_key(
 
     def job(entry: Entry) -> Outcome:
         _refuse_existing(spark, output, [entry.dataset])
-        try:
-            pair = load_pair(spark, root1, root2, entry)
-        except InvalidEntry as problem:
-            return Outcome(KeyedVerdict(ERROR), note=str(problem))
-        comparison = compare_sides_by_key(pair.left, pair.right, pair.keys)
-        key = reports.key_text(pair.left.rows.schema, pair.listed_keys)
-        findings = comparison.findings.select(
-            "kind", key.alias("key"), OCCURRENCE, pair.column_label().alias("column_name"), "left_value", "right_value"
-        )
-        stored = store(findings, storage.join(output, entry.dataset))
-        return Outcome(comparison.verdict, {entry.dataset: stored}, pair.skipped_note(comparison))
+        outcome = compare_dataset_by_key(spark, root1, root2, entry, (rules or {}).get(entry.dataset))
+        for name, findings in outcome.reports.items():
+            findings.write.parquet(storage.join(output, name), mode="errorifexists")
+        return outcome
 
     entries = read_manifest_file(spark, manifest_folder)
     outcomes = run_entries(spark, entries, job, KeyedVerdict(ERROR), parallelism, preview_rows)
@@ -226,19 +145,6 @@ def read_missing_key_reports(spark: SparkSession, output: str, entries: Iterable
     return reduce(DataFrame.union, found(), small_table(spark, [], "dataset string, folder string, key_text string"))
 
 
-def _due_reports(dataset: str, pair: DatasetPair, comparison: Comparison) -> dict[str, DataFrame]:
-    """The reports that a verdict calls for, by folder name."""
-    findings, keys = comparison.findings, pair.listed_keys
-    if comparison.verdict.status == MISMATCH:
-        return {dataset: reports.mismatch_lines(findings, pair.left.rows.schema, keys, pair.column_label())}
-    if comparison.verdict.status == COUNT_MISMATCH:
-        return {
-            dataset + suffix: reports.key_fields(findings.where(F.col("missing_from") == side), keys)
-            for side, suffix in reports.MISSING_KEY_SUFFIXES.items()
-        }
-    return {}
-
-
 def _refuse_existing(spark: SparkSession, output: str, names: Iterable[str]) -> None:
     """Fail before the comparison rather than after it, when the report is about to be written."""
     files = storage.FileSystem(spark, output)
@@ -248,9 +154,8 @@ def _refuse_existing(spark: SparkSession, output: str, names: Iterable[str]) ->
 
 
 def _show(dataset: str, outcome: Outcome, rows: int) -> None:
-    status, *numbers = outcome.verdict._asdict().items()
-    details = [f"{name}={number}" for name, number in numbers if number is not None]
-    print(f"{dataset}: {status[1]}", *details, *([f"({outcome.note})"] if outcome.note else []))
+    note = f" ({outcome.note})" if outcome.note else ""
+    print(f"{dataset}: {verdict_text(outcome.verdict)}{note}")
     for name, report in outcome.reports.items():
         print(f"  {name}:")
         for row in report.take(rows):

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from counterpart.plans.directories import PREVIEW_ROWS, Outcome, compare_dataset, run_entries, write_reports
+from counterpart.plans.datasets import Outcome, compare_dataset
+from counterpart.plans.directories import PREVIEW_ROWS, DatasetRules, run_entries, write_reports
 from counterpart.plans.tables import ERROR, Verdict, verdict_schema
 from counterpart.runtime import storage
 from counterpart.runtime.concurrency import DEFAULT_PARALLELISM
@@ -39,6 +40,7 @@ class Journal:
         return self._table(dataset).latest() is not None
 
     def record(self, dataset: str, outcome: Outcome, run: int) -> None:
+        """Store the verdict, which marks the dataset as finished."""
         row = (dataset, *outcome.verdict, run, outcome.note)
         self._table(dataset).write(small_table(self.spark, [row], JOURNAL_SCHEMA))
 
@@ -48,6 +50,7 @@ class Journal:
         return self.spark.read.schema(JOURNAL_SCHEMA).parquet(*folders)
 
     def _table(self, dataset: str) -> VersionedTable:
+        # A dataset's name comes from the manifest and need not be fit for a folder.
         return VersionedTable(self.spark, storage.join(self.folder, hashlib.sha256(dataset.encode()).hexdigest()))
 
 
@@ -57,12 +60,16 @@ def resume_comparison(
     root2: str,
     output: str,
     manifest_folder: str,
+    *,
+    rules: DatasetRules | None = None,
     parallelism: int = DEFAULT_PARALLELISM,
     preview_rows: int = PREVIEW_ROWS,
 ) -> DataFrame:
     """Start or continue the comparison of a manifest's datasets; see :func:`resume_entries`."""
     entries = read_manifest_file(spark, manifest_folder)
-    return resume_entries(spark, root1, root2, output, entries, parallelism, preview_rows)
+    return resume_entries(
+        spark, root1, root2, output, entries, rules=rules, parallelism=parallelism, preview_rows=preview_rows
+    )
 
 
 def resume_entries(
@@ -71,6 +78,8 @@ def resume_entries(
     root2: str,
     output: str,
     entries: Sequence[Entry],
+    *,
+    rules: DatasetRules | None = None,
     parallelism: int = DEFAULT_PARALLELISM,
     preview_rows: int = PREVIEW_ROWS,
 ) -> DataFrame:
@@ -85,7 +94,7 @@ def resume_entries(
     run = journal.start_run() if pending else None
 
     def job(entry: Entry) -> Outcome:
-        outcome = compare_dataset(spark, root1, root2, entry)
+        outcome = compare_dataset(spark, root1, root2, entry, (rules or {}).get(entry.dataset))
         for name in filter(storage.stays_inside, reports.report_names(entry.dataset)):
             files.set_aside(output, name)
         write_reports(outcome, output)

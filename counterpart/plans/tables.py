@@ -72,6 +72,12 @@ def verdict_schema(kind: type[Verdict] | type[KeyedVerdict]) -> str:
     return ", ".join(["dataset string", "status string", *(f"{name} bigint" for name in kind._fields[1:])])
 
 
+def verdict_text(verdict: Verdict | KeyedVerdict) -> str:
+    """The status followed by the numbers that it calls for."""
+    numbers = [f"{name}={value}" for name, value in verdict._asdict().items() if isinstance(value, int)]
+    return " ".join([verdict.status, *numbers])
+
+
 def compare_tables(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rules: Rules | None = None, output: str | None = None
 ) -> Comparison:

@@ -4,6 +4,7 @@ An archive has the columns ``dataset``, ``side`` (1 or 2), ``file_name``, ``line
 ``line``. It lets one job examine all datasets at once and say exactly where a bad line stands.
 """
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -17,6 +18,8 @@ from counterpart.runtime.workspace import materialize, shuffle_partitions
 from counterpart.sources.delimited import DATA_FILE_PREFIX
 from counterpart.sources.manifest import MANIFEST_FILE
 
+log = logging.getLogger(__name__)
+
 ARCHIVE_SCHEMA = "dataset string, side int, file_name string, line_no bigint, line string"
 SIDES = (1, 2)
 FILE = ["dataset", "side", "file_name"]
@@ -102,9 +105,10 @@ def restore_files(
     files = storage.FileSystem(spark, folder)
     for written in files.find(staging, "target=*/part-*"):
         relative = unquote(written.split("/")[-2].removeprefix("target="))
-        if not storage.stays_inside(relative):
-            raise ValueError(f"the archive names a file outside its root: {relative!r}")
-        files.move(written, storage.join(folder, relative))
+        if storage.stays_inside(relative):
+            files.move(written, storage.join(folder, relative))
+        else:
+            log.warning("%r does not name a file below its root; its lines stay in %s", relative, written)
     restored = Directories(*(storage.join(folder, name) for name in ("root1", "root2", "manifest")))
     if manifest_lines is not None:
         files.touch(storage.join(restored.manifest_folder, MANIFEST_FILE))

@@ -4,10 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from counterpart.operators.skew import HOT_ROWS_SETTING
-from counterpart.runtime.workspace import BROADCAST_BYTES_SETTING
 from tests.hostile_tables import write_empty_tables, write_hostile_tables
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -37,14 +35,7 @@ def data_root() -> Path:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of huge ones: hot keys, many slices and no broadcasts."""
-    large = {
-        HOT_ROWS_SETTING: 6,
-        BROADCAST_BYTES_SETTING: 0,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

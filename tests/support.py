@@ -8,6 +8,17 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from counterpart.operators.skew import HOT_ROWS_SETTING
+from counterpart.runtime.workspace import BROADCAST_BYTES_SETTING
+
+# Under these settings small tables take the paths of huge ones: hot keys, many slices and no broadcasts.
+AS_IF_LARGE = {
+    HOT_ROWS_SETTING: 6,
+    BROADCAST_BYTES_SETTING: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]):

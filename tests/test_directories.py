@@ -1,5 +1,6 @@
 """The directory jobs from the outside: files in, files and verdicts out. All file contents are made up."""
 
+import json
 import random
 from pathlib import Path
 
@@ -153,6 +154,13 @@ def test_an_archive_survives_being_laid_out_and_captured_again(spark, tmp_path):
         assert_same_rows(capture_lines(spark, restored.root1, restored.root2), rows)
 
 
+def test_an_archive_cannot_place_a_file_outside_its_root(spark, tmp_path):
+    rows = [(dataset, 1, "part-0", 1, "x") for dataset in ("fine", "../../escaped", "")]
+    restore_files(small_table(spark, rows, ARCHIVE_SCHEMA), str(tmp_path / "restored"), [])
+    assert [path.name for path in tmp_path.iterdir()] == ["restored"]
+    assert [path.name for path in (tmp_path / "restored" / "root1").iterdir()] == ["fine"]
+
+
 @pytest.mark.parametrize("has_header", [True, False])
 def test_a_long_file_is_laid_out_in_pieces_with_the_same_records(spark, tmp_path, has_header):
     lines = ["", "", "", "", "a,b", *(f"{number},x" for number in range(10)), "a,b"]
@@ -188,6 +196,14 @@ def test_the_command_line_tells_the_outcome_by_its_exit_status(spark, paths, tmp
     assert main([*tables, str(tmp_path / "strict"), *options], spark) == 2
 
 
+@pytest.mark.parametrize("mode", [[], ["--by-key"], ["--resume"]])
+def test_rules_are_given_per_dataset_by_header_name(spark, paths, tmp_path, mode):
+    write_files(tmp_path, {"conf/properties": "header\nid~cells~;~true\n"})
+    lenient = {"total": {"tolerance": 10}, "due": {"ignore": True}, "note": {"ignore": True}}
+    for rules, status in [({"no such column": {}}, 2), (lenient, 0)]:
+        assert main(["directories", *paths, *mode, "--rules", json.dumps({"cells": rules})], spark) == status
+
+
 def test_inspecting_says_where_the_malformed_lines_stand(spark, paths, tmp_path):
     assert main(["inspect", *paths], spark) == 2
     malformed = spark.read.parquet(str(tmp_path / "out" / "malformed_lines"))

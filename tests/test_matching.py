@@ -1,11 +1,13 @@
 """Closest-first matching, similar rows and key moves, against brute force."""
 
 import random
+from collections import Counter
 from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from counterpart.operators.leftovers import match_closest_first
 from counterpart.operators.moves import resolve_moves
@@ -97,6 +99,15 @@ def test_similar_rows_are_exactly_those_of_comparing_all_pairs(spark, threshold)
     assert_same_rows(similar_rows(left, right, "k", ["t"], threshold), expected)
 
 
+def test_a_crowd_of_rows_with_one_text_is_matched_by_many_tasks(spark, as_if_large):
+    left = spark.range(2020).selectExpr("id", "if(id < 2000, 'a b c', 'x y z') AS text")
+    right = spark.range(11).selectExpr("id", "if(id = 0, 'a b c d', 'z y x') AS text")
+    found = similar_rows(left, right, "id", ["text"]).withColumn("task", F.spark_partition_id()).collect()
+    expected = [*product(range(2000), [0], [0.75]), *product(range(2000, 2020), range(1, 11), [1.0])]
+    assert_same_rows([row[:3] for row in found], expected)
+    assert max(Counter(row.task for row in found).values()) < 800
+
+
 def test_long_chains_merges_and_circles_are_resolved(spark, any_size):
     chain = {old: old + 1 for old in range(300)}
     circle = {1000 + step: 1000 + (step + 1) % 8 for step in range(8)} | {990 + step: 991 + step for step in range(10)}

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, against that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from counterpart.queries import (
@@ -18,8 +20,9 @@ from counterpart.queries import (
     verdicts,
     verdicts_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
+CONCURRENT_JOBS = 6
 JOBS = {
     exports.compare_directories: exports_sql.DIRECTORY_VERDICTS,
     exports.compare_directories_by_key: exports_sql.KEYED_DIRECTORY_VERDICTS,
@@ -91,9 +94,24 @@ JOBS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, made_up_tables):
+    """Runs the selected comparisons side by side, each in a session of its own; one alone leaves most cores idle."""
+
+    def compare(job, tables: str) -> None:
+        session, folder = spark.newSession(), made_up_tables.get(tables, data_root / tables)
+        with settings(session, AS_IF_LARGE if tables == "hostile" else {}):
+            assert_matches_sql(job(session, str(folder)), folder, JOBS[job])
+
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        return {(case["job"], case["tables"]): pool.submit(compare, **case) for case in cases}
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "hostile", "empty"])
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_returns_what_its_sql_states(spark, data_dir, job):
-    assert_matches_sql(job(spark, str(data_dir)), data_dir, JOBS[job])
+def test_job_returns_what_its_sql_states(comparisons, job, tables):
+    comparisons[job, tables].result()
 
 
 def test_house_rules_find_the_cells_that_sql_finds(spark, data_dir):
