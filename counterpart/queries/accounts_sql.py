@@ -34,7 +34,9 @@ FROM {ALL_KEYS}
 DOUBLE_GAPS = sql.union_all(
     f"""SELECT account_id, '{name}' AS column_name,
             {sql.rounded(f"l.{name}")} AS left_value, {sql.rounded(f"r.{name}")} AS right_value,
-            ({sql.units(f"r.{name}")} - {sql.units(f"l.{name}")})::DOUBLE / 100 AS gap
+            CASE WHEN isfinite(left_value) AND isfinite(right_value) THEN coalesce(
+                ({sql.units(f"r.{name}")} - {sql.units(f"l.{name}")})::DOUBLE / 100, right_value - left_value
+            ) END AS gap
         FROM {PAIRS} WHERE {sql.differs("double", f"l.{name}", f"r.{name}")}"""
     for name in ("balance", "rate")
 )

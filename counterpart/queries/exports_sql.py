@@ -199,18 +199,22 @@ counts AS (
 )"""
 
 
-def _cells_of_pairs(condition: str) -> str:
-    """``pairs`` of the records ``l`` and ``r`` that meet the condition, and their differing ``cells``."""
-    return f"""pairs AS (
-    SELECT l.dataset, l.record_id AS left_id, r.record_id AS right_id, l.key_in_line
-    FROM counts JOIN ordered l USING (dataset) JOIN ordered r USING (dataset)
-    WHERE l.side = 1 AND r.side = 2 AND {condition}
+def _cells_of_pairs(eligible: str, slot: str) -> str:
+    """``pairs`` of the ``eligible`` records that agree in ``slot``, and their differing ``cells``."""
+    return f"""pairs AS MATERIALIZED (
+    SELECT dataset, arg_min(record_id, side) AS left_id, arg_max(record_id, side) AS right_id,
+        arg_min(key_in_line, side) AS key_in_line
+    FROM ordered JOIN counts USING (dataset) WHERE {eligible} GROUP BY dataset, {slot} HAVING count(*) = 2
+),
+left_cells AS MATERIALIZED (
+    SELECT a.*, left_id, right_id, key_in_line
+    FROM pairs p JOIN typed a ON a.dataset = p.dataset AND a.side = 1 AND a.record_id = left_id
 ),
 cells AS (
-    SELECT p.*, a.column_name, a.inferred_type, a.printed AS left_value, b.printed AS right_value
-    FROM pairs p
-    JOIN typed a ON a.dataset = p.dataset AND a.side = 1 AND a.record_id = left_id
-    JOIN typed b ON b.dataset = p.dataset AND b.side = 2 AND b.record_id = right_id AND b.position = a.position
+    SELECT a.dataset, left_id, key_in_line, a.column_name, a.inferred_type,
+        a.printed AS left_value, b.printed AS right_value
+    FROM left_cells a
+    JOIN typed b ON b.dataset = a.dataset AND b.side = 2 AND b.record_id = right_id AND b.position = a.position
     WHERE CASE a.inferred_type
         WHEN 'decimal' THEN false
         WHEN 'double' THEN {sql.differs("double", "a.fraction", "b.fraction")}
@@ -219,7 +223,7 @@ cells AS (
 )"""
 
 
-_COMPARISON = f"""{_TYPED}, {_cells_of_pairs("count1 = count2 AND l.row_index = r.row_index")},
+_COMPARISON = f"""{_TYPED}, {_cells_of_pairs("count1 = count2", "row_index")},
 missing AS (
     SELECT own.* FROM ordered own JOIN counts USING (dataset)
     WHERE count1 <> count2 AND NOT (complete AND EXISTS (
@@ -258,7 +262,7 @@ SELECT dataset, dataset || '_notFoundRecordsInFile' || (3 - side) AS folder, key
 """
 
 KEYED_DIRECTORY_VERDICTS = f"""
-WITH {_TYPED}, {_cells_of_pairs("l.complete AND l.key = r.key AND l.occurrence = r.occurrence")},
+WITH {_TYPED}, {_cells_of_pairs("complete", "key, occurrence")},
 facts AS (
     SELECT *, (SELECT count(*) FROM pairs WHERE pairs.dataset = counts.dataset) AS n_pairs,
         (SELECT count(DISTINCT left_id) FROM cells WHERE cells.dataset = counts.dataset) AS n_changed,

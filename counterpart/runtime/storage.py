@@ -24,6 +24,15 @@ def stays_inside(relative: str) -> bool:
     return all(part not in ("", ".", "..") for part in relative.split("/"))
 
 
+def is_storable(relative: str) -> bool:
+    """Whether a file can be put at such a path. Hadoop allows no colon and keeps its checksums as ``.<name>.crc``."""
+    return stays_inside(relative) and not re.search(r":|(^|/)\.[^/]*\.crc$", relative)
+
+
+def unique_name(label: str) -> str:
+    return f"{label}-{uuid.uuid4().hex[:12]}"
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
@@ -60,7 +69,3 @@ class FileSystem:
         """Make room for a new ``folder/name``, keeping what is there below ``folder/_superseded``."""
         if self.exists(join(folder, name)):
             self.move(join(folder, name), join(folder, SUPERSEDED_FOLDER, unique_name(name)))
-
-
-def unique_name(label: str) -> str:
-    return f"{label}-{uuid.uuid4().hex[:12]}"

@@ -105,10 +105,10 @@ def restore_files(
     files = storage.FileSystem(spark, folder)
     for written in files.find(staging, "target=*/part-*"):
         relative = unquote(written.split("/")[-2].removeprefix("target="))
-        if storage.stays_inside(relative):
+        if storage.is_storable(relative):
             files.move(written, storage.join(folder, relative))
         else:
-            log.warning("%r does not name a file below its root; its lines stay in %s", relative, written)
+            log.warning("no file can be named %r; its lines stay in %s", relative, written)
     restored = Directories(*(storage.join(folder, name) for name in ("root1", "root2", "manifest")))
     if manifest_lines is not None:
         files.touch(storage.join(restored.manifest_folder, MANIFEST_FILE))

@@ -154,11 +154,13 @@ def test_an_archive_survives_being_laid_out_and_captured_again(spark, tmp_path):
         assert_same_rows(capture_lines(spark, restored.root1, restored.root2), rows)
 
 
-def test_an_archive_cannot_place_a_file_outside_its_root(spark, tmp_path):
+def test_files_with_impossible_names_are_left_out_of_the_layout(spark, tmp_path):
     rows = [(dataset, 1, "part-0", 1, "x") for dataset in ("fine", "../../escaped", "")]
+    rows += [("fine", 1, name, 1, "y") for name in ("log 10:00", ".part-0.crc")]
     restore_files(small_table(spark, rows, ARCHIVE_SCHEMA), str(tmp_path / "restored"), [])
     assert [path.name for path in tmp_path.iterdir()] == ["restored"]
     assert [path.name for path in (tmp_path / "restored" / "root1").iterdir()] == ["fine"]
+    assert_same_rows(spark.read.text(str(tmp_path / "restored" / "root1" / "fine")), [("x",)])
 
 
 @pytest.mark.parametrize("has_header", [True, False])
