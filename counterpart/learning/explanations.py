@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from counterpart.functions.barriers import computed_once
 from counterpart.functions.names import any_of
 from counterpart.functions.numbers import is_usable
 from counterpart.functions.rules import Rules
@@ -111,12 +112,14 @@ def _best_rules(steps: DataFrame) -> DataFrame:
     """Each column's rule with the highest likelihood gain, if any is worth its conditions: one row per column."""
     n_conditions = (F.col("category") > 0).cast("int") + (F.col("axis") > 0).cast("int")
     better_fit = _log_likelihood("") + _log_likelihood("other_") - _log_likelihood("all_")
+    gain = better_fit - n_conditions * _PRICE_OF_A_CONDITION
+    raised = F.expr("faults > usual_rate * pairs")
     outside = {f"other_{name}": F.col(f"all_{name}") - F.col(name) for name in _COUNTS}
     worthwhile = (
         _candidate_ranges(materialize(steps))
         .withColumns(outside)
-        .withColumn("gain", better_fit - n_conditions * _PRICE_OF_A_CONDITION)
-        .where("gain > 0 AND faults > usual_rate * pairs")
+        .withColumn("gain", computed_once(F.when(raised, gain)))
+        .where("gain > 0")
     )
     rule = F.struct("gain", "category", "value", "axis", "since", "until", *_COUNTS, *outside)
     return worthwhile.groupBy("column").agg(F.max(rule).alias("rule")).select("column", "rule.*")
@@ -139,8 +142,7 @@ def _candidate_ranges(steps: DataFrame) -> DataFrame:
     beginning = F.expr("struct(0D AS excess, 0L AS pairs, 0L AS faults, CAST(NULL AS INT) AS until)")
     return (
         steps.join(F.broadcast(totals), "column")
-        .withColumns({name: F.sum(name).over(along) for name in _COUNTS})
-        .withColumn("until", F.lead("step").over(along))
+        .withColumns({name: F.sum(name).over(along) for name in _COUNTS} | {"until": F.lead("step").over(along)})
         .withColumn("start", F.least(lowest_before, beginning))
         .withColumns({name: F.col(name) - F.col(f"start.{name}") for name in _COUNTS})
         .withColumn("since", F.col("start.until"))

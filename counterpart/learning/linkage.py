@@ -33,12 +33,14 @@ _ROWS_PER_SHUFFLE_GROUP = 1000
 
 @dataclass(frozen=True)
 class LinkModel:
+    """What the rows that kept their key say about the look of one record on both sides."""
+
     # Per column and level, the log-likelihood ratio of the same record against another.
     weights: list[list[float]]
 
-    def log_odds(self, left: Column, right: Column) -> Column:
-        table = matrix_literal(self.weights)
-        terms = F.zip_with(table, _levels(left, right), lambda weights, level: F.get(weights, level))
+    def log_odds(self, levels: Column) -> Column:
+        """The evidence that two rows with these levels of agreement are the same record."""
+        terms = F.zip_with(matrix_literal(self.weights), levels, lambda weights, level: F.get(weights, level))
         return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
     def blockings(self) -> list[tuple[int, ...]]:
@@ -50,32 +52,35 @@ class LinkModel:
 
 def _printed(table: DataFrame, key: str, schema: T.StructType) -> DataFrame:
     """``id`` and the other columns as one array of ``texts`` that are equal where the values look alike."""
-    texts = [STANDARD.show(column(field.name), field.dataType) for field in schema]
-    return table.select(column(key).alias("id"), F.transform(F.array(*texts), fold_case).alias("texts"))
 
+    def text(field: T.StructField) -> Column:
+        value = column(field.name)
+        return fold_case(value) if isinstance(field.dataType, T.StringType) else STANDARD.show(value, field.dataType)
+
+    return table.select(column(key).alias("id"), F.array(*map(text, schema)).alias("texts"))
 
-def _levels(left: Column | str, right: Column | str) -> Column:
-    def level(first: Column, second: Column) -> Column:
-        share_word = F.arrays_overlap(F.split(F.trim(first), " "), F.split(F.trim(second), " "))
-        return (
-            F.when(first == second, EQUAL)
-            .when(F.isnull(first) | F.isnull(second), MISSING)
-            .when(first.contains(" ") & share_word, SHARED_WORD)
-            .otherwise(DIFFERENT)
-        )
 
-    return F.zip_with(left, right, level)
+def _levels(schema: T.StructType) -> Column:
+    """The level of agreement between ``left_texts`` and ``right_texts`` in each column."""
+    levels = []
+    for place, field in enumerate(schema):
+        left, right = F.get("left_texts", place), F.get("right_texts", place)
+        level = F.when(left == right, EQUAL).when(F.isnull(left) | F.isnull(right), MISSING)
+        if isinstance(field.dataType, T.StringType):
+            level = level.when(F.arrays_overlap(F.split(F.trim(left), " "), F.split(F.trim(right), " ")), SHARED_WORD)
+        levels.append(level.otherwise(DIFFERENT))
+    return F.array(*levels)
 
 
-def _train(left: DataFrame, right: DataFrame, width: int) -> LinkModel:
+def _train(left: DataFrame, right: DataFrame, agreement: Column, width: int) -> LinkModel:
     """Count levels over the rows that share an id, and over each of them set against a random other one."""
-    shared = left.join(right.toDF("id", "own"), "id")
+    shared = left.toDF("id", "left_texts").join(right.toDF("id", "own"), "id")
     shuffled = F.xxhash64("id")
     groups = left.count() // _ROWS_PER_SHUFFLE_GROUP + 1
     stranger = F.lead("own").over(Window.partitionBy(F.pmod(shuffled, F.lit(groups))).orderBy(shuffled))
-    both = F.stack(F.lit(2), F.lit(True), "own", F.lit(False), "stranger").alias("same", "other")
-    examples = shared.withColumn("stranger", stranger).select("texts", both)
-    levels = examples.select("same", F.posexplode(_levels("texts", "other")).alias("place", "level"))
+    both = F.stack(F.lit(2), F.lit(True), "own", F.lit(False), "stranger").alias("same", "right_texts")
+    examples = shared.withColumn("stranger", stranger).select("left_texts", both)
+    levels = examples.select("same", F.posexplode(agreement).alias("place", "level"))
     tallies = levels.groupBy("same", "place", "level").count().collect()
     counts = Counter({(same, place, level): count for same, place, level, count in tallies})
 
@@ -132,11 +137,12 @@ def link_records(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """
     schema = T.StructType([left.schema[name] for name in other_columns(left, [key])])
     left, right = _printed(left, key, schema), _printed(right, key, schema)
-    model = _train(left, right, len(schema))
+    agreement = _levels(schema)
+    model = _train(left, right, agreement, len(schema))
     lost, n_lost = materialize_counted(left.join(right, "id", "left_anti"))
     added, n_added = materialize_counted(right.join(left, "id", "left_anti"))
     prior = -math.log(max(n_added, 1))
-    evidence = model.log_odds(F.col("left_texts"), F.col("right_texts")) + prior
+    evidence = model.log_odds(agreement) + prior
 
     found: list[DataFrame] = []
     free_left, free_right, n_free = lost, added, n_lost + n_added

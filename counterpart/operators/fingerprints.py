@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from counterpart.functions.digests import bag_digest, hash_pieces, row_hash
+from counterpart.functions.digests import bag_digest, hash_pieces
 from counterpart.functions.names import aliased, all_of, any_of, column, none_null, quote_all
-from counterpart.operators.sides import right_minus_left, rows_per_side, stack
-from counterpart.runtime.workspace import broadcast_bytes, keep_and_measure, size_in_bytes
+from counterpart.operators.sides import narrow_to_keys, right_minus_left, rows_per_side, stack
 
 DEFAULT_WIDTHS = (16_777_216, 1_048_576, 65_536, 4_096, 256)
 # The narrowest ranges within one widest range are handled by one task.
@@ -35,23 +34,15 @@ def compare_fingerprints(left: DataFrame, right: DataFrame, group: Sequence[str]
     )
 
 
-def without_identical_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Both tables without the keys whose rows are identical on both sides. Pairing by key finds the same in them.
+def without_identical_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """Both tables without the keys whose rows hash alike on both sides. Pairing by key finds the same in them.
 
-    Only hashes are shuffled, a few bytes per row. When the tables are wide and nearly equal, the hashes of
-    the remaining keys can be broadcast, and the comparison then shuffles a sliver of the data. Otherwise
-    screening cannot save a shuffle, and the tables are returned whole.
+    Only keys and hashes are shuffled. When the tables are wide and nearly equal, the comparison that
+    follows then shuffles a sliver of the data. Tables that differ in very many keys are returned whole.
     """
+    unbalanced = any_of(balance != 0 for balance in _balances(left.columns).values())
     # Rows with a null in their key never pair, so they are findings even where both sides agree on them.
-    counts = {**_balances(left.columns), "_null_keys": F.count_if(~none_null(keys))}
-    per_key = stack(left, right).groupBy(row_hash(keys).alias("_key_hash")).agg(*aliased(counts))
-    off = per_key.where(any_of(F.col(name) != 0 for name in counts)).select("_key_hash")
-    suspects, measured = keep_and_measure(off, {"size": size_in_bytes(off.schema)})
-    if measured["size"] > broadcast_bytes(left.sparkSession):
-        return left, right
-    is_suspect = row_hash(keys) == F.col("_key_hash")
-    left, right = (side.join(F.broadcast(suspects), is_suspect, "left_semi") for side in (left, right))
-    return left, right
+    return narrow_to_keys(left, right, keys, unbalanced | ~none_null(keys))
 
 
 def differing_ranges(left: DataFrame, right: DataFrame, key: str, widths: Sequence[int] = DEFAULT_WIDTHS) -> DataFrame:

@@ -10,9 +10,9 @@ from counterpart.functions.names import none_null, quote, quote_all
 from counterpart.functions.text import fold_case
 from counterpart.operators.ordering import running_sums
 from counterpart.operators.pairing import IN_LEFT, LEFT_ROW, OCCURRENCE, RIGHT_ROW, is_paired, pair_by_key
-from counterpart.operators.sides import IS_LEFT, count_by, stack, sum_or_zero
+from counterpart.operators.sides import IS_LEFT, count_by, count_left, count_right, narrow_to_keys, stack, sum_or_zero
 from counterpart.operators.skew import find_hot_keys, look_up, repeat_rows
-from counterpart.runtime.workspace import materialize
+from counterpart.runtime.workspace import materialize_counted
 
 
 def missing_key_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,6 +37,7 @@ def missing_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
 
 def duplicate_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys that repeat on either side, with each side's number of rows and of distinct versions among them."""
+    left, right = narrow_to_keys(left, right, keys, F.greatest(count_left(), count_right()) > 1)
     versions = count_by(left, right, left.columns).where(none_null(keys))
     per_key = versions.groupBy(*quote_all(keys)).agg(
         F.sum("left_rows").alias("left_rows"),
@@ -88,23 +89,24 @@ def unpaired_rows(left: DataFrame, right: DataFrame, keys: Sequence[str], parent
     The reason is the first that applies of NULL_KEY; SURPLUS_REPEAT, if the other side has the key less
     often; the parents' reason, if the other side lacks even the parent row; and KEY_ABSENT.
     """
-    own_row = F.when(F.col(IN_LEFT), F.col(LEFT_ROW)).otherwise(F.col(RIGHT_ROW))
-    pairs = pair_by_key(left, right, keys, keep_unpaired=True)
+    uneven = narrow_to_keys(left, right, keys, (count_left() != count_right()) | ~none_null(keys))
+    unpaired = pair_by_key(*uneven, keys, keep_unpaired=True).where(~is_paired())
     identity = [*keys, OCCURRENCE]
-    rows = materialize(
-        pairs.where(~is_paired()).select(F.col(IN_LEFT).alias(IS_LEFT), *quote_all(identity), own_row.alias("_row"))
+    own_row = F.when(F.col(IN_LEFT), F.col(LEFT_ROW)).otherwise(F.col(RIGHT_ROW))
+    rows, n_rows = materialize_counted(
+        unpaired.select(F.col(IN_LEFT).alias(IS_LEFT), *quote_all(identity), own_row.alias("_row"))
     )
 
     # The other side lacks a key altogether exactly if its very first occurrence is left over.
     by_key = [IS_LEFT, *keys]
     absent = rows.where(F.col(OCCURRENCE) == 1).select(*quote_all(by_key), F.lit(True).alias("_key_absent"))
     flat = rows.select("*", "_row.*").drop("_row")
-    explained = look_up(flat, absent, by_key, find_hot_keys(rows, by_key), identity)
+    explained = look_up(flat, absent, by_key, find_hot_keys(rows, by_key, n_rows), identity)
     reason = F.when(~none_null(keys), "NULL_KEY").when(F.isnull("_key_absent"), "SURPLUS_REPEAT")
     if parents is not None:
         by_parent = [IS_LEFT, parents.key]
         opposite = stack(parents.right, parents.left, [parents.key]).distinct().withColumn("_parent", F.lit(True))
-        explained = look_up(explained, opposite, by_parent, find_hot_keys(flat, by_parent), identity)
+        explained = look_up(explained, opposite, by_parent, find_hot_keys(flat, by_parent, n_rows), identity)
         reason = reason.when(F.isnull("_parent"), parents.reason)
     side = F.when(F.col(IS_LEFT), "left").otherwise("right")
     reason = reason.otherwise("KEY_ABSENT")

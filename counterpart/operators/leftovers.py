@@ -23,7 +23,7 @@ from counterpart.operators.ordering import number_rows, running_sums
 from counterpart.operators.pairing import IN_LEFT, is_paired, left_value, pair_by_key, pair_unrepeated, right_value
 from counterpart.operators.sides import IS_LEFT
 from counterpart.operators.skew import find_hot_keys, hot_rows, look_up
-from counterpart.runtime.workspace import materialize
+from counterpart.runtime.workspace import materialize, materialize_counted
 
 # The tile solver travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(timeline)
@@ -58,8 +58,9 @@ def match_leftovers(
 def match_closest_first(rows: DataFrame, line: Sequence[str], max_gap: int) -> DataFrame:
     """Match stacked rows with an integer ``time`` and ``id`` within each line: ``left_id``, ``right_id``, ``gap``."""
     found = []
-    rows = materialize(rows)
-    while hot := find_hot_keys(rows, line):
+    rows, n_rows = materialize_counted(rows)
+    # An ordinary line is held in memory, so its size counts whatever the size of a partition.
+    while hot := find_hot_keys(rows, line, n_rows, partition_share=0):
         found.append(_match_whole_lines(rows.where(~hot.may_be_hot(line)), line, max_gap))
         rows = rows.where(hot.may_be_hot(line))
         for step in (_match_across_borders, _match_in_tiles):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from counterpart.functions.names import column, other_columns, quote, quote_all
 from counterpart.operators.pairing import IN_LEFT, IN_RIGHT, LEFT_ROW, RIGHT_ROW
 from counterpart.operators.skew import find_hot_keys, look_up
-from counterpart.runtime.workspace import keep_and_measure
+from counterpart.runtime.workspace import broadcast_if_small, keep_and_measure
 
 
 def resolve_moves(moves: DataFrame) -> DataFrame:
@@ -70,7 +70,8 @@ def pair_across_moves(left: DataFrame, right: DataFrame, key: str, resolved: Dat
     values = F.struct(*quote_all(other_columns(left, [key])))
     lefts = left.select(quote(key), F.lit(True).alias(IN_LEFT), values.alias(LEFT_ROW))
     rights = right.select(column(key).alias("target_id"), F.lit(True).alias(IN_RIGHT), values.alias(RIGHT_ROW))
-    targets = resolved.where(F.isnotnull("final_id")).select("old_id", "final_id").toDF(key, "target_id")
+    ended = resolved.where(F.isnotnull("final_id"))
+    targets = broadcast_if_small(ended.select("old_id", "final_id").toDF(key, "target_id"))
     aimed = lefts.join(targets, key, "left").withColumn("target_id", F.coalesce("target_id", quote(key)))
     pairs = look_up(aimed, rights, ["target_id"], find_hot_keys(targets, ["target_id"]), spread_by=[key])
     return pairs.select(quote(key), "target_id", IN_LEFT, F.isnotnull(IN_RIGHT).alias(IN_RIGHT), LEFT_ROW, RIGHT_ROW)

@@ -6,7 +6,7 @@ came before. The slices are checkpointed: their bounds come from a sample, so co
 time, after a lost executor for instance, could cut them differently from what the carries describe.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,11 +25,13 @@ def total_order(rows: DataFrame, names: Sequence[str]) -> list[Column | str]:
     """Sort keys for the named columns under which only indistinguishable rows tie.
 
     The order is ascending with nulls first and NaN last. Spark sorts 0.0 and -0.0 as equal although
-    they print differently, so as a last resort the sign of a zero decides.
+    they print differently, so as a last resort the sign of a zero decides. Maps and variants have no
+    order and are passed over.
     """
-    doubles = list(_double_paths(rows.schema[name] for name in names))
+    fields = [rows.schema[name] for name in names]
+    doubles = _paths(fields, lambda data_type: isinstance(data_type, T.DoubleType))
     signs = ", ".join(f"IF({path} = 0, CAST({path} AS STRING), '')" for path in doubles)
-    return [*quote_all(names), F.expr(f"concat({signs})")] if doubles else quote_all(names)
+    return [*_paths(fields, _has_order), F.expr(f"concat({signs})")]
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, first: int = 1) -> DataFrame:
@@ -94,13 +96,21 @@ def running_sums(
     return hot.route(rows.withColumns(dict(sums)), group, in_one_window, in_slices)
 
 
-def _double_paths(fields: Iterable[T.StructField]) -> Iterator[str]:
-    """The quoted names of the doubles among the fields and inside their structs."""
+def _paths(fields: Iterable[T.StructField], wanted: Callable[[T.DataType], bool]) -> Iterator[str]:
+    """The quoted names of the fields whose type is ``wanted``, looking inside the other structs."""
     for field in fields:
-        if isinstance(field.dataType, T.DoubleType):
+        if wanted(field.dataType):
             yield quote(field.name)
         elif isinstance(field.dataType, T.StructType):
-            yield from (f"{quote(field.name)}.{path}" for path in _double_paths(field.dataType))
+            yield from (f"{quote(field.name)}.{path}" for path in _paths(field.dataType, wanted))
+
+
+def _has_order(data_type: T.DataType) -> bool:
+    if isinstance(data_type, T.StructType):
+        return all(_has_order(field.dataType) for field in data_type)
+    if isinstance(data_type, T.ArrayType):
+        return _has_order(data_type.elementType)
+    return not isinstance(data_type, (T.MapType, T.VariantType))
 
 
 def _so_far(group: Sequence[str], order: Sequence[str]) -> WindowSpec:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterpart.functions.names import quote_all
+from counterpart.runtime.workspace import broadcast_bytes, keep_and_measure, size_in_bytes
 
 IS_LEFT = "_is_left"
 
@@ -16,9 +17,19 @@ def stack(left: DataFrame, right: DataFrame, names: Sequence[str] | None = None)
     return left.select(*kept, F.lit(True).alias(IS_LEFT)).union(right.select(*kept, F.lit(False).alias(IS_LEFT)))
 
 
+def count_left() -> Column:
+    """Aggregate: the number of left rows among stacked rows."""
+    return F.count_if(IS_LEFT)
+
+
+def count_right() -> Column:
+    """Aggregate: the number of right rows among stacked rows."""
+    return F.count_if(~F.col(IS_LEFT))
+
+
 def rows_per_side() -> list[Column]:
-    """Aggregates ``left_rows`` and ``right_rows`` over stacked rows."""
-    return [F.count_if(IS_LEFT).alias("left_rows"), F.count_if(~F.col(IS_LEFT)).alias("right_rows")]
+    """Both counts as ``left_rows`` and ``right_rows``."""
+    return [count_left().alias("left_rows"), count_right().alias("right_rows")]
 
 
 def on_left(value: Column) -> Column:
@@ -46,3 +57,18 @@ def count_by(left: DataFrame, right: DataFrame, names: Sequence[str]) -> DataFra
     Counts are combined before the shuffle, so a frequent value costs one row per input partition.
     """
     return stack(left, right, names).groupBy(*quote_all(names)).agg(*rows_per_side())
+
+
+def narrow_to_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], wanted: Column) -> list[DataFrame]:
+    """Both tables with at least all rows of the keys for which ``wanted``, an aggregate over stacked rows, is true.
+
+    This goes before a shuffle of whole rows that concerns few keys. If the wanted keys turn out too many
+    to broadcast, nothing can be saved and the tables are returned whole.
+    """
+    key_hash = F.xxhash64(*quote_all(keys))
+    per_key = stack(left, right).groupBy(*quote_all(keys)).agg(wanted.alias("_wanted"))
+    hashes = per_key.where("_wanted").select(key_hash.alias("_key_hash"))
+    hashes, measured = keep_and_measure(hashes, {"size": size_in_bytes(hashes.schema)})
+    if measured["size"] > broadcast_bytes(left.sparkSession):
+        return [left, right]
+    return [side.join(F.broadcast(hashes), key_hash == F.col("_key_hash"), "left_semi") for side in (left, right)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from counterpart.functions.names import column, quote, quote_all
 from counterpart.runtime.workspace import shuffle_partitions
 
-# A key with about this many rows or more is spread over several tasks.
+# A key with fewer rows than about this is never spread over several tasks.
 HOT_ROWS_SETTING = "spark.counterpart.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
 
@@ -66,25 +66,27 @@ class HotKeys:
 ANY_KEY_MAY_BE_HOT = HotKeys(complete=False)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> HotKeys:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], n_rows: int | None = None, partition_share: float = 0.25
+) -> HotKeys:
     """Find the hot keys from a thin sample. Only the key columns are read.
 
-    If the caller knows that there are at most ``n_rows`` and those are too few for a hot key, nothing is read.
+    A key is hot if it has :func:`hot_rows` and also fills ``partition_share`` of an average shuffle
+    partition; below that it hardly slows its task. If the caller knows that there are at most ``n_rows``
+    and those are too few for a hot key, nothing is read.
     """
-    threshold = hot_rows(rows.sparkSession)
+    spark = rows.sparkSession
+    threshold = hot_rows(spark)
     if n_rows is not None and n_rows < threshold:
         return HotKeys()
     needed = min(threshold, _SAMPLED_ROWS_PER_HOT_KEY)
-    found = (
-        rows.select(F.xxhash64(*quote_all(keys)).alias("hash"))
-        .sample(needed / threshold, seed=0)
-        .groupBy("hash")
-        .count()
-        .where(F.col("count") >= needed)
-        .orderBy(F.desc("count"))
-        .take(MAX_LISTED_KEYS + 1)
-    )
-    return HotKeys(tuple(row["hash"] for row in found[:MAX_LISTED_KEYS]), len(found) <= MAX_LISTED_KEYS)
+    sample = rows.select(F.xxhash64(*quote_all(keys)).alias("hash")).sample(needed / threshold, seed=0)
+    frequent = sample.rollup("hash").count().where(F.col("count") >= needed)
+    # Beyond the listed keys there is room for the grand total, and for one key that shows that there are more.
+    counts = dict(frequent.orderBy(F.desc("count")).take(MAX_LISTED_KEYS + 2))
+    noticeable = counts.pop(None, 0) / shuffle_partitions(spark) * partition_share
+    hashes = [key_hash for key_hash, count in counts.items() if count >= noticeable]
+    return HotKeys(tuple(hashes[:MAX_LISTED_KEYS]), complete=len(hashes) <= MAX_LISTED_KEYS)
 
 
 def look_up(

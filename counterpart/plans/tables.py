@@ -89,7 +89,11 @@ def compare_tables(
     ``column_name``, ``left_value`` and ``right_value`` of each differing cell. Given an ``output`` path,
     they are written there as a Parquet table.
     """
-    return compare_sides(*_measured_sides(left, right, keys, rules), keys, rules, output)
+    right = _conformed_right(left, right, keys, rules)
+    per_side = stack(left, right, keys).groupBy(IS_LEFT).agg(*aliased(Side.measures(keys)))
+    measured = {is_left: measures for is_left, *measures in per_side.collect()}
+    sides = Side(left, *measured.get(True, ())), Side(right, *measured.get(False, ()))
+    return compare_sides(*sides, keys, rules, output)
 
 
 def compare_tables_by_key(
@@ -99,7 +103,8 @@ def compare_tables_by_key(
 
     The findings hold both the differing cells and the unpaired rows; ``kind`` tells them apart.
     """
-    return compare_sides_by_key(*_measured_sides(left, right, keys, rules), keys, rules, output)
+    right = _conformed_right(left, right, keys, rules)
+    return compare_sides_by_key(Side(left, left.count()), Side(right, right.count()), keys, rules, output)
 
 
 def compare_sides(
@@ -154,14 +159,11 @@ def _outside_keys(rules: Rules | None, keys: Sequence[str]) -> Rules:
     return {name: rule for name, rule in (rules or {}).items() if name not in keys}
 
 
-def _measured_sides(left: DataFrame, right: DataFrame, keys: Sequence[str], rules: Rules | None) -> tuple[Side, Side]:
-    """Check the arguments, conform the right table to the left, and measure both in one pass over their keys."""
+def _conformed_right(left: DataFrame, right: DataFrame, keys: Sequence[str], rules: Rules | None) -> DataFrame:
+    """Check the arguments before any work is done, and give the right table the left one's names and types."""
     if not keys:
         raise ValueError("at least one key column is needed")
     require_columns(left.columns, [*keys, *(rules or {})])
     if len(right.columns) < len(left.columns):
         raise ValueError(f"the right table lacks a column for each of {left.columns[len(right.columns) :]}")
-    right = conform_by_position(right, left.schema)
-    per_side = stack(left, right, keys).groupBy(IS_LEFT).agg(*aliased(Side.measures(keys)))
-    measured = {is_left: measures for is_left, *measures in per_side.collect()}
-    return Side(left, *measured.get(True, ())), Side(right, *measured.get(False, ()))
+    return conform_by_position(right, left.schema)

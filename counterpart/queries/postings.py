@@ -14,8 +14,15 @@ TOLERANCES_IN_CENTS = (0, 1, 2, 5, 10, 100, 1000, 10000)
 GAP_PERCENTS = (25, 50, 75, 90, 99)
 
 
-def posting_pairs(spark: SparkSession, data_dir: str, keep_unpaired: bool = False) -> DataFrame:
-    return pair_by_key(*postings(spark, data_dir), POSTING_KEY, keep_unpaired)
+def posting_pairs(spark: SparkSession, data_dir: str, up_to: str = "memo", keep_unpaired: bool = False) -> DataFrame:
+    """The ledgers' rows paired by key, with their columns ``up_to`` the named one.
+
+    Within a repeated key rows pair in column order, so later columns only break ties between rows that agree
+    in the earlier ones. Leaving them out changes no pair's values and keeps them out of the shuffle.
+    """
+    left, right = postings(spark, data_dir)
+    needed = left.columns[: left.columns.index(up_to) + 1]
+    return pair_by_key(left.select(*needed), right.select(*needed), POSTING_KEY, keep_unpaired)
 
 
 def composite_key_cell_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +38,12 @@ def screened_cell_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_day_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that were posted on another day in the copy, with the size of the shift."""
-    return details.day_shifts(posting_pairs(spark, data_dir), "posted_at")
+    return details.day_shifts(posting_pairs(spark, data_dir, up_to="posted_at"), "posted_at")
 
 
 def timestamp_shift_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much the posting times moved, how often and when, which exposes a wrong time zone."""
-    return details.shift_counts(posting_pairs(spark, data_dir), "posted_at")
+    return details.shift_counts(posting_pairs(spark, data_dir, up_to="posted_at"), "posted_at")
 
 
 def global_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,17 +124,19 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many amounts each of several tolerances would report, to help choose one."""
-    return amounts.sweep_tolerances(posting_pairs(spark, data_dir), "amount", TOLERANCES_IN_CENTS)
+    return amounts.sweep_tolerances(posting_pairs(spark, data_dir, up_to="amount"), "amount", TOLERANCES_IN_CENTS)
 
 
 def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per currency, how large the amount differences typically are and how large the worst get."""
-    return amounts.gap_quantiles(posting_pairs(spark, data_dir), "amount", "currency", GAP_PERCENTS)
+    pairs = posting_pairs(spark, data_dir, up_to="currency")
+    return amounts.gap_quantiles(pairs, "amount", "currency", GAP_PERCENTS)
 
 
 def largest_amount_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred accounts with the most money in changed and unpaired rows."""
-    return amounts.largest_gaps(posting_pairs(spark, data_dir, keep_unpaired=True), "account_id", "amount")
+    pairs = posting_pairs(spark, data_dir, up_to="amount", keep_unpaired=True)
+    return amounts.largest_gaps(pairs, "account_id", "amount")
 
 
 def amount_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:

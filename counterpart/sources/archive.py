@@ -5,8 +5,10 @@ An archive has the columns ``dataset``, ``side`` (1 or 2), ``file_name``, ``line
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from counterpart.functions.fields import is_blank
 from counterpart.runtime import storage
+from counterpart.runtime.concurrency import run_concurrently
 from counterpart.runtime.workspace import materialize, shuffle_partitions
 from counterpart.sources.delimited import DATA_FILE_PREFIX
 from counterpart.sources.manifest import MANIFEST_FILE
@@ -26,6 +29,8 @@ FILE = ["dataset", "side", "file_name"]
 PLACE = [*FILE, "line_no"]
 LINES_PER_PIECE = 500_000
 
+_MOVES_PER_THREAD = 20
+
 
 @dataclass(frozen=True)
 class Directories:
@@ -103,18 +108,24 @@ def restore_files(
     ordered.drop("line_no").write.option("maxRecordsPerFile", 0).partitionBy("target").text(staging)
 
     files = storage.FileSystem(spark, folder)
-    for written in files.find(staging, "target=*/part-*"):
-        relative = unquote(written.split("/")[-2].removeprefix("target="))
-        if storage.is_storable(relative):
-            files.move(written, storage.join(folder, relative))
-        else:
-            log.warning("no file can be named %r; its lines stay in %s", relative, written)
+    written = files.find(staging, "target=*/part-*")
+    list(run_concurrently(spark, partial(_move_into_place, files, folder), batched(written, _MOVES_PER_THREAD)))
     restored = Directories(*(storage.join(folder, name) for name in ("root1", "root2", "manifest")))
     if manifest_lines is not None:
         files.touch(storage.join(restored.manifest_folder, MANIFEST_FILE))
     return restored
 
 
+def _move_into_place(files: storage.FileSystem, folder: str, written: Iterable[str]) -> None:
+    """Spark chooses the names of the files that it writes, so each is renamed to the target that its folder names."""
+    for path in written:
+        relative = unquote(path.split("/")[-2].removeprefix("target="))
+        if storage.is_storable(relative):
+            files.move(path, storage.join(folder, relative))
+        else:
+            log.warning("no file can be named %r; its lines stay in %s", relative, path)
+
+
 def _cut_into_pieces(lines: DataFrame, with_header: Collection[str], lines_per_piece: int) -> DataFrame:
     """Add each line's ``piece``, counted from 0, and give every later piece of a data file its header line."""
     piece = F.greatest(F.floor((F.col("line_no") - 1) / lines_per_piece), F.lit(0))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterpart.runtime import storage
+from counterpart.runtime.concurrency import run_concurrently
 from counterpart.runtime.workspace import scratch_folder
 from counterpart.streaming.base import Monitor
 
@@ -42,7 +43,7 @@ def replay(
 
     After each delivery the monitors catch up and stop, and for the next they resume from saved progress.
     """
-    feeds = [FileFeed(table, deliveries, together) for table in tables]
+    feeds = list(run_concurrently(tables[0].sparkSession, lambda table: FileFeed(table, deliveries, together), tables))
     for delivery in range(deliveries):
         for feed in feeds:
             feed.land(delivery)

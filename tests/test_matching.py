@@ -100,10 +100,10 @@ def test_similar_rows_are_exactly_those_of_comparing_all_pairs(spark, threshold)
 
 
 def test_a_crowd_of_rows_with_one_text_is_matched_by_many_tasks(spark, as_if_large):
-    left = spark.range(2020).selectExpr("id", "if(id < 2000, 'a b c', 'x y z') AS text")
+    left = spark.range(2080).selectExpr("id", "if(id < 2000, 'a b c', 'x y z') AS text")
     right = spark.range(11).selectExpr("id", "if(id = 0, 'a b c d', 'z y x') AS text")
     found = similar_rows(left, right, "id", ["text"]).withColumn("task", F.spark_partition_id()).collect()
-    expected = [*product(range(2000), [0], [0.75]), *product(range(2000, 2020), range(1, 11), [1.0])]
+    expected = [*product(range(2000), [0], [0.75]), *product(range(2000, 2080), range(1, 11), [1.0])]
     assert_same_rows([row[:3] for row in found], expected)
     assert max(Counter(row.task for row in found).values()) < 800
 

@@ -175,6 +175,13 @@ def test_tables_may_consist_of_their_key_alone(spark, any_size):
     assert compare_tables_by_key(left, right, ["k"]).verdict == KeyedVerdict("MISMATCH", 9, 1, 1, 0, 0)
 
 
+def test_columns_without_an_order_are_skipped(spark, any_size):
+    left = spark.range(10).selectExpr("1 AS k", "map('a', id) AS tags", "array(struct(map(1, 2))) AS deep", "id AS x")
+    for right, n_mismatches in [(left, 0), (left.withColumn("k", F.lit(2)), 10)]:
+        comparison = compare_tables(left, right, ["k"])
+        assert (comparison.verdict.n_mismatches, comparison.skipped_columns) == (n_mismatches, ["tags", "deep"])
+
+
 def test_wide_tables_can_be_compared(spark):
     kinds = ["double", "string", "int"] * 50
     values = [F.col("id").cast(kind).alias(f"c{place}") for place, kind in enumerate(kinds)]
