@@ -111,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, in a new session unless one is given, and return its exit status."""
     args = _parser().parse_args(arguments)
     try:
         return args.run(spark or session_builder().getOrCreate(), args)

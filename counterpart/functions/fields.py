@@ -22,7 +22,7 @@ def literal_pattern(text: str) -> str:
 
 def is_blank(line: Column) -> Column:
     """Whether the line is empty or holds only spaces and tabs. For most lines the first byte decides."""
-    return (line < "!") & (F.ltrim(line, F.lit(" \t")) == "")
+    return (line < "!") & (F.btrim(line, F.lit(" \t")) == "")
 
 
 def count_pieces(line: Column, delimiter: str) -> Column:

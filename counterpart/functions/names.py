@@ -18,10 +18,12 @@ def quote_all(names: Iterable[str]) -> list[str]:
 
 
 def column(name: str) -> Column:
+    """The column of exactly this name."""
     return F.col(quote(name))
 
 
 def aliased(values: Mapping[str, Column]) -> list[Column]:
+    """Each value under its name."""
     return [value.alias(name) for name, value in values.items()]
 
 
@@ -44,10 +46,12 @@ def other_columns(table: DataFrame, keys: Sequence[str]) -> list[str]:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """True where every condition holds, and if there are none."""
     return reduce(and_, conditions, F.lit(True))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """True where some condition holds; false if there are none."""
     return reduce(or_, conditions, F.lit(False))
 
 

@@ -88,7 +88,7 @@ def fitting_types(text: Column) -> Column:
 
 def _whole_number_types(text: Column) -> Column:
     """Lengths decide wherever they can, since a failing cast is slow."""
-    size, digits = F.octet_length(text), F.octet_length(F.ltrim(text, F.lit("+-0")))
+    size, digits = F.octet_length(text), F.octet_length(F.regexp_replace(text, r"\A[+-]?0*", ""))
     value = text.try_cast("bigint")
     return (
         F.when(size <= 9, _bits("integer", "long", "decimal", "double"))

@@ -11,6 +11,7 @@ MICROS_PER_SECOND = 1_000_000
 
 
 def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from ``start`` to ``end``; negative if ``end`` is the earlier."""
     return F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND"))
 
 
@@ -20,4 +21,5 @@ def clock_micros(moment: Column) -> Column:
 
 
 def hour_start(moment: Column) -> Column:
+    """The beginning of the clock hour that holds the moment."""
     return moment.cast("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(moment))

@@ -30,6 +30,8 @@ _MAX_LOG_SIZE = 50.0
 
 @dataclass(frozen=True)
 class Triage:
+    """The scores, and how well the model did on rows that it has not learned from."""
+
     # Per differing pair its key, ``label``, ``split`` (train, test or unlabelled) and ``defect_score``.
     scores: DataFrame
     # How often a test defect outscores a test harmless row; None unless the test rows have both labels.

@@ -80,6 +80,7 @@ def columns_in(schema: T.StructType, rules: Rules | None = None) -> list[PairedC
 
 
 def paired_columns(pairs: DataFrame, rules: Rules | None = None) -> list[PairedColumn]:
+    """Every column that the pairs hold values of."""
     return columns_in(pairs.schema[LEFT_ROW].dataType, rules)
 
 
@@ -94,6 +95,7 @@ def skipped_columns(schema: T.StructType, rules: Rules | None = None) -> list[st
 
 
 def cell_named(pairs: DataFrame, name: str, rule: Rule = STANDARD) -> Cell:
+    """A pair's cell in one column. Raises if there is no such column."""
     return next(column.cell() for column in paired_columns(pairs, {name: rule}) if column.name == name)
 
 
@@ -181,6 +183,7 @@ class _Slot:
     cell: Cell
 
     def values(self) -> Iterator[str]:
+        """The SQL that fills the slot from a row of :func:`_unequal_places`."""
         for side in ("left", "right"):
             branches = " ".join(f"WHEN {place} THEN _{side}{place}" for place in self.places)
             value = f"CASE _place {branches} END" if branches else "CAST(NULL AS DOUBLE)"

@@ -31,14 +31,17 @@ _IS_RIGHT = "_is_right"
 
 
 def left_value(name: str) -> Column:
+    """The left row's value in the named column."""
     return F.col(f"{LEFT_ROW}.{quote(name)}")
 
 
 def right_value(name: str) -> Column:
+    """The right row's value in the named column."""
     return F.col(f"{RIGHT_ROW}.{quote(name)}")
 
 
 def is_paired() -> Column:
+    """Whether both rows are present."""
     return F.col(IN_LEFT) & F.col(IN_RIGHT)
 
 

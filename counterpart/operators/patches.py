@@ -28,6 +28,7 @@ def sync_patch(left: DataFrame, right: DataFrame, keys: Sequence[str], rules: Ru
 
 
 def is_valid_fix() -> Column:
+    """Whether the op is exactly one of the two that a feed may use; never null."""
     return F.coalesce(F.col(OP).isin(UPSERT, DELETE), F.lit(False))
 
 

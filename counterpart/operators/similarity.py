@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from counterpart.functions.names import column
 from counterpart.functions.text import word_set
 from counterpart.operators.sides import IS_LEFT, stack, sum_or_zero
-from counterpart.operators.skew import HotKeys, find_hot_keys, look_up
-from counterpart.runtime.workspace import keep_and_measure, materialize
+from counterpart.operators.skew import find_hot_keys, join_in_tiles, look_up, tile_side
+from counterpart.runtime.workspace import keep_and_measure, materialize, materialize_counted, shuffle_partitions
 
 # Sets up to this size meet on pairs of words; larger ones would have too many and meet on single words.
 _SHORT_SET = 16
-_SIDES = ("left", "right")
 
 
 def similar_rows(
@@ -27,70 +26,57 @@ def similar_rows(
 ) -> DataFrame:
     """Every ``left_id`` and ``right_id`` whose words in ``texts`` reach the threshold in Jaccard ``similarity``.
 
-    Rows with the same words are searched as one set and only told apart again in the result.
+    Rows with the same words are searched together and only told apart again in the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     words = F.array_sort(word_set(*map(column, texts)))
-    rows = stack(left, right, [key, *texts]).select(IS_LEFT, column(key).alias("id"), words.alias("words"))
-    rows = rows.withColumn("set_id", F.unhex(F.md5(F.array_join("words", " "))))
-    rows, sizes = keep_and_measure(rows, {"n_rows": F.count("*"), "n_words": sum_or_zero(F.size("words"))})
-    sets = materialize(_rarest_first(rows, sizes["n_words"]))
-    crowds = find_hot_keys(rows, ["set_id"], sizes["n_rows"])
-    return _row_pairs(_similar_sets(sets, threshold), rows, crowds).select("left_id", "right_id", "similarity")
+    rows, n_rows = materialize_counted(
+        stack(left, right, [key, *texts]).select(IS_LEFT, column(key).alias("id"), words.alias("words"))
+    )
+    sets, measured = keep_and_measure(_merge_equal_rows(rows, n_rows), {"n_words": sum_or_zero(F.size("words"))})
 
+    signatures = _signatures(materialize(_rarest_first(sets, measured["n_words"])), Fraction(str(threshold)))
+    lefts, rights = (_side(signatures, side, "set_id") for side in ("left", "right"))
+    candidates = join_in_tiles(lefts, rights, ["signature"], max_repeats=n_rows).drop("signature").distinct()
 
-def _side(table: DataFrame, side: str, *names: str) -> DataFrame:
-    """One side's ``set_id`` and named columns, each with the side in front of its name."""
-    own = table.where(F.col(IS_LEFT) == (side == "left"))
-    return own.select(*[F.col(name).alias(f"{side}_{name}") for name in ("set_id", *names)])
-
-
-def _similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    """``left_set_id``, ``right_set_id`` and ``similarity`` of the sets that reach the threshold."""
-    signatures = _signatures(sets, Fraction(str(threshold)))
-    candidates = (
-        _side(signatures, "left", "signature")
-        .join(_side(signatures, "right", "signature"), F.col("left_signature") == F.col("right_signature"))
-        .select("left_set_id", "right_set_id")
-        .distinct()
-    )
     n_shared = F.size(F.array_intersect("left_words", "right_words"))
-    return (
-        candidates.join(_side(sets, "left", "words"), "left_set_id")
-        .join(_side(sets, "right", "words"), "right_set_id")
+    matches = (
+        candidates.join(_side(sets, "left", "set_id", "words", "ids"), "left_set_id")
+        .join(_side(sets, "right", "set_id", "words", "ids"), "right_set_id")
         .withColumn("similarity", n_shared / (F.size("left_words") + F.size("right_words") - n_shared))
         .where(F.col("similarity") >= threshold)
-        .drop("left_words", "right_words")
     )
+    # The last join has gathered all matches of a right set, so they are spread again before they multiply.
+    spread = matches.repartition(shuffle_partitions(left.sparkSession), "left_set_id", "right_set_id")
+    left_rows = spread.withColumn("left_id", F.explode("left_ids"))
+    return left_rows.select("left_id", F.explode("right_ids").alias("right_id"), "similarity")
 
 
-def _row_pairs(matches: DataFrame, rows: DataFrame, crowds: HotKeys) -> DataFrame:
-    """Turn matching sets into matching rows.
+def _side(table: DataFrame, side: str, *names: str) -> DataFrame:
+    """One side's rows, with the side in front of the given column names."""
+    own = table.where(F.col(IS_LEFT) == (side == "left")).drop(IS_LEFT)
+    return own.withColumnsRenamed({name: f"{side}_{name}" for name in names})
 
-    The rows of a set that very many share are dealt into parts. Each match is then completed once per
-    left and right part, so that no task gets a whole crowd.
+
+def _merge_equal_rows(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Each side's sets of ``words`` with the ``ids`` of their rows; the smallest id is the ``set_id``.
+
+    A set that very many rows share is listed several times, each time with a bounded part of them.
     """
-    if not crowds:
-        return matches.join(_side(rows, "left", "id"), "left_set_id").join(_side(rows, "right", "id"), "right_set_id")
-    spark = rows.sparkSession
-    members = rows.withColumn("part", F.pmod(F.hash("id"), crowds.salts(spark, ["set_id"])))
-    for side in _SIDES:
-        parts = F.sequence(F.lit(0), crowds.salts(spark, [f"{side}_set_id"]) - 1)
-        matches = matches.withColumn(f"{side}_part", F.explode(parts))
-    tiles = materialize(matches)
-    lefts, rights = (
-        tiles.join(_side(members, side, "part", "id"), [f"{side}_set_id", f"{side}_part"]) for side in _SIDES
-    )
-    return lefts.join(rights, tiles.columns)
+    same = [IS_LEFT, "words"]
+    sizes = rows.groupBy(*same).count()
+    sized = look_up(rows, sizes, same, find_hot_keys(rows, same, n_rows), spread_by=["id"])
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / tile_side(rows.sparkSession)))
+    merged = sized.groupBy(*same, part.alias("part"))
+    return merged.agg(F.min("id").alias("set_id"), F.collect_list("id").alias("ids")).drop("part")
 
 
-def _rarest_first(rows: DataFrame, n_words: int) -> DataFrame:
-    """Each side's distinct non-empty sets, with their words ordered by how many sets hold them."""
-    words = rows.select(IS_LEFT, "set_id", F.explode("words").alias("word"))
-    members = words.distinct()
+def _rarest_first(sets: DataFrame, n_words: int) -> DataFrame:
+    """The non-empty sets, with their words ordered by how many sets hold them."""
+    members = sets.select(IS_LEFT, "set_id", F.explode("words").alias("word"))
     frequencies = members.groupBy("word").count()
-    weighed = look_up(members, frequencies, ["word"], find_hot_keys(words, ["word"], n_words), spread_by=["set_id"])
+    weighed = look_up(members, frequencies, ["word"], find_hot_keys(members, ["word"], n_words), spread_by=["set_id"])
     ordered = F.sort_array(F.collect_list(F.struct("count", "word"))).getField("word")
     return weighed.groupBy(IS_LEFT, "set_id").agg(ordered.alias("words"))
 

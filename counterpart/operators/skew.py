@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterpart.functions.names import column, quote, quote_all
-from counterpart.runtime.workspace import shuffle_partitions
+from counterpart.functions.names import aliased, column, quote, quote_all
+from counterpart.operators.sides import count_by
+from counterpart.runtime.workspace import materialize, materialize_counted, shuffle_partitions
 
 # A key with fewer rows than about this is never spread over several tasks.
 HOT_ROWS_SETTING = "spark.counterpart.hotKeyRows"
@@ -17,12 +18,20 @@ MAX_LISTED_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 # Salts land on partitions at random, so it takes several per partition to load them evenly.
 _SALTS_PER_PARTITION = 4
+# The rows of both sides multiply in a tile, so each side gets only a fraction of what makes a key hot.
+_TILE_SIDES_PER_HOT_KEY = 50
 
 
 def hot_rows(spark: SparkSession) -> int:
+    """How many rows of one key a task can always take."""
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
+def tile_side(spark: SparkSession) -> int:
+    """About how many rows of one side a task may combine with as many of the other."""
+    return max(2, hot_rows(spark) // _TILE_SIDES_PER_HOT_KEY)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """Hashes of the keys that are too large for one task, largest first.
@@ -38,15 +47,13 @@ class HotKeys:
         return bool(self.hashes) or not self.complete
 
     def listed(self, keys: Sequence[str]) -> Column:
+        """Whether a row's key is one of those listed."""
         return F.xxhash64(*quote_all(keys)).isin(*self.hashes)
 
     def may_be_hot(self, keys: Sequence[str]) -> Column:
+        """Whether a row's key is listed, or might have been left off an incomplete list."""
         return self.listed(keys) if self.complete else F.lit(True)
 
-    def salts(self, spark: SparkSession, keys: Sequence[str]) -> Column:
-        """Over how many tasks a row's key is to be spread: one, unless it is listed."""
-        return F.when(self.listed(keys), _SALTS_PER_PARTITION * shuffle_partitions(spark)).otherwise(1)
-
     def route(
         self,
         rows: DataFrame,
@@ -99,12 +106,44 @@ def look_up(
     """
     if not hot.hashes:
         return rows.join(table, list(keys), "left")
-    n_salts = hot.salts(rows.sparkSession, keys)
+    n_salts = F.when(hot.listed(keys), _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*quote_all(spread_by)), n_salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], "left").drop("_salt")
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], max_repeats: int) -> DataFrame:
+    """An inner join in which both sides may hold a key very often, though at most ``max_repeats`` times.
+
+    Each side's rows of a frequent key are dealt into parts of bounded size, and every left part meets every
+    right part in a tile of its own. The key's share of the result is thus produced by many tasks.
+    """
+    side = tile_side(left.sparkSession)
+    if max_repeats <= side:
+        return left.join(right, list(keys))
+    left, right = materialize(left), materialize(right)
+    frequent = count_by(left, right, keys).where(F.greatest("left_rows", "right_rows") > side)
+    n_parts = {f"_{name}_parts": F.ceil(F.col(f"{name}_rows") / side) for name in ("left", "right")}
+    tiled, n_tiled = materialize_counted(
+        frequent.where(F.least("left_rows", "right_rows") > 0).select(*quote_all(keys), *aliased(n_parts))
+    )
+    if not n_tiled:
+        return left.join(right, list(keys))
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = look_up(rows, tiled, keys, find_hot_keys(rows, keys), rows.columns).fillna(1, list(n_parts))
+        dealt = sized.withColumn(own, F.pmod(F.xxhash64(*quote_all(rows.columns)), F.col(f"{own}s")))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))).drop(*n_parts)
+
+    tile = ["_left_part", "_right_part"]
+    # Both sides are small beside the result, so Spark must not judge the number of tasks by their size.
+    lefts, rights = (
+        rows.repartition(shuffle_partitions(left.sparkSession), *quote_all(keys), *tile)
+        for rows in (in_tiles(left, *tile), in_tiles(right, *reversed(tile)))
+    )
+    return lefts.join(rights, [*keys, *tile]).drop(*tile)
+
+
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Repeat each row as often as its positive ``count`` column says, sharing large counts among tasks."""
     batch = F.lit(hot_rows(rows.sparkSession))

@@ -55,6 +55,7 @@ class DatasetPair:
 
     @property
     def keys(self) -> list[str]:
+        """The key columns, each once."""
         return list(dict.fromkeys(self.listed_keys))
 
     def positional_rules(self, rules: Rules | None) -> Rules:
@@ -69,6 +70,7 @@ class DatasetPair:
         return F.try_element_at(labels, "column_name")
 
     def skipped_note(self, comparison: Comparison) -> str | None:
+        """Names the columns that went uncompared, so that nobody takes a MATCH to cover them."""
         names = [str(self.header[name]) for name in comparison.skipped_columns]
         return f"skipped for their type: {', '.join(names)}" if names else None
 

@@ -18,6 +18,7 @@ HOUSE_RULES = {
 
 
 def account_pairs(spark: SparkSession, data_dir: str, how: str = "inner") -> DataFrame:
+    """The accounts paired by id; the join type ``full`` keeps those that one side lacks."""
     return pair_by_primary_key(*accounts(spark, data_dir), ACCOUNT_KEY, how)
 
 

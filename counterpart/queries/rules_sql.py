@@ -31,6 +31,7 @@ POSTING_COLUMNS = {
 
 
 def units(value: str, decimals: int = 2) -> str:
+    """A double as a whole number of its last kept decimal; null if it is not finite or beyond 38 digits."""
     return f"TRY_CAST(replace(printf('%.{decimals}f', {value}), '.', '') AS HUGEINT)"
 
 
@@ -61,6 +62,7 @@ def double_text(value: str) -> str:
 
 
 def differs(kind: str, left: str, right: str, decimals: int = 2, tolerated_units: int = 1) -> str:
+    """Whether two cells of this kind differ; never null."""
     if kind == "double":
         apart = f"abs({units(left, decimals)} - {units(right, decimals)}) > {tolerated_units}"
         return f"({left} IS DISTINCT FROM {right} AND coalesce({apart}, true))"
@@ -72,6 +74,7 @@ def differs(kind: str, left: str, right: str, decimals: int = 2, tolerated_units
 
 
 def shown(kind: str, value: str) -> str:
+    """A cell of this kind as reports print it."""
     if kind == "double":
         return double_text(rounded(value))
     return f"{value}::DATE::VARCHAR" if kind == "day" else f"{value}::VARCHAR"
@@ -122,8 +125,10 @@ def cells(ids: str, columns: Mapping[str, str], pairs: str) -> str:
 
 
 def with_occurrence(table: str, keys: str, order: Iterable[str]) -> str:
+    """The table with its rows numbered from 1 within each key."""
     return f"SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {ascending(order)}) AS occurrence FROM {table}"
 
 
 def with_row_index(table: str, order: Iterable[str]) -> str:
+    """The table with all its rows numbered from 0."""
     return f"SELECT row_number() OVER (ORDER BY {ascending(order)}) - 1 AS row_index, * FROM {table}"

@@ -40,10 +40,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_sides(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """The tables ``<name>_left`` and ``<name>_right``."""
     return read_table(spark, data_dir, f"{name}_left"), read_table(spark, data_dir, f"{name}_right")
 
 
 def accounts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both dumps of the accounts. Their key is unique and never null."""
     return read_sides(spark, data_dir, "accounts")
 
 
@@ -54,4 +56,5 @@ def postings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def products(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both catalogues. The right one's columns were renamed, moved and retyped."""
     return read_sides(spark, data_dir, "products")

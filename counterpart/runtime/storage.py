@@ -11,6 +11,7 @@ SUPERSEDED_FOLDER = "_superseded"
 
 
 def join(folder: str, *names: str) -> str:
+    """A path below ``folder``, which may be a URI."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
@@ -30,6 +31,7 @@ def is_storable(relative: str) -> bool:
 
 
 def unique_name(label: str) -> str:
+    """The label with a random suffix."""
     return f"{label}-{uuid.uuid4().hex[:12]}"
 
 
@@ -43,10 +45,11 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
-    def find(self, folder: str, pattern: str) -> Iterator[str]:
+    def find(self, folder: str, pattern: str, skip_empty_files: bool = False) -> Iterator[str]:
         """The paths below ``folder`` that match a glob pattern, in order of name."""
         for status in self._files.globStatus(self._path(join(escape_glob(folder), pattern))) or []:
-            yield status.getPath().toString()
+            if not (skip_empty_files and status.isFile() and status.getLen() == 0):
+                yield status.getPath().toString()
 
     def make_folder(self, path: str) -> None:
         if not self._files.mkdirs(self._path(path)):

@@ -29,6 +29,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which a measured table is broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 

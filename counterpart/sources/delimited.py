@@ -39,7 +39,8 @@ class DelimitedFiles:
     @cached_property
     def _first(self) -> Row | None:
         """The first non-blank ``line`` of the first file that has one, with its ``fields``."""
-        for path in storage.FileSystem(self.spark, self.folder).find(self.folder, f"{DATA_FILE_PREFIX}*"):
+        files = storage.FileSystem(self.spark, self.folder)
+        for path in files.find(self.folder, f"{DATA_FILE_PREFIX}*", skip_empty_files=True):
             filled = self.spark.read.text(storage.escape_glob(path)).toDF("line").where(~is_blank(F.col("line")))
             first = filled.withColumn("fields", self._fields).first()
             if first is not None:

@@ -86,6 +86,7 @@ class UpsertTable:
         return table
 
     def next_version(self) -> int:
+        """The number after that of the last complete version."""
         return max([*self._changes.folders(), *self._snapshots.folders()], default=-1) + 1
 
     def upsert(self, rows: DataFrame, version: int, present: Column) -> None:

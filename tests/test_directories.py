@@ -29,7 +29,8 @@ FILES = {
     "one/cells/part-0": 'id;day;total;due;note\n1;2024-01-05;80.924;2024-02-01;" a;b"\n2;;1;2024-02-01;x\n',
     "two/cells/part-0": "id;day;total;due;note\n2;;1.01;;X\n1;2024-01-05;88.42;2024-02-02 10:00:00;b \n",
     "one/keys/part-0": "1\ta\n\tb\n2\tc\n2\tc\n",
-    "two/keys/part-0": "1\ta\n",
+    "two/keys/part-0": "",
+    "two/keys/part-1": "1\ta\n",
 }
 VERDICTS = [
     ("same", "MATCH", 2, 2, 0, None, None),

@@ -81,6 +81,13 @@ def test_a_salted_lookup_spreads_the_hot_key_and_equals_a_join(spark, as_if_larg
     assert max(Counter(row[0] for row in joined.select(F.spark_partition_id(), "v").collect()).values()) < 1500
 
 
+def test_a_tiled_join_equals_a_join_and_spreads_a_key_that_both_sides_repeat(spark, as_if_large):
+    left, right = (spark.range(60).selectExpr("if(id < 40, 0, id % 50) AS k", f"id AS {name}") for name in "ab")
+    joined = skew.join_in_tiles(left, right, ["k"], max_repeats=60)
+    assert_same_rows(joined, left.join(right, "k"))
+    assert max(Counter(row[0] for row in joined.select(F.spark_partition_id(), "a", "b").collect()).values()) < 500
+
+
 def test_large_repeats_are_shared_among_tasks(spark, as_if_large):
     repeated = skew.repeat_rows(small_table(spark, [("a", 601), (None, 1), ("b", 6)], "s string, n bigint"), "n")
     assert_same_rows(repeated, [("a",)] * 601 + [(None,)] + [("b",)] * 6)
