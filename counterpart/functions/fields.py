@@ -49,7 +49,7 @@ def field_value(field: Column) -> Column:
 
 def field_values(fields: Column) -> Column:
     """The values of a whole array of :func:`split_fields`."""
-    return F.transform(fields, field_value)
+    return F.when(F.array_contains(fields, ""), F.transform(fields, field_value)).otherwise(fields)
 
 
 def _has_quote(line: Column) -> Column:

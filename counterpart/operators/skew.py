@@ -130,18 +130,17 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], max_re
     if not n_tiled:
         return left.join(right, list(keys))
 
+    tile = ["_left_part", "_right_part"]
+
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         sized = look_up(rows, tiled, keys, find_hot_keys(rows, keys), rows.columns).fillna(1, list(n_parts))
-        dealt = sized.withColumn(own, F.pmod(F.xxhash64(*quote_all(rows.columns)), F.col(f"{own}s")))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))).drop(*n_parts)
+        own_part = F.pmod(F.xxhash64(*quote_all(rows.columns)), F.col(f"_{own}_parts"))
+        other_parts = F.sequence(F.lit(0), F.col(f"_{other}_parts") - 1)
+        dealt = sized.withColumn(f"_{own}_part", own_part).withColumn(f"_{other}_part", F.explode(other_parts))
+        # Both sides are small beside the result, so Spark must not judge the number of tasks by their size.
+        return dealt.drop(*n_parts).repartition(shuffle_partitions(rows.sparkSession), *quote_all(keys), *tile)
 
-    tile = ["_left_part", "_right_part"]
-    # Both sides are small beside the result, so Spark must not judge the number of tasks by their size.
-    lefts, rights = (
-        rows.repartition(shuffle_partitions(left.sparkSession), *quote_all(keys), *tile)
-        for rows in (in_tiles(left, *tile), in_tiles(right, *reversed(tile)))
-    )
-    return lefts.join(rights, [*keys, *tile]).drop(*tile)
+    return in_tiles(left, "left", "right").join(in_tiles(right, "right", "left"), [*keys, *tile]).drop(*tile)
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
@@ -149,9 +148,10 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     batch = F.lit(hot_rows(rows.sparkSession))
     kept = [quote(name) for name in rows.columns if name != count]
     copies = F.least(column(count) - F.col("_done"), batch).cast("int")
+    # Without a fixed number of partitions Spark would merge these few rows into one task before they multiply.
     return (
         rows.withColumn("_done", F.explode(F.sequence(F.lit(0), column(count) - 1, batch)))
-        .repartition(*kept, "_done")
+        .repartition(shuffle_partitions(rows.sparkSession), *kept, "_done")
         .select(*kept, F.explode(F.array_repeat(F.lit(True), copies)).alias("_copy"))
         .drop("_copy")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from counterpart.functions.fields import is_blank
 from counterpart.runtime import storage
 from counterpart.runtime.concurrency import run_concurrently
-from counterpart.runtime.workspace import materialize, shuffle_partitions
+from counterpart.runtime.workspace import keep_and_measure, materialize, shuffle_partitions
 from counterpart.sources.delimited import DATA_FILE_PREFIX
 from counterpart.sources.manifest import MANIFEST_FILE
 
@@ -45,17 +45,19 @@ def is_data_file() -> Column:
     return F.col("file_name").startswith(DATA_FILE_PREFIX)
 
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """The first non-blank line of every file that has one.
+def first_lines(lines: DataFrame, expected_within: int = 10) -> DataFrame:
+    """The first non-blank line of every file that has one, computed already.
 
-    Spark sorts the input of an aggregate that holds a text. A pass over the numbers alone therefore first
-    finds how far down any file starts, and only the lines up to there are sorted.
+    Spark sorts the input of an aggregate that holds a text, so only the texts of each file's first few
+    lines are kept for it. Should a file start further down than expected, the search is run again.
     """
-    filled = lines.where(~is_blank(F.col("line")))
+    early_line = F.when(F.col("line_no") <= expected_within, F.col("line"))
     first_number = F.min("line_no").alias("line_no")
-    latest_start = filled.groupBy(*FILE).agg(first_number).agg(F.max("line_no")).first()[0]
-    early = filled.where(F.col("line_no") <= F.lit(latest_start))
-    return early.groupBy(*FILE).agg(first_number, F.min_by("line", "line_no").alias("line"))
+    candidates = lines.where(~is_blank(F.col("line"))).groupBy(*FILE, early_line.alias("line")).agg(first_number)
+    firsts = candidates.groupBy(*FILE).agg(first_number, F.min_by("line", "line_no").alias("line"))
+    firsts, measured = keep_and_measure(firsts, {"latest_start": F.zeroifnull(F.max("line_no"))})
+    latest_start = measured["latest_start"]
+    return firsts if latest_start <= expected_within else first_lines(lines, latest_start)
 
 
 def capture_lines(spark: SparkSession, root1: str, root2: str) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from counterpart.functions.fields import field_values, is_blank, split_fields
+from counterpart.functions.fields import is_blank, split_fields
 from counterpart.functions.text import fold_name
 from counterpart.runtime import storage
 
@@ -70,10 +70,10 @@ def parse_manifest(lines: DataFrame) -> DataFrame:
         .where(~is_blank(F.col("line")))
         .withColumn("place", F.row_number().over(in_file_order))
         .where("place > 1")
-        .select("line_no", field_values(split_fields(F.col("line"), FIELD_SEPARATOR)).alias("fields"))
+        .select("line_no", split_fields(F.col("line"), FIELD_SEPARATOR).alias("fields"))
     )
     keys, dataset, delimiter, flag = (F.get("fields", place) for place in range(4))
-    complete = (F.size("fields") == 4) & F.forall("fields", F.isnotnull)
+    complete = (F.size("fields") == 4) & ~F.array_contains("fields", "")
     return (
         body.where(complete & F.lower(flag).isin("true", "false"))
         .withColumn("earlier", F.lag("line_no").over(in_file_order.partitionBy(dataset)))

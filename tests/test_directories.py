@@ -14,7 +14,7 @@ from counterpart.plans import directories, resumable
 from counterpart.plans.loading import load_side, read_loaded
 from counterpart.runtime.workspace import small_table
 from counterpart.sources import reports
-from counterpart.sources.archive import ARCHIVE_SCHEMA, capture_lines, restore_files
+from counterpart.sources.archive import ARCHIVE_SCHEMA, capture_lines, first_lines, restore_files
 from counterpart.sources.delimited import DelimitedFiles
 from counterpart.sources.manifest import Entry
 from tests.support import assert_same_rows, settings, write_files, written_lines
@@ -155,6 +155,13 @@ def test_an_archive_survives_being_laid_out_and_captured_again(spark, tmp_path):
         assert_same_rows(capture_lines(spark, restored.root1, restored.root2), rows)
 
 
+def test_a_first_line_is_found_after_any_number_of_blank_ones(spark):
+    files = {"prompt": ["a", "b"], "late": [" "] * 40 + ["c", "d"], "blank": ["", "\t"]}
+    rows = [("d", 1, name, *line) for name, lines in files.items() for line in enumerate(lines, start=1)]
+    found = first_lines(small_table(spark, rows, ARCHIVE_SCHEMA))
+    assert_same_rows(found, [("d", 1, "prompt", 1, "a"), ("d", 1, "late", 41, "c")])
+
+
 def test_files_with_impossible_names_are_left_out_of_the_layout(spark, tmp_path):
     rows = [(dataset, 1, "part-0", 1, "x") for dataset in ("fine", "../../escaped", "")]
     rows += [("fine", 1, name, 1, "y") for name in ("log 10:00", ".part-0.crc")]

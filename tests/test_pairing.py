@@ -22,7 +22,7 @@ from counterpart.operators.ordering import index_rows, number_rows, running_sums
 from counterpart.operators.positions import positional_cells, shift_runs
 from counterpart.plans.tables import KeyedVerdict, Verdict
 from counterpart.runtime.workspace import small_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 SCHEMA = "k int, x double, s string"
 
@@ -41,11 +41,8 @@ def test_numbering_in_slices_equals_one_window(spark, any_size):
 
 def test_a_flood_of_identical_rows_is_numbered_by_several_tasks(spark):
     copies = spark.range(0, 80_000, numPartitions=16).select(F.lit(1).alias("k"), F.lit("same").alias("s"))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         indexed = index_rows(copies, ["k"]).select("row_index", F.spark_partition_id()).collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sorted(index for index, _ in indexed) == list(range(80_000))
     assert max(Counter(task for _, task in indexed).values()) <= 20_000
 
@@ -88,10 +85,12 @@ def test_a_tiled_join_equals_a_join_and_spreads_a_key_that_both_sides_repeat(spa
     assert max(Counter(row[0] for row in joined.select(F.spark_partition_id(), "a", "b").collect()).values()) < 500
 
 
-def test_large_repeats_are_shared_among_tasks(spark, as_if_large):
-    repeated = skew.repeat_rows(small_table(spark, [("a", 601), (None, 1), ("b", 6)], "s string, n bigint"), "n")
-    assert_same_rows(repeated, [("a",)] * 601 + [(None,)] + [("b",)] * 6)
-    assert repeated.select(F.spark_partition_id()).distinct().count() > 4
+@pytest.mark.parametrize("merge_small_partitions", [False, True])
+def test_large_repeats_are_shared_among_tasks(spark, as_if_large, merge_small_partitions):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": merge_small_partitions}):
+        repeated = skew.repeat_rows(small_table(spark, [("a", 601), (None, 1), ("b", 6)], "s string, n bigint"), "n")
+        assert_same_rows(repeated, [("a",)] * 601 + [(None,)] + [("b",)] * 6)
+        assert repeated.select(F.spark_partition_id()).distinct().count() > 4
 
 
 def test_pairing_keeps_every_row_exactly_once(spark, any_size):
