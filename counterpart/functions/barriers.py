@@ -5,6 +5,8 @@ constraints for each combination of the aliases above it, which for a condition
 table never finishes. It does neither through a generator.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value evaluated once, even if the body uses it for every element of an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
     """Like ``rows.where(condition)``, for a condition that involves any number of columns."""
     # The condition gets a step of its own because Spark does not prune the fields of structs that a generator reads.

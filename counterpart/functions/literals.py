@@ -7,6 +7,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def nested_literal(value: Sequence, data_type: str) -> Column:
+    """Nested lists and dicts as one constant. ``F.lit`` would call into the JVM several times for each element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def matrix_literal(rows: Sequence[Sequence[float]]) -> Column:
-    """A table of numbers as one constant. ``F.lit`` would call into the JVM several times for each number."""
-    return F.from_json(F.lit(json.dumps(rows)), "array<array<double>>")
+    """A table of numbers as one constant."""
+    return nested_literal(rows, "array<array<double>>")

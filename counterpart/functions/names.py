@@ -22,6 +22,14 @@ def column(name: str) -> Column:
     return F.col(quote(name))
 
 
+def spare_name(table: DataFrame, name: str) -> str:
+    """A name for a helper column that none of the table's columns has, whatever their case."""
+    taken = {existing.lower() for existing in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def aliased(values: Mapping[str, Column]) -> list[Column]:
     """Each value under its name."""
     return [value.alias(name) for name, value in values.items()]

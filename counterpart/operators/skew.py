@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterpart.functions.names import aliased, column, quote, quote_all
+from counterpart.functions.names import aliased, column, quote, quote_all, spare_name
 from counterpart.operators.sides import count_by
 from counterpart.runtime.workspace import materialize, materialize_counted, shuffle_partitions
 
@@ -16,6 +16,7 @@ DEFAULT_HOT_ROWS = 50_000
 
 MAX_LISTED_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_HOT_PARTITION_SHARE = 0.25
 # Salts land on partitions at random, so it takes several per partition to load them evenly.
 _SALTS_PER_PARTITION = 4
 # The rows of both sides multiply in a tile, so each side gets only a fraction of what makes a key hot.
@@ -74,7 +75,7 @@ ANY_KEY_MAY_BE_HOT = HotKeys(complete=False)
 
 
 def find_hot_keys(
-    rows: DataFrame, keys: Sequence[str], n_rows: int | None = None, partition_share: float = 0.25
+    rows: DataFrame, keys: Sequence[str], n_rows: int | None = None, partition_share: float = _HOT_PARTITION_SHARE
 ) -> HotKeys:
     """Find the hot keys from a thin sample. Only the key columns are read.
 
@@ -102,14 +103,32 @@ def look_up(
     """Left join ``rows`` to a ``table`` that has each key at most once.
 
     Rows with a hot key are salted by a hash of the ``spread_by`` columns, which should tell them
-    apart, and the table's row for such a key is repeated once per salt.
+    apart, and the table's row for such a key is repeated once per salt. If there were too many hot keys
+    to list, they are counted into a table instead.
     """
-    if not hot.hashes:
+    if not hot:
         return rows.join(table, list(keys), "left")
-    n_salts = F.when(hot.listed(keys), _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*quote_all(spread_by)), n_salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], "left").drop("_salt")
+    salt = spare_name(rows, "_salt")
+    if hot.complete:
+        rows, table = (side.withColumn(salt, hot.listed(keys)) for side in (rows, table))
+    else:
+        hashes = F.broadcast(_large_key_hashes(rows, keys).toDF(salt))
+        rows, table = (
+            side.join(hashes, F.xxhash64(*quote_all(keys)) == F.col(salt), "left").withColumn(salt, F.isnotnull(salt))
+            for side in (rows, table)
+        )
+    n_salts = F.when(F.col(salt), _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn(salt, F.pmod(F.hash(*quote_all(spread_by)), n_salts))
+    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(repeated, [*keys, salt], "left").drop(salt)
+
+
+def _large_key_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that fill a quarter of an average shuffle partition, so at most four for each partition."""
+    spark = rows.sparkSession
+    least = max(hot_rows(spark), rows.count() / shuffle_partitions(spark) * _HOT_PARTITION_SHARE)
+    counts = rows.groupBy(F.xxhash64(*quote_all(keys)).alias("hash")).count()
+    return materialize(counts.where(F.col("count") >= least).select("hash"))
 
 
 def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], max_repeats: int) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Listing and moving paths on whichever file system Spark is configured for. Nothing here deletes."""
+"""Listing and moving paths on whichever file system Spark is configured for. No given path is ever deleted."""
 
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +46,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The absolute path with its scheme, which names the same place on every machine."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def find(self, folder: str, pattern: str, skip_empty_files: bool = False) -> Iterator[str]:
         """The paths below ``folder`` that match a glob pattern, in order of name."""
         for status in self._files.globStatus(self._path(join(escape_glob(folder), pattern))) or []:
@@ -55,6 +60,18 @@ class FileSystem:
         if not self._files.mkdirs(self._path(path)):
             raise OSError(f"could not create {path}")
 
+    @contextmanager
+    def temporary_folder(self, parent: str, label: str) -> Iterator[str]:
+        """Make a folder with a new random name below ``parent``, and remove that folder on leaving."""
+        folder = join(parent, unique_name(label))
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._files.delete(self._path(folder), True)
+
     def touch(self, path: str) -> None:
         """Create an empty file unless the path exists."""
         self._files.createNewFile(self._path(path))

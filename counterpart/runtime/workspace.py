@@ -2,7 +2,8 @@
 
 import tempfile
 import threading
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from counterpart.functions.names import aliased, quote_all
+from counterpart.functions.names import aliased, column, quote_all
 from counterpart.runtime import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -53,6 +54,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return storage.join(shared_folder(spark), storage.unique_name(label))
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder in the shared one, which is removed on leaving. Nothing may read from it afterwards."""
+    parent = shared_folder(spark)
+    with storage.FileSystem(spark, parent).temporary_folder(parent, label) as folder:
+        yield folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
@@ -86,12 +95,21 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def size_in_bytes(schema: T.StructType) -> Column:
-    """Aggregate: an upper estimate of the memory that these columns take; infinite if one of them is nested."""
-    if not all(isinstance(field.dataType, T.AtomicType) for field in schema):
-        return F.lit(float("inf"))
-    texts = quote_all(field.name for field in schema if isinstance(field.dataType, (T.StringType, T.BinaryType)))
-    fixed_bytes = F.count("*") * (_BYTES_PER_FIELD * len(schema))
-    return sum((F.zeroifnull(F.sum(F.octet_length(name))) for name in texts), fixed_bytes)
+    """Aggregate: an upper estimate of the memory that these columns take; infinite if one of them holds a map."""
+    row_bytes = sum((_value_bytes(column(field.name), field.dataType) for field in schema), F.lit(0.0))
+    return F.zeroifnull(F.sum(row_bytes))
+
+
+def _value_bytes(value: Column, data_type: T.DataType) -> Column:
+    fixed = F.lit(float(_BYTES_PER_FIELD))
+    if isinstance(data_type, (T.StringType, T.BinaryType)):
+        return fixed + F.zeroifnull(F.octet_length(value))
+    if isinstance(data_type, T.StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in data_type), fixed)
+    if isinstance(data_type, T.ArrayType):
+        elements = F.aggregate(value, fixed, lambda total, item: total + _value_bytes(item, data_type.elementType))
+        return F.coalesce(elements, fixed)
+    return fixed if isinstance(data_type, T.AtomicType) else F.lit(float("inf"))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
