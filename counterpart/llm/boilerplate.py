@@ -21,9 +21,14 @@ _TRUSTED_ERRORS = 6
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = 10, text: str = "text", site: str = "source", sketch_bits: int = 10
+    docs: DataFrame,
+    min_sites: int = 10,
+    text: str = "text",
+    site: str = "source",
+    count: str = "n_removed_lines",
+    sketch_bits: int = 10,
 ) -> DataFrame:
-    """Remove every line that stands on at least ``min_sites`` sites, and add the count ``n_removed_lines``.
+    """Remove every line that stands on at least ``min_sites`` sites, and add their number as column ``count``.
 
     Lines end at ``\\n`` and are compared by a 64-bit hash, without their outer white space. Blank lines stay.
     All rows are returned: a null or empty text as it is, a text of nothing but boilerplate as the empty text.
@@ -49,7 +54,7 @@ def remove_boilerplate(
     cleaned = F.when(positions.isNull(), body).otherwise(_without_lines(body, positions))
     n_removed = F.zeroifnull(F.array_size(positions)).cast("long")
     marked = removals.attach(docs, fingerprint(body), found)
-    return marked.withColumns({text: cleaned, "n_removed_lines": n_removed}).drop(found)
+    return marked.withColumns({text: cleaned, count: n_removed}).drop(found)
 
 
 def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int = 10) -> DataFrame:

@@ -1,5 +1,9 @@
 """Joining rows to a table that grows with the corpus, when one key may hold a large share of the rows."""
 
+import math
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -8,6 +12,15 @@ from counterpart.functions.names import spare_name
 from counterpart.operators.skew import find_hot_keys, look_up
 from counterpart.runtime.workspace import broadcast_bytes, keep_and_measure, size_in_bytes
 
+_LEAST_BYTES_PER_TASK = 4 << 20
+
+
+def keep_compact(rows: DataFrame, measures: Mapping[str, Column] | None = None) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint the rows and take their ``n_rows``, ``size`` and other measures. No task reads only a sliver."""
+    sizes = {"n_rows": F.count("*"), "size": size_in_bytes(rows.schema)}
+    kept, measured = keep_and_measure(rows, sizes | dict(measures or {}))
+    return kept.coalesce(max(1, math.ceil(measured["size"] / _LEAST_BYTES_PER_TASK))), measured
+
 
 class Lookup:
     """A table with one row per ``key``, checkpointed and measured once and then joined any number of times.
@@ -17,7 +30,7 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, key: str):
-        self.table, measured = keep_and_measure(table, {"n_rows": F.count("*"), "size": size_in_bytes(table.schema)})
+        self.table, measured = keep_compact(table)
         self.n_rows: int = measured["n_rows"]
         self._key = key
         self._small = measured["size"] <= broadcast_bytes(table.sparkSession)
@@ -30,8 +43,7 @@ class Lookup:
         keyed = rows.withColumn(key_name, key)
         if self._small:
             return keyed.join(F.broadcast(table), key_name, "left").drop(key_name)
-        plain = (T.NumericType, T.StringType, T.BinaryType)
-        spread_by = [field.name for field in keyed.schema if isinstance(field.dataType, plain)]
+        spread_by = [field.name for field in keyed.schema if _is_plain(field.dataType)]
         return look_up(keyed, table, [key_name], find_hot_keys(keyed, [key_name]), spread_by).drop(key_name)
 
     def matching(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
@@ -42,3 +54,9 @@ class Lookup:
         """The rows whose key is not in the table."""
         found = spare_name(rows, "_found")
         return self.attach(rows, key, found).where(F.isnull(found)).drop(found)
+
+
+def _is_plain(data_type: T.DataType) -> bool:
+    if isinstance(data_type, T.ArrayType):
+        return _is_plain(data_type.elementType)
+    return isinstance(data_type, (T.NumericType, T.StringType, T.BinaryType))

@@ -13,11 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterpart.llm import boilerplate, decontamination, warc
+from counterpart.llm import boilerplate, decontamination, near_duplicates, quality, repeated_passages, url_filter, warc
 from counterpart.llm.arrays import flat_lists
 from counterpart.llm.bpe import Tokenizer
-from counterpart.llm.columns import utf8_or_empty
+from counterpart.llm.columns import total_length, utf8_or_empty
+from counterpart.llm.minhash import Similarity
 from counterpart.llm.sharding import Shard, ShardTree, assign_shards
+from counterpart.llm.urls import ALLOW, BLOCK, SiteRule
 from counterpart.llm.vocabulary import vocabulary_path
 from counterpart.queries.tables import read_table
 from counterpart.runtime.workspace import scratch_folder
@@ -26,6 +28,14 @@ SHARD_TREE = ShardTree.uniform(regions=2, racks_per_region=3, shards_per_rack=4)
 NEXT_SHARD = Shard(24, "region-0", "rack-0")
 # What a stored row takes beyond its text.
 ROW_OVERHEAD_BYTES = 8
+CLOSE_COPY = Similarity(shingle_words=3, threshold=0.85)
+SITE_RULES = [
+    SiteRule(ALLOW, "org", "/"),
+    SiteRule(BLOCK, "example.org", "/es/"),
+    SiteRule(BLOCK, "example.org", "/en/1"),
+    SiteRule(ALLOW, "com", "/fr/"),
+    SiteRule(BLOCK, "com", "/de/"),
+]
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 
@@ -42,6 +52,11 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(sized, SHARD_TREE).withColumn("grown_shard", grown_shard)
 
 
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of close copies, linked where 85% of two texts' three-word shingles are shared."""
+    return near_duplicates.find_near_duplicates(read_table(spark, data_dir, "documents"), CLOSE_COPY)
+
+
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as WARC files in the shared folder, and list the records that reading them back gives."""
     folder = scratch_folder(spark, "warc")
@@ -56,6 +71,35 @@ def strip_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "text", "n_removed_lines")
 
 
+def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main statistics, and whether it passes the base rules and is usual for its language and source."""
+    return quality.judge_quality(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page by the site rules, or else by rules mined from the pages labelled poor or toxic."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    labels = read_table(spark, data_dir, "labels").select(F.col("doc_id").alias("page_id"), bad.alias("bad"))
+    mined = url_filter.mine_token_rules(pages.join(labels, "page_id"))
+    return url_filter.filter_urls(pages, mined, SITE_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", F.array_join("token_rule", " ").alias("token_rule")
+    )
+
+
+def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses, and a digest of what it keeps, when all repeated passages of 200 bytes go."""
+    return repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.octet_length(utf8_or_empty("text")).cast("long").alias("n_bytes"),
+        total_length(F.col("removed_spans")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again, reporting the number of tokens and a digest of either result."""
     tokenizer = Tokenizer(spark, vocabulary_path(VOCABULARY_FILE))
