@@ -42,10 +42,16 @@ def _directories(spark: SparkSession, args: argparse.Namespace) -> int:
 def _tables(spark: SparkSession, args: argparse.Namespace) -> int:
     left, right = (spark.read.format(args.format).load(path).drop(*args.ignore) for path in (args.left, args.right))
     rules = _rules(args.rules) | dict.fromkeys(args.exact, EXACT)
-    comparison = args.job(left, right, args.key, rules, args.output)
+    comparison = args.job(left, right, args.key, rules, args.output, by_name=args.by_name)
     print(verdict_text(comparison.verdict))
-    if comparison.skipped_columns:
-        print("skipped for their type:", ", ".join(comparison.skipped_columns))
+    uncompared = {
+        "skipped for their type:": comparison.skipped_columns,
+        "only in the left table:": comparison.only_left,
+        "only in the right table:": comparison.only_right,
+    }
+    for reason, names in uncompared.items():
+        if names:
+            print(reason, ", ".join(names))
     if args.show and comparison.verdict.status != MATCH:
         comparison.findings.show(args.show, truncate=80)
     return _exit_status([comparison.verdict.status])
@@ -100,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("--ignore", nargs="+", default=[], help="columns to leave out")
     tables.add_argument("--exact", nargs="+", default=[], help="columns to compare without any leniency")
     tables.add_argument("--rules", type=json.loads, default={}, help='JSON such as {"rate": {"decimals": 3}}')
+    tables.add_argument("--by-name", action="store_true", help="match columns by name, not by position")
     tables.add_argument("--by-key", const=compare_tables_by_key, help="pair by key, not by position", **switch)
 
     for command in (directories, tables, inspect):

@@ -1,12 +1,14 @@
 """Referring to columns whose names come from the data and may hold dots, spaces or backticks."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from counterpart.functions.text import fold_name
+
 
 def quote(name: str) -> str:
     """The name as an identifier that Spark takes literally."""
@@ -46,6 +48,26 @@ def require_columns(available: Sequence[str], wanted: Iterable[str]) -> None:
         raise ValueError(f"unknown columns {unknown}; the columns are {list(available)}")
 
 
+def matching_names(available: Iterable[str], name: str) -> list[str]:
+    """The available names that equal this one when case is ignored."""
+    return [own for own in available if fold_name(own) == fold_name(name)]
+
+
+def resolve_name(available: Sequence[str], name: str) -> str:
+    """The one available name that equals this one when case is ignored. Raises if there is none, or several."""
+    found = matching_names(available, name)
+    if len(found) != 1:
+        raise ValueError(f"{name!r} must match exactly one of the columns {list(available)}")
+    return found[0]
+
+
+def refuse_taken(keys: Iterable[str], taken: Collection[str]) -> None:
+    """Raise if a key column would stand beside a column of the result that has its name."""
+    clashing = [key for key in keys if key.lower() in taken]
+    if clashing:
+        raise ValueError(f"the key columns {clashing} need other names, since the result has such columns of its own")
+
+
 def other_columns(table: DataFrame, keys: Sequence[str]) -> list[str]:
     """The columns outside ``keys``, in table order. Raises if a key is not a column."""
     names = table.columns

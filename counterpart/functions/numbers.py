@@ -5,6 +5,8 @@ Spark's ``round`` and ``bround`` start from the shortest decimal text of a doubl
 number itself, in plain floating-point arithmetic and without formatting any text.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,27 @@ def round_exact(value: Column, decimals: int = 2) -> Column:
     return F.when(F.abs(value) < 2.0**53 / scale, _whole_units(value, scale) / scale).otherwise(value)
 
 
+def exact_decimal(amount: Column, decimals: int) -> Column:
+    """A usable amount as a decimal of 18 digits, rounded half-even on its exact value to one to six places."""
+    fraction = amount % 1
+    units = _whole_units(fraction, 10.0**decimals).cast("decimal(7, 0)")
+    rounded = (amount - fraction).cast("bigint") + units * F.lit(Decimal(1).scaleb(-decimals))
+    return F.when(is_usable(amount), rounded.cast(f"decimal(18, {decimals})"))
+
+
+def more_than_apart(left: Column, right: Column, limit: Decimal) -> Column:
+    """Whether two decimals are more than ``limit`` apart; null if one is null or the gap is beyond 38 digits.
+
+    Spark drops a digit from the difference of two decimals of full width, so whole and fractional parts are
+    subtracted separately.
+    """
+    high, low = F.when(left > right, left).otherwise(right), F.when(left > right, right).otherwise(left)
+    whole_limit, fraction_limit = F.lit(Decimal(int(limit))), F.lit(limit - int(limit))
+    excess = F.try_subtract(F.try_subtract(F.floor(high), F.floor(low)), whole_limit)
+    fractions = F.pmod(high, F.lit(1)) - F.pmod(low, F.lit(1))
+    return F.when(excess.between(0, 1), excess.cast("decimal(1, 0)") + fractions > fraction_limit).otherwise(excess > 0)
+
+
 def is_finite(value: Column) -> Column:
     """False for the infinities and for NaN, which Spark sorts above every number."""
     return F.abs(value) < float("inf")

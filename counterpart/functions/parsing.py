@@ -57,6 +57,25 @@ def convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
     return parse(value.cast("string"), target)
 
 
+def wider_type(one: T.NumericType, other: T.NumericType) -> T.NumericType:
+    """A type that keeps the digits of both. Where 38 digits cannot, it keeps those after the point."""
+    if one == other:
+        return one
+    if any(isinstance(own, (T.FloatType, T.DoubleType)) for own in (one, other)):
+        return T.DoubleType()
+    if all(isinstance(own, T.IntegralType) for own in (one, other)):
+        return T.LongType()
+    decimals = [own if isinstance(own, T.DecimalType) else T.DecimalType(19, 0) for own in (one, other)]
+    scale = max(own.scale for own in decimals)
+    return T.DecimalType(min(38, max(own.precision - own.scale for own in decimals) + scale), scale)
+
+
+def widen(value: Column, target: T.NumericType) -> Column:
+    """A number in a :func:`wider_type`. One that does not fit even there fails the job rather than turn null."""
+    overflow = F.raise_error(f"a number does not fit {target.simpleString()}; cast both columns to one type")
+    return F.when(F.isnotnull(value), F.coalesce(value.try_cast(target), overflow))
+
+
 def _bits(*names: str) -> int:
     return sum(_BITS[name] for name in (*names, "string"))
 

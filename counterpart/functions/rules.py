@@ -8,13 +8,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from counterpart.functions.numbers import MAX_DECIMALS, round_exact
+from counterpart.functions.numbers import MAX_DECIMALS, more_than_apart, round_exact
 from counterpart.functions.parsing import TEMPORAL_TYPES
 from counterpart.functions.text import fold_case
 
 # The text that exports write for an absent value; it matches a null in any case.
 NULL_TEXT = "null"
+STANDARD_DECIMALS, STANDARD_TOLERANCE = 2, 0.01
 
+_FLOATING_TYPES = (T.DoubleType, T.FloatType)
 _COMPARED_TYPES = (T.DoubleType, T.StringType, T.IntegralType, T.BooleanType, *TEMPORAL_TYPES)
 
 
@@ -23,61 +25,92 @@ class Rule:
     """How one column is compared. The defaults are the standard rules:
 
     * two nulls match and one null differs, except that a null matches the text ``NULL``;
-    * doubles are rounded to ``decimals`` places and differ if then more than ``tolerance`` apart;
+    * doubles are rounded to two places and differ if then more than 0.01 apart;
       NaN and each infinity match only themselves;
     * dates and timestamps are compared by calendar day;
     * strings are compared untrimmed and, unless ``case_sensitive``, ignoring case;
     * integers and booleans are compared exactly;
-    * other types, such as decimals, are skipped.
+    * other types, such as decimals and floats, are skipped.
 
+    With ``decimals`` or ``tolerance`` given, numbers of any type differ if they are more than the tolerance apart.
+    Floats are rounded like doubles first, decimals only if ``decimals`` is given, and integers keep every digit.
     ``exact`` drops all leniency and applies to any type. ``ignore`` leaves the column out.
     """
 
-    decimals: int = 2
-    tolerance: float = 0.01
+    decimals: int | None = None
+    tolerance: float | Decimal | None = None
     case_sensitive: bool = False
     exact: bool = False
     ignore: bool = False
 
     def __post_init__(self) -> None:
-        if not 0 <= self.decimals <= MAX_DECIMALS:
+        if not 0 <= self.places <= MAX_DECIMALS:
             raise ValueError(f"decimals must lie between 0 and {MAX_DECIMALS}, not {self.decimals}")
-        if not 0 <= self.tolerance < float("inf"):
+        if not self._limit.is_finite() or self._limit < 0:
             raise ValueError(f"the tolerance must be finite and not negative, not {self.tolerance}")
+        if self.exact and self.is_numeric:
+            raise ValueError("an exact rule can have neither decimals nor a tolerance")
+
+    @property
+    def is_numeric(self) -> bool:
+        """Whether the rule says how numbers are compared."""
+        return self.decimals is not None or self.tolerance is not None
+
+    @property
+    def places(self) -> int:
+        """To how many places doubles and floats are rounded."""
+        return STANDARD_DECIMALS if self.decimals is None else self.decimals
+
+    @property
+    def _limit(self) -> Decimal:
+        return Decimal(str(STANDARD_TOLERANCE if self.tolerance is None else self.tolerance))
+
+    def fits(self, data_type: T.DataType) -> bool:
+        """Whether everything that the rule asks for can be applied to this type."""
+        needs = [(self.is_numeric, T.NumericType), (self.case_sensitive, T.StringType)]
+        return self.ignore or all(isinstance(data_type, kind) for asked, kind in needs if asked)
 
     def compares(self, data_type: T.DataType) -> bool:
         """Whether cells of this type can differ at all under the rule."""
-        return not self.ignore and (self.exact or isinstance(data_type, _COMPARED_TYPES))
+        return not self.ignore and (self.exact or self.is_numeric or isinstance(data_type, _COMPARED_TYPES))
 
     def differs(self, left: Column, right: Column, data_type: T.DataType) -> Column:
         """Whether the two cells differ; never null. Identical cells are neither rounded nor folded."""
         if not self.compares(data_type):
             return F.lit(False)
         identical = F.equal_null(left, right)
-        if self.exact or isinstance(data_type, (T.IntegralType, T.BooleanType)):
+        if self.exact or (isinstance(data_type, (T.IntegralType, T.BooleanType)) and not self.is_numeric):
             return ~identical
-        if isinstance(data_type, T.DoubleType):
-            apart = self._doubles_apart(left, right)
+        if isinstance(data_type, T.NumericType):
+            apart = F.coalesce(self._numbers_apart(left, right, data_type), F.lit(True))
         elif isinstance(data_type, T.StringType):
             apart = self._strings_apart(left, right)
         else:
             apart = ~F.equal_null(left.cast("date"), right.cast("date"))
         return F.when(identical, False).otherwise(apart)
 
+    def rounded(self, number: Column, data_type: T.NumericType) -> Column:
+        """A number as it is compared: a double for the floating types, and otherwise a decimal."""
+        if isinstance(data_type, _FLOATING_TYPES):
+            return number.cast("double") if self.exact else round_exact(number.cast("double"), self.places)
+        if isinstance(data_type, T.IntegralType):
+            return number.cast("decimal(19, 0)")
+        return number if self.decimals is None else F.bround(number, self.decimals)
+
     def show(self, value: Column, data_type: T.DataType) -> Column:
         """The cell as text, at the precision at which it is compared; null stays null."""
-        if not self.exact and isinstance(data_type, T.DoubleType):
-            value = round_exact(value, self.decimals)
+        if not self.exact and (isinstance(data_type, T.DoubleType) or self.is_numeric):
+            value = self.rounded(value, data_type)
         elif not self.exact and isinstance(data_type, TEMPORAL_TYPES):
             value = value.cast("date")
         return value if isinstance(data_type, T.StringType) else value.cast("string")
 
-    def _doubles_apart(self, left: Column, right: Column) -> Column:
+    def _numbers_apart(self, left: Column, right: Column, data_type: T.NumericType) -> Column:
+        left, right = self.rounded(left, data_type), self.rounded(right, data_type)
+        if not isinstance(data_type, _FLOATING_TYPES):
+            return more_than_apart(left, right, self._limit)
         # Rounded values lie whole units apart, so a limit halfway between two units is safe from float noise.
-        tolerated_units = int(Decimal(str(self.tolerance)).scaleb(self.decimals))
-        limit = (tolerated_units + 0.5) / 10**self.decimals
-        gap = F.abs(round_exact(left, self.decimals) - round_exact(right, self.decimals))
-        return F.coalesce(gap > limit, F.lit(True))
+        return F.abs(left - right) > (int(self._limit.scaleb(self.places)) + 0.5) / 10**self.places
 
     def _strings_apart(self, left: Column, right: Column) -> Column:
         absent = F.lit(NULL_TEXT)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from counterpart.functions.barriers import keep_where
-from counterpart.functions.names import any_of, named_struct, quote, quote_all, require_columns
+from counterpart.functions.names import any_of, named_struct, quote, quote_all, refuse_taken, require_columns
 from counterpart.functions.rules import STANDARD, Rule, Rules
 from counterpart.operators.pairing import (
     IN_LEFT,
@@ -73,9 +73,12 @@ Describe = Callable[[Cell], Mapping[str, Column]]
 
 
 def columns_in(schema: T.StructType, rules: Rules | None = None) -> list[PairedColumn]:
-    """Every column of the schema with its rule, in order. Raises if a rule names no column."""
+    """Every column of the schema with its rule, in order. Raises if a rule names no column or does not fit it."""
     rules = rules or {}
     require_columns(schema.names, rules)
+    for name, rule in rules.items():
+        if not rule.fits(schema[name].dataType):
+            raise ValueError(f"{rule} cannot be applied to {name!r} of type {schema[name].dataType.simpleString()}")
     return [PairedColumn(field.name, field.dataType, rules.get(field.name, STANDARD)) for field in schema]
 
 
@@ -127,6 +130,7 @@ def cell_rows(
         in_use = F.col("_place").isin(*slot.places)
         for name, value in describe(slot.cell).items():
             fields[name].append(F.when(in_use, value))
+    refuse_taken(pair_ids(pairs), ["column_name", *fields])
     column_name = F.get(F.lit([*(column.name for column in columns), WHOLE_ROW]), "_place")
     described = [F.coalesce(*options).alias(name) for name, options in fields.items()]
     return chosen.select(*ids, column_name.alias("column_name"), *described)
@@ -142,6 +146,7 @@ def differing_cells(pairs: DataFrame, rules: Rules | None = None, unpaired_too:
 
 def all_findings(pairs: DataFrame, rules: Rules | None = None) -> DataFrame:
     """Differing cells and unpaired rows in one list, told apart by ``kind``: CELL, ONLY_LEFT or ONLY_RIGHT."""
+    refuse_taken(pair_ids(pairs), ["kind"])
     kind = _one_sided().otherwise("CELL")
     findings = differing_cells(pairs.select(kind.alias("kind"), "*"), rules, unpaired_too=True)
     return findings.withColumn("column_name", F.when(F.col("kind") == "CELL", F.col("column_name")))

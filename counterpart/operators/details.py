@@ -18,12 +18,12 @@ def double_gaps(pairs: DataFrame, rule: Rule = STANDARD) -> DataFrame:
 
     def rounded(cell: Cell) -> dict[str, Column]:
         return {
-            "left_value": round_exact(cell.left, rule.decimals),
-            "right_value": round_exact(cell.right, rule.decimals),
+            "left_value": round_exact(cell.left, rule.places),
+            "right_value": round_exact(cell.right, rule.places),
         }
 
     left, right = F.col("left_value"), F.col("right_value")
-    gap = F.when(is_finite(left) & is_finite(right), round_exact(right - left, rule.decimals))
+    gap = F.when(is_finite(left) & is_finite(right), round_exact(right - left, rule.places))
     return cell_rows(pairs, _columns_of(pairs, rule, T.DoubleType), Cell.differs, rounded).withColumn("gap", gap)
 
 
@@ -138,4 +138,4 @@ def _why_tolerated(cell: Cell) -> Column:
         return F.lit("SKIPPED_TYPE")
     if isinstance(cell.data_type, T.StringType):
         return F.when(F.isnull(cell.left) | F.isnull(cell.right), "NULL_TEXT").otherwise("CASE")
-    return F.lit("ROUNDING" if isinstance(cell.data_type, T.DoubleType) else "TIME_OF_DAY")
+    return F.lit("ROUNDING" if isinstance(cell.data_type, T.NumericType) else "TIME_OF_DAY")

@@ -6,25 +6,27 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from counterpart.functions.names import none_null, quote, quote_all
+from counterpart.functions.names import none_null, quote, quote_all, refuse_taken
 from counterpart.functions.text import fold_case
 from counterpart.operators.ordering import running_sums
 from counterpart.operators.pairing import IN_LEFT, LEFT_ROW, OCCURRENCE, RIGHT_ROW, is_paired, pair_by_key
 from counterpart.operators.sides import IS_LEFT, count_by, count_left, count_right, narrow_to_keys, stack, sum_or_zero
-from counterpart.operators.skew import find_hot_keys, look_up, repeat_rows
+from counterpart.operators.skew import find_hot_keys, join_in_tiles, look_up, repeat_rows
 from counterpart.runtime.workspace import materialize_counted
 
 
-def missing_key_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key that one side lacks: ``missing_from`` (left or right), the key, and ``n_rows`` on the other side.
+def missing_key_counts(left: DataFrame, right: DataFrame, keys: Sequence[str], count: str = "n_rows") -> DataFrame:
+    """Each key that one side lacks: ``missing_from`` (left or right), the key, and its ``count`` on the other side.
 
     Null equals nothing, so a key with a null is missing even if both sides have such rows.
     """
-    counts = count_by(left, right, keys)
-    unmatched = counts.where((F.least("left_rows", "right_rows") == 0) | ~none_null(keys))
-    both_ways = F.stack(F.lit(2), F.lit("right"), "left_rows", F.lit("left"), "right_rows")
-    listed = unmatched.select(both_ways.alias("missing_from", "n_rows"), *quote_all(keys))
-    return listed.where("n_rows > 0").select("missing_from", *quote_all(keys), "n_rows")
+    refuse_taken(keys, ["missing_from", count])
+    per_key = stack(left, right, keys).groupBy(*quote_all(keys))
+    counts = per_key.agg(count_left().alias("_lefts"), count_right().alias("_rights"))
+    unmatched = counts.where((F.least("_lefts", "_rights") == 0) | ~none_null(keys))
+    both_ways = F.stack(F.lit(2), F.lit("right"), "_lefts", F.lit("left"), "_rights")
+    listed = unmatched.select(both_ways.alias("missing_from", count), *quote_all(keys))
+    return listed.where(F.col(count) > 0).select("missing_from", *quote_all(keys), count)
 
 
 def missing_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,7 +34,7 @@ def missing_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
 
     This equals an anti join in each direction, but takes one shuffle of pre-counted keys.
     """
-    return repeat_rows(missing_key_counts(left, right, keys), "n_rows")
+    return repeat_rows(missing_key_counts(left, right, keys, "_copies"), "_copies")
 
 
 def duplicate_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -136,25 +138,27 @@ def near_miss_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Left and right spellings of a text key that differ only in case or outer spaces, with the ``cause``.
 
     One of the two must be a stray, that is, absent from the other table. Spellings that both tables
-    have are never joined with each other, so every joined pair is a row of the result.
+    have are never joined with each other, so every joined pair is a row of the result. A key with very
+    many spellings is joined in tiles.
     """
     spellings = count_by(left, right, [key]).toDF("text", "left_rows", "right_rows").where(F.isnotnull("text"))
-    spellings = spellings.withColumn("folded", fold_case(F.trim("text")))
+    spellings, n_spellings = materialize_counted(spellings.withColumn("folded", fold_case(F.trim("text"))))
     stray = F.least("left_rows", "right_rows") == 0
 
+    def of_side(side: str, lanes: Column) -> DataFrame:
+        own = spellings.where(F.col(f"{side}_rows") > 0)
+        return own.select("folded", lanes.alias("lane"), F.col("text").alias(f"{side}_text"), f"{side}_rows")
+
     # Lane 1 joins left strays with all right spellings, lane 2 the other left spellings with right strays.
-    left_lane = F.when(stray, 1).otherwise(2)
-    right_lanes = F.explode(F.when(stray, F.lit([1, 2])).otherwise(F.lit([1])))
-    lefts = spellings.where("left_rows > 0").select("folded", left_lane.alias("lane"), "text", "left_rows")
-    rights = spellings.where("right_rows > 0").select("folded", right_lanes.alias("lane"), "text", "right_rows")
-    left_text, right_text = F.col("l.text"), F.col("r.text")
+    lefts = of_side("left", F.when(stray, 1).otherwise(2))
+    rights = of_side("right", F.explode(F.when(stray, F.lit([1, 2])).otherwise(F.lit([1]))))
+    left_text, right_text = F.col("left_text"), F.col("right_text")
     cause = (
         F.when(fold_case(left_text) == fold_case(right_text), "CASE")
         .when(F.trim(left_text) == F.trim(right_text), "SPACES")
         .otherwise("BOTH")
     )
-    joined = lefts.alias("l").join(rights.alias("r"), ["folded", "lane"])
-    return joined.select(
+    return join_in_tiles(lefts, rights, ["folded", "lane"], max_repeats=n_spellings).select(
         left_text.alias(f"left_{key}"),
         right_text.alias(f"right_{key}"),
         cause.alias("cause"),

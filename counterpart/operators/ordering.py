@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from counterpart.functions.names import all_of, column, other_columns, quote, quote_all
-from counterpart.operators.skew import ANY_KEY_MAY_BE_HOT, HotKeys
+from counterpart.functions.names import all_of, column, other_columns, quote, quote_all, spare_name
+from counterpart.operators.skew import ANY_KEY_MAY_BE_HOT, HotKeys, find_hot_keys
 from counterpart.runtime.workspace import broadcast_if_small, materialize
 
 ROW_INDEX = "row_index"
@@ -21,7 +21,7 @@ ROW_INDEX = "row_index"
 _SLICE = "_slice"
 
 
-def total_order(rows: DataFrame, names: Sequence[str]) -> list[Column | str]:
+def total_order(rows: DataFrame, names: Sequence[str]) -> list[Column]:
     """Sort keys for the named columns under which only indistinguishable rows tie.
 
     The order is ascending with nulls first and NaN last. Spark sorts 0.0 and -0.0 as equal although
@@ -31,7 +31,7 @@ def total_order(rows: DataFrame, names: Sequence[str]) -> list[Column | str]:
     fields = [rows.schema[name] for name in names]
     doubles = _paths(fields, lambda data_type: isinstance(data_type, T.DoubleType))
     signs = ", ".join(f"IF({path} = 0, CAST({path} AS STRING), '')" for path in doubles)
-    return [*_paths(fields, _has_order), F.expr(f"concat({signs})")]
+    return [*map(F.col, _paths(fields, _has_order)), F.expr(f"concat({signs})")]
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, first: int = 1) -> DataFrame:
@@ -41,24 +41,21 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], nam
     that even a flood of identical rows is cut into several slices.
     """
     sort_keys = total_order(rows, [*group, *order])
-    slices = materialize(
-        rows.withColumn(_SLICE, F.spark_partition_id())
-        .repartitionByRange(*sort_keys, _SLICE)
-        .sortWithinPartitions(*sort_keys)
-        .withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
-    extents = slices.groupBy(_SLICE, *quote_all(group)).agg(
-        F.count("*").alias("_rows"), F.max(quote(name)).alias("_last_id")
-    )
-    last_number = F.sum("_rows").over(_so_far(group, [_SLICE])) + (first - 1)
-    offsets = extents.select(_SLICE, *quote_all(group), (last_number - F.col("_last_id")).alias("_offset"))
-    return _with_carries(slices, offsets, group).withColumn(name, column(name) + F.col("_offset")).drop("_offset")
+    return _number_in_ranges(rows, group, sort_keys, [*sort_keys, F.col(_SLICE)], name, first)
 
 
-def index_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows with ``row_index`` in front: their position from 0 by key, then by the other columns."""
-    indexed = number_rows(rows, [], [*keys, *other_columns(rows, keys)], "_index", first=0)
-    return indexed.select(F.col("_index").alias(ROW_INDEX), *quote_all(rows.columns))
+def index_rows(rows: DataFrame, keys: Sequence[str], name: str = ROW_INDEX, n_rows: int | None = None) -> DataFrame:
+    """The rows with their position in front, from 0 by key and then by the other columns.
+
+    Spark collects a sample of whatever the ranges are cut by. They are therefore cut by the key, and by the other
+    columns only within a hot key. A table that is known to have few ``n_rows`` is not searched for those.
+    """
+    sort_keys = total_order(rows, [*keys, *other_columns(rows, keys)])
+    hot = find_hot_keys(rows, keys, n_rows)
+    within_hot = [F.when(hot.may_be_hot(keys), F.struct(*sort_keys, _SLICE))] if hot else []
+    index = spare_name(rows, "_index")
+    indexed = _number_in_ranges(rows, [], sort_keys, [*map(column, keys), *within_hot], index, first=0)
+    return indexed.select(F.col(index).alias(name), *quote_all(rows.columns))
 
 
 def running_sums(
@@ -96,6 +93,24 @@ def running_sums(
     return hot.route(rows.withColumns(dict(sums)), group, in_one_window, in_slices)
 
 
+def _number_in_ranges(
+    rows: DataFrame, group: Sequence[str], sort_keys: list[Column], range_keys: list[Column], name: str, first: int
+) -> DataFrame:
+    """Number by ``sort_keys`` in slices cut by ``range_keys``, whose order must not contradict theirs."""
+    slices = materialize(
+        rows.withColumn(_SLICE, F.spark_partition_id())
+        .repartitionByRange(*range_keys)
+        .sortWithinPartitions(*sort_keys)
+        .withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    )
+    extents = slices.groupBy(_SLICE, *quote_all(group)).agg(
+        F.count("*").alias("_rows"), F.max(quote(name)).alias("_last_id")
+    )
+    last_number = F.sum("_rows").over(_so_far(group, [_SLICE])) + (first - 1)
+    offsets = extents.select(_SLICE, *quote_all(group), (last_number - F.col("_last_id")).alias("_offset"))
+    return _with_carries(slices, offsets, group).withColumn(name, column(name) + F.col("_offset")).drop("_offset")
+
+
 def _paths(fields: Iterable[T.StructField], wanted: Callable[[T.DataType], bool]) -> Iterator[str]:
     """The quoted names of the fields whose type is ``wanted``, looking inside the other structs."""
     for field in fields:

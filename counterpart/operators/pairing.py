@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from counterpart.functions.names import column, named_struct, none_null, other_columns, quote, quote_all
-from counterpart.operators.ordering import ROW_INDEX, number_rows, total_order
+from counterpart.functions.names import column, named_struct, none_null, other_columns, quote, quote_all, refuse_taken
+from counterpart.operators.ordering import ROW_INDEX, index_rows, number_rows, total_order
 from counterpart.operators.sides import IS_LEFT, on_left, on_right, rows_per_side, stack
 from counterpart.operators.skew import find_hot_keys
 from counterpart.runtime.concurrency import run_concurrently
@@ -24,6 +24,7 @@ IN_LEFT, IN_RIGHT = "in_left", "in_right"
 OCCURRENCE = "occurrence"
 
 _SIDE_COLUMNS = (IN_LEFT, IN_RIGHT, LEFT_ROW, RIGHT_ROW)
+PAIR_COLUMNS = (*_SIDE_COLUMNS, OCCURRENCE, ROW_INDEX)
 # A row's values as one struct, which shuffles and windows move as a whole however many columns there are.
 _ROW = "_row"
 # False sorts first, so this flag puts a left row before its partner.
@@ -70,12 +71,15 @@ def pair_by_primary_key(
 
 
 def pair_with_trusted(
-    trusted: DataFrame, batch: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()
+    trusted: DataFrame | Callable[[DataFrame], DataFrame],
+    batch: DataFrame,
+    keys: Sequence[str],
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Every row of a ``batch`` (right) with the row of its primary key in a far larger table (left), if there is one.
 
-    The batch's key range is pushed down to the large table's scan, which skips most of a table that is
-    stored in key order. Unless the batch's keys are too many to broadcast, only their rows are shuffled.
+    Instead of that table, a function may be given that selects the part of it which a batch needs. The batch's
+    key range is pushed down to the scan. Unless its keys are too many to broadcast, only their rows are shuffled.
     """
     key_schema = batch.select(*quote_all(keys)).schema
     first_key = column(keys[0])
@@ -83,6 +87,8 @@ def pair_with_trusted(
     if isinstance(key_schema[0].dataType, (T.IntegralType, T.StringType)):
         measures |= {"lowest": F.min(first_key), "highest": F.max(first_key)}
     batch, measured = keep_and_measure(batch, measures)
+    if callable(trusted):
+        trusted = trusted(batch)
     if "lowest" in measured:
         trusted = trusted.where(first_key.between(measured["lowest"], measured["highest"]))
     if measured["key_bytes"] <= broadcast_bytes(batch.sparkSession):
@@ -131,16 +137,16 @@ def pair_by_key(
     return find_hot_keys(rows, keys, n_rows).route(rows, keys, in_one_task, in_slices)
 
 
-def pair_by_position(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def pair_by_position(left: DataFrame, right: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> DataFrame:
     """Sort each table by key, then by its other columns, and pair the rows of equal ``row_index``.
 
     The keys need not agree: a pair is named by its left key, and the key columns are among the values
-    to compare. Rows beyond the end of the shorter table are left out.
+    to compare. Rows beyond the end of the shorter table are left out. ``n_rows`` is the longer one's, if known.
     """
-    order = [*keys, *_value_columns(left, keys)]
+    refuse_taken(keys, PAIR_COLUMNS)
 
     def numbered(side: DataFrame) -> DataFrame:
-        return number_rows(side, [], order, "_index", first=0)
+        return index_rows(side, keys, "_index", n_rows)
 
     pairs = pair_by_primary_key(*run_concurrently(left.sparkSession, numbered, [left, right]), ["_index"])
     return pairs.select(F.col("_index").alias(ROW_INDEX), *[left_value(key).alias(key) for key in keys], *_SIDE_COLUMNS)
@@ -166,9 +172,7 @@ def pair_unrepeated(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
 
 def _value_columns(table: DataFrame, keys: Sequence[str]) -> list[str]:
     """The columns outside the key. Those may have any name, but a key stands beside the pairs' own columns."""
-    taken = [key for key in keys if key.lower() in (*_SIDE_COLUMNS, OCCURRENCE, ROW_INDEX)]
-    if taken:
-        raise ValueError(f"the key columns {taken} need other names, since pairs have such columns of their own")
+    refuse_taken(keys, PAIR_COLUMNS)
     return other_columns(table, keys)
 
 

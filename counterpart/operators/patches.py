@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from counterpart.functions.barriers import keep_where
 from counterpart.functions.names import other_columns, quote_all
 from counterpart.functions.rules import Rules
-from counterpart.operators.cells import differing_cells
-from counterpart.operators.pairing import IN_LEFT, IN_RIGHT, LEFT_ROW, pair_by_primary_key
+from counterpart.operators.cells import any_differs
+from counterpart.operators.pairing import IN_LEFT, IN_RIGHT, LEFT_ROW, is_paired, pair_by_primary_key
 
 OP = "op"
 DELETE, UPSERT = "delete", "upsert"
@@ -23,8 +24,8 @@ def sync_patch(left: DataFrame, right: DataFrame, keys: Sequence[str], rules: Ru
     """The inserts, updates and deletes that bring ``right`` in line with ``left``; tolerated differences stay."""
     pairs = pair_by_primary_key(left, right, keys, "full")
     op = F.when(~F.col(IN_RIGHT), "insert").when(~F.col(IN_LEFT), DELETE).otherwise("update")
-    findings = differing_cells(pairs.withColumns({OP: op, "_row": F.col(LEFT_ROW)}), rules, unpaired_too=True)
-    return findings.dropDuplicates(list(keys)).select(OP, *quote_all(keys), "_row.*")
+    changed = keep_where(pairs, ~is_paired() | any_differs(pairs, rules))
+    return changed.select(op.alias(OP), *quote_all(keys), f"{LEFT_ROW}.*")
 
 
 def is_valid_fix() -> Column:

@@ -17,7 +17,7 @@ def positional_cells(left: DataFrame, right: DataFrame, keys: Sequence[str], rul
     left_rows, right_rows = stack(left, right, []).agg(*rows_per_side()).first()
     if left_rows != right_rows:
         left, right = left.limit(0), right.limit(0)
-    return differing_cells(pair_by_position(left, right, keys), rules)
+    return differing_cells(pair_by_position(left, right, keys, left_rows), rules)
 
 
 def shift_runs(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -11,7 +11,7 @@ from counterpart.functions.names import column, quote_all
 from counterpart.functions.rules import STANDARD
 from counterpart.operators.cells import column_entry
 from counterpart.operators.sides import IS_LEFT, count_by, rows_per_side, stack, sum_or_zero
-from counterpart.runtime.workspace import small_table
+from counterpart.runtime.workspace import keep_and_measure, small_table
 
 _SIDES = ("left", "right")
 
@@ -40,10 +40,10 @@ def value_frequencies(left: DataFrame, right: DataFrame, names: Sequence[str]) -
     """How often each value of the named columns occurs on each side, as a count and as a share of the table."""
     schema = left.schema
     rows = stack(left, right, names)
-    totals = rows.agg(*rows_per_side()).first()
     values = F.array(*[column_entry(name, value=STANDARD.show(column(name), schema[name].dataType)) for name in names])
     counts = rows.select(IS_LEFT, F.inline(values)).groupBy("column_name", "value").agg(*rows_per_side())
-    shares = {f"{side}_share": F.try_divide(f"{side}_rows", F.lit(totals[f"{side}_rows"])) for side in _SIDES}
+    counts, cells = keep_and_measure(counts, {side: sum_or_zero(f"{side}_rows") for side in _SIDES})
+    shares = {f"{side}_share": F.try_divide(f"{side}_rows", F.lit(cells[side] // len(names))) for side in _SIDES}
     one_sided = F.when(F.col("right_rows") == 0, "ONLY_LEFT").when(F.col("left_rows") == 0, "ONLY_RIGHT")
     return counts.withColumns({**shares, "presence": one_sided.otherwise("BOTH")})
 

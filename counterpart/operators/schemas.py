@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from counterpart.functions.names import column, none_null, other_columns, quote_all
-from counterpart.functions.parsing import convert
-from counterpart.functions.rules import STANDARD
+from counterpart.functions.names import column, matching_names, none_null, other_columns, quote_all, resolve_name
+from counterpart.functions.parsing import convert, widen, wider_type
+from counterpart.functions.rules import STANDARD, Rules
 from counterpart.functions.text import fold_case
 from counterpart.operators.cells import column_entry
 from counterpart.runtime.workspace import small_table
@@ -30,6 +30,31 @@ def conform_by_position(table: DataFrame, schema: T.StructType) -> DataFrame:
     return table.select(*[value.alias(name) for value, name in zip(values, schema.names)])
 
 
+def widen_numbers(left: DataFrame, right: DataFrame, rules: Rules | None = None) -> tuple[DataFrame, DataFrame]:
+    """Give numeric columns at the same position one type wherever converting the right one could hide a difference.
+
+    That concerns left decimals and floats, and columns with a numeric or exact rule.
+    """
+    wider = {}
+    for place, (own, other) in enumerate(zip(left.schema, right.schema)):
+        rule, types = (rules or {}).get(own.name, STANDARD), (own.dataType, other.dataType)
+        at_risk = rule.exact or rule.is_numeric or isinstance(own.dataType, (T.DecimalType, T.FloatType))
+        if at_risk and own.dataType != other.dataType and all(isinstance(kind, T.NumericType) for kind in types):
+            wider[place] = wider_type(*types)
+
+    def widened(table: DataFrame) -> DataFrame:
+        names = table.columns
+        return table.withColumns({names[place]: widen(column(names[place]), kind) for place, kind in wider.items()})
+
+    return (widened(left), widened(right)) if wider else (left, right)
+
+
+def shared_names(left: DataFrame, right: DataFrame) -> dict[str, str]:
+    """For each left column that the right table has too, ignoring case, its name there. Raises if that is unclear."""
+    lefts, rights = left.columns, right.columns
+    return {resolve_name(lefts, name): resolve_name(rights, name) for name in lefts if matching_names(rights, name)}
+
+
 @dataclass(frozen=True)
 class NameAlignment:
     """Two tables reduced to the columns they share, in the left one's order and types."""
@@ -42,22 +67,26 @@ class NameAlignment:
     unconverted: DataFrame
 
 
-def conform_by_name(left: DataFrame, right: DataFrame) -> NameAlignment:
-    """Match columns by name and convert the right values to the left types; what does not fit becomes null."""
-    sources = right.schema
-    shared = [field for field in left.schema if field.name in sources.names]
+def conform_by_name(left: DataFrame, right: DataFrame, rules: Rules | None = None) -> NameAlignment:
+    """Match columns by name, ignoring case, and convert the right values to the left types.
+
+    What does not fit becomes null, except that :func:`widen_numbers` comes first.
+    """
+    shared = shared_names(left, right)
     if not shared:
         raise ValueError("the tables have no column name in common")
-    converted = {field.name: _converted(sources[field.name], field) for field in shared}
+    own, other = widen_numbers(left.select(*quote_all(shared)), right.select(*quote_all(shared.values())), rules)
+    other = other.toDF(*shared)
+    converted = {target.name: _converted(source, target) for source, target in zip(other.schema, own.schema)}
     losses = [
         column_entry(name, n_unconverted=F.count(column(name)) - F.count(value)) for name, value in converted.items()
     ]
     return NameAlignment(
-        left=left.select(*quote_all(converted)),
-        right=right.select(*[value.alias(name) for name, value in converted.items()]),
-        only_left=[name for name in left.columns if name not in converted],
-        only_right=[name for name in sources.names if name not in converted],
-        unconverted=right.agg(F.array(*losses).alias("losses")).select(F.inline("losses")),
+        left=own,
+        right=other.select(*[value.alias(name) for name, value in converted.items()]),
+        only_left=[name for name in left.columns if name not in shared],
+        only_right=[name for name in right.columns if name not in shared.values()],
+        unconverted=other.agg(F.array(*losses).alias("losses")).select(F.inline("losses")),
     )
 
 
@@ -72,13 +101,20 @@ def map_columns(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     lefts, rights = _printed_once(left, keys, left_names, "lefts"), _printed_once(right, keys, right_names, "rights")
     pairs = lefts.join(rights, list(keys))
 
-    # The left text is appended to the right ones, where it always agrees and so counts the filled pairs.
+    # Each pair's values are grouped by text, so only columns that agree are ever combined. One more right place
+    # stands for the left column itself, which always agrees and so counts the filled pairs.
+    place, n_left = F.col("_place"), len(left_names)
     itself = F.col("right_place") == len(right_names)
     agreements = (
-        pairs.select(F.posexplode("lefts").alias("left_place", "text"), "rights")
-        .withColumn("others", F.array_append("rights", F.col("text")))
-        .select("left_place", "text", F.posexplode("others").alias("right_place", "other"))
-        .where(F.col("text") == F.col("other"))
+        pairs.select(*quote_all(keys), F.posexplode(F.concat("lefts", "rights")).alias("_place", "_text"))
+        .where(F.isnotnull("_text"))
+        .groupBy(*quote_all(keys), "_text")
+        .agg(
+            F.collect_list(F.when(place < n_left, place)).alias("_lefts"),
+            F.array_append(F.collect_list(F.when(place >= n_left, place - n_left)), len(right_names)).alias("_rights"),
+        )
+        .select(F.explode("_lefts").alias("left_place"), "_rights")
+        .select("left_place", F.explode("_rights").alias("right_place"))
         .groupBy("left_place", "right_place")
         .count()
     )

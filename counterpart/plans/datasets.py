@@ -1,6 +1,7 @@
 """Comparing the two sides of one delimited dataset: ``<root1>/<dataset>/part-*`` and ``<root2>/<dataset>/part-*``."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from counterpart.plans.tables import (
     COUNT_MISMATCH,
     ERROR,
     MISMATCH,
+    NOT_COMPARED,
     Comparison,
     KeyedVerdict,
     Side,
@@ -23,9 +25,9 @@ from counterpart.plans.tables import (
 )
 from counterpart.runtime import storage
 from counterpart.runtime.concurrency import run_concurrently
-from counterpart.runtime.workspace import keep_and_measure
+from counterpart.runtime.workspace import keep_and_measure, temporary_folder
 from counterpart.sources import reports
-from counterpart.sources.delimited import DelimitedFiles, infer_schema
+from counterpart.sources.delimited import DelimitedFiles, infer_schema, positional_names
 from counterpart.sources.manifest import OK, Entry
 
 
@@ -59,10 +61,10 @@ class DatasetPair:
         return list(dict.fromkeys(self.listed_keys))
 
     def positional_rules(self, rules: Rules | None) -> Rules:
-        """Rules given by header name, for the positional columns."""
+        """Rules given by header name, for the positional columns that were loaded."""
         rules = rules or {}
         require_columns(list(self.header.values()), rules)
-        return {column: rules[name] for column, name in self.header.items() if name in rules}
+        return {column: rules[self.header[column]] for column in self.left.rows.columns if self.header[column] in rules}
 
     def column_label(self) -> Column:
         """The header's name for the positional ``column_name`` of a finding."""
@@ -75,36 +77,54 @@ class DatasetPair:
         return f"skipped for their type: {', '.join(names)}" if names else None
 
 
-def load_pair(spark: SparkSession, root1: str, root2: str, entry: Entry) -> DatasetPair:
-    """Check an entry against the files and parse both sides once, for the several passes of a comparison."""
+def open_sides(spark: SparkSession, root1: str, root2: str, entry: Entry) -> list[DelimitedFiles]:
+    """The files of both sides. Raises :class:`InvalidEntry` unless the entry fits them."""
     if not storage.stays_inside(entry.dataset):
         raise InvalidEntry("NAME_LEAVES_ROOT")
-    files1, files2 = (
-        DelimitedFiles(spark, storage.join(root, entry.dataset), entry.delimiter, entry.has_header)
-        for root in (root1, root2)
-    )
-    finding = entry.check(files1.names, files2.names)
+    folders = [storage.join(root, entry.dataset) for root in (root1, root2)]
+    sides = [DelimitedFiles(spark, folder, entry.delimiter, entry.has_header) for folder in folders]
+    finding = entry.check(*run_concurrently(spark, lambda files: files.names, sides))
     if finding != OK:
         raise InvalidEntry(finding)
-    records1, records2 = files1.records(), files2.records()
-    schema = infer_schema(records1)
-    keys = [schema.names[position] for position in entry.key_positions(files1.names)]
+    return sides
+
 
-    def parsed(records: DataFrame) -> Side:
-        rows, measured = keep_and_measure(conform_by_position(records, schema), Side.measures(keys))
-        return Side(rows, **measured)
+@contextmanager
+def load_pair(sides: Sequence[DelimitedFiles], entry: Entry, keys_only: bool = False) -> Iterator[DatasetPair]:
+    """Parse both sides once into Parquet, for the several passes of a comparison, and release them afterwards."""
+    spark, names = sides[0].spark, sides[0].names
+    header = dict(zip(positional_names(len(names)), names))
+    keys = [list(header)[position] for position in entry.key_positions(names)]
+    wanted = [name for name in header if name in keys or not keys_only]
+    records = list(run_concurrently(spark, lambda files: files.records().select(*wanted), sides))
+    schema = infer_schema(records[0])
+    with temporary_folder(spark, "parsed") as folder:
 
-    left, right = run_concurrently(spark, parsed, [records1, records2])
-    return DatasetPair(left, right, dict(zip(schema.names, files1.names)), keys)
+        def parsed(side: int) -> Side:
+            typed = conform_by_position(records[side], schema)
+            rows, measured = keep_and_measure(typed, Side.measures(keys), storage.join(folder, f"side{side + 1}"))
+            return Side(rows, **measured)
 
+        yield DatasetPair(*run_concurrently(spark, parsed, range(2)), header, keys)
 
-def compare_dataset(spark: SparkSession, root1: str, root2: str, entry: Entry, rules: Rules | None = None) -> Outcome:
-    """Compare by position if the record counts agree, else look for missing keys. No report is written yet."""
+
+def compare_dataset(
+    spark: SparkSession, root1: str, root2: str, entry: Entry, rules: Rules | None = None, only: str | None = None
+) -> Outcome:
+    """Compare by position if the record counts agree, else look for missing keys. No report is written yet.
+
+    With unequal counts only the key columns are parsed. ``only`` is MISMATCH or COUNT_MISMATCH; a dataset whose
+    counts rule that status out is then left as NOT_COMPARED.
+    """
     try:
-        pair = load_pair(spark, root1, root2, entry)
+        sides = open_sides(spark, root1, root2, entry)
     except InvalidEntry as problem:
         return Outcome(Verdict(ERROR), note=str(problem))
-    comparison = compare_sides(pair.left, pair.right, pair.keys, pair.positional_rules(rules))
+    count1, count2 = run_concurrently(spark, DelimitedFiles.count_records, sides)
+    if only not in (None, MISMATCH if count1 == count2 else COUNT_MISMATCH):
+        return Outcome(Verdict(NOT_COMPARED, count1, count2))
+    with load_pair(sides, entry, keys_only=count1 != count2) as pair:
+        comparison = compare_sides(pair.left, pair.right, pair.keys, pair.positional_rules(rules))
     return Outcome(comparison.verdict, _text_reports(entry.dataset, pair, comparison), pair.skipped_note(comparison))
 
 
@@ -113,15 +133,21 @@ def compare_dataset_by_key(
 ) -> Outcome:
     """Pair the records by key whatever their counts. The one report, a table of findings, is not written yet."""
     try:
-        pair = load_pair(spark, root1, root2, entry)
+        sides = open_sides(spark, root1, root2, entry)
     except InvalidEntry as problem:
         return Outcome(KeyedVerdict(ERROR), note=str(problem))
+    with load_pair(sides, entry) as pair:
+        return compare_pair_by_key(entry.dataset, pair, rules)
+
+
+def compare_pair_by_key(dataset: str, pair: DatasetPair, rules: Rules | None = None) -> Outcome:
+    """:func:`compare_dataset_by_key` for sides that are loaded already."""
     comparison = compare_sides_by_key(pair.left, pair.right, pair.keys, pair.positional_rules(rules))
     key = reports.key_text(pair.left.rows.schema, pair.listed_keys)
     findings = comparison.findings.select(
         "kind", key.alias("key"), OCCURRENCE, pair.column_label().alias("column_name"), "left_value", "right_value"
     )
-    return Outcome(comparison.verdict, {entry.dataset: findings}, pair.skipped_note(comparison))
+    return Outcome(comparison.verdict, {dataset: findings}, pair.skipped_note(comparison))
 
 
 def _text_reports(dataset: str, pair: DatasetPair, comparison: Comparison) -> dict[str, DataFrame]:

@@ -5,6 +5,7 @@ compared side by side and independently: one that fails gets the status ERROR an
 """
 
 import logging
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
@@ -34,6 +35,12 @@ def write_reports(outcome: Outcome, output: str) -> None:
         reports.write_report(report, storage.join(output, name))
 
 
+def write_findings(outcome: Outcome, output: str) -> None:
+    """Write the findings of a comparison by key below ``output`` as Parquet."""
+    for name, findings in outcome.reports.items():
+        findings.write.parquet(storage.join(output, name), mode="errorifexists")
+
+
 def compare_directories(
     spark: SparkSession,
     root1: str,
@@ -44,6 +51,7 @@ def compare_directories(
     rules: DatasetRules | None = None,
     parallelism: int = DEFAULT_PARALLELISM,
     preview_rows: int = PREVIEW_ROWS,
+    only: str | None = None,
 ) -> DataFrame:
     """Compare every dataset of ``<manifest_folder>/properties`` and return one verdict per dataset.
 
@@ -51,11 +59,12 @@ def compare_directories(
     to ``<output>/<dataset>``. Where they do not, the keys that a side lacks go to
     ``<output>/<dataset>_notFoundRecordsInFile1`` and ``...2``. A dataset that has a report already is
     refused. Each verdict is printed with the start of its reports, unless ``preview_rows`` is 0.
+    To get one kind of report and spare the work for the other, set ``only`` to MISMATCH or COUNT_MISMATCH.
     """
 
     def job(entry: Entry) -> Outcome:
-        _refuse_existing(spark, output, reports.report_names(entry.dataset))
-        outcome = compare_dataset(spark, root1, root2, entry, (rules or {}).get(entry.dataset))
+        refuse_existing(spark, output, reports.report_names(entry.dataset))
+        outcome = compare_dataset(spark, root1, root2, entry, (rules or {}).get(entry.dataset), only)
         write_reports(outcome, output)
         return outcome
 
@@ -82,10 +91,9 @@ def compare_directories_by_key(
     """
 
     def job(entry: Entry) -> Outcome:
-        _refuse_existing(spark, output, [entry.dataset])
+        refuse_existing(spark, output, [entry.dataset])
         outcome = compare_dataset_by_key(spark, root1, root2, entry, (rules or {}).get(entry.dataset))
-        for name, findings in outcome.reports.items():
-            findings.write.parquet(storage.join(output, name), mode="errorifexists")
+        write_findings(outcome, output)
         return outcome
 
     entries = read_manifest_file(spark, manifest_folder)
@@ -111,11 +119,15 @@ def run_entries(
             summary = str(failure).strip().partition("\n")[0]
             return Outcome(on_failure, note=f"{type(failure).__name__}: {summary}")
 
+    def with_preview(entry: Entry) -> tuple[Outcome, str]:
+        outcome = contained(entry)
+        return outcome, "\n".join(_preview(entry.dataset, outcome, preview_rows)) if preview_rows else ""
+
     outcomes = {}
-    for outcome, entry in zip(run_concurrently(spark, contained, entries, parallelism), entries):
+    for (outcome, preview), entry in zip(run_concurrently(spark, with_preview, entries, parallelism), entries):
         outcomes[entry.dataset] = outcome
-        if preview_rows:
-            _show(entry.dataset, outcome, preview_rows)
+        if preview:
+            _show(preview)
     return outcomes
 
 
@@ -145,7 +157,7 @@ def read_missing_key_reports(spark: SparkSession, output: str, entries: Iterable
     return reduce(DataFrame.union, found(), small_table(spark, [], "dataset string, folder string, key_text string"))
 
 
-def _refuse_existing(spark: SparkSession, output: str, names: Iterable[str]) -> None:
+def refuse_existing(spark: SparkSession, output: str, names: Iterable[str]) -> None:
     """Fail before the comparison rather than after it, when the report is about to be written."""
     files = storage.FileSystem(spark, output)
     for name in names:
@@ -153,13 +165,25 @@ def _refuse_existing(spark: SparkSession, output: str, names: Iterable[str]) ->
             raise FileExistsError(f"the report {storage.join(output, name)} exists already")
 
 
-def _show(dataset: str, outcome: Outcome, rows: int) -> None:
+def _preview(dataset: str, outcome: Outcome, rows: int) -> Iterator[str]:
     note = f" ({outcome.note})" if outcome.note else ""
-    print(f"{dataset}: {verdict_text(outcome.verdict)}{note}")
+    yield f"{dataset}: {verdict_text(outcome.verdict)}{note}"
     for name, report in outcome.reports.items():
-        print(f"  {name}:")
-        for row in report.take(rows):
-            print("   ", reports.COLUMN_SEPARATOR.join("" if value is None else str(value) for value in row))
+        yield f"  {name}:"
+        try:
+            for row in report.take(rows):
+                yield "    " + reports.COLUMN_SEPARATOR.join("" if value is None else str(value) for value in row)
+        except Exception:
+            log.exception("the report %s is written but could not be previewed", name)
+
+
+def _show(text: str) -> None:
+    """Print what the console can take. The verdicts and reports do not depend on it."""
+    encoding = getattr(sys.stdout, "encoding", None) or "utf-8"
+    try:
+        print(text.encode(encoding, "backslashreplace").decode(encoding))
+    except (OSError, ValueError):
+        log.exception("a preview could not be printed")
 
 
 def _verdict_table(

@@ -1,23 +1,26 @@
 """Comparing two tables and giving a verdict."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterpart.functions.digests import bag_digest
-from counterpart.functions.names import aliased, quote_all, require_columns
+from counterpart.functions.names import aliased, quote_all, require_columns, resolve_name, spare_name
 from counterpart.functions.rules import Rules
-from counterpart.operators.cells import all_findings, differing_cells, skipped_columns
+from counterpart.operators.cells import all_findings, columns_in, differing_cells, skipped_columns
 from counterpart.operators.keys import missing_keys
-from counterpart.operators.pairing import OCCURRENCE, ROW_INDEX, pair_by_key, pair_by_position
-from counterpart.operators.schemas import conform_by_position
+from counterpart.operators.pairing import OCCURRENCE, PAIR_COLUMNS, ROW_INDEX, pair_by_key, pair_by_position
+from counterpart.operators.schemas import conform_by_name, conform_by_position, widen_numbers
 from counterpart.operators.sides import IS_LEFT, stack
 from counterpart.runtime.workspace import keep_and_measure
 
 MATCH, MISMATCH, COUNT_MISMATCH, ERROR = "MATCH", "MISMATCH", "COUNT_MISMATCH", "ERROR"
+NOT_COMPARED = "NOT_COMPARED"
+
+_FINDING_COLUMNS = ("kind", "column_name", "left_value", "right_value", "missing_from", *PAIR_COLUMNS)
 
 
 class Verdict(NamedTuple):
@@ -51,6 +54,9 @@ class Comparison:
     findings: DataFrame
     # The columns that went uncompared because of their type.
     skipped_columns: list[str]
+    # Each side's columns that correspond to none of the other side's.
+    only_left: Sequence[str] = ()
+    only_right: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -63,8 +69,8 @@ class Side:
 
     @staticmethod
     def measures(keys: Sequence[str]) -> dict[str, Column]:
-        """The aggregates that give ``count`` and ``key_digest``."""
-        return {"count": F.count("*"), "key_digest": bag_digest(keys)}
+        """The aggregates that give ``count`` and, if the keys are known, ``key_digest``."""
+        return {"count": F.count("*")} | ({"key_digest": bag_digest(keys)} if keys else {})
 
 
 def verdict_schema(kind: type[Verdict] | type[KeyedVerdict]) -> str:
@@ -79,32 +85,48 @@ def verdict_text(verdict: Verdict | KeyedVerdict) -> str:
 
 
 def compare_tables(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rules: Rules | None = None, output: str | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    rules: Rules | None = None,
+    output: str | None = None,
+    *,
+    by_name: bool = False,
 ) -> Comparison:
     """Check the row counts, then look for missing keys if they differ and for differing cells if they agree.
 
-    Columns correspond by position and take the left table's names and types. With unequal counts the
-    findings are ``missing_from`` and the key of each row whose key the other side lacks. With equal
-    counts, rows are paired by their position in key order, and the findings are the left key,
-    ``column_name``, ``left_value`` and ``right_value`` of each differing cell. Given an ``output`` path,
-    they are written there as a Parquet table.
+    Columns correspond by position, or ``by_name``, and take the left table's names and types; numbers whose
+    digits matter are compared in the wider type. Names of keys, rules and columns match ignoring case.
+
+    With unequal counts the findings are ``missing_from`` and the key of each row whose key the other side lacks.
+    With equal counts, rows are paired by their position in key order, and the findings are the left key,
+    ``column_name``, ``left_value`` and ``right_value`` of each differing cell. A key column that is named like a
+    column of the findings gets the prefix ``key_``. Given an ``output`` path, they are written there as Parquet.
     """
-    right = _conformed_right(left, right, keys, rules)
-    per_side = stack(left, right, keys).groupBy(IS_LEFT).agg(*aliased(Side.measures(keys)))
+    tables = _align(left, right, keys, rules, by_name)
+    per_side = stack(tables.left, tables.right, tables.keys).groupBy(IS_LEFT).agg(*aliased(Side.measures(tables.keys)))
     measured = {is_left: measures for is_left, *measures in per_side.collect()}
-    sides = Side(left, *measured.get(True, ())), Side(right, *measured.get(False, ()))
-    return compare_sides(*sides, keys, rules, output)
+    sides = Side(tables.left, *measured.get(True, ())), Side(tables.right, *measured.get(False, ()))
+    return replace(compare_sides(*sides, tables.keys, tables.rules, output), **tables.unmatched)
 
 
 def compare_tables_by_key(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rules: Rules | None = None, output: str | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    rules: Rules | None = None,
+    output: str | None = None,
+    *,
+    by_name: bool = False,
 ) -> Comparison:
     """Pair rows by key whatever the counts, so that one lost row does not hide the differing cells or shift them.
 
     The findings hold both the differing cells and the unpaired rows; ``kind`` tells them apart.
+    Columns correspond as in :func:`compare_tables`.
     """
-    right = _conformed_right(left, right, keys, rules)
-    return compare_sides_by_key(Side(left, left.count()), Side(right, right.count()), keys, rules, output)
+    tables = _align(left, right, keys, rules, by_name)
+    sides = Side(tables.left, left.count()), Side(tables.right, right.count())
+    return replace(compare_sides_by_key(*sides, tables.keys, tables.rules, output), **tables.unmatched)
 
 
 def compare_sides(
@@ -128,7 +150,7 @@ def compare_sides(
         pairs = pair_by_key(left.rows, right.rows, keys, null_keys_pair=True, n_rows=left.count + right.count)
         cells = differing_cells(pairs.drop(OCCURRENCE), _outside_keys(rules, keys))
     else:
-        cells = differing_cells(pair_by_position(left.rows, right.rows, keys).drop(ROW_INDEX), rules)
+        cells = differing_cells(pair_by_position(left.rows, right.rows, keys, left.count).drop(ROW_INDEX), rules)
     cells, counts = keep_and_measure(cells, {"n_mismatches": F.count("*")}, output)
     status = MISMATCH if counts["n_mismatches"] else MATCH
     return Comparison(Verdict(status, left.count, right.count, **counts), cells, skipped)
@@ -159,11 +181,37 @@ def _outside_keys(rules: Rules | None, keys: Sequence[str]) -> Rules:
     return {name: rule for name, rule in (rules or {}).items() if name not in keys}
 
 
-def _conformed_right(left: DataFrame, right: DataFrame, keys: Sequence[str], rules: Rules | None) -> DataFrame:
-    """Check the arguments before any work is done, and give the right table the left one's names and types."""
+class _Aligned(NamedTuple):
+    """Two tables of one schema, with the keys and rules under its names, and the columns that were left out."""
+
+    left: DataFrame
+    right: DataFrame
+    keys: list[str]
+    rules: Rules
+    unmatched: dict[str, list[str]]
+
+
+def _align(left: DataFrame, right: DataFrame, keys: Sequence[str], rules: Rules | None, by_name: bool) -> _Aligned:
+    """Check the arguments before any work is done, and give both tables the same names and types."""
     if not keys:
         raise ValueError("at least one key column is needed")
-    require_columns(left.columns, [*keys, *(rules or {})])
-    if len(right.columns) < len(left.columns):
+    keys = list(dict.fromkeys(resolve_name(left.columns, key) for key in keys))
+    rules = {resolve_name(left.columns, name): rule for name, rule in (rules or {}).items()}
+    if by_name:
+        shared = conform_by_name(left, right, rules)
+        unmatched = {"only_left": shared.only_left, "only_right": shared.only_right}
+        left, right = shared.left, shared.right
+    elif len(right.columns) < len(left.columns):
         raise ValueError(f"the right table lacks a column for each of {left.columns[len(right.columns) :]}")
-    return conform_by_position(right, left.schema)
+    else:
+        unmatched = {"only_left": [], "only_right": right.columns[len(left.columns) :]}
+        left, right = widen_numbers(left, right, rules)
+        right = conform_by_position(right, left.schema)
+    require_columns(left.columns, keys)
+    columns_in(left.schema, rules)
+
+    names = {name: name for name in left.columns}
+    names |= {key: spare_name(left, f"key_{key}") for key in keys if key.lower() in _FINDING_COLUMNS}
+    renamed_rules = {names[name]: rule for name, rule in rules.items()}
+    left, right = left.toDF(*names.values()), right.toDF(*names.values())
+    return _Aligned(left, right, [names[key] for key in keys], renamed_rules, unmatched)

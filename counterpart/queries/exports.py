@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from counterpart.operators import intake
 from counterpart.operators.pairing import OCCURRENCE
 from counterpart.plans import directories, loading
+from counterpart.plans.tables import COUNT_MISMATCH, MISMATCH
 from counterpart.queries.tables import PRODUCT_KEY, read_table
 from counterpart.runtime import storage
 from counterpart.runtime.concurrency import run_concurrently
@@ -41,10 +42,11 @@ def _restore_dataset(lines: DataFrame, dataset: str) -> dict[int, DelimitedFiles
     return {side: DelimitedFiles(spark, storage.join(root, dataset)) for side, root in roots}
 
 
-def _write_reports(spark: SparkSession, data_dir: str) -> tuple[str, list[Entry]]:
+def _write_reports(spark: SparkSession, data_dir: str, status: str) -> tuple[str, list[Entry]]:
     inputs, entries = restore_exports(spark, data_dir)
     output = scratch_folder(spark, "reports")
-    directories.compare_directories(spark, inputs.root1, inputs.root2, output, inputs.manifest_folder, preview_rows=0)
+    folders = (inputs.root1, inputs.root2, output, inputs.manifest_folder)
+    directories.compare_directories(spark, *folders, preview_rows=0, only=status)
     return output, entries
 
 
@@ -68,12 +70,12 @@ def compare_directories_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_mismatch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a line per differing cell of each dataset whose counts agree, and read the reports back."""
-    return directories.read_mismatch_reports(spark, *_write_reports(spark, data_dir))
+    return directories.read_mismatch_reports(spark, *_write_reports(spark, data_dir, MISMATCH))
 
 
 def write_missing_key_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the one-sided keys of each dataset whose counts differ, and read the reports back."""
-    return directories.read_missing_key_reports(spark, *_write_reports(spark, data_dir))
+    return directories.read_missing_key_reports(spark, *_write_reports(spark, data_dir, COUNT_MISMATCH))
 
 
 def compare_text_with_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,11 +26,6 @@ def stays_inside(relative: str) -> bool:
     return all(part not in ("", ".", "..") for part in relative.split("/"))
 
 
-def is_storable(relative: str) -> bool:
-    """Whether a file can be put at such a path. Hadoop allows no colon and keeps its checksums as ``.<name>.crc``."""
-    return stays_inside(relative) and not re.search(r":|(^|/)\.[^/]*\.crc$", relative)
-
-
 def unique_name(label: str) -> str:
     """The label with a random suffix."""
     return f"{label}-{uuid.uuid4().hex[:12]}"
@@ -76,6 +71,14 @@ class FileSystem:
         """Create an empty file unless the path exists."""
         self._files.createNewFile(self._path(path))
 
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small new file, refusing to replace one."""
+        stream = self._files.create(self._path(path), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, refusing to replace anything."""
         destination = self._path(target)

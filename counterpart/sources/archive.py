@@ -4,32 +4,29 @@ An archive has the columns ``dataset``, ``side`` (1 or 2), ``file_name``, ``line
 ``line``. It lets one job examine all datasets at once and say exactly where a bad line stands.
 """
 
-import logging
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from counterpart.functions.fields import is_blank
-from counterpart.runtime import storage
-from counterpart.runtime.concurrency import run_concurrently
-from counterpart.runtime.workspace import keep_and_measure, materialize, shuffle_partitions
+from counterpart.runtime import storage, task_files
+from counterpart.runtime.workspace import broadcast_if_small, keep_and_measure, materialize
 from counterpart.sources.delimited import DATA_FILE_PREFIX
 from counterpart.sources.manifest import MANIFEST_FILE
 
-log = logging.getLogger(__name__)
-
 ARCHIVE_SCHEMA = "dataset string, side int, file_name string, line_no bigint, line string"
 SIDES = (1, 2)
 FILE = ["dataset", "side", "file_name"]
 PLACE = [*FILE, "line_no"]
 LINES_PER_PIECE = 500_000
 
-_MOVES_PER_THREAD = 20
+# Names that some file system refuses, or that Hadoop takes for a checksum, an unfinished copy or compressed data.
+_UNFIT_FILE_NAME = r"(?is)[^ -~]|[:/]|.{200}|\A\.*\z|\.(crc|_COPYING_|gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+_UNFIT_FOLDER = r"[:\x00]|[^/]{200}|(\A|/)\.{0,2}(/|\z)|/part-"
+_OTHER_FILE_PREFIX = "other-"
 
 
 @dataclass(frozen=True)
@@ -68,7 +65,9 @@ def capture_lines(spark: SparkSession, root1: str, root2: str) -> DataFrame:
 
     def read(side: int, root: str) -> DataFrame:
         path = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/")
-        return spark.read.text(storage.join(storage.escape_glob(root), "*", "*")).select(
+        files = storage.FileSystem(spark, root)
+        is_empty = files.exists(root) and not any(files.find(root, "*/*"))
+        return spark.read.text([] if is_empty else storage.join(storage.escape_glob(root), "*", "*")).select(
             F.element_at(path, -2).alias("dataset"),
             F.lit(side).alias("side"),
             F.element_at(path, -1).alias("file_name"),
@@ -93,49 +92,52 @@ def restore_files(
 ) -> Directories:
     """Lay an archive out as files below a new ``folder``, together with its manifest if there is one.
 
-    A file longer than ``lines_per_piece`` is written by several tasks, as ``<name>``, ``<name>.1`` and
-    so on. In the datasets named by ``with_header`` every further piece repeats the header line, so the
-    pieces hold the same records as the file did.
+    Tasks write the files in place. One that is longer than ``lines_per_piece`` is written in pieces by several
+    tasks, and in the datasets named by ``with_header`` every further piece repeats the header line. A side that
+    has such a file, or a name that no file can have, gets numbered names in the order of the archived ones.
+    Either way its data files hold the archived records. A dataset whose name cannot be a folder below a root
+    gets no files on either side, so comparing it gives an error.
     """
     spark = lines.sparkSession
-    pieces = _cut_into_pieces(lines.where(F.col("side").isin(*SIDES)), with_header, lines_per_piece)
-    name = F.concat_ws(".", "file_name", F.nullif("piece", F.lit(0)))
-    target = F.concat_ws("/", F.concat(F.lit("root"), "side"), "dataset", name)
+    pieces = lines.where(F.col("side").isin(*SIDES) & ~F.col("dataset").rlike(_UNFIT_FOLDER))
+    pieces = pieces.withColumn("piece", F.greatest(F.floor((F.col("line_no") - 1) / lines_per_piece), F.lit(0)))
+    if not pieces.where(_needs_new_name()).isEmpty():
+        pieces = _renamed(_with_repeated_headers(pieces, with_header))
+    target = F.concat_ws("/", F.concat(F.lit("root"), "side"), "dataset", "file_name")
     placed = pieces.select(target.alias("target"), "line_no", "line")
     if manifest_lines is not None:
         placed = placed.union(manifest_lines.select(F.lit(f"manifest/{MANIFEST_FILE}"), "line_no", "line"))
 
-    staging = storage.join(folder, "_staging")
-    ordered = placed.repartition(shuffle_partitions(spark), "target").sortWithinPartitions("target", "line_no")
-    ordered.drop("line_no").write.option("maxRecordsPerFile", 0).partitionBy("target").text(staging)
-
     files = storage.FileSystem(spark, folder)
-    written = files.find(staging, "target=*/part-*")
-    list(run_concurrently(spark, partial(_move_into_place, files, folder), batched(written, _MOVES_PER_THREAD)))
     restored = Directories(*(storage.join(folder, name) for name in ("root1", "root2", "manifest")))
+    for root in (restored.root1, restored.root2):
+        if files.exists(root):
+            raise FileExistsError(root)
+        files.make_folder(root)
+    ordered = placed.repartition("target").sortWithinPartitions("target", "line_no").drop("line_no")
+    written = ordered.mapInArrow(partial(task_files.write_lines, files.qualified(folder)), "target string")
+    written.write.format("noop").mode("append").save()
     if manifest_lines is not None:
         files.touch(storage.join(restored.manifest_folder, MANIFEST_FILE))
     return restored
 
 
-def _move_into_place(files: storage.FileSystem, folder: str, written: Iterable[str]) -> None:
-    """Spark chooses the names of the files that it writes, so each is renamed to the target that its folder names."""
-    for path in written:
-        relative = unquote(path.split("/")[-2].removeprefix("target="))
-        if storage.is_storable(relative):
-            files.move(path, storage.join(folder, relative))
-        else:
-            log.warning("no file can be named %r; its lines stay in %s", relative, path)
-
-
-def _cut_into_pieces(lines: DataFrame, with_header: Collection[str], lines_per_piece: int) -> DataFrame:
-    """Add each line's ``piece``, counted from 0, and give every later piece of a data file its header line."""
-    piece = F.greatest(F.floor((F.col("line_no") - 1) / lines_per_piece), F.lit(0))
-    pieces = lines.withColumn("piece", piece)
-    headed = lines.where(is_data_file() & F.col("dataset").isin(*with_header))
-    overflow = headed.where(F.col("line_no") > lines_per_piece)
-    if overflow.isEmpty():
-        return pieces
-    later_pieces = overflow.select(*FILE, piece.alias("piece")).distinct()
-    headers = first_lines(headed).join(later_pieces, FILE)
-    return pieces.unionByName(headers.where(F.col("piece") > piece))
+def _needs_new_name() -> Column:
+    return (F.col("piece") > 0) | F.col("file_name").rlike(_UNFIT_FILE_NAME)
+
+
+def _with_repeated_headers(pieces: DataFrame, with_header: Collection[str]) -> DataFrame:
+    """Give every piece of a data file that follows the one with the header line a copy of that line."""
+    headed = pieces.where(is_data_file() & F.col("dataset").isin(*with_header))
+    starts = headed.groupBy(*FILE, "piece").agg(F.min("line_no").alias("start"))
+    return pieces.unionByName(first_lines(headed).join(starts, FILE).where("start > line_no").drop("start"))
+
+
+def _renamed(pieces: DataFrame) -> DataFrame:
+    """Number all pieces of each side on which some piece needs a new name, so that no two names can be equal."""
+    side = Window.partitionBy("dataset", "side")
+    prefix = F.when(is_data_file(), DATA_FILE_PREFIX).otherwise(_OTHER_FILE_PREFIX)
+    numbered = F.format_string("%s%010d", prefix, F.row_number().over(side.orderBy("file_name", "piece")))
+    new_name = F.when(F.bool_or(_needs_new_name()).over(side), numbered).otherwise(F.col("file_name"))
+    names = pieces.select(*FILE, "piece").distinct().withColumn("new_name", new_name)
+    return pieces.join(broadcast_if_small(names), [*FILE, "piece"]).withColumn("file_name", F.col("new_name"))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from counterpart.functions.barriers import computed_once
-from counterpart.functions.fields import field_value, is_blank, split_fields
+from counterpart.functions.fields import count_fields, field_value, is_blank, split_fields
 from counterpart.functions.names import quote_all
 from counterpart.functions.parsing import INFERRED_TYPES, fitting_types, narrowest_type
 from counterpart.runtime import storage
-from counterpart.runtime.workspace import small_table
+from counterpart.runtime.workspace import broadcast_if_small, small_table
 
 # Only files with this prefix hold data; markers, logs and stale copies lie beside them.
 DATA_FILE_PREFIX = "part-"
@@ -65,17 +65,47 @@ class DelimitedFiles:
         values = [field_value(F.get("fields", place)) for place in range(width)]
         return split.where(F.size("fields") == width).select(*values).toDF(*positional_names(width))
 
+    def count_records(self) -> int:
+        """The number of :meth:`records`, usually from the one pass that also checks the headers."""
+        if self._first is None or (self.has_header and not self._census.plain_headers):
+            return self.records().count()
+        return self._census.n_fitting - self._census.n_files * self.has_header
+
+    @cached_property
+    def _lines(self) -> DataFrame:
+        """Every non-blank ``line`` with its ``file``, the offset of its ``split`` and a ``serial`` that rises there."""
+        pattern = storage.join(storage.escape_glob(self.folder), f"{DATA_FILE_PREFIX}*")
+        lines = self.spark.read.text(pattern).where(~is_blank(F.col("value")))
+        place = ["_metadata.file_path AS file", "_metadata.file_block_start AS split"]
+        return lines.selectExpr("value AS line", *place, "monotonically_increasing_id() AS serial")
+
+    @cached_property
+    def _census(self) -> Row:
+        """``n_files``, ``n_fitting`` lines, and whether each file has the first line at its top and only there."""
+        is_first = F.col("line") == self._first.line
+        at_top = F.min_by(is_first, F.when(F.col("split") == 0, F.col("serial")))
+        plain = F.coalesce(at_top & (F.count_if(is_first) == 1), F.lit(False))
+        fitting = F.count_if(count_fields(F.col("line"), self.delimiter) == len(self.names))
+        files = self._lines.groupBy("file").agg(plain.alias("plain"), fitting.alias("n_fitting"))
+        totals = ["count(*) AS n_files", "sum(n_fitting) AS n_fitting", "bool_and(plain) AS plain_headers"]
+        return files.selectExpr(*totals).first()
+
     def _data_lines(self) -> DataFrame:
         """The lines that are neither blank nor a file's header.
 
-        The text source cannot tell a file's first line, so the CSV source delivers the lines. It gets a
-        line break as delimiter and quote, which no line contains, and so leaves every line whole.
+        Where headers vary or come again as records, each file's first line is found by its position, and one
+        line with that text is taken out for it. Only lines with the text of a header are shuffled for this.
         """
         if self._first is None:
             return small_table(self.spark, [], "line string")
-        whole_line = T.StructType([T.StructField(self._first.line, T.StringType())])
-        reader = self.spark.read.schema(whole_line).options(header=self.has_header, sep="\r", quote="\n", escape="\n")
-        return reader.csv(storage.join(storage.escape_glob(self.folder), f"{DATA_FILE_PREFIX}*")).toDF("line")
+        lines = self._lines.select("line")
+        if not self.has_header:
+            return lines
+        if self._census.plain_headers:
+            return lines.where(F.col("line") != self._first.line)
+        firsts = self._lines.groupBy("file").agg(F.min_by("line", F.struct("split", "serial")).alias("line"))
+        headers = broadcast_if_small(firsts.select("line"))
+        return lines.join(headers, "line", "left_anti").union(lines.join(headers, "line", "left_semi").exceptAll(headers))
 
 
 def infer_schema(records: DataFrame) -> T.StructType:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from counterpart.functions.barriers import computed_once
 from counterpart.functions.fields import is_blank, split_fields
 from counterpart.functions.text import fold_name
 from counterpart.runtime import storage
@@ -59,38 +60,18 @@ class Entry:
 
 
 def parse_manifest(lines: DataFrame) -> DataFrame:
-    """One row per dataset from the manifest's ``line_no`` and ``line``.
+    """One row per dataset from the manifest's ``line_no`` and ``line``, with its ``position`` from 1.
 
     A line is dropped unless it has four non-empty fields of which the last is true or false. Of
-    several lines for one dataset the first counts. A manifest is one short file, so one task reads it.
+    several lines for one dataset the first counts. Only the entries that remain are ranked.
     """
-    in_file_order = Window.orderBy("line_no")
-    body = (
-        lines.coalesce(1)
-        .where(~is_blank(F.col("line")))
-        .withColumn("place", F.row_number().over(in_file_order))
-        .where("place > 1")
-        .select("line_no", split_fields(F.col("line"), FIELD_SEPARATOR).alias("fields"))
-    )
-    keys, dataset, delimiter, flag = (F.get("fields", place) for place in range(4))
-    complete = (F.size("fields") == 4) & ~F.array_contains("fields", "")
-    return (
-        body.where(complete & F.lower(flag).isin("true", "false"))
-        .withColumn("earlier", F.lag("line_no").over(in_file_order.partitionBy(dataset)))
-        .where(F.isnull("earlier"))
-        .select(
-            dataset.alias("dataset"),
-            F.row_number().over(in_file_order).alias("position"),
-            F.transform(F.split(keys, KEY_SEPARATOR), lambda key: F.trim(key)).alias("key_columns"),
-            F.when(delimiter == WRITTEN_TAB, "\t").otherwise(delimiter).alias("delimiter"),
-            (F.lower(flag) == "true").alias("has_header"),
-        )
-    )
+    position = F.row_number().over(Window.orderBy("line_no")).alias("position")
+    return _first_entries(lines).select("dataset", position, "key_columns", "delimiter", "has_header")
 
 
 def manifest_entries(lines: DataFrame) -> list[Entry]:
     """The entries in file order. They steer which jobs are run, so they are brought to the caller."""
-    rows = parse_manifest(lines).orderBy("position").take(MAX_ENTRIES + 1)
+    rows = _first_entries(lines).orderBy("line_no").take(MAX_ENTRIES + 1)
     if len(rows) > MAX_ENTRIES:
         raise ValueError(f"the manifest lists more than {MAX_ENTRIES} datasets; split it into several")
     return [Entry(row.dataset, tuple(row.key_columns), row.delimiter, row.has_header) for row in rows]
@@ -100,3 +81,42 @@ def read_manifest_file(spark: SparkSession, folder: str) -> list[Entry]:
     """The entries of ``<folder>/properties``."""
     text = spark.read.text(storage.escape_glob(storage.join(folder, MANIFEST_FILE)), wholetext=True)
     return manifest_entries(text.select(F.posexplode(F.split("value", r"\r\n|\r|\n")).alias("line_no", "line")))
+
+
+def write_manifest_file(spark: SparkSession, folder: str, entries: Sequence[Entry]) -> None:
+    """Write a new ``<folder>/properties`` from which :func:`read_manifest_file` gives these entries."""
+    lines = [("keys", "dataset", "delimiter", "header")]
+    for entry in entries:
+        delimiter = WRITTEN_TAB if entry.delimiter == "\t" else entry.delimiter
+        lines.append((KEY_SEPARATOR.join(entry.key_columns), entry.dataset, delimiter, str(entry.has_header).lower()))
+    text = "".join(FIELD_SEPARATOR.join(map(_written_field, fields)) + "\n" for fields in lines)
+    storage.FileSystem(spark, folder).write_text(storage.join(folder, MANIFEST_FILE), text)
+
+
+def _written_field(value: str) -> str:
+    """Quoted where necessary. Final backslashes follow the closing quote, which they would otherwise escape."""
+    if FIELD_SEPARATOR not in value and not value.startswith('"'):
+        return value
+    inside = value.rstrip("\\")
+    return '"' + inside.replace('"', '\\"') + '"' + value[len(inside) :]
+
+
+def _first_entries(lines: DataFrame) -> DataFrame:
+    """Each dataset's first valid line after the header, as an entry with its ``line_no``."""
+    filled = lines.where(~is_blank(F.col("line")))
+    body = filled.where(F.col("line_no") > filled.agg(F.min("line_no")).scalar())
+    keys, dataset, delimiter, flag = (F.get("fields", place) for place in range(4))
+    valid = (F.size("fields") == 4) & ~F.array_contains("fields", "") & F.lower(flag).isin("true", "false")
+    return (
+        body.select("line_no", computed_once(split_fields(F.col("line"), FIELD_SEPARATOR)).alias("fields"))
+        .where(valid)
+        .groupBy(dataset.alias("dataset"))
+        .agg(F.min("line_no").alias("line_no"), F.min_by("fields", "line_no").alias("fields"))
+        .select(
+            "dataset",
+            "line_no",
+            F.transform(F.split(keys, KEY_SEPARATOR), lambda key: F.trim(key)).alias("key_columns"),
+            F.when(delimiter == WRITTEN_TAB, "\t").otherwise(delimiter).alias("delimiter"),
+            (F.lower(flag) == "true").alias("has_header"),
+        )
+    )

@@ -1,8 +1,11 @@
 """The directory jobs from the outside: files in, files and verdicts out. All file contents are made up."""
 
+import io
 import json
 import random
+from itertools import product
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql.types import StructType
@@ -10,13 +13,13 @@ from pyspark.sql.types import StructType
 from counterpart import compare_directories, compare_directories_by_key, resume_comparison
 from counterpart.cli import main
 from counterpart.operators.intake import ParsedArchive
-from counterpart.plans import directories, resumable
+from counterpart.plans import datasets, directories, resumable, tables
 from counterpart.plans.loading import load_side, read_loaded
 from counterpart.runtime.workspace import small_table
 from counterpart.sources import reports
 from counterpart.sources.archive import ARCHIVE_SCHEMA, capture_lines, first_lines, restore_files
 from counterpart.sources.delimited import DelimitedFiles
-from counterpart.sources.manifest import Entry
+from counterpart.sources.manifest import Entry, read_manifest_file, write_manifest_file
 from tests.support import assert_same_rows, settings, write_files, written_lines
 
 FILES = {
@@ -162,13 +165,89 @@ def test_a_first_line_is_found_after_any_number_of_blank_ones(spark):
     assert_same_rows(found, [("d", 1, "prompt", 1, "a"), ("d", 1, "late", 41, "c")])
 
 
-def test_files_with_impossible_names_are_left_out_of_the_layout(spark, tmp_path):
+def test_files_with_impossible_names_get_others_and_no_dataset_leaves_its_root(spark, tmp_path):
     rows = [(dataset, 1, "part-0", 1, "x") for dataset in ("fine", "../../escaped", "")]
-    rows += [("fine", 1, name, 1, "y") for name in ("log 10:00", ".part-0.crc")]
+    rows += [("fine", 1, name, 1, name) for name in ("log 10:00", ".part-0.crc", "part-1/../../up", "part-2.gz")]
     restore_files(small_table(spark, rows, ARCHIVE_SCHEMA), str(tmp_path / "restored"), [])
     assert [path.name for path in tmp_path.iterdir()] == ["restored"]
-    assert [path.name for path in (tmp_path / "restored" / "root1").iterdir()] == ["fine"]
-    assert_same_rows(spark.read.text(str(tmp_path / "restored" / "root1" / "fine")), [("x",)])
+    [folder] = (tmp_path / "restored" / "root1").iterdir()
+    assert [path.read_text() for path in sorted(folder.glob("part-*"))] == ["x\n", "part-1/../../up\n", "part-2.gz\n"]
+    assert len(list(folder.iterdir())) == 5
+
+
+@pytest.mark.parametrize("lines_per_piece", [3, 1000])
+def test_a_comparison_counts_the_records_of_the_archive_whatever_the_file_names(spark, tmp_path, lines_per_piece):
+    files = {(side, "part-0"): ["id,v", *(f"{number},a" for number in range(7))] for side in (1, 2)}
+    files |= {(side, "part-0.1"): ["id,v", "7,a"] for side in (1, 2)} | {(2, "part-2024-01-01T10:00"): ["id,v", "8,a"]}
+    rows = [("d", *file, *line) for file, lines in files.items() for line in enumerate(lines, start=1)]
+    manifest = small_table(spark, [(1, "header"), (2, "id~d~,~true")], "line_no bigint, line string")
+    inputs = restore_files(small_table(spark, rows, ARCHIVE_SCHEMA), str(tmp_path), ["d"], manifest, lines_per_piece)
+    verdicts = compare_directories(spark, inputs.root1, inputs.root2, str(tmp_path / "out"), inputs.manifest_folder)
+    assert_same_rows(verdicts.drop("note"), [("d", "COUNT_MISMATCH", 8, 9, None, 0, 1)])
+
+
+@pytest.mark.parametrize("lines_per_piece", [7, 1000])
+def test_files_and_their_archive_give_the_same_records_for_any_lines(spark, tmp_path, lines_per_piece):
+    chance = random.Random(lines_per_piece)
+    layouts = product([",", "\x01", "\t", " "], [True, False])
+    entries = [Entry(f"d{number}", (), *layout) for number, layout in enumerate(layouts)]
+    names = ["part-", "part-0", "part-0.1", "part-0:", "part-é", "part-[0]", "part-0 %41", "parts", "_SUCCESS"]
+    rows = [
+        (entry.dataset, 1, name, number, "".join(chance.choices([*entry.delimiter * 3, *'a "#\0'], k=chance.randrange(4))))
+        for entry in entries
+        for name in chance.sample(names, 4)
+        for number in range(1, chance.randrange(2, 40))
+    ]
+    archive = small_table(spark, rows, ARCHIVE_SCHEMA)
+    with_header = [entry.dataset for entry in entries if entry.has_header]
+    root = restore_files(archive, str(tmp_path), with_header, lines_per_piece=lines_per_piece).root1
+    expected = ParsedArchive(archive, entries).records().collect()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 40}):
+        for entry in entries:
+            files = DelimitedFiles(spark, f"{root}/{entry.dataset}", entry.delimiter, entry.has_header)
+            records = [row.fields for row in expected if row.dataset == entry.dataset]
+            assert_same_rows(files.records(), records)
+            assert files.count_records() == len(records)
+
+
+def test_a_record_of_nulls_between_control_characters_is_kept(spark, tmp_path):
+    write_files(tmp_path, {"part-0": "a\x01b\n1\x012\n\x01\n \t\n", "part-1": "\na\x01b\n3\x01\n"})
+    files = DelimitedFiles(spark, str(tmp_path), "\x01")
+    assert_same_rows(files.records(), [("1", "2"), (None, None), ("3", None)])
+    assert files.count_records() == 3
+
+
+@pytest.mark.parametrize("is_closed", [False, True])
+def test_a_console_that_cannot_take_the_preview_costs_no_verdict(spark, paths, tmp_path, monkeypatch, is_closed):
+    write_files(tmp_path, {"two/cells/part-0": FILES["two/cells/part-0"].replace(";b ", ";é")})
+    console = io.TextIOWrapper(io.BytesIO(), "ascii", write_through=True)
+    if is_closed:
+        console.close()
+    monkeypatch.setattr("sys.stdout", console)
+    assert_same_rows(compare_directories(spark, *paths, parallelism=1).drop("note"), VERDICTS)
+    assert reports_in(tmp_path / "out").keys() == REPORTS.keys()
+    assert is_closed or rb"~1~\xe9~" in console.buffer.getvalue()
+
+
+def test_uneven_sides_are_parsed_for_their_keys_only_and_released_afterwards(spark, paths, tmp_path, monkeypatch):
+    loaded = []
+
+    def compare_sides(left, right, *arguments):
+        loaded.extend((side.rows.columns, side.rows.inputFiles()) for side in (left, right))
+        return tables.compare_sides(left, right, *arguments)
+
+    monkeypatch.setattr(datasets, "compare_sides", compare_sides)
+    verdicts = compare_directories(spark, *paths, only="COUNT_MISMATCH").where("status != 'ERROR'")
+    assert_same_rows(verdicts.select("status", "count1"), [("NOT_COMPARED", 2)] * 2 + [("COUNT_MISMATCH", 4)])
+    assert reports_in(tmp_path / "out") == {name: lines for name, lines in REPORTS.items() if name != "cells"}
+    assert [columns for columns, _ in loaded] == [["_c0"]] * 2
+    assert all(files and not Path(urlparse(files[0]).path).parent.exists() for _, files in loaded)
+
+
+def test_a_written_manifest_reads_back_alike(spark, tmp_path):
+    entries = [Entry("a~b", ('"x"', "y~\\"), "~", False), Entry(" é", ("k",), "\t"), Entry('q\\"~', ("_c0",), '"')]
+    write_manifest_file(spark, str(tmp_path), entries)
+    assert read_manifest_file(spark, str(tmp_path)) == entries
 
 
 @pytest.mark.parametrize("has_header", [True, False])
@@ -199,11 +278,11 @@ def test_the_command_line_tells_the_outcome_by_its_exit_status(spark, paths, tmp
 
     spark.sql("SELECT 1 AS k, 1.00 AS price").write.orc(str(tmp_path / "left"))
     spark.sql("SELECT 1 AS k, 2.00 AS price").write.orc(str(tmp_path / "right"))
-    tables = ["tables", str(tmp_path / "left"), str(tmp_path / "right")]
+    command = ["tables", str(tmp_path / "left"), str(tmp_path / "right")]
     options = ["--format", "orc", "--key", "k"]
-    assert main([*tables, str(tmp_path / "lenient"), *options], spark) == 0
-    assert main([*tables, str(tmp_path / "strict"), *options, "--by-key", "--exact", "price"], spark) == 1
-    assert main([*tables, str(tmp_path / "strict"), *options], spark) == 2
+    assert main([*command, str(tmp_path / "lenient"), *options], spark) == 0
+    assert main([*command, str(tmp_path / "strict"), *options, "--by-key", "--exact", "price"], spark) == 1
+    assert main([*command, str(tmp_path / "strict"), *options], spark) == 2
 
 
 @pytest.mark.parametrize("mode", [[], ["--by-key"], ["--resume"]])

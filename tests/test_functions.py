@@ -76,6 +76,24 @@ MIDNIGHT, NOON, EVE = datetime(2024, 3, 10), datetime(2024, 3, 10, 12), datetime
         (Rule(decimals=0, tolerance=5), "double", [(0.5, 5.4), (1.5, 7.0)], [(0.5, 5.5)]),
         (Rule(decimals=3, tolerance=0), "double", [(1.0, 1.0004)], [(0.0, 0.0005)]),
         (Rule(tolerance=0.29), "double", [(0.0, 0.29)], [(0.0, 0.3)]),
+        (STANDARD, "float", [(1.0, 900.0)], []),
+        (Rule(tolerance=0.5), "float", [(1.0, 1.5), (NAN, NAN)], [(1.0, 1.5078125), (1.0, NAN), (1.0, None)]),
+        (Rule(tolerance=5), "int", [(10, 11), (-2, 3)], [(10, 16), (-(2**31), 2**31 - 1), (0, None)]),
+        (Rule(tolerance=1.5), "bigint", [(2**62, 2**62 + 1)], [(2**62, 2**62 + 2), (-(2**63), 2**63 - 1)]),
+        (
+            Rule(tolerance=0.5),
+            "decimal(5,2)",
+            [(Decimal("0.75"), Decimal("1.25")), (Decimal("-0.25"), Decimal("0.25"))],
+            [(Decimal(1), Decimal(900)), (Decimal("0.75"), Decimal("1.26")), (Decimal(0), None)],
+        ),
+        (Rule(tolerance=1), "decimal(38,18)", [(Decimal(7), Decimal(8))], [(Decimal(7), 8 + Decimal("1e-18"))]),
+        (Rule(tolerance=1), "decimal(38,0)", [], [(Decimal("9" * 38), Decimal("-" + "9" * 38))]),
+        (
+            Rule(decimals=1, tolerance=0),
+            "decimal(5,2)",
+            [(Decimal("0.25"), Decimal("0.15"))],
+            [(Decimal("0.25"), Decimal("0.26"))],
+        ),
     ],
 )
 def test_rules_decide_alike_in_both_directions(spark, rule, kind, matching, differing):
@@ -91,7 +109,10 @@ def test_doubles_print_rounded_and_short(spark):
     assert_same_rows(table.select("x", STANDARD.show(F.col("x"), T.DoubleType())), cases)
 
 
-@pytest.mark.parametrize("parameters", [{"decimals": -1}, {"decimals": 11}, {"tolerance": -1}, {"tolerance": NAN}])
+@pytest.mark.parametrize(
+    "parameters",
+    [{"decimals": -1}, {"decimals": 11}, {"tolerance": -1}, {"tolerance": NAN}, {"exact": True, "tolerance": 1}],
+)
 def test_senseless_rules_are_refused(parameters):
     with pytest.raises(ValueError):
         Rule(**parameters)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from counterpart import (
     EXACT,
+    Rule,
+    all_findings,
     compare_tables,
     compare_tables_by_key,
     differing_cells,
@@ -17,6 +19,7 @@ from counterpart import (
     pair_by_primary_key,
     row_status,
 )
+from counterpart.cli import main
 from counterpart.operators import skew
 from counterpart.operators.ordering import index_rows, number_rows, running_sums
 from counterpart.operators.positions import positional_cells, shift_runs
@@ -78,6 +81,15 @@ def test_a_salted_lookup_spreads_the_hot_key_and_equals_a_join(spark, as_if_larg
     assert max(Counter(row[0] for row in joined.select(F.spark_partition_id(), "v").collect()).values()) < 1500
 
 
+def test_hot_keys_that_are_too_many_to_list_are_salted_all_the_same(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
+    rows = spark.range(6000).select("id", F.when(F.col("id") < 10, F.col("id")).otherwise(F.col("id") % 3).alias("k"))
+    table = spark.range(5).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
+    joined = skew.look_up(rows, table, ["k"], skew.find_hot_keys(rows, ["k"]), ["id"])
+    assert_same_rows(joined, rows.join(table, "k", "left"))
+    assert max(Counter(joined.select(F.spark_partition_id(), "k", "v").collect()).values()) < 1000
+
+
 def test_a_tiled_join_equals_a_join_and_spreads_a_key_that_both_sides_repeat(spark, as_if_large):
     left, right = (spark.range(60).selectExpr("if(id < 40, 0, id % 50) AS k", f"id AS {name}") for name in "ab")
     joined = skew.join_in_tiles(left, right, ["k"], max_repeats=60)
@@ -196,3 +208,45 @@ def test_wide_tables_can_be_compared(spark):
     assert_same_rows(compare_tables(left, right, ["id"]).findings, [(7, "c148", "7", None)])
     statuses = row_status(pair_by_primary_key(left, right, ["id"], "full"))
     assert_same_rows(statuses.where("status != 'SAME'"), [(7, "CHANGED", 1, "c148")])
+
+
+@pytest.mark.parametrize("by_name", [False, True])
+def test_numbers_under_a_rule_are_compared_in_the_wider_type(spark, by_name):
+    left = spark.sql("SELECT 1 AS k, 1.00::DECIMAL(12, 2) AS price, 10 AS n, NULL::INT AS lost")
+    right = spark.sql("SELECT 1 AS k, 1.0049::DECIMAL(12, 4) AS price, 10.5D AS n, 2.5 AS lost")
+    rules = {"price": EXACT, "n": Rule(tolerance=1), "lost": EXACT}
+    findings = compare_tables(left, right, ["k"], rules, by_name=by_name).findings
+    assert_same_rows(findings, [(1, "price", "1.0000", "1.0049"), (1, "lost", None, "2.5")])
+
+
+@pytest.mark.parametrize("rules", [{"s": Rule(tolerance=1)}, {"d": Rule(decimals=0)}, {"k": Rule(case_sensitive=True)}])
+def test_a_rule_that_does_not_fit_its_column_is_refused(spark, rules):
+    table = spark.sql("SELECT 1 AS k, 'a' AS s, current_date() AS d")
+    with pytest.raises(ValueError, match="cannot be applied"):
+        compare_tables(table, table, ["k"], rules)
+
+
+def test_keys_match_ignoring_case_and_may_be_named_like_columns_of_the_findings(spark):
+    names = ["kind", "column_name", "n_rows", "left_rows", "Occurrence"]
+    left = spark.range(3).select(*["id"] * 6).toDF(*names, "x")
+    right, keys = left.withColumn("x", F.least("x", F.lit(1))), [name.upper() for name in names]
+    keyed = compare_tables_by_key(left, right, keys).findings
+    assert keyed.columns[:4] == ["kind", "key_kind", "key_column_name", "n_rows"]
+    assert_same_rows(keyed, [("CELL", *[2] * 5, 1, "x", "2", "1")])
+    assert_same_rows(compare_tables(left, right.where("kind > 0"), keys).findings, [("right", *[0] * 5)])
+    with pytest.raises(ValueError, match="exactly one"):
+        compare_tables(*[spark.sql("SELECT 1 AS k, 2 AS K")] * 2, ["k"])
+    for name in names[:2]:
+        with pytest.raises(ValueError, match="other names"):
+            all_findings(pair_by_primary_key(left, right, [name]))
+
+
+def test_columns_can_be_matched_by_name_also_on_the_command_line(spark, tmp_path, capsys):
+    left, right = spark.sql("SELECT 1 AS k, 'a' AS s, 2 AS old"), spark.sql("SELECT 0 AS new, 'A' AS S, '1' AS K")
+    comparison = compare_tables(left, right, ["K"], by_name=True)
+    assert (comparison.verdict.status, comparison.only_left, comparison.only_right) == ("MATCH", ["old"], ["new"])
+    paths = [str(tmp_path / name) for name in ("left", "right", "findings")]
+    for table, path in zip((left, right), paths):
+        table.write.parquet(path)
+    assert main(["tables", *paths, "--key", "k", "--by-name"], spark) == 0
+    assert "only in the left table: old" in capsys.readouterr().out
