@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from counterpart.functions.names import column, other_columns, quote, quote_all
 from counterpart.operators.pairing import IN_LEFT, IN_RIGHT, LEFT_ROW, RIGHT_ROW
 from counterpart.operators.skew import find_hot_keys, look_up
-from counterpart.runtime.workspace import broadcast_if_small, keep_and_measure
+from counterpart.runtime.workspace import broadcast_if_small, keep_for_next_pass
 
 
 def resolve_moves(moves: DataFrame) -> DataFrame:
@@ -45,8 +45,7 @@ def resolve_moves(moves: DataFrame) -> DataFrame:
 
 
 def _keep_and_count_open(paths: DataFrame) -> tuple[DataFrame, int]:
-    kept, measured = keep_and_measure(paths, {"n_open": F.count_if(~F.col("closed"))})
-    return kept, measured["n_open"]
+    return keep_for_next_pass(paths, ~F.col("closed"))
 
 
 def _jump(open_paths: DataFrame, n_open: int, known: DataFrame) -> DataFrame:

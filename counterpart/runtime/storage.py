@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 # Where replaced output is kept. Spark's readers pass over names that start with an underscore.
 SUPERSEDED_FOLDER = "_superseded"
+# The writer option that has Spark put a file ``_SUCCESS`` into a folder once it is complete.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def join(folder: str, *names: str) -> str:

@@ -94,6 +94,17 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return kept, measured["n_rows"]
 
 
+def keep_for_next_pass(rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
+    """Store what a loop carries forward, and count all its rows or those for which ``counted`` holds.
+
+    A checkpoint inherits Spark's estimate of its size, which every join multiplies. After some passes that number
+    has millions of digits and planning never ends. A table in the shared folder starts from its true size.
+    """
+    n_rows = F.count("*") if counted is None else F.count_if(counted)
+    kept, measured = keep_and_measure(rows, {"n_rows": n_rows}, scratch_folder(rows.sparkSession, "pass"))
+    return kept, measured["n_rows"]
+
+
 def size_in_bytes(schema: T.StructType) -> Column:
     """Aggregate: an upper estimate of the memory that these columns take; infinite if one of them holds a map."""
     row_bytes = sum((_value_bytes(column(field.name), field.dataType) for field in schema), F.lit(0.0))

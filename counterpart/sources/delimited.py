@@ -105,7 +105,8 @@ class DelimitedFiles:
             return lines.where(F.col("line") != self._first.line)
         firsts = self._lines.groupBy("file").agg(F.min_by("line", F.struct("split", "serial")).alias("line"))
         headers = broadcast_if_small(firsts.select("line"))
-        return lines.join(headers, "line", "left_anti").union(lines.join(headers, "line", "left_semi").exceptAll(headers))
+        lookalikes = lines.join(headers, "line", "left_semi").exceptAll(headers)
+        return lines.join(headers, "line", "left_anti").union(lookalikes)
 
 
 def infer_schema(records: DataFrame) -> T.StructType:
