@@ -38,7 +38,7 @@ def without_identical_keys(left: DataFrame, right: DataFrame, keys: Sequence[str
     """Both tables without the keys whose rows hash alike on both sides. Pairing by key finds the same in them.
 
     Only keys and hashes are shuffled. When the tables are wide and nearly equal, the comparison that
-    follows then shuffles a sliver of the data. Tables that differ in very many keys are returned whole.
+    follows then shuffles a sliver of the data.
     """
     unbalanced = any_of(balance != 0 for balance in _balances(left.columns).values())
     # Rows with a null in their key never pair, so they are findings even where both sides agree on them.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterpart.functions.names import quote_all
+from counterpart.operators.bloom import key_hash, sieve
 from counterpart.runtime.workspace import broadcast_bytes, keep_and_measure, size_in_bytes
 
 IS_LEFT = "_is_left"
@@ -62,13 +63,12 @@ def count_by(left: DataFrame, right: DataFrame, names: Sequence[str]) -> DataFra
 def narrow_to_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], wanted: Column) -> list[DataFrame]:
     """Both tables with at least all rows of the keys for which ``wanted``, an aggregate over stacked rows, is true.
 
-    This goes before a shuffle of whole rows that concerns few keys. If the wanted keys turn out too many
-    to broadcast, nothing can be saved and the tables are returned whole.
+    This goes before a shuffle of whole rows that concerns few keys. The wanted keys' hashes are broadcast, or
+    if they are too many for that, a Bloom filter of them. No row is shuffled either way.
     """
-    key_hash = F.xxhash64(*quote_all(keys))
     per_key = stack(left, right).groupBy(*quote_all(keys)).agg(wanted.alias("_wanted"))
-    hashes = per_key.where("_wanted").select(key_hash.alias("_key_hash"))
-    hashes, measured = keep_and_measure(hashes, {"size": size_in_bytes(hashes.schema)})
+    hashes = per_key.where("_wanted").select(key_hash(keys).alias("_key_hash"))
+    hashes, measured = keep_and_measure(hashes, {"size": size_in_bytes(hashes.schema), "n_keys": F.count("*")})
     if measured["size"] > broadcast_bytes(left.sparkSession):
-        return [left, right]
-    return [side.join(F.broadcast(hashes), key_hash == F.col("_key_hash"), "left_semi") for side in (left, right)]
+        return sieve([left, right], keys, hashes, measured["n_keys"])
+    return [side.join(F.broadcast(hashes), key_hash(keys) == F.col("_key_hash"), "left_semi") for side in (left, right)]

@@ -2,25 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterpart.functions.digests import in_hash_sample
-from counterpart.functions.names import all_of, none_null, quote_all
+from counterpart.functions.names import none_null, quote_all
 from counterpart.functions.rules import Rules
 from counterpart.operators.pairing import pair_by_primary_key
 from counterpart.operators.summaries import column_summary
-from counterpart.runtime.workspace import broadcast_bytes
 
 # 2**17 registers: a standard error of 0.3 percent from a sketch of at most 128 KiB.
 SKETCH_PRECISION = 17
 
-# A Bloom filter block has eight 64-bit words and a key sets one bit in each. At 40 keys per block,
-# 13 bits per key, about one absent key in 300 passes for present.
-_WORDS = [f"word{place}" for place in range(8)]
-_KEYS_PER_BLOCK = 40
-_BYTES_PER_BLOCK = 8 * (len(_WORDS) + 2)
-
 
 def sketch_keys(table: DataFrame, key_sets: Sequence[Sequence[str]]) -> DataFrame:
     """A fixed-size HyperLogLog ``sketch`` of the distinct values without nulls of each of the ``key_columns``."""
@@ -61,48 +54,3 @@ def sample_mismatch_rates(
         "n_mismatches",
         F.col("mismatch_rate").alias("estimated_rate"),
     )
-
-
-def _located(keys_table: DataFrame, keys: Sequence[str], n_blocks: int) -> DataFrame:
-    """Add each key's ``block`` and the hash that chooses its bits there."""
-    block, bits = (F.xxhash64(F.lit(seed), *quote_all(keys)) for seed in ("block", "bits"))
-    return keys_table.withColumns({"_block": F.pmod(block, F.lit(n_blocks)), "_bits": bits})
-
-
-def _bit(place: int) -> Column:
-    """The one bit that a located key has in the word at ``place``; six bits of the hash choose it."""
-    return F.expr(f"shiftleft(1L, CAST(shiftright(_bits, {6 * place}) & 63 AS INT))")
-
-
-def bloom_filter(table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Summarise a table's keys in about two bytes each: a split-block Bloom filter with one row per block.
-
-    Being a table, it is built, stored and probed in parallel and never has to fit on one machine.
-    """
-    present = table.select(*quote_all(keys)).where(none_null(keys))
-    n_keys = present.agg(F.approx_count_distinct(F.xxhash64(*quote_all(keys)))).first()[0]
-    n_blocks = n_keys // _KEYS_PER_BLOCK + 1
-    words = [F.bit_or(_bit(place)).alias(word) for place, word in enumerate(_WORDS)]
-    blocks = _located(present, keys, n_blocks).groupBy(F.col("_block").alias("block")).agg(*words)
-    return blocks.withColumn("n_blocks", F.lit(n_blocks).cast("bigint"))
-
-
-def keys_absent_from(table: DataFrame, keys: Sequence[str], bloom: DataFrame) -> DataFrame:
-    """The table's distinct keys that a stored :func:`bloom_filter` certainly lacks; a few absent ones slip through.
-
-    A small filter is broadcast, and only the absent keys are shuffled. A large one is joined by block,
-    after repeats are removed so that a hot key cannot overload its block.
-    """
-    present = table.select(*quote_all(keys)).where(none_null(keys))
-    any_block = bloom.select("n_blocks").first()
-    if any_block is None:
-        return present.distinct()
-    blocks = bloom.select(F.col("block").alias("_block"), *_WORDS)
-    if any_block.n_blocks * _BYTES_PER_BLOCK <= broadcast_bytes(table.sparkSession):
-        blocks = F.broadcast(blocks)
-    else:
-        present = present.distinct()
-    has_bits = [F.col(word).bitwiseAND(_bit(place)) != 0 for place, word in enumerate(_WORDS)]
-    located = _located(present, keys, any_block.n_blocks).alias("key")
-    in_filter = (F.col("key._block") == F.col("bloom._block")) & all_of(has_bits)
-    return located.join(blocks.alias("bloom"), in_filter, "left_anti").select(*quote_all(keys)).distinct()

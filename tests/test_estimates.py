@@ -4,7 +4,7 @@ import math
 from collections import defaultdict
 
 from counterpart.operators.fingerprints import fingerprint_groups
-from counterpart.operators.sketches import bloom_filter, keys_absent_from
+from counterpart.operators.bloom import bloom_filter, keys_absent_from
 from counterpart.queries import accounts, accounts_sql, postings, postings_sql
 from counterpart.runtime.workspace import materialize, small_table
 from tests.support import run_sql
