@@ -2,7 +2,7 @@
 
 Rows that may be paired, here those of one owner and amount, form a *line* ordered by time. The result
 is that of taking all candidate pairs closest first, yet the candidates are never listed. An ordinary
-line is solved inside one task. A hot line is worn down by two exact steps in turn, each spread over
+line is solved inside one task. A hot line is worn down by three exact steps in turn, each spread over
 the cluster, until what remains of it is ordinary.
 """
 
@@ -19,11 +19,12 @@ from counterpart.functions.names import column, none_null, quote_all
 from counterpart.functions.numbers import cents
 from counterpart.functions.times import MICROS_PER_SECOND, clock_micros
 from counterpart.operators import timeline
+from counterpart.operators.chains import chained_instants
 from counterpart.operators.ordering import number_rows, running_sums
 from counterpart.operators.pairing import IN_LEFT, is_paired, left_value, pair_by_key, pair_unrepeated, right_value
-from counterpart.operators.sides import IS_LEFT
+from counterpart.operators.sides import IS_LEFT, count_left, count_right, on_left, on_right
 from counterpart.operators.skew import find_hot_keys, hot_rows, look_up
-from counterpart.runtime.workspace import materialize, materialize_counted
+from counterpart.runtime.workspace import keep_for_next_pass, materialize, materialize_counted
 
 # The tile solver travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(timeline)
@@ -63,9 +64,12 @@ def match_closest_first(rows: DataFrame, line: Sequence[str], max_gap: int) -> D
     while hot := find_hot_keys(rows, line, n_rows, partition_share=0):
         found.append(_match_whole_lines(rows.where(~hot.may_be_hot(line)), line, max_gap))
         rows = rows.where(hot.may_be_hot(line))
-        for step in (_match_across_borders, _match_in_tiles):
+        for step in (_match_across_borders, _match_along_chains, _match_in_tiles):
             matches, rows = step(rows, line, max_gap)
             found.append(matches)
+            rows, n_rows = keep_for_next_pass(rows)
+            if n_rows < hot_rows(rows.sparkSession):
+                break
     return reduce(DataFrame.union, found, _match_whole_lines(rows, line, max_gap))
 
 
@@ -78,11 +82,29 @@ def _solve(tiles: DataFrame, line: Sequence[str], max_gap: int, tile_rows: int |
 
 
 def _match_whole_lines(rows: DataFrame, line: Sequence[str], max_gap: int) -> DataFrame:
-    """Solve each line as a single tile. Most lines have rows of one side only and never reach Python."""
-    whole = Window.partitionBy(*line)
-    has_both_sides = F.min(IS_LEFT).over(whole) != F.max(IS_LEFT).over(whole)
-    two_sided = rows.withColumn("two_sided", has_both_sides).where("two_sided")
-    return _solve(two_sided.withColumn("tile", F.lit(0)), line, max_gap, None).select(*line, *_MATCH)
+    """Solve each line as a whole. Only lines with several rows on both sides reach Python, as a single tile.
+
+    Where one side has a single row, it simply takes the best of the other side's.
+    """
+    whole, own = Window.partitionBy(*line), F.struct("time", "id")
+    fewest = F.least(count_left().over(whole), count_right().over(whole))
+    left, right = (F.coalesce(on_side(own), F.min(on_side(own)).over(whole)) for on_side in (on_left, on_right))
+    sized = rows.withColumns({"fewest": fewest, "left": left, "right": right})
+    offer = F.expr("struct(abs(left.time - right.time) AS gap, left.id AS left_id, right.id AS right_id)")
+    best = sized.where("fewest = 1").groupBy(*line).agg(F.min(offer).alias("best")).select(*line, "best.*")
+    contested = _solve(sized.where("fewest > 1").withColumn("tile", F.lit(0)), line, max_gap, None)
+    return contested.select(*line, *_MATCH).unionByName(best.where(F.col("gap") <= max_gap))
+
+
+def _match_along_chains(rows: DataFrame, line: Sequence[str], max_gap: int) -> tuple[DataFrame, DataFrame]:
+    """Match chains of dependent neighbours at once, which tiles settle only one after the other."""
+    instant = [*line, "time", IS_LEFT]
+    instants = chained_instants(rows, line, max_gap)
+    chained = materialize(look_up(rows, instants, instant, find_hot_keys(rows, instant), ["id"]))
+    sides = (chained.where(F.col(IS_LEFT) == is_left).select(*line, "pair", "id", "time") for is_left in (True, False))
+    gap = F.abs(left_value("time") - right_value("time"))
+    matches = pair_by_key(*sides, [*line, "pair"]).select(*line, left_value("id"), right_value("id"), gap)
+    return matches.toDF(*line, *_MATCH), chained.where(F.isnull("pair")).select(*line, *_ROW)
 
 
 def _match_in_tiles(rows: DataFrame, line: Sequence[str], max_gap: int) -> tuple[DataFrame, DataFrame]:

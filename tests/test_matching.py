@@ -1,14 +1,16 @@
 """Closest-first matching, similar rows and key moves, against brute force."""
 
 import random
-from collections import Counter
-from itertools import product
+from collections import Counter, defaultdict
+from itertools import accumulate, product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from counterpart.operators import leftovers
+from counterpart.operators.chains import chained_instants
 from counterpart.operators.leftovers import match_closest_first
 from counterpart.operators.moves import resolve_moves
 from counterpart.operators.sides import IS_LEFT
@@ -75,6 +77,49 @@ def test_hot_lines_of_every_shape_are_matched_exactly(spark, any_size):
     assert_same_rows(match_closest_first(table, ["line"], 50), expected)
 
 
+def test_an_evenly_spaced_line_takes_one_pass_however_many_tiles_it_fills(spark, as_if_large, monkeypatch):
+    passes, begin = [], leftovers._match_across_borders
+    monkeypatch.setattr(leftovers, "_match_across_borders", lambda *given: passes.append(given) or begin(*given))
+    shapes = {
+        "rising ids": [(time * 10, time % 2 == 0, time) for time in range(600)],
+        "falling ids": [(time * 10, time % 2 == 0, -time) for time in range(301)],
+        "two at a time": [(number // 2 * 10, number % 4 < 2, number) for number in range(200)],
+    }
+    rows = [(name, *row) for name, shape in shapes.items() for row in shape]
+    table = small_table(spark, rows, f"line string, time bigint, {IS_LEFT} boolean, id bigint")
+    expected = [(name, *match) for name, shape in shapes.items() for match in match_by_brute_force(shape, 50)]
+    assert_same_rows(match_closest_first(table, ["line"], 50), expected)
+    assert len(passes) == 1
+
+
+def test_chained_instants_are_matched_as_by_brute_force(spark, as_if_large):
+    chance, shapes = random.Random(1), []
+    for _ in range(1500):
+        times = accumulate(chance.choice([0, 1, 1, 2, 2, 2, 3, 9]) for _ in range(14))
+        rows = [(time, (place % 2 == 0) != (chance.random() < 0.1)) for place, time in enumerate(times)]
+        rows = sorted(
+            rows * chance.choice([1, 2]), key=lambda row: row[0] + chance.gauss(0, 1), reverse=chance.random() < 0.5
+        )
+        shapes.append([(*row, number) for number, row in enumerate(rows)])
+    rows = [(line, *row) for line, shape in enumerate(shapes) for row in shape]
+    table = small_table(spark, rows, f"line int, time bigint, {IS_LEFT} boolean, id bigint")
+    pairs = defaultdict(dict)
+    for line, time, is_left, pair in chained_instants(table, ["line"], 8).collect():
+        pairs[line, pair][is_left] = sorted(row[2] for row in shapes[line] if row[:2] == (time, is_left))
+    found = {(line, *ids) for (line, _), sides in pairs.items() for ids in zip(sides[True], sides[False], strict=True)}
+    expected = {(line, *match[:2]) for line, shape in enumerate(shapes) for match in match_by_brute_force(shape, 8)}
+    assert found <= expected and len(found) > len(expected) / 2
+
+
+def test_lines_with_a_single_row_on_one_side_never_reach_python(spark, monkeypatch):
+    received, solve = [], leftovers._solve
+    monkeypatch.setattr(leftovers, "_solve", lambda rows, *rest: received.extend(rows.collect()) or solve(rows, *rest))
+    rows = [("pair", 0, True, 1), ("pair", 5, False, 2), ("fan", 0, True, 4), ("fan", 6, True, 3), ("fan", 3, False, 5)]
+    table = small_table(spark, rows, f"line string, time bigint, {IS_LEFT} boolean, id bigint")
+    assert_same_rows(match_closest_first(table, ["line"], 50), [("pair", 1, 2, 5), ("fan", 3, 5, 3)])
+    assert not received
+
+
 def test_leftover_postings_are_matched_as_by_going_through_all_candidates(spark, data_dir):
     _, candidates = run_sql(data_dir, LEFTOVER_CANDIDATES)
     assert_same_rows(match_leftover_rows(spark, str(data_dir)), accept_in_order(candidates))
