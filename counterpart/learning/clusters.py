@@ -7,7 +7,6 @@ clusters however it is partitioned, which MLlib's k-means does not promise.
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +18,6 @@ from counterpart.operators.cells import compared_columns
 from counterpart.operators.pairing import is_paired, pair_ids
 from counterpart.runtime.workspace import broadcast_if_small, materialize
 
-# The starting centres are chosen among this many of the most frequent patterns.
-_SEED_PATTERNS = 512
-
 
 def cluster_faults(pairs: DataFrame, max_clusters: int = 8, rules: Rules | None = None) -> DataFrame:
     """Per differing pair its ``pattern``, its ``cluster`` and the squared ``distance`` from that cluster's mean."""
@@ -45,18 +41,15 @@ def cluster_faults(pairs: DataFrame, max_clusters: int = 8, rules: Rules | None
 
 
 def _starting_centres(patterns: DataFrame, count: int) -> list[list[float]]:
-    """Choose frequent patterns one by one, each time the one that lowers the total distance most."""
-    frequent = patterns.orderBy(F.desc("count"), "vector").take(_SEED_PATTERNS)
-    if not frequent:
-        return []
-    vectors = np.array([row["vector"] for row in frequent])
-    weights = np.array([row["count"] for row in frequent])
-    distances = vectors @ (1 - vectors).T + (1 - vectors) @ vectors.T
-    nearest, chosen = np.full(len(vectors), vectors.shape[1] + 1), []
-    for _ in range(min(count, len(vectors))):
-        chosen.append(int(np.argmin(np.minimum(distances, nearest) @ weights)))
-        nearest = np.minimum(nearest, distances[chosen[-1]])
-    return vectors[chosen].astype(float).tolist()
+    """Begin with the most frequent pattern, then keep adding the one whose rows are worst served by those chosen."""
+    centres: list[list[float]] = []
+    while len(centres) < count:
+        remote = _assign(patterns, centres) if centres else patterns.withColumn("distance", F.lit(1.0))
+        worst = remote.where("distance > 0").orderBy(F.desc(F.col("count") * F.col("distance")), "digits").first()
+        if worst is None:
+            break
+        centres.append([float(digit) for digit in worst["vector"]])
+    return centres
 
 
 def _assign(rows: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:

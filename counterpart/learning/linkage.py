@@ -6,10 +6,8 @@ each level weighs in with the log of how much more often true pairs show it than
 
 import math
 from collections import Counter
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,14 +18,15 @@ from counterpart.functions.literals import matrix_literal
 from counterpart.functions.names import column, other_columns
 from counterpart.functions.rules import STANDARD
 from counterpart.functions.text import fold_case
+from counterpart.learning.blocking import candidate_pairs
 from counterpart.operators.pairing import left_value, pair_by_key, right_value
-from counterpart.runtime.workspace import materialize, materialize_counted
+from counterpart.operators.skew import find_hot_keys, look_up
+from counterpart.runtime.workspace import keep_for_next_pass, materialize, materialize_counted
 
 # The levels of agreement between two values.
 MISSING, DIFFERENT, SHARED_WORD, EQUAL = LEVELS = range(4)
 MIN_SCORE = 0.5
 
-_BLOCKING_COLUMNS = 5
 _ROWS_PER_SHUFFLE_GROUP = 1000
 
 
@@ -37,18 +36,14 @@ class LinkModel:
 
     # Per column and level, the log-likelihood ratio of the same record against another.
     weights: list[list[float]]
+    # Per column, the negative log of the chance that it fails to tell two records apart.
+    information: list[float]
 
     def log_odds(self, levels: Column) -> Column:
         """The evidence that two rows with these levels of agreement are the same record."""
         terms = F.zip_with(matrix_literal(self.weights), levels, lambda weights, level: F.get(weights, level))
         return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
-    def blockings(self) -> list[tuple[int, ...]]:
-        """Sets of columns to find candidates by, finest first: all, then the most telling in pairs and alone."""
-        everything = tuple(range(len(self.weights)))
-        telling = sorted(everything, key=lambda place: -self.weights[place][EQUAL])[:_BLOCKING_COLUMNS]
-        return [everything, *combinations(telling, 2), *combinations(telling, 1)]
-
 
 def _printed(table: DataFrame, key: str, schema: T.StructType) -> DataFrame:
     """``id`` and the other columns as one array of ``texts`` that are equal where the values look alike."""
@@ -91,67 +86,67 @@ def _train(left: DataFrame, right: DataFrame, agreement: Column, width: int) ->
     def weight(place: int, level: int) -> float:
         return math.log(chance(True, place, level) / chance(False, place, level))
 
-    return LinkModel([[weight(place, level) for level in LEVELS] for place in range(width)])
-
+    information = [-math.log(chance(False, place, EQUAL) + chance(False, place, MISSING)) for place in range(width)]
+    return LinkModel([[weight(place, level) for level in LEVELS] for place in range(width)], information)
 
-def _candidates(left: DataFrame, right: DataFrame, blockings: Sequence[Sequence[int]], n_rows: int) -> DataFrame:
-    """Pairs that agree in some blocking, with the finest such ``blocking``.
 
-    Where several rows share a block the n-th left row meets the n-th right row, so the work stays linear
-    whatever the block's size. The finer blockings tell them apart, and later passes try what is left.
-    """
-    printed = F.col("texts")
-    values = [printed[place] for place in range(max(map(len, blockings)))]
-    blocks = F.array(*[F.xxhash64(*[values[place] for place in blocking]) for blocking in blockings])
-    lefts, rights = (
-        rows.select(F.posexplode(blocks).alias("blocking", "block"), F.xxhash64("texts").alias("content"), "id")
-        for rows in (left, right)
-    )
-    met = pair_by_key(lefts, rights, ["blocking", "block"], n_rows=n_rows * len(blockings))
-    per_pair = met.groupBy(left_value("id").alias("left_id"), right_value("id").alias("right_id"))
-    return per_pair.agg(F.min("blocking").alias("blocking"))
+def _unmatched(own: DataFrame, other: DataFrame) -> tuple[DataFrame, int]:
+    """The rows whose id the other side lacks, with a ``content`` that is equal for rows that look the same."""
+    content = F.xxhash64(F.transform("texts", lambda text: F.xxhash64(text)))
+    return materialize_counted(own.join(other, "id", "left_anti").withColumn("content", content))
 
 
-def _mutual_best(candidates: DataFrame, left: DataFrame, right: DataFrame, evidence: Column) -> DataFrame:
-    """The likely candidates that are the best of both their rows, with the ``score`` that the log odds give."""
-    best_first = [F.desc("evidence"), "blocking", "left_id", "right_id"]
-    ranks = [F.row_number().over(Window.partitionBy(side).orderBy(*best_first)) for side in ("left_id", "right_id")]
+def _likely_pairs(lost: DataFrame, added: DataFrame, model: LinkModel, evidence: Column, n_rows: int) -> DataFrame:
+    """The candidate pairs of contents whose ``evidence`` gives a ``score`` above one half."""
+    left, right = (materialize(rows.select("content", "texts").distinct()) for rows in (lost, added))
     return (
-        candidates.join(left.toDF("left_id", "left_texts"), "left_id")
-        .join(right.toDF("right_id", "right_texts"), "right_id")
-        .withColumn("evidence", computed_once(evidence))
+        candidate_pairs(left, right, model.information, n_rows)
+        .join(left.toDF("left_content", "left_texts"), "left_content")
+        .join(right.toDF("right_content", "right_texts"), "right_content")
+        .select("left_content", "right_content", computed_once(evidence).alias("evidence"))
         .withColumn("score", 1 / (1 + F.exp(-F.col("evidence"))))
         .where(F.col("score") > MIN_SCORE)
-        .withColumn("worse_rank", F.greatest(*ranks))
-        .where("worse_rank = 1")
-        .select("left_id", "right_id", "score")
     )
 
 
+def _link_best(likely: DataFrame, left: DataFrame, right: DataFrame, n_rows: int) -> DataFrame:
+    """Link the contents that are each other's best. Their rows cannot be told apart, so the n-th takes the n-th."""
+    sides = ["left_content", "right_content"]
+    best_first = [F.desc("evidence"), F.col("left_content") != F.col("right_content"), F.xxhash64(*sides), *sides]
+    ranks = [F.row_number().over(Window.partitionBy(side).orderBy(*best_first)) for side in sides]
+    best = materialize(likely.withColumn("worse_rank", F.greatest(*ranks)).where("worse_rank = 1"))
+
+    def members(rows: DataFrame, side: str) -> DataFrame:
+        chosen = best.select(F.col(side).alias("content"), F.col("left_content").alias("link"), "score")
+        hot = find_hot_keys(rows, ["content"], n_rows)
+        return look_up(rows, chosen, ["content"], hot, ["id"]).select("link", "id", "score")
+
+    pairs = pair_by_key(*map(members, (left, right), sides), ["link"], n_rows=n_rows)
+    return pairs.select(left_value("id").alias("left_id"), right_value("id").alias("right_id"), left_value("score"))
+
+
 def link_records(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """For each ``left_id`` that the right table lacks, the ``right_id`` judged the same record and a ``score``.
 
     ``key`` is a primary key and is never evidence. The score is the chance that the link is right, and
     both are null where no row reaches one half. Rows that are each other's best candidate are linked,
-    and the search is repeated on the rest until it finds nothing more, so no right id is used twice.
+    and this is repeated until no likely pair has two free rows, so no right id is used twice.
     """
     schema = T.StructType([left.schema[name] for name in other_columns(left, [key])])
     left, right = _printed(left, key, schema), _printed(right, key, schema)
     agreement = _levels(schema)
     model = _train(left, right, agreement, len(schema))
-    lost, n_lost = materialize_counted(left.join(right, "id", "left_anti"))
-    added, n_added = materialize_counted(right.join(left, "id", "left_anti"))
-    prior = -math.log(max(n_added, 1))
-    evidence = model.log_odds(agreement) + prior
+    (lost, n_lost), (added, n_added) = _unmatched(left, right), _unmatched(right, left)
+    evidence = model.log_odds(agreement) - math.log(max(n_added, 1))
+    likely, n_likely = keep_for_next_pass(_likely_pairs(lost, added, model, evidence, n_lost + n_added))
 
     found: list[DataFrame] = []
-    free_left, free_right, n_free = lost, added, n_lost + n_added
-    while True:
-        candidates = _candidates(free_left, free_right, model.blockings(), n_free)
-        links, n_links = materialize_counted(_mutual_best(candidates, free_left, free_right, evidence))
-        found.append(links)
-        if not n_links:
-            return lost.select(F.col("id").alias("left_id")).join(reduce(DataFrame.union, found), "left_id", "left")
-        free_left = materialize(free_left.join(links, F.col("id") == F.col("left_id"), "left_anti"))
-        free_right = materialize(free_right.join(links, F.col("id") == F.col("right_id"), "left_anti"))
-        n_free -= 2 * n_links
+    free = {"left": lost.select("id", "content"), "right": added.select("id", "content")}
+    while not found or n_likely:
+        found.append(materialize(_link_best(likely, *free.values(), n_lost + n_added)))
+        for side, rows in free.items():
+            free[side] = materialize(rows.join(found[-1], F.col("id") == F.col(f"{side}_id"), "left_anti"))
+            contents = free[side].select(F.col("content").alias(f"{side}_content")).distinct()
+            likely = likely.join(contents, f"{side}_content", "left_semi")
+        likely, n_likely = keep_for_next_pass(likely)
+    return lost.select(F.col("id").alias("left_id")).join(reduce(DataFrame.union, found), "left_id", "left")

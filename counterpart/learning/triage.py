@@ -1,6 +1,5 @@
 """Learning from people's verdicts which differing rows are real defects."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -17,14 +16,16 @@ from counterpart.functions.rules import Rules
 from counterpart.functions.text import fold_case
 from counterpart.operators.cells import Cell, cell_rows, compared_columns
 from counterpart.operators.pairing import pair_ids
-from counterpart.runtime.workspace import materialize
+from counterpart.operators.reviews import DEFECT, HARMLESS, latest_reviews
+from counterpart.runtime import storage
+from counterpart.runtime.workspace import materialize, small_table, store
 
-DEFECT, HARMLESS = "defect", "harmless"
 TEST_SHARE = 0.2
 # The score of every row while there is nothing to learn from.
 UNINFORMED_SCORE = 0.5
+# Where the report on the test rows is stored within the model's folder.
+QUALITY_FOLDER = "quality"
 
-_MAX_EDITS = 8
 _MAX_LOG_SIZE = 50.0
 
 
@@ -36,12 +37,8 @@ class Triage:
     scores: DataFrame
     # How often a test defect outscores a test harmless row; None unless the test rows have both labels.
     test_auc: float | None
-
-
-def latest_labels(reviews: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's latest clear ``verdict`` as ``label``, by ``reviewed_at`` and then ``review_id``."""
-    clear = reviews.where(F.col("verdict").isin(DEFECT, HARMLESS))
-    return clear.groupBy(*quote_all(keys)).agg(F.max_by("verdict", F.struct("reviewed_at", "review_id")).alias("label"))
+    # The stored report: one row of ``test_auc``, ``n_test_defects``, ``n_test_harmless`` and ``n_train``.
+    quality: DataFrame
 
 
 def _log_size(size: Column) -> Column:
@@ -56,17 +53,24 @@ def _change_size(cell: Cell) -> Column:
     if isinstance(cell.data_type, TEMPORAL_TYPES):
         return _log_size(F.datediff(cell.right, cell.left))
     if isinstance(cell.data_type, T.StringType):
-        # The distance is -1 beyond the bound, which the remainder turns into one more than the bound.
-        edits = F.levenshtein(fold_case(cell.left), fold_case(cell.right), _MAX_EDITS)
-        return F.pmod(edits, F.lit(_MAX_EDITS + 2))
+        return _log_size(F.length(cell.right) - F.length(cell.left))
     return F.lit(0.0)
 
 
+def _replaced_share(cell: Cell) -> Column:
+    """For texts, the share of their pairs of neighbouring characters that only one has. This takes linear time."""
+    if not isinstance(cell.data_type, T.StringType):
+        return F.lit(0.0)
+    left, right = (F.regexp_extract_all(fold_case(text), F.lit("(?s)(?=(..?))")) for text in (cell.left, cell.right))
+    return 1 - F.try_divide(F.array_size(F.array_intersect(left, right)), F.array_size(F.array_union(left, right)))
+
+
 def _evidence(cell: Cell) -> dict[str, Column]:
-    """Whether a differing cell's value was changed (1) or lost (2), and how large the change is."""
+    """Whether a differing cell's value was changed (1) or lost (2), by how much, and how much of it was replaced."""
     return {
         "state": F.when(F.isnull(cell.right), 2.0).otherwise(1.0),
         "size": F.coalesce(_change_size(cell), F.lit(0.0)),
+        "replaced": F.coalesce(_replaced_share(cell), F.lit(0.0)),
     }
 
 
@@ -76,7 +80,8 @@ def describe_differences(pairs: DataFrame, rules: Rules | None = None) -> DataFr
     per_column = [
         F.max(F.when(F.col("column_name") == column.name, F.col(measure)).otherwise(0.0))
         for column in columns
-        for measure in ("state", "size")
+        for measure in ("state", "size", "replaced")
+        if measure != "replaced" or isinstance(column.data_type, T.StringType)
     ]
     features = array_to_vector(F.array(F.max("state"), F.count("*"), *per_column))
     cells = cell_rows(pairs, columns, Cell.differs, _evidence)
@@ -84,19 +89,23 @@ def describe_differences(pairs: DataFrame, rules: Rules | None = None) -> DataFr
 
 
 def triage_differences(pairs: DataFrame, reviews: DataFrame, model_path: str, rules: Rules | None = None) -> Triage:
-    """Train a random forest on four fifths of the reviewed pairs, store it, and score every differing pair with it."""
+    """Train a random forest on four fifths of the reviewed pairs, store it, and score every differing pair with it.
+
+    How it does on the other fifth is stored with it, as the Parquet table ``<model_path>/quality``.
+    """
     keys = pair_ids(pairs)
     label = F.col("label")
     held_out = in_hash_sample(keys, TEST_SHARE, "test rows")
     split = F.when(F.isnull(label), "unlabelled").when(held_out, "test").otherwise("train")
     rows = materialize(
         describe_differences(pairs, rules)
-        .join(latest_labels(reviews, keys), keys, "left")
+        .join(latest_reviews(reviews, keys).withColumnRenamed("verdict", "label"), keys, "left")
         .withColumns({"split": split, "is_defect": (label == DEFECT).cast("double")})
     )
-    has_both_labels = dict(rows.groupBy("split").agg(F.min("is_defect") < F.max("is_defect")).collect())
+    counts = {(row.split, row.label): row["count"] for row in rows.groupBy("split", "label").count().collect()}
+    train, test = ([counts.get((part, verdict), 0) for verdict in (DEFECT, HARMLESS)] for part in ("train", "test"))
 
-    if has_both_labels.get("train"):
+    if all(train):
         forest = RandomForestClassifier(
             labelCol="is_defect", numTrees=30, maxDepth=8, minInstancesPerNode=3, featureSubsetStrategy="0.5", seed=0
         )
@@ -107,5 +116,8 @@ def triage_differences(pairs: DataFrame, reviews: DataFrame, model_path: str, ru
         scored = rows.withColumn("defect_score", F.lit(UNINFORMED_SCORE))
 
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="defect_score", labelCol="is_defect")
-    test_auc = evaluator.evaluate(scored.where("split = 'test'")) if has_both_labels.get("test") else None
-    return Triage(scored.select(*quote_all(keys), "label", "split", "defect_score"), test_auc)
+    test_auc = evaluator.evaluate(scored.where("split = 'test'")) if all(test) else None
+    schema = "test_auc double, n_test_defects bigint, n_test_harmless bigint, n_train bigint"
+    report = small_table(pairs.sparkSession, [(test_auc, *test, sum(train))], schema)
+    quality = store(report, storage.join(model_path, QUALITY_FOLDER))
+    return Triage(scored.select(*quote_all(keys), "label", "split", "defect_score"), test_auc, quality)

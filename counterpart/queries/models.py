@@ -1,7 +1,5 @@
 """Jobs that learn from the differences."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from counterpart.learning.clusters import cluster_faults
@@ -13,14 +11,12 @@ from counterpart.queries.postings import posting_pairs
 from counterpart.queries.tables import accounts, read_table
 from counterpart.runtime.workspace import scratch_folder, store
 
-log = logging.getLogger(__name__)
-
 
 def learn_mismatch_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A defect score for every differing account, learned from the verdicts that people gave."""
+    """A defect score for every differing account, learned from people's verdicts. Prints the model's quality."""
     reviews = read_table(spark, data_dir, "account_reviews")
     triage = triage_differences(account_pairs(spark, data_dir), reviews, scratch_folder(spark, "triage-model"))
-    log.info("area under the ROC curve on the test rows: %s", triage.test_auc)
+    triage.quality.show()
     return triage.scores
 
 

@@ -8,11 +8,14 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from counterpart import pair_by_primary_key
+from counterpart.learning.blocking import MAX_BLOCK_SIDE, candidate_pairs
+from counterpart.learning.clusters import cluster_faults
 from counterpart.learning.explanations import by_day, by_magnitude, explain_mismatches
 from counterpart.learning.linkage import link_records
-from counterpart.learning.triage import triage_differences
+from counterpart.learning.triage import describe_differences, triage_differences
 from counterpart.queries import accounts_sql, models
 from counterpart.queries.rules_sql import ACCOUNT_COLUMNS
+from counterpart.runtime.workspace import small_table
 from tests.support import assert_same_rows, run_sql, settings
 
 CHANGED = f"(SELECT account_id, differing_columns FROM ({accounts_sql.ROW_STATUSES}) WHERE status = 'CHANGED')"
@@ -34,11 +37,20 @@ def test_triage_scores_every_differing_account_with_its_latest_label(spark, data
     assert all(0 <= row.defect_score <= 1 and (row.split == "unlabelled") == (row.label is None) for row in scores)
 
 
-def test_triage_ranks_held_out_defects_above_harmless_rows(spark, data_root):
+def test_triage_ranks_held_out_defects_above_harmless_rows(spark, data_root, capsys):
     scores = models.learn_mismatch_triage(spark, str(data_root / "sf0.1")).collect()
     splits = [row.split for row in scores if row.label]
     assert 0.15 < splits.count("test") / len(splits) < 0.25
     assert area_under_curve(scores) >= 0.85
+    assert "test_auc" in capsys.readouterr().out
+
+
+def test_nine_changed_characters_do_not_look_like_a_replaced_text(spark):
+    note = " ".join(map(str, range(300)))
+    left = small_table(spark, [(1, note), (2, note)], "id int, note string")
+    right = small_table(spark, [(1, "x" * 9 + note[9:]), (2, "x" * len(note))], "id int, note string")
+    features = dict(describe_differences(pair_by_primary_key(left, right, ["id"])).collect())
+    assert features[1][-1] < 0.1 and features[2][-1] == 1
 
 
 def test_triage_learns_the_size_of_a_gap_and_stores_its_model(spark, tmp_path):
@@ -48,6 +60,8 @@ def test_triage_learns_the_size_of_a_gap_and_stores_its_model(spark, tmp_path):
     reviews = left.selectExpr("id", "id AS review_id", "0 AS reviewed_at", verdict)
     assert triage_differences(pairs, reviews, str(tmp_path / "model")).test_auc == 1
     assert RandomForestClassificationModel.load(str(tmp_path / "model")).numClasses == 2
+    [quality] = spark.read.parquet(str(tmp_path / "model" / "quality")).collect()
+    assert quality.test_auc == 1 and min(quality[1:]) > 0 and sum(quality[1:]) == 300
 
     one_label = triage_differences(pairs, reviews.where("verdict = 'defect'"), str(tmp_path / "none"))
     assert one_label.test_auc is None and one_label.scores.select("defect_score").distinct().count() == 1
@@ -89,6 +103,35 @@ def test_a_crowd_of_identical_records_is_linked_one_to_one(spark, as_if_large):
     assert all(row.right_id == 9000 - row.left_id for row in links if row.left_id < 1900)
 
 
+@pytest.mark.parametrize("n_lost", [30, 3000])
+def test_rows_are_linked_by_many_weak_columns_at_any_size(spark, n_lost):
+    def table(first: int, last: int, shift: str):
+        values = [f"pmod(hash(id, {place}) + int({shift} AND id % 20 = {place}), 4) AS c{place}" for place in range(20)]
+        return spark.range(first, last).selectExpr(f"if({shift}, id + 1000000, id) AS id", *values)
+
+    left, right = table(0, 4 * n_lost, "false"), table(-n_lost, 4 * n_lost, f"id < {n_lost}")
+    links = link_records(left, right, "id").collect()
+    assert sum(row.right_id == row.left_id + 1_000_000 for row in links) >= 0.99 * n_lost
+
+
+def test_a_crowded_block_is_divided_by_more_columns_instead_of_being_cut(spark):
+    n_rows = 10 * MAX_BLOCK_SIDE
+    left, right = (
+        spark.range(n_rows).selectExpr("id AS content", f"array('a', 'b', 'c', string(id), '{side}') AS texts")
+        for side in ("left", "right")
+    )
+    misleading_information = [9, 9, 9, 0, 9]
+    assert_same_rows(candidate_pairs(left, right, misleading_information, n_rows), [(i, i) for i in range(n_rows)])
+
+
+def test_a_rare_family_gets_its_cluster_beside_more_than_a_thousand_commoner_patterns(spark):
+    faults = "if(id < 4096, id % 1024, shiftleft(1099511627775, 10) + id % 32)"
+    left = spark.range(4096 + 32).selectExpr("id", *(f"0L AS c{place}" for place in range(50)))
+    right = left.selectExpr("id", *(f"shiftright({faults}, {place}) & 1 AS c{place}" for place in range(50)))
+    clusters = cluster_faults(pair_by_primary_key(left, right, ["id"]), max_clusters=2)
+    assert_same_rows(clusters.select(F.col("id") >= 4096, "cluster").distinct(), [(False, 0), (True, 1)])
+
+
 def test_every_account_lies_nearest_to_its_own_cluster_mean(spark, data_dir):
     rows = models.cluster_mismatch_causes(spark, str(data_dir)).collect()
     assert_same_rows([row[:2] for row in rows], run_sql(data_dir, f"FROM {CHANGED}")[1])
