@@ -1,6 +1,8 @@
 """Parquet tables that change over time without ever being overwritten in place."""
 
 from collections.abc import Sequence
+from functools import cached_property
+from itertools import pairwise
 from math import inf
 from typing import Self
 
@@ -8,27 +10,35 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from counterpart.functions.names import quote_all
+from counterpart.functions.names import column, quote_all
 from counterpart.runtime import storage
 
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-
 
 class VersionedTable:
     """Numbered versions of a table, each in a folder of its own below ``path``.
 
     A version exists once Spark has marked its folder with ``_SUCCESS``. A write that stops midway
     therefore leaves the previous version in force, and the next attempt takes a fresh folder.
-    There must be one writer at a time.
+    There must be one writer at a time. A long-running one can ``remember`` the versions instead of listing them
+    all for every read; it then sees those of others only after a :meth:`refresh`.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, remember: bool = False):
         self.spark = spark
         self.path = str(path)
         self._files = storage.FileSystem(spark, path)
+        self._remembered = self._listed() if remember else None
 
     def folders(self) -> dict[int, str]:
         """The complete versions, each with a path to read it from."""
+        return self._listed() if self._remembered is None else dict(self._remembered)
+
+    def refresh(self) -> None:
+        """Take note of the versions that others have written."""
+        if self._remembered is not None:
+            self._remembered.update(self._listed())
+
+    def _listed(self) -> dict[int, str]:
         complete = (marker.removesuffix("/_SUCCESS") for marker in self._files.find(self.path, "v*-*/_SUCCESS"))
         return {int(folder.rpartition("/v")[2].partition("-")[0]): storage.escape_glob(folder) for folder in complete}
 
@@ -50,15 +60,82 @@ class VersionedTable:
         folders = [folder for version, folder in self.folders().items() if after < version < before]
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def write(self, rows: DataFrame, version: int | None = None) -> int:
+    def write(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> int:
         """Store the rows as the given version, by default the next, and return its number."""
         if version is None:
             version = max(self.folders(), default=-1) + 1
         folder = storage.join(self.path, storage.unique_name(f"v{version:08d}"))
-        rows.write.option(_MARK_SUCCESS, "true").parquet(folder, mode="errorifexists")
+        rows.write.option(storage.MARK_SUCCESS, "true").partitionBy(*partition_by).parquet(folder, mode="errorifexists")
+        if self._remembered is not None:
+            self._remembered[version] = storage.escape_glob(folder)
         return version
 
 
+class AppendTable:
+    """A table that grows by numbered batches. Writing a batch again replaces it.
+
+    Every ``fan_in`` batches are copied into one block, every ``fan_in`` such blocks into a larger one, and so on.
+    Reading takes the largest blocks there are, so it opens a few dozen folders however many batches there were.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, fan_in: int = 32, n_levels: int = 5):
+        self.spark, self.schema, self.fan_in = spark, schema, fan_in
+        blocks = [storage.join(path, f"blocks{level}") for level in range(1, n_levels)]
+        self._levels = [VersionedTable(spark, folder) for folder in (path, *blocks)]
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Store a batch. A block is numbered like the last batch in it."""
+        self._levels[0].write(rows, batch)
+        for level, (smaller, larger) in enumerate(pairwise(self._levels), start=1):
+            if (batch + 1) % self.fan_in**level == 0:
+                merged_so_far = larger.latest(before=batch)
+                larger.write(smaller.read_all(self.schema, -1 if merged_so_far is None else merged_so_far), batch)
+
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        folders: dict[int, str] = {}
+        for level in reversed(self._levels):
+            covered = max(folders, default=-1)
+            folders |= {version: folder for version, folder in level.folders().items() if version > covered}
+        return self.spark.read.schema(self.schema).parquet(*folders.values())
+
+
+class DividedCopy:
+    """A table copied once into parts by a hash of its key, so that looking keys up reads at most a part for each.
+
+    The copy is made when it is first needed and is used from then on, even if the table changes.
+    """
+
+    MAX_PARTS = 1_000_000
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], path: str, rows_per_part: int = 100_000):
+        self.table, self.keys, self.rows_per_part = table, list(keys), rows_per_part
+        self._copies = VersionedTable(table.sparkSession, path)
+        self._files = storage.FileSystem(table.sparkSession, path)
+
+    def parts_for(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of those parts into which the keys of the given rows fall."""
+        n_parts, folder, filled = self._stored
+        touched = {part for (part,) in rows.select(self._part(n_parts)).distinct().collect()}
+        folders = [storage.join(folder, f"_part={part}") for part in sorted(touched & filled)]
+        return rows.sparkSession.read.schema(self.table.schema).parquet(*folders)
+
+    @cached_property
+    def _stored(self) -> tuple[int, str, set[int]]:
+        """The copy, whose version is its number of parts; its folder; and the parts that have rows."""
+        if self._copies.latest() is None:
+            n_parts = min(self.table.count() // self.rows_per_part + 1, self.MAX_PARTS)
+            divided = self.table.withColumn("_part", self._part(n_parts)).repartition("_part")
+            self._copies.write(divided.sortWithinPartitions("_part", *quote_all(self.keys)), n_parts, ["_part"])
+        [(n_parts, folder)] = self._copies.folders().items()
+        parts = self._files.find(self._copies.path, f"{folder.rpartition('/')[2]}/_part=*")
+        return n_parts, folder, {int(path.rpartition("=")[2]) for path in parts}
+
+    def _part(self, n_parts: int) -> Column:
+        schema = self.table.schema
+        return F.pmod(F.xxhash64(*(column(key).try_cast(schema[key].dataType) for key in self.keys)), F.lit(n_parts))
+
+
 class UpsertTable:
     """A keyed table whose updates cost as much as the changed rows, however large the table is.
 

@@ -7,9 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from counterpart.functions.names import quote_all
 from counterpart.runtime import storage
-from counterpart.runtime.workspace import broadcast_if_small
 from counterpart.sources.tables import UpsertTable
 
 UNTIL_CAUGHT_UP = {"availableNow": True}
@@ -59,22 +57,15 @@ class KeyedMonitor(Monitor):
         """The table's rows for a batch of changed states."""
         return touched
 
-    def _belongs(self) -> Column | None:
-        """Whether such a row belongs in the table, if not all do; otherwise its key is removed."""
-        return None
+    def _belongs(self) -> Column:
+        """Whether such a row belongs in the table; otherwise its key is removed."""
+        return F.lit(True)
 
     def _writer(self, *streams: DataFrame) -> DataStreamWriter:
         return self._aggregate(*streams).writeStream.outputMode("update").foreachBatch(self._upsert)
 
     def _upsert(self, touched: DataFrame, batch: int) -> None:
-        rows, belongs = self._rows(touched), self._belongs()
-        if belongs is None:
-            self.table.upsert(rows, batch, F.lit(True))
-            return
-        # Most keys never belong in the table, and only those that it lists need removing.
-        listed = self.table.read(before=batch).select(*quote_all(self.keys), F.lit(True).alias("_listed"))
-        changes = rows.join(broadcast_if_small(listed), self.keys, "left").where(belongs | F.col("_listed"))
-        self.table.upsert(changes, batch, belongs)
+        self.table.upsert(self._rows(touched), batch, self._belongs())
 
     def read(self) -> DataFrame:
         return self.table.read()

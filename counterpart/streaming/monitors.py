@@ -16,35 +16,39 @@ from counterpart.operators.intake import merge_tallies, side_counts, tally_width
 from counterpart.operators.pairing import pair_with_trusted
 from counterpart.operators.patches import DELETE, OP, deciding_fixes
 from counterpart.operators.sides import IS_LEFT, count_by, on_left, on_right, stack
+from counterpart.runtime import storage
 from counterpart.runtime.workspace import small_table
 from counterpart.sources.archive import ARCHIVE_SCHEMA
 from counterpart.sources.manifest import Entry
-from counterpart.sources.tables import VersionedTable
+from counterpart.sources.tables import AppendTable, DividedCopy, VersionedTable
 from counterpart.streaming.base import KeyedMonitor, Monitor
 
 
 class CellMonitor(Monitor):
     """Appends the differing cells of each arriving row, checked against a trusted table at rest.
 
-    A row whose primary key the trusted table lacks gives one finding named ``*``. There is no state.
+    A row whose primary key the trusted table lacks gives one finding named ``*``. There is no state. The trusted
+    table is copied into the monitor's folder once, divided by key, and a batch reads only the parts that it touches.
     """
 
     def __init__(self, folder: str, trusted: DataFrame, keys: Sequence[str], rules: Rules | None = None):
         super().__init__(trusted.sparkSession, folder)
-        self.trusted, self.keys, self.rules = trusted, keys, rules
-        self.findings = VersionedTable(self.spark, self.table_path)
+        self.keys, self.rules = keys, rules
+        self.trusted = DividedCopy(trusted, keys, storage.join(folder, "trusted"))
+        key_schema = trusted.select(*quote_all(keys)).schema.toDDL()
+        schema = f"{key_schema}, column_name string, left_value string, right_value string"
+        self.findings = AppendTable(self.spark, self.table_path, schema)
 
     def _writer(self, arriving: DataFrame) -> DataStreamWriter:
         return arriving.writeStream.foreachBatch(self._check)
 
     def _check(self, rows: DataFrame, batch: int) -> None:
         # The findings are stored under their batch's number, so a replayed batch replaces them.
-        pairs = pair_with_trusted(self.trusted, rows, self.keys)
+        pairs = pair_with_trusted(self.trusted.parts_for, rows, self.keys)
         self.findings.write(differing_cells(pairs, self.rules, unpaired_too=True), batch)
 
     def read(self) -> DataFrame:
-        key_schema = self.trusted.select(*quote_all(self.keys)).schema.toDDL()
-        return self.findings.read_all(f"{key_schema}, column_name string, left_value string, right_value string")
+        return self.findings.read()
 
 
 class NullKeyMonitor(Monitor):
@@ -132,19 +136,20 @@ class FixMonitor(KeyedMonitor):
     """Keeps, for every corrected key, its deciding ``fix_id`` and how that fix compares with the trusted table.
 
     The ``status`` is SAME, CHANGED or ONLY_RIGHT after an upsert, and ONLY_LEFT or GONE after a delete.
+    The trusted table is kept as by a :class:`CellMonitor`.
     """
 
     def __init__(self, folder: str, trusted: DataFrame, keys: Sequence[str], rules: Rules | None = None):
         key_schema = trusted.select(*quote_all(keys)).schema.toDDL()
         schema = f"{key_schema}, fix_id bigint, status string, n_differing int"
         super().__init__(trusted.sparkSession, folder, schema, keys)
-        self.trusted, self.rules = trusted, rules
+        self.trusted, self.rules = DividedCopy(trusted, keys, storage.join(folder, "trusted")), rules
 
     def _aggregate(self, fixes: DataFrame) -> DataFrame:
         return deciding_fixes(fixes, self.keys)
 
     def _rows(self, touched: DataFrame) -> DataFrame:
-        pairs = pair_with_trusted(self.trusted, touched, self.keys, carry=["fix_id", OP])
+        pairs = pair_with_trusted(self.trusted.parts_for, touched, self.keys, carry=["fix_id", OP])
         compared = row_status(pairs, self.rules)
         deleted = F.col(OP) == DELETE
         after_delete = F.when(F.col("status") == "ONLY_RIGHT", "GONE").otherwise("ONLY_LEFT")
@@ -166,9 +171,10 @@ class IntakeMonitor(Monitor):
     def __init__(self, spark: SparkSession, folder: str, entries: Sequence[Entry]):
         super().__init__(spark, folder)
         self.entries = entries
-        self.tallies = VersionedTable(spark, self.table_path)
+        self.tallies = VersionedTable(spark, self.table_path, remember=True)
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
+        self.tallies.refresh()
         return lines.writeStream.foreachBatch(self._take_in)
 
     def _take_in(self, lines: DataFrame, batch: int) -> None:
@@ -180,6 +186,7 @@ class IntakeMonitor(Monitor):
         self.tallies.write(tallies, batch)
 
     def read(self) -> DataFrame:
+        self.tallies.refresh()
         if self.tallies.latest() is None:
             return side_counts(tally_widths(small_table(self.spark, [], ARCHIVE_SCHEMA), self.entries))
         return side_counts(self.tallies.read())

@@ -1,13 +1,20 @@
 """Properties of the physical plans that decide whether a job still works on very large tables."""
 
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
+from counterpart.operators import ordering
 from counterpart.operators.fingerprints import without_identical_keys
+from counterpart.operators.keys import near_miss_keys
 from counterpart.operators.pairing import pair_with_trusted
-from counterpart.queries import accounts, postings
-from counterpart.runtime.workspace import BROADCAST_BYTES_SETTING, broadcast_if_small, small_table, store
+from counterpart.operators.patches import sync_patch
+from counterpart.queries import accounts, exports, postings, products
+from counterpart.runtime.workspace import BROADCAST_BYTES_SETTING, broadcast_if_small, materialize, small_table, store
+from counterpart.sources.tables import DividedCopy
 from tests.support import assert_same_rows, settings
 
 # The JVM leaves methods with more bytecode than this to its interpreter.
@@ -65,7 +72,8 @@ def test_only_the_needed_columns_are_read(spark, data_root, plan_of, job, read):
 
 def test_a_table_is_broadcast_only_if_it_was_measured_to_be_small(spark, plan_of):
     with settings(spark, {BROADCAST_BYTES_SETTING: 1000}):
-        for value, is_broadcast in [("'short'", True), ("repeat('long', 100)", False), ("array(1)", False)]:
+        small, large = ["'short'", "array(1)"], ["repeat('long', 100)", "array(struct(sequence(1, 50)))", "map(1, 2)"]
+        for value, is_broadcast in [(value, value in small) for value in small + large]:
             table = broadcast_if_small(spark.range(5).selectExpr("id", f"{value} AS value"))
             assert ("Broadcast" in plan_of(spark.range(9).join(table, "id"))) == is_broadcast
 
@@ -84,3 +92,49 @@ def test_screening_leaves_only_the_keys_that_can_give_a_finding(spark):
     screened = without_identical_keys(*(small_table(spark, rows, "k int, s string") for rows in (left, right)), ["k"])
     for remaining, rows in zip(screened, (left, right)):
         assert_same_rows(remaining, rows[1:])
+
+
+def test_screening_goes_on_without_a_shuffle_when_the_keys_are_too_many_to_broadcast(spark, plan_of):
+    left = spark.range(20_000).selectExpr("nullif(id, 1) AS k", "id AS x")
+    right = left.withColumn("x", F.expr("if(x % 10 = 0, -1, x)"))
+    with settings(spark, {BROADCAST_BYTES_SETTING: 1000}):
+        remaining, _ = without_identical_keys(left, right, ["k"])
+    assert "Exchange hashpartitioning" not in plan_of(remaining)
+    keys = [row.k for row in remaining.collect()]
+    assert {None, *range(0, 20_000, 10)} <= set(keys) and len(set(keys)) == len(keys) < 2200
+
+
+def test_scattered_keys_read_only_their_parts_of_the_trusted_table(spark, tmp_path):
+    trusted = DividedCopy(spark.range(1000).selectExpr("id", "id * 2 AS x"), ["id"], str(tmp_path), rows_per_part=50)
+    pairs = pair_with_trusted(trusted.parts_for, small_table(spark, [(0, 0), (999, 1)], "id int, x bigint"), ["id"])
+    assert_same_rows(pairs.select("id", "left_row.x"), [(0, 0), (999, 1998)])
+    assert len(pairs.inputFiles()) <= 2 and len(list(tmp_path.glob("*/*/*.parquet"))) == 21
+
+
+def test_a_patch_takes_one_join_and_no_aggregate(spark, plan_of):
+    left, right = (materialize(spark.range(5).selectExpr("id", f"'{text}' AS s")) for text in "ab")
+    plan = plan_of(sync_patch(left, right, ["id"]))
+    assert plan.count("Exchange") == 2 and "Aggregate" not in plan
+
+
+def test_rows_are_ranged_by_their_key_alone_unless_it_is_hot(spark, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ordering, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    ordering.index_rows(spark.range(9).selectExpr("id % 3 AS k", "repeat('x', id) AS note"), ["k"])
+    assert re.search(r"rangepartitioning\(k#\w+ ASC NULLS FIRST, \d+\)", plans[0])
+
+
+def test_columns_are_only_combined_after_their_values_were_grouped(spark, data_root, plan_of):
+    plan = plan_of(products.infer_column_mapping(spark, str(data_root / "sf0.001")))
+    assert plan.rpartition("collect_list")[2].count("Generate") == 1
+
+
+def test_a_key_with_many_spellings_is_joined_by_many_tasks(spark, as_if_large):
+    spellings = [("".join(letters),) for letters in product(*zip("abcdef", "ABCDEF"))]
+    matches = near_miss_keys(*(small_table(spark, spellings[start::2], "k string") for start in (0, 1)), "k")
+    tasks = Counter(row[0] for row in matches.select(F.spark_partition_id(), "left_k", "right_k").collect())
+    assert tasks.total() == 32 * 32 and max(tasks.values()) < 300
+
+
+def test_the_manifest_is_not_read_by_one_task(spark, data_root, plan_of):
+    assert "Coalesce" not in plan_of(exports.read_manifest(spark, str(data_root / "sf0.001")))
