@@ -5,6 +5,7 @@ from counterpart.operators.cells import all_findings, differing_cells, row_statu
 from counterpart.operators.keys import missing_keys
 from counterpart.operators.pairing import pair_by_key, pair_by_position, pair_by_primary_key
 from counterpart.plans.directories import compare_directories, compare_directories_by_key
+from counterpart.plans.discovery import compare_without_manifest
 from counterpart.plans.resumable import resume_comparison
 from counterpart.plans.tables import Comparison, compare_tables, compare_tables_by_key
 
@@ -19,6 +20,7 @@ __all__ = [
     "compare_directories_by_key",
     "compare_tables",
     "compare_tables_by_key",
+    "compare_without_manifest",
     "differing_cells",
     "missing_keys",
     "pair_by_key",

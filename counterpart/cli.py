@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from counterpart.functions.rules import EXACT, Rule
 from counterpart.operators import intake
 from counterpart.plans.directories import PREVIEW_ROWS, compare_directories, compare_directories_by_key
+from counterpart.plans.discovery import compare_without_manifest
 from counterpart.plans.resumable import resume_comparison
 from counterpart.plans.tables import ERROR, MATCH, compare_tables, compare_tables_by_key, verdict_text
 from counterpart.runtime.concurrency import DEFAULT_PARALLELISM
@@ -39,6 +40,11 @@ def _directories(spark: SparkSession, args: argparse.Namespace) -> int:
     return _exit_status(row.status for row in verdicts.collect())
 
 
+def _discover(spark: SparkSession, args: argparse.Namespace) -> int:
+    verdicts = compare_without_manifest(spark, args.root1, args.root2, args.output, preview_rows=args.show)
+    return _exit_status(row.status for row in verdicts.collect())
+
+
 def _tables(spark: SparkSession, args: argparse.Namespace) -> int:
     left, right = (spark.read.format(args.format).load(path).drop(*args.ignore) for path in (args.left, args.right))
     rules = _rules(args.rules) | dict.fromkeys(args.exact, EXACT)
@@ -81,13 +87,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("counterpart", description=__doc__)
     commands = parser.add_subparsers(required=True)
     directories = commands.add_parser("directories", help="compare two directories of delimited datasets")
+    discover = commands.add_parser("discover", help="compare two such directories that have no manifest")
     tables = commands.add_parser("tables", help="compare two stored tables")
     inspect = commands.add_parser("inspect", help="examine the files of two directories without comparing them")
 
-    for command in (directories, inspect):
+    for command in (directories, discover, inspect):
         command.add_argument("root1", help="folder with the trusted side's <dataset>/part-* files")
         command.add_argument("root2", help="folder with the other side's <dataset>/part-* files")
         command.add_argument("output", help="folder for the reports")
+    for command in (directories, inspect):
         command.add_argument("manifest_folder", help="folder that holds the file 'properties'")
     mode = directories.add_mutually_exclusive_group()
     switch = {"dest": "job", "action": "store_const"}
@@ -109,9 +117,10 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("--by-name", action="store_true", help="match columns by name, not by position")
     tables.add_argument("--by-key", const=compare_tables_by_key, help="pair by key, not by position", **switch)
 
-    for command in (directories, tables, inspect):
+    for command in (directories, discover, tables, inspect):
         command.add_argument("--show", type=int, default=PREVIEW_ROWS, help="rows to print of each report")
     directories.set_defaults(run=_directories, job=compare_directories)
+    discover.set_defaults(run=_discover)
     tables.set_defaults(run=_tables, job=compare_tables)
     inspect.set_defaults(run=_inspect)
     return parser

@@ -9,7 +9,7 @@ from counterpart.functions.numbers import cents, is_finite, round_exact
 from counterpart.functions.rules import EXACT, STANDARD, Rule, Rules
 from counterpart.functions.text import compose, fold_case
 from counterpart.functions.times import micros_between
-from counterpart.operators.cells import Cell, PairedColumn, cell_named, cell_rows, paired_columns
+from counterpart.operators.cells import Cell, PairedColumn, cell_named, cell_rows, compared_columns, paired_columns
 from counterpart.operators.pairing import is_paired, pair_ids
 
 
@@ -27,6 +27,23 @@ def double_gaps(pairs: DataFrame, rule: Rule = STANDARD) -> DataFrame:
     return cell_rows(pairs, _columns_of(pairs, rule, T.DoubleType), Cell.differs, rounded).withColumn("gap", gap)
 
 
+def numeric_gaps(pairs: DataFrame, rules: Rules) -> DataFrame:
+    """The differing cells of the numeric columns that have a rule, with the ``gap`` between the values as compared.
+
+    It is right minus left, taken exactly and then made a double, and null unless both values are finite.
+    """
+
+    def gap(cell: Cell) -> dict[str, Column]:
+        left, right = (cell.rule.rounded(value, cell.data_type) for value in (cell.left, cell.right))
+        if isinstance(cell.data_type, (T.DoubleType, T.FloatType)):
+            return {"gap": F.when(is_finite(left) & is_finite(right), cell.rule.rounded(right - left, T.DoubleType()))}
+        return {"gap": F.try_subtract(right, left).cast("double")}
+
+    ruled = [column for column in compared_columns(pairs, rules) if column.name in rules]
+    numeric = [column for column in ruled if isinstance(column.data_type, T.NumericType)]
+    return cell_rows(pairs, numeric, Cell.differs, gap)
+
+
 def number_errors(pairs: DataFrame, small_cents: int = 5) -> DataFrame:
     """The differing cells of all double columns, unrounded, each with the first ``kind`` that explains it.
 

@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from counterpart.functions.names import column, quote_all
+from counterpart.functions.names import column, none_null, quote_all
 from counterpart.functions.rules import STANDARD
 from counterpart.operators.cells import column_entry
 from counterpart.operators.sides import IS_LEFT, count_by, rows_per_side, stack, sum_or_zero
@@ -73,3 +73,30 @@ def rank_candidate_keys(left: DataFrame, right: DataFrame, names: Sequence[str],
     listed = small_table(left.sparkSession, numbered, "_candidate bigint, key_columns string")
     scored = listed.join(measured, "_candidate", "left").drop("_candidate").fillna(0)
     return scored.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n_pairable"), "key_columns")))
+
+
+def best_key(left: DataFrame, right: DataFrame, names: Sequence[str]) -> list[str]:
+    """The one or two named columns with the most values, without nulls, that each side has exactly once.
+
+    Ties go to fewer and then to earlier columns; the result is empty if there is no such value. Two columns
+    pair no more rows than either of them has in common, so only those are tried that could beat the best single one.
+    """
+    singles = _key_scores(left, right, [(name,) for name in names])
+    best_single = max((score for score, _ in singles.values()), default=0)
+    promising = [name for (name,), (_, in_common) in singles.items() if in_common > best_single]
+    scores = singles | _key_scores(left, right, list(combinations(promising, 2)))
+    scoring = {chosen: score for chosen, (score, _) in scores.items() if score}
+    return list(max(scoring, key=scoring.get, default=()))
+
+
+def _key_scores(left: DataFrame, right: DataFrame, candidates: Sequence[tuple]) -> dict[tuple, tuple[int, int]]:
+    """Per candidate the values that each side has once, and the rows that could pair. Only hashes are shuffled."""
+    if not candidates:
+        return {}
+    hashes = F.array(*(F.when(none_null(chosen), F.xxhash64(*quote_all(chosen))) for chosen in candidates))
+    values = stack(left, right).select(IS_LEFT, F.posexplode(hashes).alias("candidate", "value")).dropna()
+    per_candidate = values.groupBy("candidate", "value").agg(*rows_per_side()).groupBy("candidate")
+    once_each = (F.col("left_rows") == 1) & (F.col("right_rows") == 1)
+    scored = per_candidate.agg(F.count_if(once_each), F.sum(F.least("left_rows", "right_rows")))
+    found = {number: tuple(measures) for number, *measures in scored.collect()}
+    return {chosen: found.get(number, (0, 0)) for number, chosen in enumerate(candidates)}

@@ -11,6 +11,8 @@ from counterpart.operators.cells import differing_cells
 from counterpart.operators.pairing import pair_by_primary_key
 from counterpart.operators.patches import deciding_fixes, is_valid_fix, leaves_a_row, sync_patch
 from counterpart.operators.sides import count_by
+from counterpart.operators.three_way import align_versions, merge_conflicts, merged_rows
+from counterpart.runtime import storage
 from counterpart.runtime.workspace import broadcast_if_small, materialize, store
 from counterpart.sources.tables import UpsertTable, VersionedTable
 
@@ -47,6 +49,21 @@ def merge_feed(table: UpsertTable, fixes: DataFrame, rejects: VersionedTable) ->
     return table.read()
 
 
+def merge_versions(base: DataFrame, left: DataFrame, right: DataFrame, keys: Sequence[str], output: str) -> DataFrame:
+    """Merge two descendants of ``base`` into the table ``<output>/merged``, and return it.
+
+    Where both changed a cell or row in different ways the left version wins, and all three are kept in
+    ``<output>/conflicts``. Only the keys with a conflict, or that were dropped, are aligned a second time for that.
+    """
+    merged = store(merged_rows(align_versions(base, left, right, keys)), storage.join(output, "merged"))
+    key_columns = quote_all(keys)
+    dropped = base.select(*key_columns).join(merged, list(keys), "left_anti")
+    suspects = broadcast_if_small(merged.where("n_conflicts > 0").select(*key_columns).union(dropped))
+    narrowed = (table.join(suspects, list(keys), "left_semi") for table in (base, left, right))
+    store(merge_conflicts(align_versions(*narrowed, keys)), storage.join(output, "conflicts"))
+    return merged
+
+
 def recompare_fixed(
     findings: VersionedTable,
     version: int,

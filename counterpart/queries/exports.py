@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from counterpart.operators import intake
 from counterpart.operators.pairing import OCCURRENCE
-from counterpart.plans import directories, loading
+from counterpart.plans import directories, discovery, loading
 from counterpart.plans.tables import COUNT_MISMATCH, MISMATCH
 from counterpart.queries.tables import PRODUCT_KEY, read_table
 from counterpart.runtime import storage
@@ -68,6 +68,15 @@ def compare_directories_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.drop("note")
 
 
+def compare_without_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare both roots without the manifest, working out each dataset's layout and key from its content."""
+    lines = read_table(spark, data_dir, "export_lines")
+    with_header = [entry.dataset for entry in discovery.draft_entries(lines) if entry.has_header]
+    inputs = restore_files(lines, scratch_folder(spark, "exports"), with_header)
+    output = scratch_folder(spark, "findings")
+    return discovery.compare_without_manifest(spark, inputs.root1, inputs.root2, output, preview_rows=0).drop("note")
+
+
 def write_mismatch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a line per differing cell of each dataset whose counts agree, and read the reports back."""
     return directories.read_mismatch_reports(spark, *_write_reports(spark, data_dir, MISMATCH))

@@ -276,6 +276,34 @@ SELECT dataset,
 FROM findings LEFT JOIN facts USING (dataset)
 """
 
+# The same comparison under a manifest that is worked out from the files, first without and then with its keys.
+_DRAFT = "manifest AS (SELECT *, []::VARCHAR[] AS key_columns FROM drafted)"
+_BEST_KEYS = f"""
+WITH {_TYPED.replace(_MANIFEST, _DRAFT)},
+nameable AS (
+    FROM column_types WHERE side = 1
+    QUALIFY count(*) OVER (PARTITION BY dataset, {sql.fold("column_name")}) = 1
+        AND column_name = trim(column_name, ' ') AND NOT contains(column_name, ',')
+),
+filled AS MATERIALIZED (FROM typed SEMI JOIN nameable USING (dataset, position) WHERE sortable.filled),
+unique_values AS (
+    SELECT dataset, [(a.position < b.position)::INT, a.position, b.position] AS places,
+        if(a.position < b.position, [a.column_name, b.column_name], [a.column_name]) AS key_columns
+    FROM filled a JOIN filled b USING (dataset, side, record_id) WHERE a.position <= b.position
+    GROUP BY 1, 2, 3, a.sortable, b.sortable HAVING count(*) = 2 AND sum(side) = 3
+)
+SELECT dataset, key_columns FROM unique_values GROUP BY dataset, places, key_columns
+QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY count(*) DESC, places) = 1
+"""
+DISCOVERED_VERDICTS = f"""
+WITH drafted AS MATERIALIZED (SELECT dataset, delimiter, has_header FROM ({FILE_LAYOUTS})),
+discovered AS MATERIALIZED (FROM drafted LEFT JOIN ({_BEST_KEYS}) USING (dataset))
+SELECT * REPLACE (array_to_string(key_columns, ',') AS key_columns, coalesce(status, 'ERROR') AS status)
+FROM discovered LEFT JOIN (
+    {KEYED_DIRECTORY_VERDICTS.replace(_MANIFEST, "manifest AS (FROM discovered WHERE key_columns IS NOT NULL)")}
+) USING (dataset)
+"""
+
 
 def _comma_separated(dataset: str) -> str:
     """The data lines of a dataset with a header, and its ``width``."""

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterpart.operators import amounts, cells, details, fingerprints, keys, leftovers, profiles, sketches, summaries
+from counterpart.operators.bloom import bloom_filter, keys_absent_from
 from counterpart.operators.ordering import index_rows
 from counterpart.operators.pairing import left_value, pair_by_key
+from counterpart.operators.references import orphan_references
 from counterpart.queries.tables import ACCOUNT_KEY, POSTING_KEY, accounts, postings, read_sides, read_table
 from counterpart.runtime.concurrency import run_concurrently
 from counterpart.runtime.workspace import scratch_folder, store
@@ -190,11 +192,11 @@ def screen_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all missing keys, found by screening each side against a stored summary of the other."""
 
     def stored_filter(side: DataFrame) -> DataFrame:
-        return store(sketches.bloom_filter(side, POSTING_KEY), scratch_folder(spark, "key-filter"))
+        return store(bloom_filter(side, POSTING_KEY), scratch_folder(spark, "key-filter"))
 
     def missing_from(name: str) -> DataFrame:
         lacking, holding = (left, right) if name == "left" else (right, left)
-        absent = sketches.keys_absent_from(holding, POSTING_KEY, stored_filter(lacking))
+        absent = keys_absent_from(holding, POSTING_KEY, stored_filter(lacking))
         return absent.select(F.lit(name).alias("missing_from"), "*")
 
     left, right = postings(spark, data_dir)
@@ -204,3 +206,11 @@ def screen_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_leftover_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that look lost on one side and added on the other but were only renumbered."""
     return leftovers.match_leftovers(*postings(spark, data_dir), "account_id", "entry_no", "amount", "posted_at")
+
+
+def orphan_reference_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that postings refer to in vain, telling orphans that the migration made from inherited ones."""
+    booked = zip(read_sides(spark, data_dir, "postings"), read_sides(spark, data_dir, "manual_postings"))
+    left, right = (regular.union(manual) for regular, manual in booked)
+    orphans = orphan_references((left, right), accounts(spark, data_dir), "account_id")
+    return orphans.withColumnsRenamed({"in_left_parents": "in_left_accounts", "in_right_parents": "in_right_accounts"})

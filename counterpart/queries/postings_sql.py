@@ -285,3 +285,20 @@ SELECT account_id, sum(left_rows)::BIGINT AS left_rows, sum(right_rows)::BIGINT
     bool_and(left_rows = right_rows) AS identical
 FROM (SELECT {", ".join(CONTENT)}, {ROWS_PER_SIDE} FROM {BOTH} GROUP BY ALL) GROUP BY 1
 """
+
+ORPHAN_REFERENCES = """
+WITH l AS (SELECT account_id, count(*) AS n FROM (FROM postings_left UNION ALL FROM manual_postings_left) GROUP BY 1),
+     r AS (SELECT account_id, count(*) AS n FROM (FROM postings_right UNION ALL FROM manual_postings_right) GROUP BY 1),
+facts AS (
+    SELECT account_id, coalesce(l.n, 0) AS left_rows, coalesce(r.n, 0) AS right_rows,
+        account_id IN (SELECT account_id FROM accounts_left) AS in_left_accounts,
+        account_id IN (SELECT account_id FROM accounts_right) AS in_right_accounts
+    FROM l FULL JOIN r USING (account_id) WHERE account_id IS NOT NULL
+)
+SELECT account_id, if(on_right, if(on_left, 'INHERITED', 'INTRODUCED'), 'CLEARED') AS origin,
+    * EXCLUDE (account_id, on_left, on_right)
+FROM (
+    SELECT *, left_rows > 0 AND NOT in_left_accounts AS on_left, right_rows > 0 AND NOT in_right_accounts AS on_right
+    FROM facts
+) WHERE on_left OR on_right
+"""

@@ -16,12 +16,13 @@ LEFT_COLUMNS = {
 }
 _RIGHT_NAMES = ["category", "title", "ext_code", "price", "listed", "stock", "mass", "launched_on", "shelf"]
 
-_SHARED = {name: kind for name, (kind, _) in LEFT_COLUMNS.items() if name in _RIGHT_NAMES}
-_CONVERTED = ", ".join(f"{sql.parsed(f'{name}::VARCHAR', LEFT_COLUMNS[name][1])} AS {name}" for name in _SHARED)
+SHARED_COLUMNS = {name: kind for name, (kind, _) in LEFT_COLUMNS.items() if name in _RIGHT_NAMES}
+_CONVERTED = (f"{sql.parsed(f'{name}::VARCHAR', LEFT_COLUMNS[name][1])} AS {name}" for name in SHARED_COLUMNS)
+CONVERTED_RIGHT = f"(SELECT sku, {', '.join(_CONVERTED)} FROM products_right)"
 DIFFERING_CELLS = f"""
-WITH l AS ({sql.with_occurrence("products_left", "sku", _SHARED)}),
-     r AS ({sql.with_occurrence(f"(SELECT sku, {_CONVERTED} FROM products_right)", "sku", _SHARED)})
-{sql.cells("sku, occurrence", _SHARED, "l JOIN r USING (sku, occurrence)")}
+WITH l AS ({sql.with_occurrence("products_left", "sku", SHARED_COLUMNS)}),
+     r AS ({sql.with_occurrence(CONVERTED_RIGHT, "sku", SHARED_COLUMNS)})
+{sql.cells("sku, occurrence", SHARED_COLUMNS, "l JOIN r USING (sku, occurrence)")}
 """
 
 _AGREEMENTS = sql.union_all(

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from counterpart.plans import repair
+from counterpart.plans.history import finding_history
+from counterpart.plans.sign_off import sign_off
 from counterpart.queries.tables import ACCOUNT_KEY, accounts, read_table
-from counterpart.runtime.workspace import scratch_folder
+from counterpart.runtime.workspace import scratch_folder, store
 from counterpart.sources.tables import UpsertTable, VersionedTable
 
 
@@ -31,3 +33,15 @@ def incremental_recompare(spark: SparkSession, data_dir: str) -> DataFrame:
     findings = VersionedTable(spark, scratch_folder(spark, "findings"))
     first = findings.write(repair.findings_of(left, right, ACCOUNT_KEY))
     return repair.recompare_fixed(findings, first + 1, left, read_table(spark, data_dir, "account_fixes"), ACCOUNT_KEY)
+
+
+def mismatch_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store when each difference opened, closed and came back while the corrections came in day by day."""
+    history = finding_history(*accounts(spark, data_dir), read_table(spark, data_dir, "account_fixes"), ACCOUNT_KEY)
+    return store(history, scratch_folder(spark, "history"))
+
+
+def sign_off_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's final status after corrections, renumberings and reviews; what is still open is stored."""
+    logs = (read_table(spark, data_dir, f"account_{name}") for name in ("fixes", "moves", "reviews"))
+    return sign_off(*accounts(spark, data_dir), "account_id", *logs, scratch_folder(spark, "sign-off")).statuses

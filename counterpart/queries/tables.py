@@ -24,8 +24,11 @@ POSTING_SCHEMA = (
 SCHEMAS = {
     "accounts_left": ACCOUNT_SCHEMA,
     "accounts_right": ACCOUNT_SCHEMA,
+    "accounts_base": ACCOUNT_SCHEMA,
     "postings_left": POSTING_SCHEMA,
     "postings_right": POSTING_SCHEMA,
+    "manual_postings_left": POSTING_SCHEMA,
+    "manual_postings_right": POSTING_SCHEMA,
     "account_fixes": f"fix_id bigint, op string, issued_at timestamp_ntz, {ACCOUNT_SCHEMA}",
     "account_moves": "move_id bigint, old_id bigint, new_id bigint, moved_at timestamp_ntz",
     "account_reviews": "review_id bigint, account_id bigint, reviewed_at timestamp_ntz, verdict string",

@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from counterpart.queries import rules_sql as sql
 
 
-def _verdict(name: str, keys: list[str], values: Mapping[str, str]) -> str:
-    columns = {**dict.fromkeys(keys, "exact"), **values}
+def verdict(name: str, keys: Mapping[str, str], values: Mapping[str, str], right: str | None = None) -> str:
+    """The verdict on ``<name>_left`` against ``right``, by default ``<name>_right``."""
+    columns, right = {**keys, **values}, right or f"{name}_right"
     on_key = f"USING ({', '.join(keys)})"
     return f"""(
-    WITH l AS ({sql.with_row_index(f"{name}_left", columns)}), r AS ({sql.with_row_index(f"{name}_right", columns)}),
+    WITH l AS ({sql.with_row_index(f"{name}_left", columns)}), r AS ({sql.with_row_index(right, columns)}),
     facts AS (
         SELECT (SELECT count(*) FROM l) AS count1, (SELECT count(*) FROM r) AS count2,
             (SELECT coalesce(sum({sql.n_differing(columns)}), 0)::BIGINT FROM l JOIN r USING (row_index)) AS n_cells,
@@ -26,7 +27,7 @@ def _verdict(name: str, keys: list[str], values: Mapping[str, str]) -> str:
 
 TABLE_VERDICTS = sql.union_all(
     [
-        _verdict("accounts", ["account_id"], sql.ACCOUNT_COLUMNS),
-        _verdict("postings", ["account_id", "entry_no"], sql.POSTING_COLUMNS),
+        verdict("accounts", {"account_id": "exact"}, sql.ACCOUNT_COLUMNS),
+        verdict("postings", {"account_id": "exact", "entry_no": "exact"}, sql.POSTING_COLUMNS),
     ]
 )

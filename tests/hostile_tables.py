@@ -124,6 +124,9 @@ def _tables(chance: random.Random) -> dict[str, list[list]]:
         "account_reviews": [[number, *_draw(chance, [ids, stamps, verdicts])] for number in range(120)],
         "manifest_lines": _manifest_lines(),
         "export_lines": _export_lines(chance),
+        "accounts_base": [_damage(chance, row, ACCOUNT_VALUES) for row in chance.sample(accounts, 80)],
+        "manual_postings_left": [[chance.choice(ids), *row[1:]] for row in postings[:90]],
+        "manual_postings_right": [[chance.choice(ids), *row[1:]] for row in postings[:90]],
     }
 
 

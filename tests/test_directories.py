@@ -193,7 +193,13 @@ def test_files_and_their_archive_give_the_same_records_for_any_lines(spark, tmp_
     entries = [Entry(f"d{number}", (), *layout) for number, layout in enumerate(layouts)]
     names = ["part-", "part-0", "part-0.1", "part-0:", "part-é", "part-[0]", "part-0 %41", "parts", "_SUCCESS"]
     rows = [
-        (entry.dataset, 1, name, number, "".join(chance.choices([*entry.delimiter * 3, *'a "#\0'], k=chance.randrange(4))))
+        (
+            entry.dataset,
+            1,
+            name,
+            number,
+            "".join(chance.choices([*entry.delimiter * 3, *'a "#\0'], k=chance.randrange(4))),
+        )
         for entry in entries
         for name in chance.sample(names, 4)
         for number in range(1, chance.randrange(2, 40))
@@ -297,3 +303,19 @@ def test_inspecting_says_where_the_malformed_lines_stand(spark, paths, tmp_path)
     assert main(["inspect", *paths], spark) == 2
     malformed = spark.read.parquet(str(tmp_path / "out" / "malformed_lines"))
     assert_same_rows(malformed, [("same", 2, "part-1", 4, "1,too,long", 2, 3)])
+
+
+def test_directories_without_a_manifest_get_one_and_are_compared_by_its_keys(spark, tmp_path):
+    files = {
+        "one/grid/part-0": "x~y~v\n1~1~a\n1~2~a\n2~1~a\n2~2~a\n",
+        "two/grid/part-0": "x~y~v\n1~1~a\n1~2~a\n2~1~a\n2~2~b\n",
+        "one/plain/part-0": "1\t5\n2\t6\n",
+        "two/plain/part-0": "2\t6\n1\t5\n",
+        "one/keyless/part-0": "1,1\n1,1\n",
+        "two/keyless/part-0": "1,1\n",
+    }
+    write_files(tmp_path, files)
+    assert main(["discover", *(str(tmp_path / name) for name in ("one", "two", "out"))], spark) == 2
+    entries = read_manifest_file(spark, str(tmp_path / "out" / "_manifest"))
+    assert entries == [Entry("grid", ("x", "y"), "~", True), Entry("plain", ("_c0",), "\t", False)]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out" / "grid")), [("CELL", "2|2", 1, "v", "a", "b")])

@@ -19,6 +19,8 @@ from counterpart.queries import (
     streams_sql,
     verdicts,
     verdicts_sql,
+    versions,
+    versions_sql,
 )
 from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
@@ -26,6 +28,7 @@ CONCURRENT_JOBS = 6
 JOBS = {
     exports.compare_directories: exports_sql.DIRECTORY_VERDICTS,
     exports.compare_directories_by_key: exports_sql.KEYED_DIRECTORY_VERDICTS,
+    exports.compare_without_manifest: exports_sql.DISCOVERED_VERDICTS,
     exports.write_mismatch_reports: exports_sql.MISMATCH_LINES,
     exports.write_missing_key_reports: exports_sql.MISSING_KEY_LINES,
     exports.compare_text_with_table: exports_sql.EXPORT_FINDINGS,
@@ -79,12 +82,17 @@ JOBS = {
     postings.column_profile_diff: postings_sql.COLUMN_PROFILES,
     postings.value_frequency_diff: postings_sql.VALUE_FREQUENCIES,
     postings.candidate_key_check: postings_sql.CANDIDATE_KEYS,
+    postings.orphan_reference_diff: postings_sql.ORPHAN_REFERENCES,
     products.drifted_schema_diff: products_sql.DIFFERING_CELLS,
     products.infer_column_mapping: products_sql.COLUMN_MAPPING,
     products.folded_key_matches: products_sql.NEAR_MISS_KEYS,
     repairs.build_sync_patch: repairs_sql.SYNC_PATCH,
     repairs.merge_fixes: repairs_sql.FIXED_ACCOUNTS,
     repairs.incremental_recompare: repairs_sql.FINDING_STATES,
+    repairs.mismatch_history: repairs_sql.FINDING_HISTORY,
+    repairs.sign_off_migration: repairs_sql.SIGN_OFF_STATUSES,
+    versions.three_way_cell_diff: versions_sql.CHANGED_CELLS,
+    versions.three_way_merge: versions_sql.MERGED_ACCOUNTS,
     streams.stream_cell_diff: streams_sql.ARRIVED_CELLS,
     streams.stream_file_intake: streams_sql.INTAKE_COUNTS,
     streams.stream_open_breaks: streams_sql.OPEN_BREAKS,

@@ -45,7 +45,9 @@ def test_shifts_are_counted_with_the_days_that_they_touch(spark):
 
 
 def test_drift_is_reported_for_one_sided_columns_and_unconverted_values(spark, tmp_path, caplog):
-    left = small_table(spark, [("a", 12.5, 1, "x"), ("b", 1.0, 2, "y")], "sku string, price double, stock int, origin string")
+    left = small_table(
+        spark, [("a", 12.5, 1, "x"), ("b", 1.0, 2, "y")], "sku string, price double, stock int, origin string"
+    )
     rows = [("a", 2**40, "12,5", "top"), ("b", 2, "n/a", None), ("c", None, None, None)]
     right = small_table(spark, rows, "sku string, stock bigint, price string, shelf string")
     for side, table in (("left", left), ("right", right)):

@@ -1,5 +1,6 @@
 """Stored tables, repairs and monitors under failures and reruns."""
 
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
@@ -7,11 +8,21 @@ from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from counterpart.plans import repair
+from counterpart.plans.sign_off import sign_off
+from counterpart.runtime.storage import FileSystem
 from counterpart.runtime.workspace import shared_folder, small_table
 from counterpart.sources.archive import ARCHIVE_SCHEMA
 from counterpart.sources.manifest import Entry
-from counterpart.sources.tables import UpsertTable, VersionedTable
-from counterpart.streaming.monitors import BreakMonitor, IntakeMonitor, LagMonitor, NullKeyMonitor
+from counterpart.sources.tables import AppendTable, UpsertTable, VersionedTable
+from counterpart.streaming.monitors import (
+    BreakMonitor,
+    CellMonitor,
+    FixMonitor,
+    HourlyTotalsMonitor,
+    IntakeMonitor,
+    LagMonitor,
+    NullKeyMonitor,
+)
 from tests.support import assert_same_rows
 
 ROW = "k int, v string"
@@ -167,3 +178,111 @@ def test_a_late_first_file_changes_which_lines_are_records(spark, tmp_path, monk
         monitor.start(files.stream).awaitTermination()
     monitor.start(files.stream).awaitTermination()
     assert_same_rows(monitor.read(), [("d", 1, 2, 1, 2)])
+
+
+ONE, TWO, FOUR = (datetime(2024, 3, 10, hour) for hour in (1, 2, 4))
+TIMED = "k int, at timestamp_ntz, amount double"
+# Per monitor how it is made from a folder and the trusted table, its feeds' schema, two deliveries and its table.
+CRASHES = {
+    "cells": (
+        lambda folder, trusted: CellMonitor(folder, trusted, ["k"]),
+        ROW,
+        [[[(1, "x")]], [[(2, "y"), (9, "new")]]],
+        [(1, "v", "a", "x"), (2, "v", "b", "y"), (9, "*", None, None)],
+    ),
+    "fixes": (
+        lambda folder, trusted: FixMonitor(folder, trusted, ["k"]),
+        FIX.replace("fix_id int", "fix_id bigint"),
+        [
+            [[(1, "upsert", 5, 1, "x"), (2, "delete", 5, 2, None)]],
+            [[(3, "upsert", 6, 1, "A"), (4, "upsert", 1, 2, "b")]],
+        ],
+        [(1, 3, "SAME", 0), (2, 2, "ONLY_LEFT", None)],
+    ),
+    "hours": (
+        lambda folder, trusted: HourlyTotalsMonitor(trusted.sparkSession, folder, "at", "amount"),
+        TIMED,
+        [[[(1, ONE, 1.0)], [(1, ONE, 2.0)]], [[(2, ONE, 4.0)], [(2, TWO, 8.0)]]],
+        [(ONE, 2, 1, 500, 200), (TWO, 0, 1, 0, 800)],
+    ),
+    "lag": (
+        lambda folder, trusted: LagMonitor(trusted.sparkSession, folder, "k int", "at"),
+        TIMED,
+        [[[(1, ONE, 0.0), (2, ONE, 0.0)], []], [[(3, ONE, 0.0)], [(1, TWO, 0.0), (2, FOUR, 0.0)]]],
+        [(2, "LATE", ONE, FOUR, 10800), (3, "NEVER", ONE, None, None)],
+    ),
+}
+
+
+@pytest.mark.parametrize("make, schema, deliveries, expected", CRASHES.values(), ids=CRASHES)
+def test_a_crash_within_a_batch_loses_and_doubles_nothing(
+    spark, tmp_path, monkeypatch, make, schema, deliveries, expected
+):
+    feeds = [Feed(spark, tmp_path / f"feed{number}", schema) for number in range(len(deliveries[0]))]
+
+    def run_anew(delivery=()):
+        for feed, rows in zip(feeds, delivery):
+            feed.deliver(*rows)
+        monitor = make(str(tmp_path / "monitor"), small_table(spark, [(1, "a"), (2, "b")], ROW))
+        monitor.start(*(feed.stream for feed in feeds)).awaitTermination()
+        return monitor.read()
+
+    run_anew(deliveries[0])
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(VersionedTable, "write", fail_after(VersionedTable.write))
+        run_anew(deliveries[1])
+    assert_same_rows(run_anew(), expected)
+
+
+def test_appended_batches_are_read_from_few_blocks_and_survive_replays(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint", fan_in=2)
+    for batch in (0, 1, 1, 2, 3, 3, 4, 5, 6):
+        table.write(spark.range(batch, batch + 1, numPartitions=1), batch)
+        assert_same_rows(table.read(), zip(range(batch + 1)))
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 3
+
+
+def test_a_batch_does_not_list_the_versions_written_before(spark, tmp_path, monkeypatch):
+    left, right = Feed(spark, tmp_path / "left", ROW), Feed(spark, tmp_path / "right", ROW)
+    left.deliver((1, "a"))
+    monitor = BreakMonitor(spark, str(tmp_path / "breaks"), "k int")
+    tallies = VersionedTable(spark, tmp_path / "tallies", remember=True)
+    with monkeypatch.context() as patched:
+        patched.delattr(FileSystem, "find")
+        monitor.start(left.stream, right.stream).awaitTermination()
+        assert tallies.read(tallies.write(spark.range(3))).count() == 3
+    assert_same_rows(monitor.read(), [(1, 1, 0)])
+
+
+def test_a_three_way_merge_stores_every_conflict_also_those_of_dropped_rows(spark, tmp_path):
+    base = [(1, "a", 0), (2, "b", 0), (3, "c", 0), (4, "d", 0)]
+    left = [(1, "A", 0), (2, "left", 0), (5, "new", 1)]
+    right = [(1, "a", 1), (2, None, 0), (3, "c", 0), (4, "d", 9), (5, "new", 2)]
+    tables = (small_table(spark, rows, f"{ROW}, n int") for rows in (base, left, right))
+    merged = repair.merge_versions(*tables, ["k"], str(tmp_path))
+    assert_same_rows(merged, [(1, "A", 1, 0), (2, "left", 0, 1), (5, "new", 1, 1)])
+    conflicts = [
+        (2, "v", "b", "left", None),
+        (4, "*", '{"v":"d","n":0}', None, '{"v":"d","n":9}'),
+        (5, "*", None, '{"v":"new","n":1}', '{"v":"new","n":2}'),
+    ]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "conflicts")), conflicts)
+
+
+@pytest.mark.parametrize("reviewed_at, passed", [(4, False), (5, True)])
+def test_a_sign_off_passes_only_if_the_last_fix_was_reviewed(spark, tmp_path, reviewed_at, passed):
+    left, right = small_table(spark, [(1, "a"), (2, "b")], ROW), small_table(spark, [(1, "A"), (7, "x")], ROW)
+    logs = (
+        small_table(spark, [(1, "upsert", 5, 7, "y")], FIX),
+        small_table(spark, [(1, 2, 7, 0)], "move_id int, old_id int, new_id int, moved_at int"),
+        small_table(spark, [(1, 2, reviewed_at, "harmless")], "review_id int, k int, reviewed_at int, verdict string"),
+    )
+    assert sign_off(left, right, "k", *logs, str(tmp_path)).passed == passed
+    open_rows, cells, summary = (
+        spark.read.parquet(f"{tmp_path}/{name}") for name in ("open_rows", "changed_cells", "summary")
+    )
+    assert_same_rows(open_rows, [] if passed else [(2, 7, "CHANGED", 1)])
+    assert_same_rows(cells, [] if passed else [(2, 7, "v", "b", "y")])
+    assert_same_rows(
+        summary.where("n_rows > 0"), [("SAME", 1, passed), ("ACCEPTED" if passed else "CHANGED", 1, passed)]
+    )
