@@ -60,7 +60,8 @@ def format_conversations(
     order, hot = ["turn", "role", "text"], find_hot_keys(rows, ["conv_id"])
     summed = running_sums(rows, ["conv_id"], order, {"filled": weight}, hot)
     segment = F.floor((F.col("filled") - weight) / (segment_turns * segment_bytes))
-    segments = summed.groupBy("conv_id", segment.alias("segment")).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
+    in_order = F.sort_array(F.collect_list(F.struct(*order)))
+    segments = summed.groupBy("conv_id", segment.alias("segment")).agg(in_order.alias("turns"))
 
     def example(own: list[dict]) -> dict:
         rendered = render_with_spans(template, [(said["role"], said["text"]) for said in own])

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterpart.llm.lookup import Lookup, keep_compact
+from counterpart.llm.lookup import Lookup
+from counterpart.runtime.workspace import keep_for_next_pass
 
 
 def connected_components(links: DataFrame) -> Lookup:
@@ -14,17 +15,16 @@ def connected_components(links: DataFrame) -> Lookup:
     labeling algorithms for connected components", 2019). The links never become more, a chain halves with each
     pass, and a hub's neighbours are reduced to a minimum before they are shuffled.
     """
-    edges, _ = keep_compact(_downward(links))
+    edges, _ = keep_for_next_pass(_downward(links))
     while True:
         parents = Lookup(edges.groupBy("node").agg(F.min("target").alias("component")), "node")
         known = parents.attach(parents.attach(edges, F.col("node"), "own"), F.col("target"), "next")
         one_end = F.when(F.col("target") == F.col("own.component"), F.col("node")).otherwise(F.col("own.component"))
         other_end = F.coalesce("next.component", "target")
         moved = (one_end != F.col("node")) | (other_end != F.col("target"))
-        edges, measured = keep_compact(
-            _downward(known.select(one_end, other_end, moved.alias("moved"))), {"n_moved": F.count_if("moved")}
-        )
-        if not measured["n_moved"]:
+        moved_edges = _downward(known.select(one_end, other_end, moved.alias("moved")))
+        edges, n_moved = keep_for_next_pass(moved_edges, F.col("moved"))
+        if not n_moved:
             return parents
 
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from counterpart.functions.names import column, quote_all, spare_name
 from counterpart.llm.columns import text_or_empty, utf8_or_empty
@@ -26,6 +27,7 @@ from counterpart.runtime.workspace import materialize, shuffle_partitions, store
 
 # A long document takes the room of one more in a tile for every so many shingles.
 _SHINGLES_PER_PLACE = 1000
+_SKETCH = pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "signature": pa.binary()})
 
 
 def find_near_duplicates(
@@ -56,8 +58,8 @@ def _one_row_per_id(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     if not repeated.n_rows:
         return docs
     greatest = F.max_by(F.struct(*quote_all(docs.columns)), text_or_empty(text))
-    chosen = repeated.matching(docs, key, spare_name(docs, "_found")).groupBy(key.alias("id")).agg(greatest.alias("row"))
-    return repeated.without(docs, key).union(chosen.select("row.*"))
+    rivals = repeated.matching(docs, key, spare_name(docs, "_found")).groupBy(key.alias("id"))
+    return repeated.without(docs, key).union(rivals.agg(greatest.alias("row")).select("row.*"))
 
 
 def _group(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) -> DataFrame:
@@ -160,14 +162,14 @@ def _buckets(signed: Column, similarity: Similarity) -> Column:
 
 
 def _sketch(body: Column, similarity: Similarity) -> Column:
-    @F.arrow_udf("n_shingles bigint, digest binary, signature binary")
+    @F.arrow_udf(from_arrow_type(_SKETCH))
     def sketch(texts: pa.Array) -> pa.Array:
         multipliers = permutations(similarity.n_hashes)
         sketches = [
             (len(own), xxhash.xxh3_128_digest(own), signature(own, multipliers))
             for own in shingle_sets(texts, similarity.shingle_words)
         ]
-        return pa.array(sketches, pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "signature": pa.binary()}))
+        return pa.array(sketches, _SKETCH)
 
     return sketch(body)
 

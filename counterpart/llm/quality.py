@@ -65,10 +65,12 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules(), text
 
 def _judge(docs: DataFrame, key: Column, rules: QualityRules, text: str) -> DataFrame:
     groups = F.array(*map(F.xxhash64, _group_names(rules)))
-    counted = docs.select(key.alias("key"), groups.alias("groups"), F.inline(F.array(text_statistics(text_or_empty(text)))))
+    statistics = F.inline(F.array(text_statistics(text_or_empty(text))))
+    counted = docs.select(key.alias("key"), groups.alias("groups"), statistics)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words")
     base_failed = (F.col("n_words") < max(1, rules.min_words)) | repetitive
-    described, _ = keep_compact(counted.withColumns({"base_failed": base_failed, "point": F.when(~base_failed, _point())}))
+    point = F.when(~base_failed, _point())
+    described, _ = keep_compact(counted.withColumns({"base_failed": base_failed, "point": point}))
 
     points = described.where(~F.col("base_failed")).select(F.explode("groups").alias("group"), "point")
     models = fit_mcd(points, _DIMENSIONS, rules.min_group_docs)

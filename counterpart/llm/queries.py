@@ -72,7 +72,7 @@ def strip_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's main statistics, and whether it passes the base rules and is usual for its language and source."""
+    """Each document's statistics, and whether it passes the base rules and is usual for its language and source."""
     return quality.judge_quality(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
@@ -131,6 +131,7 @@ def _ids_sha256(ids: Column) -> Column:
     def ids_sha256(lists: pa.Array) -> pa.Array:
         values, offsets = flat_lists(lists)
         numbers = values.to_numpy().astype("<i4", copy=False)
-        return pa.array([hashlib.sha256(numbers[start:end]).hexdigest() for start, end in pairwise(offsets)], pa.string())
+        digests = [hashlib.sha256(numbers[start:end]).hexdigest() for start, end in pairwise(offsets)]
+        return pa.array(digests, pa.string())
 
     return ids_sha256(ids)

@@ -25,7 +25,9 @@ NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE texts AS (SELECT doc_id, regexp_extract_all({_ascii_lower(_TEXT)}, {_WORD}) AS words FROM documents),
 shingles AS (SELECT DISTINCT doc_id, run FROM ({_windows("texts", "doc_id", 3)})),
 sizes AS (SELECT doc_id, count(run) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
-shared AS (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (run) GROUP BY ALL),
+shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (run) GROUP BY ALL
+),
 links AS MATERIALIZED (
     SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * shared.n >= 85 * (a.n + b.n - shared.n)

@@ -91,8 +91,9 @@ def _with_shared_anchors(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """The texts with the ``hashes`` of their anchors that occur twice. A collision only adds suffixes to the sort."""
     anchors = distinct.select("holder", F.explode("hashes").alias("hash"))
     shared = Lookup(anchors.groupBy("hash").count().where("count > 1").select("hash"), "hash")
-    listed = shared.matching(anchors, F.col("hash"), "shared").groupBy("holder").agg(F.collect_set("hash").alias("hashes"))
-    return Lookup(listed, "holder").matching(texts, F.col("holder"), "listed").select("text_key", "body", "listed.hashes")
+    per_text = shared.matching(anchors, F.col("hash"), "shared").groupBy("holder")
+    listed = Lookup(per_text.agg(F.collect_set("hash").alias("hashes")), "holder")
+    return listed.matching(texts, F.col("holder"), "listed").select("text_key", "body", "listed.hashes")
 
 
 def _splitters(runs: DataFrame, window: int, spacing: int) -> np.ndarray:
@@ -119,8 +120,9 @@ def _merged(spans: DataFrame) -> DataFrame:
     """Per text, its spans joined wherever they overlap or touch. A text has fewer spans than bytes."""
     in_order = Window.partitionBy("text_key").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = spans.withColumn("opens", F.col("start") > reached).withColumn("island", F.count_if("opens").over(in_order))
-    islands = opened.groupBy("text_key", "island").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    opened = spans.withColumn("opens", F.col("start") > reached)
+    numbered = opened.withColumn("island", F.count_if("opens").over(in_order))
+    islands = numbered.groupBy("text_key", "island").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     return islands.groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 

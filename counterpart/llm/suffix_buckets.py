@@ -88,7 +88,8 @@ def deal_runs(window: int, splitters: np.ndarray, batches: Batches) -> Iterator[
             starts, anchors = arrays.ranges(run_starts, lengths - window + 1), np.repeat(anchors, lengths - window + 1)
             first, last = _bucket_range(splitters, contexts.sort_keys(starts, anchors, window))
             copies = last - first + 1
-            buckets, starts, anchors = arrays.ranges(first, copies), np.repeat(starts, copies), np.repeat(anchors, copies)
+            buckets = arrays.ranges(first, copies)
+            starts, anchors = np.repeat([starts, anchors], copies, axis=1)
             cuts = np.flatnonzero(arrays.changes(buckets) | arrays.changes(anchors))
             pieces = Runs(starts[cuts], np.diff(cuts, append=len(starts)) + window - 1, anchors[cuts])
             yield pa.record_batch([*contexts.run_rows(pieces).columns, buckets[cuts]], schema=DEALT_SCHEMA)

@@ -68,6 +68,6 @@ def equal_suffixes(data: np.ndarray, runs: Runs, groups: np.ndarray, window: int
         low = np.maximum(nearest, least)
         counts = np.maximum(np.minimum(farthest + 1, least + step) - low, 0)
         owners, distances = np.repeat(np.arange(len(counts)), counts), ranges(low, counts)
-        starts = runs.anchors[owners] - distances
-        order, tied = multikey_quicksort(data, starts, np.full(len(starts), window), groups[owners] * window + distances)
+        starts, classes = runs.anchors[owners] - distances, groups[owners] * window + distances
+        order, tied = multikey_quicksort(data, starts, np.full(len(starts), window), classes)
         yield starts[order[tied | np.roll(tied, -1)]]

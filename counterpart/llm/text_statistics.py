@@ -1,5 +1,7 @@
 """Counts that describe a whole text, as one Spark expression that needs no shuffle."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,7 +68,7 @@ def _repeated_words(words: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _with_a_twin(items: Column, key) -> Column:
+def _with_a_twin(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose key, by which they must sort first, another item has too. Each comes once or twice."""
 
     def neighbours(ordered: Column) -> Column:

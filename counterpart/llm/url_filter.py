@@ -51,7 +51,7 @@ def mine_token_rules(
     """
     spark = labelled.sparkSession
     usable = labelled.where(column(url).isNotNull() & column(bad).isNotNull())
-    examples, n_examples = materialize_counted(usable.select(tokens_of(column(url)).alias("tokens"), column(bad).alias("bad")))
+    examples, n_examples = materialize_counted(usable.select(tokens_of(column(url)), column(bad)).toDF("tokens", "bad"))
     least = max(1, min_count, math.ceil(min_support * n_examples))
     patterns = _frequent_patterns(examples.where("bad"), least, max_tokens)
 
@@ -76,10 +76,10 @@ def filter_urls(
     address = column(url).cast("string")
     token_rule = F.get(_matches(pages.sparkSession, [rule.tokens for rule in token_rules], tokens_of(address)), 0)
     parts = pages.withColumns({"host": host_of(address), "path": path_of(address), "token_rule": token_rule})
-    site_rule = F.col(located)
-    mined = F.when(F.isnull("token_rule"), ALLOW).otherwise(BLOCK)
-    verdicts = {"rule": F.concat(site_rule["host"], site_rule["path"]), "verdict": F.coalesce(site_rule["verdict"], mined)}
-    return parts.withColumn(located, longest_site_rule(F.col("host"), F.col("path"), site_rules)).withColumns(verdicts).drop(located)
+    ruled = parts.withColumn(located, longest_site_rule(F.col("host"), F.col("path"), site_rules))
+    site_rule, mined = F.col(located), F.when(F.isnull("token_rule"), ALLOW).otherwise(BLOCK)
+    rule, verdict = F.concat(site_rule["host"], site_rule["path"]), F.coalesce(site_rule["verdict"], mined)
+    return ruled.withColumns({"rule": rule, "verdict": verdict}).drop(located)
 
 
 def _frequent_patterns(examples: DataFrame, least: int, max_tokens: int) -> list[tuple[str, ...]]:

@@ -12,6 +12,7 @@ from counterpart.llm.columns import ascii_lower
 ALLOW, BLOCK = "allow", "block"
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+_RULES_TYPE = "array<struct<verdict: string, host: string, path: string>>"
 _PART_NUMBERS = {"host": 1, "path": 2, "query": 3}
 
 
@@ -48,7 +49,7 @@ def longest_site_rule(host: Column, path: Column, rules: Sequence[SiteRule]) ->
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a verdict must be {ALLOW} or {BLOCK}")
     ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK, rule))
-    table = nested_literal([rule._asdict() for rule in ranked], "array<struct<verdict: string, host: string, path: string>>")
+    table = nested_literal([rule._asdict() for rule in ranked], _RULES_TYPE)
 
     def fits(rule: Column) -> Column:
         in_domain = (host == rule["host"]) | host.endswith(F.concat(F.lit("."), rule["host"]))

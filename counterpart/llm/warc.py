@@ -8,7 +8,6 @@ is complete. The manifest is committed last, and readers trust only the files th
 import gzip
 import hashlib
 import math
-import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
@@ -28,6 +27,7 @@ from counterpart.llm.lookup import Lookup
 from counterpart.llm.warc_records import info_record, page_record, parse_pages
 from counterpart.operators.ordering import number_rows
 from counterpart.runtime import storage
+from counterpart.runtime.task_files import BUFFER_BYTES, open_folder, whole_file
 from counterpart.runtime.workspace import keep_and_measure
 
 MANIFEST_FOLDER = "manifest"
@@ -102,7 +102,8 @@ def write_warc(
     files.make_folder(folder)
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_shards, files.qualified(folder), date, max_file_bytes)
-    ordered.drop("key").mapInArrow(write, from_arrow_schema(_MANIFEST)).write.json(storage.join(folder, MANIFEST_FOLDER))
+    written = ordered.drop("key").mapInArrow(write, from_arrow_schema(_MANIFEST))
+    written.write.option(storage.MARK_SUCCESS, "true").json(storage.join(folder, MANIFEST_FOLDER))
     return read_manifest(spark, folder)
 
 
@@ -140,8 +141,8 @@ def _with_originals(records: DataFrame, index: DataFrame) -> DataFrame:
     groups = index.groupBy("digest").agg(F.min(identity).alias("page"), F.count("*").alias("n_pages"))
     marked = Lookup(groups.where("n_pages > 1").drop("n_pages"), "digest").attach(records, F.col("digest"), "first")
     revisit = F.col("first.page") != identity
-    changes = {"original": F.when(revisit, F.col("first.page")), "payload": F.when(revisit, None).otherwise(F.col("payload"))}
-    return marked.withColumns(changes).drop("first")
+    original, payload = F.when(revisit, F.col("first.page")), F.when(revisit, None).otherwise(F.col("payload"))
+    return marked.withColumns({"original": original, "payload": payload}).drop("first")
 
 
 def _sort_key() -> Column:
@@ -153,7 +154,8 @@ def _sort_key() -> Column:
 def _shard_bounds(index: DataFrame, weight: Column, shard_bytes: int) -> list[str]:
     """Evenly spaced keys from a sample into which a record's hash puts it with a chance that follows its weight."""
     bytes_per_sample = max(1, shard_bytes // _SAMPLES_PER_SHARD)
-    n_samples = F.floor((weight + F.pmod(F.xxhash64("id", "url", "digest"), F.lit(bytes_per_sample))) / bytes_per_sample)
+    draw = F.pmod(F.xxhash64("id", "url", "digest"), F.lit(bytes_per_sample))
+    n_samples = F.floor((weight + draw) / bytes_per_sample)
     copies = F.array_repeat(_sort_key(), F.least(n_samples, F.lit(_SAMPLES_PER_SHARD)).cast("int"))
     ranked = number_rows(index.select(F.explode(copies).alias("key")), [], ["key"], "rank")
     return sorted({row.key for row in ranked.where(F.col("rank") % _SAMPLES_PER_SHARD == 0).collect()})
@@ -163,18 +165,15 @@ def _count_up_to(bounds: list[str], key: Column) -> Column:
     """How many of the sorted bounds are not above the key, by binary search."""
     table = nested_literal(bounds, "array<string>")
     steps = nested_literal([1 << bit for bit in reversed(range(len(bounds).bit_length()))], "array<int>")
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(table, n + step - 1) <= key, n + step).otherwise(n))
 
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(table, count + step - 1) <= key, count + step).otherwise(count)
 
-def _open_folder(uri: str) -> fs.FileSystem:
-    if uri.startswith("file:"):
-        return fs.SubTreeFileSystem(uri.removeprefix("file:"), fs.LocalFileSystem())
-    system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    return fs.SubTreeFileSystem(path, system)
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def _write_shards(uri: str, date: str, max_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folder = _open_folder(uri)
+    folder = open_folder(uri)
     pages = (page for batch in batches for page in batch.to_pylist())
     for shard, own in groupby(pages, itemgetter("shard")):
         members = (
@@ -191,26 +190,24 @@ def _roll_files(folder: fs.FileSystem, shard: int, date: str, max_bytes: int, me
     serial = 0
     while member:
         name = f"pages-{shard:05d}-{serial:05d}.warc.gz"
-        temporary = f"_{name}.{uuid.uuid4().hex}.open"
         head = info_record(name, date)
         entry, digest = {"file": name, "n_records": 0, "n_bytes": len(head), "first_url": url}, hashlib.sha256(head)
-        with folder.open_output_stream(temporary, compression=None, buffer_size=_BATCH_BYTES) as file:
+        with whole_file(folder, name) as file:
             file.write(head)
             while member and (not entry["n_records"] or entry["n_bytes"] + len(member) <= max_bytes):
                 file.write(member)
                 digest.update(member)
                 entry.update(n_records=entry["n_records"] + 1, n_bytes=entry["n_bytes"] + len(member), last_url=url)
                 url, member = next(members, (None, None))
-        folder.move(temporary, name)
         yield entry | {"sha256": digest.hexdigest()}
         serial += 1
 
 
 def _read_files(uri: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folder = _open_folder(uri)
+    folder = open_folder(uri)
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         pages, held, n_records = [], 0, 0
-        with folder.open_input_stream(entry["file"], compression=None, buffer_size=_BATCH_BYTES) as file:
+        with folder.open_input_stream(entry["file"], compression=None, buffer_size=BUFFER_BYTES) as file:
             for n_records, page in enumerate(parse_pages(gzip.GzipFile(fileobj=file, mode="rb")), 1):
                 pages.append(page)
                 held += page["payload_bytes"] + _RECORD_BYTES

@@ -52,7 +52,9 @@ def test_odd_rows_match_brute_force(spark, any_size):
 
 def test_a_coarse_sketch_is_overruled_by_exact_counts_near_the_threshold(spark):
     lines = spark.range(100, 900, 2).toDF("line")
-    occurrences = lines.withColumn("n", F.explode(F.sequence(F.lit(1), "line"))).withColumn("site", F.xxhash64("line", "n"))
+    occurrences = lines.withColumn(
+        "n", F.explode(F.sequence(F.lit(1), "line"))
+    ).withColumn("site", F.xxhash64("line", "n"))
     found = widespread_lines(occurrences.repartition(4), min_sites=300, sketch_bits=6).collect()
     assert sorted(row.line for row in found) == list(range(300, 900, 2))
     assert all(row.n_sites == row.line for row in found if row.exact)

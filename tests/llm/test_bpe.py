@@ -34,7 +34,9 @@ def tokenizer(spark):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=30).map("".join) | st.text(), max_size=6), st.integers(1, 99))
+@given(
+    st.lists(st.lists(st.sampled_from(TRICKY), max_size=30).map("".join) | st.text(), max_size=6), st.integers(1, 99)
+)
 def test_ids_equal_those_of_the_tokenizers_library_however_texts_are_cut(vocabulary, library, texts, portion):
     encoded = encode_texts(vocabulary, pa.array(texts, pa.binary()), portion)
     assert encoded.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
@@ -54,7 +56,9 @@ def test_characters_at_the_edges_of_every_class_are_cut_as_in_the_tokenizers_lib
     codes = (edges | set(range(0, sys.maxunicode, 257))) - set(range(0xD800, 0xE000))
     texts = ["a{0}a 1{0}1{0}1 !{0}!{0}!{0}!".format(chr(code)) for code in sorted(codes)]
     _, offsets = split_words(classes, texts, ())
-    assert (offsets[1:] - offsets[:-1]).tolist() == [len(library.pre_tokenizer.pre_tokenize_str(text)) for text in texts]
+    assert (offsets[1:] - offsets[:-1]).tolist() == [
+        len(library.pre_tokenizer.pre_tokenize_str(text)) for text in texts
+    ]
 
 
 def test_odd_rows_make_the_round_trip_without_a_shuffle(spark, tokenizer, library):

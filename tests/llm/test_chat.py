@@ -38,7 +38,9 @@ def test_any_turns_make_the_round_trip_and_no_text_holds_a_control_string(turns)
 
 
 def test_spans_are_found_in_a_foreign_template_that_trims_and_echoes_roles():
-    template = ChatTemplate(lambda turns: "".join(f"{i}. {role}: {text.strip()}\n" for i, (role, text) in enumerate(turns)))
+    template = ChatTemplate(
+        lambda turns: "".join(f"{i}. {role}: {text.strip()}\n" for i, (role, text) in enumerate(turns))
+    )
     rendered = render_with_spans(template, [("user", "user"), ("assistant", " assistant: ")])
     assert rendered["rewritten_at"] is None
     assert rendered["spans"] == [

@@ -22,20 +22,33 @@ def as_documents(spark, rows):
 
 @pytest.fixture
 def tables(spark, tmp_path):
-    small_table(spark, [(1, QUESTION)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    small_table(
+        spark, [(1, QUESTION)], "item_id bigint, text string"
+    ).write.parquet(str(tmp_path / "benchmark.parquet"))
     return str(tmp_path)
 
 
 def test_every_stage_takes_effect_and_clean_documents_come_through_whole(spark, tables):
     rng = random.Random(15)
     clean = [prose(rng, 200) for _ in range(40)]
-    unwanted = [None, "Too short", prose(rng, 200).replace(" ", " | "), clean[0], f"{clean[1]} More.", f"{prose(rng, 200)} {QUESTION}"]
+    unwanted = [
+        None,
+        "Too short",
+        prose(rng, 200).replace(" ", " | "),
+        clean[0],
+        f"{clean[1]} More.",
+        f"{prose(rng, 200)} {QUESTION}",
+    ]
     texts = [f"{NOTICE}\n{text}" for text in clean] + unwanted + [prose(rng, 200)] * 12
-    as_documents(spark, [(i, text, "en", f"site{i % 12}") for i, text in enumerate(texts)]).write.parquet(f"{tables}/documents.parquet")
+    as_documents(
+        spark, [(i, text, "en", f"site{i % 12}") for i, text in enumerate(texts)]
+    ).write.parquet(f"{tables}/documents.parquet")
 
     library = tokenizers.Tokenizer.from_file(vocabulary_path(VOCABULARY_FILE))
     expected = [(i, len(text), library.encode(text).ids, True) for i, text in enumerate(clean)]
-    assert_same_rows(corpus_pipeline.run(spark, tables).select("doc_id", "n_chars", "token_ids", "round_trip"), expected)
+    assert_same_rows(
+        corpus_pipeline.run(spark, tables).select("doc_id", "n_chars", "token_ids", "round_trip"), expected
+    )
 
 
 @pytest.mark.parametrize(

@@ -42,9 +42,13 @@ def test_odd_rows_match_brute_force_with_one_automaton_or_several(spark, max_ite
     for doc_id in range(80):
         passage = rng.choice(items[:25])[1].split()[rng.randint(0, 4) :][: rng.randint(5, 30)]
         disguised = "".join(rng.choice([word, word.upper()]) + rng.choice([" ", ",\n", "_"]) for word in passage)
-        docs.append((doc_id, f"{prose(rng, 20)} {disguised if doc_id % 2 else ' '.join(passage)} {items[doc_id % 9][1]}"))
+        docs.append(
+            (doc_id, f"{prose(rng, 20)} {disguised if doc_id % 2 else ' '.join(passage)} {items[doc_id % 9][1]}")
+        )
     docs += docs[-2:]
-    found = find_contamination(small_table(spark, docs, DOCS), small_table(spark, items, ITEMS), max_item_bytes=max_item_bytes)
+    found = find_contamination(
+        small_table(spark, docs, DOCS), small_table(spark, items, ITEMS), max_item_bytes=max_item_bytes
+    )
     assert_same_rows(found.drop("text", "hit_spans"), brute_force(docs, items, 10))
 
 

@@ -69,7 +69,9 @@ def test_groups_match_brute_force(spark, rows, conditions):
 def test_one_row_of_each_group_stays_with_null_and_repeated_ids_and_other_columns(spark):
     rng = random.Random(6)
     story, other = words(rng, 200), " ".join(words(rng, 200))
-    rows = [(5, " ".join(story)), (9, " ".join(edited(rng, story, 2))), (None, other), (None, other), (2, "a"), (2, "b")]
+    rows = [
+        (5, " ".join(story)), (9, " ".join(edited(rng, story, 2))), (None, other), (None, other), (2, "a"), (2, "b")
+    ]
     docs = with_awkward_columns(small_table(spark, [*rows, rows[0], (3, other)], SCHEMA), ["kept", "component_id"])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -83,10 +85,10 @@ def test_an_empty_table_has_no_groups(spark):
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):
-    chain = random.Random(7).sample(range(300), 300)
-    links = [*zip(chain, chain[1:]), *((2000, spoke) for spoke in range(1000, 1200)), (5000, 5000)]
+    chain, spokes = random.Random(7).sample(range(20_000), 20_000), range(30_000, 30_200)
+    links = [*zip(chain, chain[1:]), *((spokes[-1], spoke) for spoke in spokes), (-5, -5)]
     found = connected_components(small_table(spark, links, "a bigint, b bigint")).table
-    assert_same_rows(found, [(node, 0) for node in range(1, 300)] + [(node, 1000) for node in [*range(1001, 1200), 2000]])
+    assert_same_rows(found, [(node, 0) for node in chain if node] + [(node, spokes[0]) for node in spokes[1:]])
 
 
 @settings(max_examples=200, deadline=None)

@@ -46,7 +46,10 @@ def test_the_estimate_ignores_a_third_of_outliers_and_finds_the_correlation(spar
     clouds = {1: rng.multivariate_normal([0, 0, 0], covariance, 4000), 3: rng.normal(size=(5, 3))}
     clouds[2] = np.vstack([clouds[1] + 500, rng.normal([540, 460, 500], 2, (2000, 3))])
     rows = [(group, point.tolist()) for group, cloud in clouds.items() for point in cloud]
-    models = {row.group: row for row in fit_mcd(small_table(spark, rows, "group bigint, point array<double>"), 3, 30).table.collect()}
+    models = {
+        row.group: row
+        for row in fit_mcd(small_table(spark, rows, "group bigint, point array<double>"), 3, 30).table.collect()
+    }
     assert set(models) == {1, 2}
     for group, center in ((1, 0), (2, 500)):
         estimate = np.linalg.inv(np.reshape(models[group].precision, (3, 3)))
@@ -69,7 +72,9 @@ def test_junk_goes_and_each_source_is_judged_by_its_own_habits(spark, any_size):
 
 
 def test_verdicts_agree_with_labels_that_the_method_never_saw(spark, data_root):
-    documents, labels = (spark.read.parquet(str(data_root / f"sf0.01/{name}.parquet")) for name in ("documents", "labels"))
+    documents, labels = (
+        spark.read.parquet(str(data_root / f"sf0.01/{name}.parquet")) for name in ("documents", "labels")
+    )
     judged = judge_quality(documents).where("n_words >= 50").join(labels, "doc_id")
     kept_share = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept_share[1] > 0.99 and kept_share[0] < 0.05

@@ -46,12 +46,16 @@ def dealt_runs(texts, window, n_splitters, rng):
     picks = [rng.randrange(row["end"] - row["start"] - window + 1) for row in runs.to_pylist()]
     [sample] = suffix_buckets.sample_keys(window, [runs.append_column("pick", pa.array(picks, pa.int64()))])
     splitters = np.array(sorted(rng.sample(sample["key"].to_pylist(), min(len(runs), n_splitters))), np.bytes_)
-    return cut.filter(cut["lead"].is_null()), pa.concat_batches(list(suffix_buckets.deal_runs(window, splitters, [runs])))
+    return cut.filter(cut["lead"].is_null()), pa.concat_batches(
+        list(suffix_buckets.deal_runs(window, splitters, [runs]))
+    )
 
 
 @settings(max_examples=300, deadline=None)
 @given(
-    st.lists(st.lists(st.sampled_from([b"\0", b"\xff", b"ab", b"abcabcabd", b"0123456789" * 3])).map(b"".join), min_size=1),
+    st.lists(
+        st.lists(st.sampled_from([b"\0", b"\xff", b"ab", b"abcabcabd", b"0123456789" * 3])).map(b"".join), min_size=1
+    ),
     st.integers(2, 50),
     st.integers(0, 30),
     st.integers(),
@@ -59,7 +63,9 @@ def dealt_runs(texts, window, n_splitters, rng):
 def test_buckets_find_every_repeat_wherever_the_splitters_fall(texts, window, n_splitters, seed):
     settled, dealt = dealt_runs(texts, window, n_splitters, random.Random(seed))
     anchors = [row["context"][row["lead"] :][: anchor_bytes(window)] for row in dealt.to_pylist()]
-    ordered = dealt.append_column("anchor", pa.array(anchors, pa.binary())).sort_by([("bucket", "ascending"), ("anchor", "ascending")])
+    ordered = dealt.append_column("anchor", pa.array(anchors, pa.binary())).sort_by(
+        [("bucket", "ascending"), ("anchor", "ascending")]
+    )
     found = suffix_buckets.compare_runs(window, [ordered[start : start + 7] for start in range(0, len(ordered), 7)])
     masks = [bytearray(len(text)) for text in texts]
     for span in pa.concat_batches([settled, *found]).to_pylist():
@@ -92,8 +98,12 @@ def rows():
     exact, short = "".join(rng.choices("abcdefgh", k=200)), "".join(rng.choices("abcdefgh", k=199))
     texts = [f"{prose(rng, 30)} {passage[: rng.randint(150, 400)]} {prose(rng, 30)} {line}" for _ in range(60)]
     texts += [f"1{exact}2", f"3{exact}4", f"5{short}6", f"7{short}8", short, short, exact[:100], exact[100:]]
-    texts += [None, "", "a" * 200, "b" * 201, "la é " * 20_000, long + long[70_000:70_300], f"{long[:300]}é", f"{long[:300]}è"]
-    return [*enumerate(texts), (None, prose(rng, 50)), (0, prose(rng, 50)), *[(500, prose(rng, 50))] * 2, (501, texts[1])]
+    texts += [
+        None, "", "a" * 200, "b" * 201, "la é " * 20_000, long + long[70_000:70_300], f"{long[:300]}é", f"{long[:300]}è"
+    ]
+    return [
+        *enumerate(texts), (None, prose(rng, 50)), (0, prose(rng, 50)), *[(500, prose(rng, 50))] * 2, (501, texts[1])
+    ]
 
 
 def test_odd_rows_match_brute_force(spark, rows, any_size):

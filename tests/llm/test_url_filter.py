@@ -20,7 +20,9 @@ def made_up_examples(seed, count):
     """An address is bad on the host ``casino``, or with ``free`` and ``pills`` together. Some labels are wrong."""
     rng = random.Random(seed)
     for _ in range(count):
-        host, path = rng.choice(["casino", "news", "shop", "wiki", "blog"]), rng.sample(["free", "pills", *SYLLABLES[:4]], 2)
+        host, path = rng.choice(
+            ["casino", "news", "shop", "wiki", "blog"]
+        ), rng.sample(["free", "pills", *SYLLABLES[:4]], 2)
         bad = host == "casino" or set(path) == {"free", "pills"}
         yield f"https://{host}.example/{'-'.join(path)}/{rng.randrange(999)}", bad != (rng.random() < 0.02)
 
@@ -29,12 +31,19 @@ def brute_force_rules(examples, least):
     seen, bad = Counter(), Counter()
     for url, is_bad in examples:
         host, path = url.removeprefix("https://").split("/", 1)
-        tokens = {f"{part}:{token}" for part, text in (("host", host), ("path", path)) for token in re.findall(r"[^\W\d]+", text)}
+        tokens = {
+            f"{part}:{token}"
+            for part, text in (("host", host), ("path", path))
+            for token in re.findall(r"[^\W\d]+", text)
+        }
         patterns = [pattern for size in (1, 2, 3) for pattern in combinations(sorted(tokens), size)]
         seen.update(patterns)
         bad.update(patterns if is_bad else [])
     strong = {pattern for pattern, count in bad.items() if count >= least and count / seen[pattern] >= 0.8}
-    minimal = [own for own in strong if not any(part in strong for size in range(1, len(own)) for part in combinations(own, size))]
+    minimal = [
+        own
+        for own in strong if not any(part in strong for size in range(1, len(own)) for part in combinations(own, size))
+    ]
     return {(pattern, bad[pattern] / len(examples), bad[pattern] / seen[pattern]) for pattern in minimal}
 
 
@@ -65,12 +74,16 @@ def test_the_longest_site_rule_has_the_last_word(spark):
         *[(url, "", "", None, "allow") for url in (None, None, "", "example.org/es/casino")],
     ]
     pages = small_table(spark, [row[:1] for row in expected], "url string")
-    assert_same_rows(filter_urls(pages, [TokenRule(("path:casino",), 0.1, 1.0)], SITE_RULES).drop("token_rule"), expected)
+    assert_same_rows(
+        filter_urls(pages, [TokenRule(("path:casino",), 0.1, 1.0)], SITE_RULES).drop("token_rule"), expected
+    )
 
 
 def test_a_tie_between_site_rules_blocks_and_an_unknown_verdict_is_refused(spark):
     pages = small_table(spark, [("http://a.b/cd",)], "url string")
-    assert filter_urls(pages, [], [SiteRule("allow", "a.b", "/"), SiteRule("block", "b", "/cd")]).first().verdict == "block"
+    assert filter_urls(
+        pages, [], [SiteRule("allow", "a.b", "/"), SiteRule("block", "b", "/cd")]
+    ).first().verdict == "block"
     with pytest.raises(ValueError):
         filter_urls(pages, [], [SiteRule("maybe", "b")])
 
