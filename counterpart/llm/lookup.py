@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from counterpart.functions.names import spare_name
+from counterpart.operators.bloom import key_hash, sieve
 from counterpart.operators.skew import find_hot_keys, look_up
 from counterpart.runtime.workspace import broadcast_bytes, keep_and_measure, size_in_bytes
 
@@ -25,15 +26,15 @@ def keep_compact(rows: DataFrame, measures: Mapping[str, Column] | None = None)
 class Lookup:
     """A table with one row per ``key``, checkpointed and measured once and then joined any number of times.
 
-    It is broadcast if it was measured to be within the session's limit. Otherwise it is joined by a shuffle in
-    which hot keys are salted. Both ways give the same rows.
+    It is broadcast if it was measured to be within the session's limit, unless ``may_broadcast`` is off. Otherwise
+    it is joined by a shuffle in which hot keys are salted. Both ways give the same rows.
     """
 
-    def __init__(self, table: DataFrame, key: str):
+    def __init__(self, table: DataFrame, key: str, may_broadcast: bool = True):
         self.table, measured = keep_compact(table)
         self.n_rows: int = measured["n_rows"]
         self._key = key
-        self._small = measured["size"] <= broadcast_bytes(table.sparkSession)
+        self._small = may_broadcast and measured["size"] <= broadcast_bytes(table.sparkSession)
 
     def attach(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
         """The rows with a new column ``name``: the table's row for their key as a struct, or null."""
@@ -47,8 +48,12 @@ class Lookup:
         return look_up(keyed, table, [key_name], find_hot_keys(keyed, [key_name]), spread_by).drop(key_name)
 
     def matching(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
-        """Like :meth:`attach`, keeping only the rows whose key is in the table."""
-        return self.attach(rows, key, name).where(F.isnotnull(name))
+        """Like :meth:`attach` for only the rows whose key is in the table. A Bloom filter spares the rest a shuffle."""
+        key_name = spare_name(rows, "_key")
+        keyed = rows.withColumn(key_name, key.cast(self.table.schema[self._key].dataType))
+        if not self._small:
+            [keyed] = sieve([keyed], [key_name], self.table.select(key_hash([self._key])), self.n_rows)
+        return self.attach(keyed, F.col(key_name), name).where(F.isnotnull(name)).drop(key_name)
 
     def without(self, rows: DataFrame, key: Column) -> DataFrame:
         """The rows whose key is not in the table."""

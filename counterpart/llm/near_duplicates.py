@@ -9,6 +9,8 @@
 Both comparisons run in tiles of bounded size: first on signatures alone, then on the survivors' whole sets.
 """
 
+import math
+
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -84,7 +86,7 @@ def _group(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) -> D
 
 
 class _Search:
-    """The links among documents with distinct shingle sets."""
+    """The links among documents with distinct shingle sets. Buckets, signatures and sets are never broadcast."""
 
     def __init__(self, texts: DataFrame, distinct: DataFrame, similarity: Similarity):
         self._texts, self._similarity, self._comparer = texts, similarity, TileComparer(similarity)
@@ -92,9 +94,11 @@ class _Search:
         buckets = F.posexplode(_buckets(F.col("signature"), similarity)).alias("band", "bucket")
         banded = distinct.select("id", places.alias("places"), buckets)
         sized = banded.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("size"))
-        shared = Lookup(sized.where("size > 1").drop("size"), "bucket").matching(banded, F.col("bucket"), "shared")
-        self._members, _ = keep_compact(shared.select("bucket", "band", "id", "places", "shared.pivot"))
-        self._signatures = Lookup(_rows_for(distinct.select("id", "signature"), self._members), "id")
+        shared = Lookup(sized.where("size > 1").drop("size"), "bucket", may_broadcast=False)
+        members = shared.matching(banded, F.col("bucket"), "shared")
+        self._members, _ = keep_compact(members.select("bucket", "band", "id", "places", "shared.pivot"))
+        signatures = _rows_for(distinct.select("id", "signature"), self._members)
+        self._signatures = Lookup(signatures, "id", may_broadcast=False)
 
     def components(self) -> Lookup:
         first = connected_components(self._links(self._tiles_around_pivots()))
@@ -116,14 +120,15 @@ class _Search:
             (F.sum("places") - F.max("places")).alias("open_places"),
             F.max_by("component", "places").alias("largest"),
         )
-        sized = Lookup(sizes.where("open_places > 0"), "group").matching(members, F.col("group"), "size")
+        unsettled = Lookup(sizes.where("open_places > 0"), "group", may_broadcast=False)
+        sized = unsettled.matching(members, F.col("group"), "size")
         return _in_tiles(sized.withColumn("open", F.col("component") != F.col("size.largest")))
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         signed = self._signatures.attach(tiles, F.col("id"), "found").select(*tiles.columns, "found.signature")
         survivors, _ = keep_compact(_tile_by_tile(signed).mapInArrow(self._comparer.screen, signed.schema))
         shingles = _shingles(F.col("body"), self._similarity).alias("shingles")
-        sets = Lookup(_rows_for(self._texts, survivors).select("id", shingles), "id")
+        sets = Lookup(_rows_for(self._texts, survivors).select("id", shingles), "id", may_broadcast=False)
         whole = sets.attach(survivors, F.col("id"), "found").select(*survivors.columns, "found.shingles")
         return _tile_by_tile(whole).mapInArrow(self._comparer.verify, LINK_SCHEMA)
 
@@ -134,8 +139,10 @@ def _rows_for(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _in_tiles(members: DataFrame) -> DataFrame:
     """Deal each group's open members and all its members into blocks, and let every two blocks meet in a tile."""
+    # Every member is copied once per block of probes, but only the few open ones once per block of targets.
     side = tile_side(members.sparkSession)
-    n_probe_blocks, n_target_blocks = (F.ceil(F.col(f"size.{name}") / side) for name in ("open_places", "all_places"))
+    n_probe_blocks = F.ceil(F.col("size.open_places") / side)
+    n_target_blocks = F.ceil(F.col("size.all_places") / math.ceil(side / 3))
     probe_block, target_block = (F.pmod(F.xxhash64("id"), count) for count in (n_probe_blocks, n_target_blocks))
 
     def tile(probes: Column, targets: Column) -> Column:
