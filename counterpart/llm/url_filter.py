@@ -8,7 +8,7 @@ so an address is only held against rules that share a token with it, and the cor
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import batched, chain, combinations
+from itertools import batched, chain, combinations, product
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -51,9 +51,11 @@ def mine_token_rules(
     """
     spark = labelled.sparkSession
     usable = labelled.where(column(url).isNotNull() & column(bad).isNotNull())
-    examples, n_examples = materialize_counted(usable.select(tokens_of(column(url)), column(bad)).toDF("tokens", "bad"))
+    tokenized = usable.select(tokens_of(column(url)), column(bad), F.monotonically_increasing_id())
+    examples, n_examples = materialize_counted(tokenized.toDF("tokens", "bad", "serial"))
     least = max(1, min_count, math.ceil(min_support * n_examples))
-    patterns = _frequent_patterns(examples.where("bad"), least, max_tokens)
+    companions = _frequent_tokens(examples, least)
+    patterns = _frequent_patterns(examples.where("bad"), set(companions), least, max_tokens)
 
     matches = examples.select(F.explode(_matches(spark, patterns, F.col("tokens"))).alias("pattern"), "bad")
     counts = matches.groupBy("pattern").agg(F.count_if("bad").alias("n_bad"), F.count("*").alias("n_all"))
@@ -61,7 +63,13 @@ def mine_token_rules(
     rules = [TokenRule(tuple(pattern), n_bad / n_examples, n_bad / n_all) for pattern, n_bad, n_all in strong.collect()]
     passed = {rule.tokens for rule in rules}
     minimal = [rule for rule in rules if passed.isdisjoint(_proper_parts(rule.tokens))]
-    return sorted(minimal, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
+    _require_few(sum(math.prod(len(companions[token]) for token in rule.tokens) for rule in minimal))
+    spelled_out = [
+        rule._replace(tokens=tuple(sorted(tokens)))
+        for rule in minimal
+        for tokens in product(*map(companions.get, rule.tokens))
+    ]
+    return sorted(spelled_out, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
 def filter_urls(
@@ -82,17 +90,26 @@ def filter_urls(
     return ruled.withColumns({"rule": rule, "verdict": verdict}).drop(located)
 
 
-def _frequent_patterns(examples: DataFrame, least: int, max_tokens: int) -> list[tuple[str, ...]]:
-    """Sorted combinations of tokens, among them all that at least ``least`` of the examples have."""
-    spark = examples.sparkSession
-    counts = examples.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    frequent = spark.sparkContext.broadcast({row.token for row in _fetch(counts.where(F.col("count") >= least))})
-    if not frequent.value:
+def _frequent_tokens(examples: DataFrame, least: int) -> dict[str, list[str]]:
+    """The tokens of at least ``least`` bad examples. Of those that always occur together, one is mined for all."""
+    occurrences = examples.select(F.explode("tokens").alias("token"), "bad", F.xxhash64("serial").alias("example"))
+    counts = occurrences.groupBy("token").agg(F.count_if("bad").alias("n_bad"), F.bit_xor("example").alias("examples"))
+    together = defaultdict(list)
+    for row in _fetch(counts.where(F.col("n_bad") >= least)):
+        together[row.examples].append(row.token)
+    return {min(tokens): tokens for tokens in together.values()}
+
+
+def _frequent_patterns(examples: DataFrame, tokens: set[str], least: int, max_tokens: int) -> list[tuple[str, ...]]:
+    """Sorted combinations of the tokens, among them all that at least ``least`` of the examples have."""
+    if not tokens:
         return []
+    spark = examples.sparkSession
+    frequent = spark.sparkContext.broadcast(tokens)
 
     @F.arrow_udf("array<array<string>>")
     def narrow_baskets(lists: pa.Array) -> pa.Array:
-        baskets = [_baskets(sorted(frequent.value.intersection(tokens)), max_tokens) for tokens in lists.to_pylist()]
+        baskets = [_baskets(sorted(frequent.value.intersection(own)), max_tokens) for own in lists.to_pylist()]
         return pa.array(baskets, pa.list_(pa.list_(pa.string())))
 
     baskets, n_baskets = materialize_counted(examples.select(F.explode(narrow_baskets("tokens")).alias("items")))
@@ -105,7 +122,7 @@ def _frequent_patterns(examples: DataFrame, least: int, max_tokens: int) -> list
 def _baskets(tokens: list[str], max_tokens: int) -> list[list[str]]:
     """Baskets that together hold every combination of ``max_tokens`` of the tokens.
 
-    FP-growth lists every subset of a frequent basket, which never ends for a long address that repeats. Such an
+    FP-growth lists every subset of a frequent basket, which never ends for long addresses that are alike. Such an
     address becomes several narrow baskets. That can only overstate a combination, and the later count corrects it.
     """
     if len(tokens) <= max(_WHOLE_BASKET_TOKENS, _BLOCK_TOKENS * max_tokens):
@@ -115,11 +132,15 @@ def _baskets(tokens: list[str], max_tokens: int) -> list[list[str]]:
 
 def _fetch(rows: DataFrame) -> list[Row]:
     kept, n_rows = materialize_counted(rows)
-    if n_rows > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} patterns are frequent; raise min_support")
+    _require_few(n_rows)
     return kept.collect()
 
 
+def _require_few(n_patterns: int) -> None:
+    if n_patterns > MAX_PATTERNS:
+        raise ValueError(f"more than {MAX_PATTERNS} patterns are frequent; raise min_support")
+
+
 def _proper_parts(tokens: tuple[str, ...]) -> Iterator[tuple[str, ...]]:
     return chain.from_iterable(combinations(tokens, size) for size in range(1, len(tokens)))
 

@@ -1,7 +1,7 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,8 +48,8 @@ def brute_force_rules(examples, least):
 
 
 def test_mined_rules_match_brute_force_and_judge_unseen_addresses(spark):
-    wide = "https://wide.example/" + "/".join(a + b for a in SYLLABLES[:6] for b in SYLLABLES[:6])
-    examples = [*made_up_examples(1, 1500), *[(wide, True)] * 12, *[(wide, False)] * 12]
+    wide = [f"https://wide.example/{'/'.join(path)}" for path in combinations(SYLLABLES[4:], len(SYLLABLES) - 5)]
+    examples = [*made_up_examples(1, 1500), *product(wide, [True, False])]
     unusable = [(None, True), ("https://news.example/", None)] * 20
     rules = mine_token_rules(small_table(spark, examples + unusable, SCHEMA), min_count=10)
     assert set(rules) == brute_force_rules(examples, 10)
@@ -60,6 +60,13 @@ def test_mined_rules_match_brute_force_and_judge_unseen_addresses(spark):
     assert judged.where((F.col("verdict") == "block") == F.col("bad")).count() > 960
 
 
+def test_a_very_long_address_that_repeats_gives_a_rule_for_each_of_its_tokens(spark):
+    tokens = {"".join(parts) for parts in product(SYLLABLES, repeat=2)}
+    examples = [(f"https://a.example/{'/'.join(tokens)}", True), ("https://a.example/", False)] * 6
+    rules = mine_token_rules(small_table(spark, examples, SCHEMA))
+    assert rules == [TokenRule((f"path:{token}",), 0.5, 1.0) for token in sorted(tokens)]
+
+
 def test_the_longest_site_rule_has_the_last_word(spark):
     long_path = "/x" * 100_000
     expected = [
