@@ -29,7 +29,7 @@ _SAFE_CUT = r"(?<=\S)\s"
 
 def character_classes() -> np.ndarray:
     """The class of every code point."""
-    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
     classes = np.full(len(everything), _SIGN, np.uint8)
     for kind, pattern in ((_LETTER, r"\p{L}+"), (_DIGIT, r"\p{N}+"), (_WHITE_SPACE, r"\s+")):
         for run in regex.finditer(pattern, everything):
