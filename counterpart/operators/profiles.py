@@ -53,8 +53,11 @@ def rank_candidate_keys(left: DataFrame, right: DataFrame, names: Sequence[str],
 
     ``left_unique`` and ``right_unique`` count the values without nulls that a side has exactly once, and
     ``n_pairable`` those that both have exactly once. Rows that agree in all the columns, as most left and
-    right rows do, are merged first; that halves the one large shuffle that all candidates share.
+    right rows do, are merged first; that halves the one large shuffle that all candidates share. Texts travel as
+    128-bit digests.
     """
+    digests = {name: F.unhex(F.md5(column(name))) for name in names if dict(left.dtypes)[name] == "string"}
+    left, right = left.withColumns(digests), right.withColumns(digests)
     candidates = [chosen for width in range(1, max_width + 1) for chosen in combinations(names, width)]
     # Spark numbers a grouping set by the columns that it leaves out, the first column being the highest bit.
     bits = {name: 1 << place for place, name in enumerate(reversed(names))}

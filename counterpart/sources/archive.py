@@ -5,7 +5,7 @@ An archive has the columns ``dataset``, ``side`` (1 or 2), ``file_name``, ``line
 """
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -110,10 +110,10 @@ def restore_files(
 
     files = storage.FileSystem(spark, folder)
     restored = Directories(*(storage.join(folder, name) for name in ("root1", "root2", "manifest")))
-    for root in (restored.root1, restored.root2):
-        if files.exists(root):
-            raise FileExistsError(root)
-        files.make_folder(root)
+    for path in astuple(restored):
+        if files.exists(path):
+            raise FileExistsError(path)
+        files.make_folder(path)
     ordered = placed.repartition("target").sortWithinPartitions("target", "line_no").drop("line_no")
     written = ordered.mapInArrow(partial(task_files.write_lines, files.qualified(folder)), "target string")
     written.write.format("noop").mode("append").save()
