@@ -40,11 +40,11 @@ def format_conversations(
     role: str = "role",
     text: str = "text",
 ) -> DataFrame:
-    """A training example per conversation: ``conv_id``, ``segment``, ``formatted``, ``spans`` and ``rewritten_at``.
+    """Training examples: ``conv_id``, ``segment``, ``is_whole``, ``formatted``, ``spans`` and ``rewritten_at``.
 
     Each span has a turn's ``role``, the offsets that :func:`render_with_spans` finds, and ``loss``: whether its text
-    is under the loss mask. A conversation beyond ``segment_turns`` or about ``segment_bytes`` goes on in further
-    segments with rising numbers, each a whole rendering of whole turns and the work of any task.
+    is under the loss mask. A conversation is one whole example unless it exceeds ``segment_turns`` or about
+    ``segment_bytes``. Then it goes on in segments with rising numbers, each rendered by itself and by any task.
 
     Turns go by number, nulls first, and ties by role and text; repeated rows are all kept. A null role or text is
     empty, and the rows without a conversation id form one conversation.
@@ -61,7 +61,8 @@ def format_conversations(
     summed = running_sums(rows, ["conv_id"], order, {"filled": weight}, hot)
     segment = F.floor((F.col("filled") - weight) / (segment_turns * segment_bytes))
     in_order = F.sort_array(F.collect_list(F.struct(*order)))
-    segments = summed.groupBy("conv_id", segment.alias("segment")).agg(in_order.alias("turns"))
+    is_whole = (F.sum(weight) == F.max("filled_total")).alias("is_whole")
+    segments = summed.groupBy("conv_id", segment.alias("segment")).agg(is_whole, in_order.alias("turns"))
 
     def example(own: list[dict]) -> dict:
         rendered = render_with_spans(template, [(said["role"], said["text"]) for said in own])
@@ -73,7 +74,8 @@ def format_conversations(
     def render_segments(lists: pa.Array) -> pa.Array:
         return pa.array([example(own.as_py()) for own in lists], _EXAMPLE)
 
-    return segments.withColumn("example", render_segments("turns")).select("conv_id", "segment", "example.*")
+    examples = segments.withColumn("example", render_segments("turns"))
+    return examples.select("conv_id", "segment", "is_whole", "example.*")
 
 
 def audit_conversations(examples: DataFrame) -> DataFrame:
@@ -81,7 +83,7 @@ def audit_conversations(examples: DataFrame) -> DataFrame:
 
     Per ``conv_id``: ``n_turns``, ``turns_sha256`` (of role, line break, text and line break for each turn),
     ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the mask), and ``formatted_chars``.
-    A conversation's segments stream through its digests one at a time.
+    Only conversations of several segments are shuffled, to stream through their digests in order.
     """
     schema = pa.schema({"conv_id": to_arrow_type(examples.schema["conv_id"].dataType), **_AUDIT})
 
@@ -90,8 +92,12 @@ def audit_conversations(examples: DataFrame) -> DataFrame:
         audits = ({"conv_id": key, **_read_back(own)} for key, own in groupby(segments, itemgetter("conv_id")))
         return (pa.RecordBatch.from_pylist(rows, schema) for rows in batched(audits, _ROWS_PER_BATCH))
 
-    ordered = examples.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    return ordered.select("conv_id", "formatted", "spans").mapInArrow(audit, from_arrow_schema(schema))
+    divided = examples.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    whole, rejoined = (
+        part.select("conv_id", "formatted", "spans").mapInArrow(audit, from_arrow_schema(schema))
+        for part in (examples.where("is_whole"), divided)
+    )
+    return whole.union(rejoined)
 
 
 def _read_back(segments: Iterable[dict]) -> dict:
