@@ -1,16 +1,18 @@
 """Comparing the two sides of one delimited dataset: ``<root1>/<dataset>/part-*`` and ``<root2>/<dataset>/part-*``."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from counterpart.functions.names import require_columns
 from counterpart.functions.rules import Rules
 from counterpart.operators.pairing import OCCURRENCE
 from counterpart.operators.schemas import conform_by_position
+from counterpart.operators.skew import hot_rows
 from counterpart.plans.tables import (
     COUNT_MISMATCH,
     ERROR,
@@ -27,7 +29,7 @@ from counterpart.runtime import storage
 from counterpart.runtime.concurrency import run_concurrently
 from counterpart.runtime.workspace import keep_and_measure, temporary_folder
 from counterpart.sources import reports
-from counterpart.sources.delimited import DelimitedFiles, infer_schema, positional_names
+from counterpart.sources.delimited import Contents, DelimitedFiles, examine
 from counterpart.sources.manifest import OK, Entry
 
 
@@ -77,35 +79,51 @@ class DatasetPair:
         return f"skipped for their type: {', '.join(names)}" if names else None
 
 
-def open_sides(spark: SparkSession, root1: str, root2: str, entry: Entry) -> list[DelimitedFiles]:
-    """The files of both sides. Raises :class:`InvalidEntry` unless the entry fits them."""
+@dataclass(frozen=True)
+class OpenedDataset:
+    """A dataset that fits its entry, read once but not yet converted. The fields are as in :class:`DatasetPair`."""
+
+    contents: Contents
+    header: Mapping[str, str | None]
+    listed_keys: list[str]
+
+
+def open_dataset(spark: SparkSession, root1: str, root2: str, entry: Entry) -> OpenedDataset:
+    """Examine the files of both sides. Raises :class:`InvalidEntry` unless the entry fits them."""
     if not storage.stays_inside(entry.dataset):
         raise InvalidEntry("NAME_LEAVES_ROOT")
     folders = [storage.join(root, entry.dataset) for root in (root1, root2)]
     sides = [DelimitedFiles(spark, folder, entry.delimiter, entry.has_header) for folder in folders]
-    finding = entry.check(*run_concurrently(spark, lambda files: files.names, sides))
+    names1, names2 = run_concurrently(spark, lambda files: files.names, sides)
+    finding = entry.check(names1, names2)
     if finding != OK:
         raise InvalidEntry(finding)
-    return sides
+    contents = examine(sides)
+    keys = [contents.schema.names[position] for position in entry.key_positions(names1)]
+    return OpenedDataset(contents, dict(zip(contents.schema.names, names1)), keys)
 
 
 @contextmanager
-def load_pair(sides: Sequence[DelimitedFiles], entry: Entry, keys_only: bool = False) -> Iterator[DatasetPair]:
-    """Parse both sides once into Parquet, for the several passes of a comparison, and release them afterwards."""
-    spark, names = sides[0].spark, sides[0].names
-    header = dict(zip(positional_names(len(names)), names))
-    keys = [list(header)[position] for position in entry.key_positions(names)]
-    wanted = [name for name in header if name in keys or not keys_only]
-    records = list(run_concurrently(spark, lambda files: files.records().select(*wanted), sides))
-    schema = infer_schema(records[0])
+def load_pair(dataset: OpenedDataset, keys_only: bool = False) -> Iterator[DatasetPair]:
+    """Both sides in side 1's types, for as long as the context lasts.
+
+    Keys alone are needed for one pass, and small sides are parsed again sooner than stored. Others are parsed once
+    into Parquet, from which the passes over their keys read little, and that copy is released afterwards.
+    """
+    (records, counts, schema), keys = dataset.contents, dataset.listed_keys
+    spark = records[0].sparkSession
+    schema = T.StructType([column for column in schema if column.name in keys or not keys_only])
+    typed = [conform_by_position(rows.select(*schema.names), schema) for rows in records]
+    if keys_only or sum(counts) < hot_rows(spark):
+        yield DatasetPair(*map(Side, typed, counts), dataset.header, keys)
+        return
     with temporary_folder(spark, "parsed") as folder:
 
-        def parsed(side: int) -> Side:
-            typed = conform_by_position(records[side], schema)
-            rows, measured = keep_and_measure(typed, Side.measures(keys), storage.join(folder, f"side{side + 1}"))
+        def stored(side: int) -> Side:
+            rows, measured = keep_and_measure(typed[side], Side.measures(keys), storage.join(folder, f"side{side + 1}"))
             return Side(rows, **measured)
 
-        yield DatasetPair(*run_concurrently(spark, parsed, range(2)), header, keys)
+        yield DatasetPair(*run_concurrently(spark, stored, range(2)), dataset.header, keys)
 
 
 def compare_dataset(
@@ -117,13 +135,13 @@ def compare_dataset(
     counts rule that status out is then left as NOT_COMPARED.
     """
     try:
-        sides = open_sides(spark, root1, root2, entry)
+        dataset = open_dataset(spark, root1, root2, entry)
     except InvalidEntry as problem:
         return Outcome(Verdict(ERROR), note=str(problem))
-    count1, count2 = run_concurrently(spark, DelimitedFiles.count_records, sides)
+    count1, count2 = dataset.contents.counts
     if only not in (None, MISMATCH if count1 == count2 else COUNT_MISMATCH):
         return Outcome(Verdict(NOT_COMPARED, count1, count2))
-    with load_pair(sides, entry, keys_only=count1 != count2) as pair:
+    with load_pair(dataset, keys_only=count1 != count2) as pair:
         comparison = compare_sides(pair.left, pair.right, pair.keys, pair.positional_rules(rules))
     return Outcome(comparison.verdict, _text_reports(entry.dataset, pair, comparison), pair.skipped_note(comparison))
 
@@ -133,10 +151,10 @@ def compare_dataset_by_key(
 ) -> Outcome:
     """Pair the records by key whatever their counts. The one report, a table of findings, is not written yet."""
     try:
-        sides = open_sides(spark, root1, root2, entry)
+        dataset = open_dataset(spark, root1, root2, entry)
     except InvalidEntry as problem:
         return Outcome(KeyedVerdict(ERROR), note=str(problem))
-    with load_pair(sides, entry) as pair:
+    with load_pair(dataset) as pair:
         return compare_pair_by_key(entry.dataset, pair, rules)
 
 

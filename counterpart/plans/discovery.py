@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from counterpart.functions.names import matching_names
 from counterpart.operators.intake import detect_layouts
 from counterpart.operators.profiles import best_key
-from counterpart.plans.datasets import DatasetPair, InvalidEntry, Outcome, compare_pair_by_key, load_pair, open_sides
+from counterpart.plans.datasets import DatasetPair, InvalidEntry, Outcome, compare_pair_by_key, load_pair, open_dataset
 from counterpart.plans.directories import PREVIEW_ROWS, refuse_existing, run_entries, write_findings
 from counterpart.plans.tables import ERROR, KeyedVerdict, verdict_schema
 from counterpart.runtime import storage
@@ -49,7 +49,7 @@ def compare_without_manifest(
     def job(entry: Entry) -> Outcome:
         refuse_existing(spark, output, [entry.dataset])
         try:
-            with load_pair(open_sides(spark, root1, root2, entry), entry) as pair:
+            with load_pair(open_dataset(spark, root1, root2, entry)) as pair:
                 keys = _find_key(pair)
                 entries[entry.dataset] = replace(entry, key_columns=tuple(pair.header[key] for key in keys))
                 outcome = compare_pair_by_key(entry.dataset, replace(pair, listed_keys=keys))

@@ -61,7 +61,7 @@ class Comparison:
 
 @dataclass(frozen=True)
 class Side:
-    """A table with the number of its rows and a digest of its keys."""
+    """A table with the number of its rows and, if it was taken already, a digest of its keys."""
 
     rows: DataFrame
     count: int = 0
@@ -104,9 +104,7 @@ def compare_tables(
     column of the findings gets the prefix ``key_``. Given an ``output`` path, they are written there as Parquet.
     """
     tables = _align(left, right, keys, rules, by_name)
-    per_side = stack(tables.left, tables.right, tables.keys).groupBy(IS_LEFT).agg(*aliased(Side.measures(tables.keys)))
-    measured = {is_left: measures for is_left, *measures in per_side.collect()}
-    sides = Side(tables.left, *measured.get(True, ())), Side(tables.right, *measured.get(False, ()))
+    sides = _measured_sides(tables.left, tables.right, tables.keys)
     return replace(compare_sides(*sides, tables.keys, tables.rules, output), **tables.unmatched)
 
 
@@ -146,6 +144,8 @@ def compare_sides(
         missing, counts = keep_and_measure(missing_keys(left.rows, right.rows, keys), only_in, output)
         return Comparison(Verdict(COUNT_MISMATCH, left.count, right.count, **counts), missing, skipped)
 
+    if left.count and left.key_digest is None:
+        left, right = _measured_sides(left.rows, right.rows, keys)
     if left.key_digest == right.key_digest:
         pairs = pair_by_key(left.rows, right.rows, keys, null_keys_pair=True, n_rows=left.count + right.count)
         cells = differing_cells(pairs.drop(OCCURRENCE), _outside_keys(rules, keys))
@@ -176,6 +176,12 @@ def compare_sides_by_key(
     return Comparison(verdict, findings, skipped)
 
 
+def _measured_sides(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[Side, Side]:
+    per_side = stack(left, right, keys).groupBy(IS_LEFT).agg(*aliased(Side.measures(keys)))
+    measured = {is_left: measures for is_left, *measures in per_side.collect()}
+    return Side(left, *measured.get(True, ())), Side(right, *measured.get(False, ()))
+
+
 def _outside_keys(rules: Rules | None, keys: Sequence[str]) -> Rules:
     """Rows that were paired by key agree in it, so rules for the key columns have nothing to decide."""
     return {name: rule for name, rule in (rules or {}).items() if name not in keys}

@@ -1,7 +1,9 @@
 """Reading a folder of delimited ``part-*`` files."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -60,37 +62,34 @@ class DelimitedFiles:
 
         Lines with another number of fields than ``width``, by default that of the first line, are dropped.
         """
+        needs_check = self.has_header and self._first is not None
+        return self._records(not needs_check or _census([self._tallies(0, typed=False)])[0, 0].plain_headers, width)
+
+    def _records(self, plain_headers: bool, width: int | None = None) -> DataFrame:
         width = width or len(self.names or [None])
-        split = self._data_lines().withColumn("fields", computed_once(self._fields))
+        split = self._data_lines(plain_headers).withColumn("fields", computed_once(self._fields))
         values = [field_value(F.get("fields", place)) for place in range(width)]
         return split.where(F.size("fields") == width).select(*values).toDF(*positional_names(width))
 
-    def count_records(self) -> int:
-        """The number of :meth:`records`, usually from the one pass that also checks the headers."""
-        if self._first is None or (self.has_header and not self._census.plain_headers):
-            return self.records().count()
-        return self._census.n_fitting - self._census.n_files * self.has_header
-
     @cached_property
     def _lines(self) -> DataFrame:
         """Every non-blank ``line`` with its ``file``, the offset of its ``split`` and a ``serial`` that rises there."""
         pattern = storage.join(storage.escape_glob(self.folder), f"{DATA_FILE_PREFIX}*")
         lines = self.spark.read.text(pattern).where(~is_blank(F.col("value")))
-        place = ["_metadata.file_path AS file", "_metadata.file_block_start AS split"]
+        place = ["xxhash64(_metadata.file_path) AS file", "_metadata.file_block_start AS split"]
         return lines.selectExpr("value AS line", *place, "monotonically_increasing_id() AS serial")
 
-    @cached_property
-    def _census(self) -> Row:
-        """``n_files``, ``n_fitting`` lines, and whether each file has the first line at its top and only there."""
-        is_first = F.col("line") == self._first.line
-        at_top = F.min_by(is_first, F.when(F.col("split") == 0, F.col("serial")))
-        plain = F.coalesce(at_top & (F.count_if(is_first) == 1), F.lit(False))
-        fitting = F.count_if(count_fields(F.col("line"), self.delimiter) == len(self.names))
-        files = self._lines.groupBy("file").agg(plain.alias("plain"), fitting.alias("n_fitting"))
-        totals = ["count(*) AS n_files", "sum(n_fitting) AS n_fitting", "bool_and(plain) AS plain_headers"]
-        return files.selectExpr(*totals).first()
-
-    def _data_lines(self) -> DataFrame:
+    def _tallies(self, side: int, typed: bool) -> DataFrame:
+        """The input of :func:`_census`: each line at ``position`` 0 and, if ``typed``, each field of a record."""
+        is_header = F.col("line") == self._first.line if self.has_header else F.lit(False)
+        width = F.size("fields") if typed else count_fields(F.col("line"), self.delimiter)
+        fields = computed_once(self._fields) if typed else F.lit(None).cast("array<string>")
+        lines = self._lines.select("*", is_header.alias("is_header"), fields.alias("fields"))
+        lines = lines.withColumn("is_record", ~F.col("is_header") & (width == len(self.names)))
+        cells = "posexplode_outer(IF(is_record, fields, NULL)) AS (position, text)"
+        return lines.selectExpr(f"{side} AS side", "file", "split", "serial", "is_header", "is_record", cells)
+
+    def _data_lines(self, plain_headers: bool) -> DataFrame:
         """The lines that are neither blank nor a file's header.
 
         Where headers vary or come again as records, each file's first line is found by its position, and one
@@ -101,7 +100,7 @@ class DelimitedFiles:
         lines = self._lines.select("line")
         if not self.has_header:
             return lines
-        if self._census.plain_headers:
+        if plain_headers:
             return lines.where(F.col("line") != self._first.line)
         firsts = self._lines.groupBy("file").agg(F.min_by("line", F.struct("split", "serial")).alias("line"))
         headers = broadcast_if_small(firsts.select("line"))
@@ -109,10 +108,51 @@ class DelimitedFiles:
         return lines.join(headers, "line", "left_anti").union(lookalikes)
 
 
+class Contents(NamedTuple):
+    """Each side's text records and their number, and the types that side 1's records fit."""
+
+    records: list[DataFrame]
+    counts: list[int]
+    schema: T.StructType
+
+
+def examine(sides: Sequence[DelimitedFiles]) -> Contents:
+    """Check the headers, count the records and infer the types of sides that have data, usually in one job."""
+    census = _census([files._tallies(side, typed=side == 0) for side, files in enumerate(sides)])
+    plain = [not files.has_header or census[side, 0].plain_headers for side, files in enumerate(sides)]
+    records = [files._records(is_plain) for files, is_plain in zip(sides, plain)]
+    counts = [census[side, 0].n_records if plain[side] else rows.count() for side, rows in enumerate(records)]
+    types = {position: row.type for (side, position), row in census.items() if side == 0}
+    return Contents(records, counts, _schema(records[0], types) if plain[0] else infer_schema(records[0]))
+
+
+def _census(tallies: Sequence[DataFrame]) -> dict[tuple[int, int], Row]:
+    """Per side and position the ``type``; at position 0 also ``n_records`` and ``plain_headers``.
+
+    Headers are plain if every file has the side's first line at its top and nowhere else. If not, the rest is void.
+    """
+    cells = reduce(DataFrame.union, tallies).groupBy("side", "file", F.zeroifnull("position").alias("position"))
+    per_file = cells.agg(
+        F.expr("(min_by(is_header, IF(split = 0, serial, NULL)) AND count_if(is_header) = 1) <=> true AS plain"),
+        F.count_if("is_record").alias("n_records"),
+        F.bit_and(fitting_types(F.col("text"))).alias("fitting"),
+    )
+    per_side = per_file.groupBy("side", "position").agg(
+        F.bool_and("plain").alias("plain_headers"),
+        F.sum("n_records").alias("n_records"),
+        narrowest_type(F.bit_and("fitting")).alias("type"),
+    )
+    return {(row.side, row.position): row for row in per_side.collect()}
+
+
 def infer_schema(records: DataFrame) -> T.StructType:
     """For each text column the narrowest type that all of its values fit, from one pass over all records."""
     values = records.select(F.posexplode(F.array(*quote_all(records.columns))).alias("position", "text"))
     found = dict(values.groupBy("position").agg(narrowest_type(F.bit_and(fitting_types(F.col("text"))))).collect())
+    return _schema(records, found)
+
+
+def _schema(records: DataFrame, found: dict[int, str]) -> T.StructType:
     return T.StructType(
         [T.StructField(name, INFERRED_TYPES[found.get(place, "string")]) for place, name in enumerate(records.columns)]
     )

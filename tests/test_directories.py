@@ -13,12 +13,13 @@ from pyspark.sql.types import StructType
 from counterpart import compare_directories, compare_directories_by_key, resume_comparison
 from counterpart.cli import main
 from counterpart.operators.intake import ParsedArchive
+from counterpart.operators.skew import HOT_ROWS_SETTING
 from counterpart.plans import datasets, directories, resumable, tables
 from counterpart.plans.loading import load_side, read_loaded
 from counterpart.runtime.workspace import small_table
 from counterpart.sources import reports
 from counterpart.sources.archive import ARCHIVE_SCHEMA, capture_lines, first_lines, restore_files
-from counterpart.sources.delimited import DelimitedFiles
+from counterpart.sources.delimited import DelimitedFiles, examine
 from counterpart.sources.manifest import Entry, read_manifest_file, write_manifest_file
 from tests.support import assert_same_rows, settings, write_files, written_lines
 
@@ -213,14 +214,14 @@ def test_files_and_their_archive_give_the_same_records_for_any_lines(spark, tmp_
             files = DelimitedFiles(spark, f"{root}/{entry.dataset}", entry.delimiter, entry.has_header)
             records = [row.fields for row in expected if row.dataset == entry.dataset]
             assert_same_rows(files.records(), records)
-            assert files.count_records() == len(records)
+            assert examine([files]).counts == [len(records)]
 
 
 def test_a_record_of_nulls_between_control_characters_is_kept(spark, tmp_path):
     write_files(tmp_path, {"part-0": "a\x01b\n1\x012\n\x01\n \t\n", "part-1": "\na\x01b\n3\x01\n"})
     files = DelimitedFiles(spark, str(tmp_path), "\x01")
     assert_same_rows(files.records(), [("1", "2"), (None, None), ("3", None)])
-    assert files.count_records() == 3
+    assert examine([files]).counts == [3]
 
 
 @pytest.mark.parametrize("is_closed", [False, True])
@@ -235,19 +236,22 @@ def test_a_console_that_cannot_take_the_preview_costs_no_verdict(spark, paths, t
     assert is_closed or rb"~1~\xe9~" in console.buffer.getvalue()
 
 
-def test_uneven_sides_are_parsed_for_their_keys_only_and_released_afterwards(spark, paths, tmp_path, monkeypatch):
-    loaded = []
+@pytest.mark.parametrize("only, name, width", [("COUNT_MISMATCH", "keys", 1), ("MISMATCH", "cells", 5)])
+def test_only_what_a_report_needs_is_parsed_and_no_copy_stays(spark, paths, tmp_path, monkeypatch, only, name, width):
+    write_files(tmp_path, {"conf/properties": "header\nID, day~cells~;~true\n_c0~keys~\\t~false\n"})
+    widths, files = [], []
 
     def compare_sides(left, right, *arguments):
-        loaded.extend((side.rows.columns, side.rows.inputFiles()) for side in (left, right))
+        widths.append(len(left.rows.columns))
+        files.extend(Path(urlparse(uri).path) for uri in left.rows.inputFiles())
         return tables.compare_sides(left, right, *arguments)
 
     monkeypatch.setattr(datasets, "compare_sides", compare_sides)
-    verdicts = compare_directories(spark, *paths, only="COUNT_MISMATCH").where("status != 'ERROR'")
-    assert_same_rows(verdicts.select("status", "count1"), [("NOT_COMPARED", 2)] * 2 + [("COUNT_MISMATCH", 4)])
-    assert reports_in(tmp_path / "out") == {name: lines for name, lines in REPORTS.items() if name != "cells"}
-    assert [columns for columns, _ in loaded] == [["_c0"]] * 2
-    assert all(files and not Path(urlparse(files[0]).path).parent.exists() for _, files in loaded)
+    with settings(spark, {HOT_ROWS_SETTING: 4}):
+        assert_same_rows(compare_directories(spark, *paths, only=only).select("status"), [(only,), ("NOT_COMPARED",)])
+    assert reports_in(tmp_path / "out") == {own: lines for own, lines in REPORTS.items() if own.startswith(name)}
+    assert widths == [width]
+    assert {(path.suffix, path.exists()) for path in files} == {(".parquet", False) if width > 1 else ("", True)}
 
 
 def test_a_written_manifest_reads_back_alike(spark, tmp_path):
