@@ -24,24 +24,21 @@ RUN_SCHEMA = pa.schema(
 DEALT_SCHEMA = RUN_SCHEMA.append(pa.field("bucket", pa.int32()))
 GROUP_KEY = ["bucket", "anchor"]
 
-_TEXT_BYTES_PER_PORTION = 1 << 20
-_SUFFIXES_PER_PORTION = 1 << 15
+_SUFFIXES_PER_PORTION = 1 << 13
 
 Batches = Iterable[pa.RecordBatch]
 
 
 def anchor_hashes(texts: pa.Array, window: int) -> pa.Array:
-    """The hashes of each text's anchors. One that it has more than once is listed twice."""
-    lists = [pa.array([], pa.list_(pa.int64()))]
-    for portion in arrays.portions(np.diff(arrays.flat_bytes(texts)[1]), _TEXT_BYTES_PER_PORTION):
-        data, offsets = arrays.flat_bytes(texts[portion])
-        runs, owners, hashes = find_runs(data, offsets, window)
+    """The hashes of each text's anchors. One that it has several times is listed at least twice, but not each time."""
+    found = [np.empty((2, 0), np.int64)]
+    for runs, owners, hashes in find_runs(*arrays.flat_bytes(texts), window):
         owners, hashes = owners[arrays.changes(runs.anchors)], hashes[arrays.changes(runs.anchors)]
         hashes = hashes[np.lexsort((hashes, owners))]
         first = arrays.changes(hashes) | arrays.changes(owners)
-        listed = first | np.roll(first, 1)
-        lists.append(arrays.list_array(hashes[listed], np.searchsorted(owners[listed], np.arange(len(offsets)))))
-    return pa.concat_arrays(lists)
+        found.append(np.array([owners, hashes])[:, first | np.roll(first, 1)])
+    owners, hashes = np.hstack(found)
+    return arrays.list_array(hashes, np.searchsorted(owners, np.arange(len(texts) + 1)))
 
 
 def cut_runs(window: int, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -50,10 +47,10 @@ def cut_runs(window: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     Equal runs that meet here, as in a text that repeats one word, are settled at once, and only one travels on.
     """
     for batch in batches:
-        for portion in arrays.portions(np.diff(arrays.flat_bytes(batch["body"])[1]), _TEXT_BYTES_PER_PORTION):
-            texts = _Stretches(batch["text_key"][portion], batch["body"][portion], 0)
-            runs, _, hashes = find_runs(texts.data, texts.offsets, window)
-            wanted = np.isin(hashes, batch["hashes"][portion].flatten().to_numpy())
+        texts = _Stretches(batch["text_key"], batch["body"], 0)
+        listed = np.sort(batch["hashes"].flatten().to_numpy())
+        for runs, _, hashes in find_runs(texts.data, texts.offsets, window):
+            wanted = np.not_equal(*_equal_range(listed, hashes))
             runs, groups = runs.take(wanted), np.unique(hashes[wanted], return_inverse=True)[1]
             repeated, standing = equal_runs(texts.data, runs, groups)
             yield texts.span_rows(runs.starts[repeated], runs.lengths[repeated])
@@ -79,14 +76,14 @@ def deal_runs(window: int, splitters: np.ndarray, batches: Batches) -> Iterator[
     splitter_anchors = splitters.astype(f"S{width}")
     for batch in batches:
         contexts, runs = _read_runs(batch)
-        first, last = _bucket_range(splitter_anchors, stretches(contexts.data, width)[runs.anchors])
+        first, last = _equal_range(splitter_anchors, stretches(contexts.data, width)[runs.anchors])
         yield pa.record_batch([*batch.columns, first], schema=DEALT_SCHEMA).filter(first == last)
 
         contested = runs.take(first != last)
         for portion in arrays.portions(contested.lengths - window + 1, _SUFFIXES_PER_PORTION):
             run_starts, lengths, anchors = contested.take(portion)
             starts, anchors = arrays.ranges(run_starts, lengths - window + 1), np.repeat(anchors, lengths - window + 1)
-            first, last = _bucket_range(splitters, contexts.sort_keys(starts, anchors, window))
+            first, last = _equal_range(splitters, contexts.sort_keys(starts, anchors, window))
             copies = last - first + 1
             buckets = arrays.ranges(first, copies)
             starts, anchors = np.repeat([starts, anchors], copies, axis=1)
@@ -118,8 +115,9 @@ class _Stretches:
         self._text_keys, self._shifts = text_keys, origins - self.offsets[:-1]
 
     def run_rows(self, runs: Runs) -> pa.RecordBatch:
-        data = self.data.data
-        contexts = [data[start : start + length] for start, length in zip(runs.starts.tolist(), runs.lengths.tolist())]
+        # Copied as bytes, because pyarrow never releases a memoryview and with it the whole batch.
+        bounds = zip(runs.starts.tolist(), (runs.starts + runs.lengths).tolist())
+        contexts = [self.data[start:end].tobytes() for start, end in bounds]
         return self._rows(runs.starts, runs.lengths, runs.anchors - runs.starts, pa.array(contexts, pa.binary()))
 
     def span_rows(self, starts: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
@@ -156,5 +154,6 @@ def _read_runs(batch: pa.RecordBatch) -> tuple[_Stretches, Runs]:
     return contexts, Runs(starts, np.diff(contexts.offsets), starts + batch["lead"].to_numpy())
 
 
-def _bucket_range(splitters: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.searchsorted(splitters, keys, side="left"), np.searchsorted(splitters, keys, side="right")
+def _equal_range(ordered: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each key, how many of the ordered values are below it and how many are not above it."""
+    return np.searchsorted(ordered, keys, side="left"), np.searchsorted(ordered, keys, side="right")

@@ -5,6 +5,8 @@ et al., "Winnowing", 2003), so equal suffixes have the same anchor at the same d
 mostly share theirs. Shipping runs instead of suffixes costs about three bytes per suffix instead of ``window``.
 """
 
+from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +14,7 @@ import numpy as np
 from counterpart.llm.arrays import changes
 
 _SUFFIXES_PER_STEP = 1 << 15
+_STEPS_PER_PORTION = 16
 # Odd multipliers: the fractional parts of the golden ratio and of the square root of three.
 _SPREAD, _CHAIN = np.array([0x9E3779B97F4A7C15, 0xBB67AE8584CAA73B], np.uint64)
 
@@ -37,22 +40,28 @@ def stretches(data: np.ndarray, width: int) -> np.ndarray:
     return np.ndarray(max(0, len(data) - width + 1), f"S{width}", data, strides=1)
 
 
-def find_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[Runs, np.ndarray, np.ndarray]:
-    """The runs of all suffixes that have a full window within their text, each one's text and its anchor's hash."""
+def find_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterator[tuple[Runs, np.ndarray, np.ndarray]]:
+    """The runs of all suffixes that have a full window within their text, each one's text and its anchor's hash.
+
+    They come in order and in bounded portions, however long a text is.
+    """
     borders = np.sort(np.concatenate([offsets, offsets - window + 1]))
-    found = [np.empty((4, 0), np.int64)]
-    for base in range(0, len(data) - window + 1, _SUFFIXES_PER_STEP):
-        hashes = _stretch_hashes(data[base : base + _SUFFIXES_PER_STEP + window - 1], anchor_bytes(window))
-        anchors = _leftmost_minima(hashes, window - anchor_bytes(window) + 1)
-        begins = changes(anchors)
-        begins[borders[slice(*np.searchsorted(borders, [base, base + len(anchors)]))] - base] = True
-        firsts = np.flatnonzero(begins)
-        lengths = np.diff(firsts, append=len(anchors)) + window - 1
-        found.append([base + firsts, lengths, base + anchors[firsts], hashes.view(np.int64)[anchors[firsts]]])
-    starts, lengths, anchors, hashes = np.concatenate(found, axis=1)
-    texts = np.searchsorted(offsets, starts, side="right") - 1
-    inside = starts + window <= offsets[texts + 1]
-    return Runs(starts, lengths, anchors).take(inside), texts[inside], hashes[inside]
+    for bases in batched(range(0, len(data) - window + 1, _SUFFIXES_PER_STEP), _STEPS_PER_PORTION):
+        starts, lengths, anchors, hashes = np.hstack([_runs_from(base, data, borders, window) for base in bases])
+        texts = np.searchsorted(offsets, starts, side="right") - 1
+        inside = starts + window <= offsets[texts + 1]
+        yield Runs(starts, lengths, anchors).take(inside), texts[inside], hashes[inside]
+
+
+def _runs_from(base: int, data: np.ndarray, borders: np.ndarray, window: int) -> np.ndarray:
+    """One step's runs as rows of starts, lengths, anchors and hashes. A new run also begins at every border."""
+    hashes = _stretch_hashes(data[base : base + _SUFFIXES_PER_STEP + window - 1], anchor_bytes(window))
+    anchors = _leftmost_minima(hashes, window - anchor_bytes(window) + 1)
+    begins = changes(anchors)
+    begins[borders[slice(*np.searchsorted(borders, [base, base + len(anchors)]))] - base] = True
+    firsts = np.flatnonzero(begins)
+    lengths = np.diff(firsts, append=len(anchors)) + window - 1
+    return np.array([base + firsts, lengths, base + anchors[firsts], hashes.view(np.int64)[anchors[firsts]]])
 
 
 def _stretch_hashes(data: np.ndarray, width: int) -> np.ndarray:

@@ -9,7 +9,7 @@ from counterpart.llm.arrays import changes, offsets_of, ranges
 from counterpart.llm.suffix_runs import Runs, stretches
 
 _KEY_BYTES = 40
-_SUFFIXES_PER_SORT = 1 << 17
+_SUFFIXES_PER_SORT = 1 << 15
 
 
 def multikey_quicksort(

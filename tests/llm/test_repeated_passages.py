@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from counterpart.llm import suffix_buckets
+from counterpart.llm.arrays import merge_spans
 from counterpart.llm.repeated_passages import remove_repeated_passages
 from counterpart.llm.suffix_runs import anchor_bytes
 from counterpart.llm.suffix_sort import multikey_quicksort
@@ -41,7 +42,8 @@ def dealt_runs(texts, window, n_splitters, rng):
     bodies = pa.array(texts, pa.binary())
     keys = pa.array([number.to_bytes(16) for number in range(len(texts))], pa.binary())
     batch = pa.record_batch({"text_key": keys, "body": bodies, "hashes": suffix_buckets.anchor_hashes(bodies, window)})
-    cut = pa.concat_batches(list(suffix_buckets.cut_runs(window, [batch])))
+    nothing = pa.RecordBatch.from_pylist([], suffix_buckets.RUN_SCHEMA)
+    cut = pa.concat_batches([nothing, *suffix_buckets.cut_runs(window, [batch])])
     runs = cut.drop_null()
     picks = [rng.randrange(row["end"] - row["start"] - window + 1) for row in runs.to_pylist()]
     [sample] = suffix_buckets.sample_keys(window, [runs.append_column("pick", pa.array(picks, pa.int64()))])
@@ -73,6 +75,18 @@ def test_buckets_find_every_repeat_wherever_the_splitters_fall(texts, window, n_
     assert masks == removed_bytes(texts, window)
 
 
+def test_a_very_long_text_of_one_word_is_settled_in_portions_and_hardly_travels():
+    settled, dealt = dealt_runs([b"la " * 500_000], 200, 0, random.Random(0))
+    spans = merge_spans(settled["start"].to_numpy(), settled["end"].to_numpy())
+    assert np.ravel(spans).tolist() == [0, 1_500_000] and dealt["context"].nbytes < 1_500_000 / 100
+
+
+def test_no_batch_stays_in_memory_after_its_runs_were_dealt():
+    texts, before = [random.Random(0).randbytes(100_000)], pa.total_allocated_bytes()
+    dealt_runs(texts, 200, 5, random.Random(0))
+    assert pa.total_allocated_bytes() <= before
+
+
 def test_one_frequent_anchor_is_spread_over_many_buckets():
     rng = random.Random(13)
     texts = [rng.randbytes(100) + bytes(32) + rng.randbytes(100) for _ in range(2000)]
