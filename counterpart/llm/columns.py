@@ -1,10 +1,13 @@
 """Column expressions on texts that several operators use."""
 
+import base64
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from counterpart.functions.literals import nested_literal
 from counterpart.functions.names import column
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -39,3 +42,19 @@ def indexes(count: Column) -> Column:
 def total_length(spans: Column, start: str = "start", end: str = "end") -> Column:
     """The summed lengths of an array of spans."""
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span[end] - span[start])
+
+
+def count_up_to(bounds: Sequence[bytes], key: Column) -> Column:
+    """How many of the sorted bounds are not above the binary key, by binary search."""
+    table = binary_literals(bounds)
+    steps = nested_literal([1 << bit for bit in reversed(range(len(bounds).bit_length()))], "array<int>")
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(table, count + step - 1) <= key, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
+def binary_literals(values: Sequence[bytes]) -> Column:
+    """The values as one constant array."""
+    return nested_literal([base64.b64encode(value).decode() for value in values], "array<binary>")

@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from counterpart.functions.barriers import let
+from counterpart.functions.barriers import computed_once, let
 from counterpart.functions.names import column, spare_name
 from counterpart.llm import suffix_buckets
-from counterpart.llm.columns import fingerprint, indexes, utf8_or_empty
+from counterpart.llm.columns import binary_literals, count_up_to, fingerprint, indexes, utf8_or_empty
 from counterpart.llm.lookup import Lookup, keep_compact
 from counterpart.llm.suffix_runs import anchor_bytes
 from counterpart.operators.ordering import number_rows
@@ -28,7 +28,7 @@ from counterpart.runtime import storage
 from counterpart.runtime.workspace import keep_and_measure, shuffle_partitions, store, temporary_folder
 
 # Beyond this many, buckets grow instead. It bounds the broadcast of the splitters.
-MAX_BUCKETS = 200_000
+MAX_BUCKETS = 100_000
 
 _SAMPLES_PER_BUCKET = 32
 _RUNS = from_arrow_schema(suffix_buckets.RUN_SCHEMA)
@@ -106,11 +106,21 @@ def _splitters(runs: DataFrame, window: int, spacing: int) -> np.ndarray:
 
 
 def _sort_and_compare(runs: DataFrame, splitters: np.ndarray, window: int) -> DataFrame:
+    """Spark itself routes the runs whose anchor is no splitter's. Only the others go to Python to be cut apart."""
+    width = anchor_bytes(window)
+    bounds = [bytes(splitter).ljust(width, b"\0")[:width] for splitter in splitters]
+    anchor = F.substring("context", F.col("lead") + 1, width)
+    routed = runs.withColumn("bucket", computed_once(let(anchor, partial(count_up_to, bounds))))
+    contested = F.get(binary_literals(bounds), F.col("bucket") - 1).eqNullSafe(anchor)
+
     shared = runs.sparkSession.sparkContext.broadcast(splitters)
     return (
-        runs.mapInArrow(lambda batches: suffix_buckets.deal_runs(window, shared.value, batches), _DEALT_RUNS)
+        routed.where(contested)
+        .drop("bucket")
+        .mapInArrow(lambda batches: suffix_buckets.deal_runs(window, shared.value, batches), _DEALT_RUNS)
+        .union(routed.where(~contested))
         .repartitionById(len(splitters) + 1, "bucket")
-        .withColumn("anchor", F.substring("context", F.col("lead") + 1, anchor_bytes(window)))
+        .withColumn("anchor", anchor)
         .sortWithinPartitions(*suffix_buckets.GROUP_KEY)
         .mapInArrow(partial(suffix_buckets.compare_runs, window), _RUNS)
     )

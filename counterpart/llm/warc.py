@@ -20,9 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from counterpart.functions.literals import nested_literal
 from counterpart.functions.names import column
-from counterpart.llm.columns import utf8_or_empty
+from counterpart.llm.columns import count_up_to, utf8_or_empty
 from counterpart.llm.lookup import Lookup
 from counterpart.llm.warc_records import info_record, page_record, parse_pages
 from counterpart.operators.ordering import number_rows
@@ -95,7 +94,7 @@ def write_warc(
     ordered = (
         _with_originals(records, index.where(F.col("size") >= min_revisit_bytes))
         .withColumn("key", _sort_key())
-        .withColumn("shard", _count_up_to(bounds, F.col("key")))
+        .withColumn("shard", count_up_to([bound.encode() for bound in bounds], F.col("key").cast("binary")))
         .repartitionById(len(bounds) + 1, "shard")
         .sortWithinPartitions("shard", "key", "url", "digest")
     )
@@ -161,17 +160,6 @@ def _shard_bounds(index: DataFrame, weight: Column, shard_bytes: int) -> list[st
     return sorted({row.key for row in ranked.where(F.col("rank") % _SAMPLES_PER_SHARD == 0).collect()})
 
 
-def _count_up_to(bounds: list[str], key: Column) -> Column:
-    """How many of the sorted bounds are not above the key, by binary search."""
-    table = nested_literal(bounds, "array<string>")
-    steps = nested_literal([1 << bit for bit in reversed(range(len(bounds).bit_length()))], "array<int>")
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(table, count + step - 1) <= key, count + step).otherwise(count)
-
-    return F.aggregate(steps, F.lit(0), advance)
-
-
 def _write_shards(uri: str, date: str, max_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folder = open_folder(uri)
     pages = (page for batch in batches for page in batch.to_pylist())
