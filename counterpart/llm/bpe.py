@@ -5,8 +5,6 @@ merge round every unfinished word merges its pair of lowest rank. Ranks come fro
 vocabulary's sorted pair keys, and only pairs next to a merge are looked up again. Nothing is shuffled.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
