@@ -88,6 +88,18 @@ def decode_lists(vocabulary: Vocabulary, lists: pa.Array) -> pa.Array:
     return pa.concat_arrays(decoded)
 
 
+def independent_parts(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The offsets at which words meet, and those within words that no token can span.
+
+    A word takes a merge round for each distinct rank in it, which makes thousands for a long run of arbitrary
+    letters. Its parts give the same tokens and merge side by side.
+    """
+    cuts = np.ones(len(data) + 1, bool)
+    cuts[1:-1] = ~vocabulary.joinable[data[:-1], data[1:]]
+    cuts[offsets] = True
+    return np.flatnonzero(cuts)
+
+
 def merge_symbols(vocabulary: Vocabulary, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Merge words, given end to end with their positive lengths, as far as they go, and return them likewise."""
     word_offsets = offsets_of(lengths)
@@ -137,8 +149,10 @@ def _encode_words(vocabulary: Vocabulary, words: pa.Array) -> tuple[np.ndarray,
     """The ids of the words end to end, and the offsets at which they meet. Each distinct word is merged once."""
     distinct = words.dictionary_encode()
     data, offsets = flat_bytes(distinct.dictionary)
-    ids, lengths = merge_symbols(vocabulary, vocabulary.byte_ids[data], np.diff(offsets))
-    starts = offsets_of(lengths)[:-1]
+    parts = independent_parts(vocabulary, data, offsets)
+    ids, part_lengths = merge_symbols(vocabulary, vocabulary.byte_ids[data], np.diff(parts))
+    id_offsets = offsets_of(part_lengths)[np.searchsorted(parts, offsets)]
+    starts, lengths = id_offsets[:-1], np.diff(id_offsets)
     added = pc.index_in(pa.array(list(vocabulary.added_ids), pa.binary()), distinct.dictionary)
     for word, number in zip(added.to_pylist(), vocabulary.added_ids.values()):
         if word is not None:

@@ -27,13 +27,17 @@ _SUPPORTED = {
 
 
 class Vocabulary(NamedTuple):
-    """``pair_keys`` is sorted and ``pair_ranks`` runs beside it; ``merged_ids`` is indexed by rank."""
+    """``pair_keys`` is sorted and ``pair_ranks`` runs beside it; ``merged_ids`` is indexed by rank.
+
+    ``joinable[a, b]`` tells whether some merge joins a token that ends in byte a to one that starts with byte b.
+    """
 
     character_classes: np.ndarray
     byte_ids: np.ndarray
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
+    joinable: np.ndarray
     added_ids: dict[str, int]
     token_bytes: pa.Array
 
@@ -64,12 +68,16 @@ def load_vocabulary(path: str) -> Vocabulary:
     to_latin = {ord(letter): byte for byte, letter in enumerate(alphabet)}
     spellings = {ids[token]: token.translate(to_latin).encode("latin-1") for token in ids.keys() - added.keys()}
     spellings |= {number: token.encode() for token, number in added.items()}
+    joinable = np.zeros((256, 256), bool)
+    for a, b in merges:
+        joinable[to_latin[ord(a[-1])], to_latin[ord(b[0])]] = True
     return Vocabulary(
         character_classes=character_classes(),
         byte_ids=np.array([ids[letter] for letter in alphabet], np.int32),
         pair_keys=keys[ranks],
         pair_ranks=ranks,
         merged_ids=merged.copy(),
+        joinable=joinable,
         added_ids=added,
         token_bytes=pa.array([spellings.get(number, b"") for number in range(max(spellings) + 1)], pa.binary()),
     )

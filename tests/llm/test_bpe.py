@@ -1,13 +1,15 @@
 import random
+import string
 import sys
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from counterpart.llm.bpe import Tokenizer, decode_lists, encode_texts
+from counterpart.llm.bpe import Tokenizer, decode_lists, encode_texts, independent_parts
 from counterpart.llm.pretokenizer import split_words
 from counterpart.llm.queries import VOCABULARY_FILE
 from counterpart.llm.vocabulary import load_vocabulary, vocabulary_path
@@ -61,6 +63,13 @@ def test_characters_at_the_edges_of_every_class_are_cut_as_in_the_tokenizers_lib
     ]
 
 
+def test_a_very_long_word_is_merged_in_short_parts(vocabulary, library):
+    word = "".join(random.Random(4).choices(string.ascii_lowercase, k=1_000_000))
+    parts = independent_parts(vocabulary, np.frombuffer(word.encode(), np.uint8), np.array([0, len(word)]))
+    assert np.diff(parts).max() < 1000
+    assert encode_texts(vocabulary, pa.array([word], pa.binary())).to_pylist() == [library.encode(word).ids]
+
+
 def test_odd_rows_make_the_round_trip_without_a_shuffle(spark, tokenizer, library):
     rng = random.Random(3)
     texts = [None, "", " ", "same", "same", "a" * 300_001, prose(rng, 60_000), prose(rng, 900).replace(" ", "")]
