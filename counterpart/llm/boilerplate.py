@@ -3,15 +3,21 @@
 How often a line occurs does not matter, only on how many distinct sites. That number is estimated by one
 HyperLogLog sketch per line, which each task builds for its own rows and the aggregation merges, so the most
 frequent line costs a task no more than one sketch. Only lines whose estimate is too close to call are counted.
+
+Widespread lines are few beside the documents that carry them. While their hashes are measured to be within the
+broadcast limit, texts are cleaned where they are read. Beyond it, each text is joined to the positions it loses.
 """
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from counterpart.functions.barriers import let
+from counterpart.functions.barriers import computed_once, let
 from counterpart.functions.names import column, spare_name
+from counterpart.llm.arrays import flat_lists, list_array, offsets_of
 from counterpart.llm.columns import WHITE_SPACE, fingerprint, indexes
 from counterpart.llm.lookup import Lookup
 from counterpart.runtime.workspace import materialize
@@ -37,24 +43,20 @@ def remove_boilerplate(
     if min_sites < 1:
         raise ValueError("min_sites must be positive")
     body = column(text).cast("string")
-    hashed = docs.select(
-        fingerprint(body).alias("text_key"),
-        F.when(column(site).isNotNull(), F.xxhash64(column(site))).alias("site"),
-        F.transform(F.split(body, "\n"), _line_hash).alias("lines"),
-    )
-    lines = materialize(hashed).select("text_key", "site", F.posexplode("lines").alias("position", "line"))
-    lines = lines.where(F.isnotnull("line"))
-
-    widespread = Lookup(widespread_lines(lines, min_sites, sketch_bits), "line")
-    doomed = widespread.matching(lines, F.col("line"), "found")
-    removals = Lookup(doomed.groupBy("text_key").agg(F.collect_set("position").alias("positions")), "text_key")
-
-    found = spare_name(docs, "_removals")
-    positions = F.col(found)["positions"]
-    cleaned = F.when(positions.isNull(), body).otherwise(_without_lines(body, positions))
-    n_removed = F.zeroifnull(F.array_size(positions)).cast("long")
-    marked = removals.attach(docs, fingerprint(body), found)
-    return marked.withColumns({text: cleaned, count: n_removed}).drop(found)
+    hashes = F.transform(F.split(body, "\n"), _line_hash)
+    site_hash = F.when(column(site).isNotNull(), F.xxhash64(column(site)))
+    hashed = materialize(docs.select(site_hash.alias("site"), hashes.alias("lines")))
+    occurrences = hashed.select("site", F.explode("lines").alias("line")).where(F.isnotnull("line"))
+    widespread = Lookup(widespread_lines(occurrences, min_sites, sketch_bits).select("line"), "line")
+
+    name = spare_name(docs, "_removals")
+    if widespread.is_small:
+        marked = docs.withColumn(name, _positions_among(widespread.table, hashes))
+    else:
+        marked = _with_joined_positions(docs, widespread, fingerprint(body), hashes, name)
+    n_removed = F.zeroifnull(F.array_size(name)).cast("long")
+    cleaned = F.when(n_removed == 0, body).otherwise(_without_lines(body, F.col(name)))
+    return marked.withColumns({text: cleaned, count: n_removed}).drop(name)
 
 
 def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int = 10) -> DataFrame:
@@ -79,6 +81,30 @@ def _line_hash(line: Column) -> Column:
     return let(F.btrim(line, F.lit(WHITE_SPACE)), lambda bare: F.when(bare != "", F.xxhash64(bare)))
 
 
+def _positions_among(widespread: DataFrame, hashes: Column) -> Column:
+    """Where an array of line hashes holds one of a small table's, found by binary search."""
+    shared = widespread.sparkSession.sparkContext.broadcast(np.sort(widespread.toArrow()["line"].to_numpy()))
+
+    @F.arrow_udf("array<int>")
+    def widespread_positions(lists: pa.Array) -> pa.Array:
+        lines, offsets = flat_lists(lists)
+        first, beyond = (np.searchsorted(shared.value, lines.fill_null(0).to_numpy(), end) for end in ("left", "right"))
+        found = (first < beyond) & lines.is_valid().to_numpy(zero_copy_only=False)
+        positions = np.arange(len(lines)) - np.repeat(offsets[:-1], np.diff(offsets))
+        return list_array(positions[found].astype(np.int32), offsets_of(found)[offsets])
+
+    return computed_once(widespread_positions(hashes))
+
+
+def _with_joined_positions(docs: DataFrame, widespread: Lookup, key: Column, hashes: Column, name: str) -> DataFrame:
+    """Add the positions of each document's widespread lines, or null, however many such lines there are."""
+    hashed = materialize(docs.select(key.alias("key"), hashes.alias("lines")))
+    lines = hashed.select("key", F.posexplode("lines").alias("position", "line")).where(F.isnotnull("line"))
+    doomed = widespread.matching(lines, F.col("line"), "found")
+    removals = Lookup(doomed.groupBy("key").agg(F.collect_set("position").alias("positions")), "key")
+    return removals.attach(docs, key, name).withColumn(name, F.col(name)["positions"])
+
+
 def _without_lines(body: Column, positions: Column) -> Column:
     def rejoin(lines: Column) -> Column:
         kept = F.array_except(indexes(F.size(lines)), positions)

@@ -34,7 +34,7 @@ class Lookup:
         self.table, measured = keep_compact(table)
         self.n_rows: int = measured["n_rows"]
         self._key = key
-        self._small = may_broadcast and measured["size"] <= broadcast_bytes(table.sparkSession)
+        self.is_small = may_broadcast and measured["size"] <= broadcast_bytes(table.sparkSession)
 
     def attach(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
         """The rows with a new column ``name``: the table's row for their key as a struct, or null."""
@@ -42,7 +42,7 @@ class Lookup:
         values = [other for other in self.table.columns if other != self._key] or [F.lit(True)]
         table = self.table.select(F.col(self._key).alias(key_name), F.struct(*values).alias(name))
         keyed = rows.withColumn(key_name, key)
-        if self._small:
+        if self.is_small:
             return keyed.join(F.broadcast(table), key_name, "left").drop(key_name)
         spread_by = [field.name for field in keyed.schema if _is_plain(field.dataType)]
         return look_up(keyed, table, [key_name], find_hot_keys(keyed, [key_name]), spread_by).drop(key_name)
@@ -51,7 +51,7 @@ class Lookup:
         """Like :meth:`attach` for only the rows whose key is in the table. A Bloom filter spares the rest a shuffle."""
         key_name = spare_name(rows, "_key")
         keyed = rows.withColumn(key_name, key.cast(self.table.schema[self._key].dataType))
-        if not self._small:
+        if not self.is_small:
             [keyed] = sieve([keyed], [key_name], self.table.select(key_hash([self._key])), self.n_rows)
         return self.attach(keyed, F.col(key_name), name).where(F.isnotnull(name)).drop(key_name)
 

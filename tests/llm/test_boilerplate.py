@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from counterpart.llm.boilerplate import remove_boilerplate, widespread_lines
 from counterpart.llm.columns import WHITE_SPACE
 from counterpart.runtime.workspace import small_table
-from tests.llm.support import assert_other_columns_pass_through, prose
+from tests.llm.support import assert_other_columns_pass_through, plan_of, prose
 from tests.support import assert_same_rows
 
 SCHEMA = "doc_id bigint, text string, source string"
@@ -40,6 +40,12 @@ def test_only_lines_on_enough_distinct_sites_go(spark):
     assert_same_rows(remove_boilerplate(small_table(spark, rows, SCHEMA), min_sites=2), expected)
 
 
+def test_texts_are_neither_shuffled_nor_joined_while_the_widespread_lines_are_few(spark):
+    docs = small_table(spark, [(i, f"Menu\nStory {i}", str(i % 3)) for i in range(30)], SCHEMA)
+    plan = plan_of(remove_boilerplate(docs, min_sites=3))
+    assert "Exchange" not in plan and "Join" not in plan
+
+
 def test_odd_rows_match_brute_force(spark, any_size):
     rng = random.Random(1)
     pool = [prose(rng, 10) for _ in range(60)] + ["", " \t"]
@@ -61,7 +67,7 @@ def test_a_coarse_sketch_is_overruled_by_exact_counts_near_the_threshold(spark):
     assert any(row.n_sites != row.line for row in found if not row.exact)
 
 
-def test_other_columns_and_empty_tables(spark, as_if_large):
+def test_other_columns_and_empty_tables(spark, any_size):
     docs = small_table(spark, [(i, f"Menu\nStory {i // 10}", str(i % 3)) for i in range(30)], SCHEMA)
     assert_other_columns_pass_through(lambda table: remove_boilerplate(table, min_sites=3), docs)
     assert remove_boilerplate(docs.limit(0)).collect() == []
