@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterpart.functions.barriers import computed_once, let
-from counterpart.functions.names import column, spare_name
+from counterpart.functions.names import column, quote_all, spare_name
 from counterpart.llm.arrays import flat_lists, list_array, offsets_of
 from counterpart.llm.columns import WHITE_SPACE, fingerprint, indexes
 from counterpart.llm.lookup import Lookup
@@ -59,6 +59,29 @@ def remove_boilerplate(
     return marked.withColumns({text: cleaned, count: n_removed}).drop(name)
 
 
+def drop_boilerplate(
+    docs: DataFrame,
+    min_sites: int = 10,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    site: str = "source",
+    count: str = "n_removed_lines",
+) -> DataFrame:
+    """:func:`remove_boilerplate` without leaving emptied documents behind.
+
+    An article that many sites reprint consists of widespread lines alone. Of each text that would lose all its
+    lines, the row with the smallest id therefore stays whole, and its copies go. A null id comes last, and repeated
+    rows of such a text are copies. Texts that were null or blank to begin with pass as they are.
+    """
+    original = spare_name(docs, "_original")
+    cleaned = remove_boilerplate(docs.withColumn(original, column(text).cast("string")), min_sites, text, site, count)
+    emptied = (column(count) > 0) & (F.btrim(column(text), F.lit(WHITE_SPACE)) == "")
+    restored = cleaned.where(emptied).withColumns({text: F.col(original), count: F.lit(0).cast("long")})
+    others = cleaned.where(~emptied).drop(original)
+    first = F.min_by(F.struct(*quote_all(others.columns)), F.struct(column(doc_id).isNull(), column(doc_id)))
+    return others.union(restored.groupBy(fingerprint(F.col(original))).agg(first.alias("row")).select("row.*"))
+
+
 def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int = 10) -> DataFrame:
     """From rows of ``line`` and ``site``, the lines on at least ``min_sites`` sites.
 

@@ -3,7 +3,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from counterpart.llm.boilerplate import remove_boilerplate, widespread_lines
+from counterpart.llm.boilerplate import drop_boilerplate, remove_boilerplate, widespread_lines
 from counterpart.llm.columns import WHITE_SPACE
 from counterpart.runtime.workspace import small_table
 from tests.llm.support import assert_other_columns_pass_through, plan_of, prose
@@ -46,6 +46,15 @@ def test_texts_are_neither_shuffled_nor_joined_while_the_widespread_lines_are_fe
     assert "Exchange" not in plan and "Join" not in plan
 
 
+def test_a_text_of_widespread_lines_alone_keeps_one_whole_copy(spark, any_size):
+    article = "First part\n\nSecond part"
+    copies = [(None, article, "a"), (7, article, "a"), (5, article, "b"), (5, article, "b")]
+    untouched = [(1, None, "a"), (2, " \n", "b"), (None, "Second part", None)]
+    docs = small_table(spark, [*copies, *untouched, (3, "First part\nOwn words", "c")], SCHEMA)
+    expected = [(5, article, "b", 0), *((*row, 0) for row in untouched), (3, "Own words", "c", 1)]
+    assert_same_rows(drop_boilerplate(docs, min_sites=2), expected)
+
+
 def test_odd_rows_match_brute_force(spark, any_size):
     rng = random.Random(1)
     pool = [prose(rng, 10) for _ in range(60)] + ["", " \t"]

@@ -39,13 +39,15 @@ def test_every_stage_takes_effect_and_clean_documents_come_through_whole(spark,
         f"{clean[1]} More.",
         f"{prose(rng, 200)} {QUESTION}",
     ]
-    texts = [f"{NOTICE}\n{text}" for text in clean] + unwanted + [prose(rng, 200)] * 12
+    reprinted = prose(rng, 200)
+    texts = [f"{NOTICE}\n{text}" for text in clean] + unwanted + [reprinted] * 12
     as_documents(
         spark, [(i, text, "en", f"site{i % 12}") for i, text in enumerate(texts)]
     ).write.parquet(f"{tables}/documents.parquet")
 
     library = tokenizers.Tokenizer.from_file(vocabulary_path(VOCABULARY_FILE))
-    expected = [(i, len(text), library.encode(text).ids, True) for i, text in enumerate(clean)]
+    kept = [*enumerate(clean), (texts.index(reprinted), reprinted)]
+    expected = [(i, len(text), library.encode(text).ids, True) for i, text in kept]
     assert_same_rows(
         corpus_pipeline.run(spark, tables).select("doc_id", "n_chars", "token_ids", "round_trip"), expected
     )
