@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterpart.functions.names import quote_all, spare_name
-from counterpart.llm.boilerplate import remove_boilerplate
+from counterpart.llm.boilerplate import drop_boilerplate
 from counterpart.llm.bpe import Tokenizer
 from counterpart.llm.columns import text_or_empty
 from counterpart.llm.decontamination import drop_contaminated
@@ -30,13 +30,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more sources share, and bring ``n_chars`` of the changed documents up to date.
 
-    A document that had nothing else goes. A null or empty text passes as it is, and repeated rows fare alike.
+    A text that has nothing else, such as a widely reprinted article, stays whole in its row with the smallest id, and
+    its copies go. A null or empty text passes as it is, and other repeated rows fare alike.
     """
     count = spare_name(docs, "_removed")
-    changed = F.col(count) > 0
-    cleaned = remove_boilerplate(docs, count=count).where(~changed | F.col("text").rlike(r"\S"))
-    n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", n_chars).select(*quote_all(docs.columns))
+    n_chars = F.when(F.col(count) > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return drop_boilerplate(docs, count=count).withColumn("n_chars", n_chars).select(*quote_all(docs.columns))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
