@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from counterpart.functions.barriers import keep_where
 from counterpart.functions.names import any_of, named_struct, quote, quote_all, refuse_taken, require_columns
+from counterpart.functions.reuse import built_once
 from counterpart.functions.rules import STANDARD, Rule, Rules
 from counterpart.operators.pairing import (
     IN_LEFT,
@@ -179,6 +180,30 @@ def changed_rows(pairs: DataFrame, rules: Rules | None = None) -> DataFrame:
     return keep_where(row_status(pairs, rules), F.col("n_differing") > 0)
 
 
+@dataclass(frozen=True)
+class _SlotCell(Cell):
+    """A cell in two named columns. Most tables have the same few, so their expressions are shared."""
+
+    names: tuple[str, str]
+
+    def differs(self) -> Column:
+        return _columns_differ(*self.names, self.data_type, self.rule)
+
+    def printed(self) -> dict[str, Column]:
+        left, right = (_printed_column(name, self.data_type, self.rule) for name in self.names)
+        return {"left_value": left, "right_value": right}
+
+
+@built_once
+def _columns_differ(left: str, right: str, data_type: T.DataType, rule: Rule) -> Column:
+    return rule.differs(F.col(left), F.col(right), data_type)
+
+
+@built_once
+def _printed_column(name: str, data_type: T.DataType, rule: Rule) -> Column:
+    return rule.show(F.col(name), data_type)
+
+
 @dataclass(frozen=True)
 class _Slot:
     """Where a cell's two values stand if its column is at one of the ``places``; otherwise it holds nulls."""
@@ -200,10 +225,11 @@ def _slots(columns: Sequence[PairedColumn]) -> list[_Slot]:
     alike = {} if columns else {(T.DoubleType(), STANDARD): []}
     for place, column in enumerate(columns):
         alike.setdefault((column.data_type, column.rule), []).append(place)
-    return [
-        _Slot(number, places, Cell(F.col(f"_left_slot{number}"), F.col(f"_right_slot{number}"), data_type, rule))
-        for number, ((data_type, rule), places) in enumerate(alike.items())
-    ]
+    slots = []
+    for number, ((data_type, rule), places) in enumerate(alike.items()):
+        names = f"_left_slot{number}", f"_right_slot{number}"
+        slots.append(_Slot(number, places, _SlotCell(*map(F.col, names), data_type, rule, names)))
+    return slots
 
 
 def _unequal_places(pairs: DataFrame, columns: Sequence[PairedColumn], unpaired_too: bool) -> DataFrame:

@@ -9,12 +9,14 @@ from pyspark.sql import types as T
 
 from counterpart.functions.names import column, matching_names, none_null, other_columns, quote_all, resolve_name
 from counterpart.functions.parsing import convert, widen, wider_type
+from counterpart.functions.reuse import built_once
 from counterpart.functions.rules import STANDARD, Rules
 from counterpart.functions.text import fold_case
 from counterpart.operators.cells import column_entry
 from counterpart.runtime.workspace import small_table
 
 
+@built_once
 def _converted(source: T.StructField, target: T.StructField) -> Column:
     return convert(column(source.name), source.dataType, target.dataType)
 

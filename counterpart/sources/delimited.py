@@ -13,6 +13,7 @@ from counterpart.functions.barriers import computed_once
 from counterpart.functions.fields import count_fields, field_value, is_blank, split_fields
 from counterpart.functions.names import quote_all
 from counterpart.functions.parsing import INFERRED_TYPES, fitting_types, narrowest_type
+from counterpart.functions.reuse import built_once
 from counterpart.runtime import storage
 from counterpart.runtime.workspace import broadcast_if_small, small_table
 
@@ -34,17 +35,13 @@ class DelimitedFiles:
     delimiter: str = ","
     has_header: bool = True
 
-    @cached_property
-    def _fields(self) -> Column:
-        return split_fields(F.col("line"), self.delimiter)
-
     @cached_property
     def _first(self) -> Row | None:
         """The first non-blank ``line`` of the first file that has one, with its ``fields``."""
         files = storage.FileSystem(self.spark, self.folder)
         for path in files.find(self.folder, f"{DATA_FILE_PREFIX}*", skip_empty_files=True):
-            filled = self.spark.read.text(storage.escape_glob(path)).toDF("line").where(~is_blank(F.col("line")))
-            first = filled.withColumn("fields", self._fields).first()
+            filled = self.spark.read.text(storage.escape_glob(path)).where(_is_filled()).toDF("line")
+            first = filled.withColumn("fields", _fields(self.delimiter)).first()
             if first is not None:
                 return first
         return None
@@ -67,23 +64,22 @@ class DelimitedFiles:
 
     def _records(self, plain_headers: bool, width: int | None = None) -> DataFrame:
         width = width or len(self.names or [None])
-        split = self._data_lines(plain_headers).withColumn("fields", computed_once(self._fields))
-        values = [field_value(F.get("fields", place)) for place in range(width)]
-        return split.where(F.size("fields") == width).select(*values).toDF(*positional_names(width))
+        split = self._data_lines(plain_headers).withColumn("fields", computed_once(_fields(self.delimiter)))
+        return split.where(F.size("fields") == width).select(*map(_value, range(width))).toDF(*positional_names(width))
 
     @cached_property
     def _lines(self) -> DataFrame:
         """Every non-blank ``line`` with its ``file``, the offset of its ``split`` and a ``serial`` that rises there."""
         pattern = storage.join(storage.escape_glob(self.folder), f"{DATA_FILE_PREFIX}*")
-        lines = self.spark.read.text(pattern).where(~is_blank(F.col("value")))
+        lines = self.spark.read.text(pattern).where(_is_filled())
         place = ["xxhash64(_metadata.file_path) AS file", "_metadata.file_block_start AS split"]
         return lines.selectExpr("value AS line", *place, "monotonically_increasing_id() AS serial")
 
     def _tallies(self, side: int, typed: bool) -> DataFrame:
         """The input of :func:`_census`: each line at ``position`` 0 and, if ``typed``, each field of a record."""
         is_header = F.col("line") == self._first.line if self.has_header else F.lit(False)
-        width = F.size("fields") if typed else count_fields(F.col("line"), self.delimiter)
-        fields = computed_once(self._fields) if typed else F.lit(None).cast("array<string>")
+        width = F.size("fields") if typed else _field_count(self.delimiter)
+        fields = computed_once(_fields(self.delimiter)) if typed else F.lit(None).cast("array<string>")
         lines = self._lines.select("*", is_header.alias("is_header"), fields.alias("fields"))
         lines = lines.withColumn("is_record", ~F.col("is_header") & (width == len(self.names)))
         cells = "posexplode_outer(IF(is_record, fields, NULL)) AS (position, text)"
@@ -135,12 +131,12 @@ def _census(tallies: Sequence[DataFrame]) -> dict[tuple[int, int], Row]:
     per_file = cells.agg(
         F.expr("(min_by(is_header, IF(split = 0, serial, NULL)) AND count_if(is_header) = 1) <=> true AS plain"),
         F.count_if("is_record").alias("n_records"),
-        F.bit_and(fitting_types(F.col("text"))).alias("fitting"),
+        F.bit_and(_fitting_types()).alias("fitting"),
     )
     per_side = per_file.groupBy("side", "position").agg(
         F.bool_and("plain").alias("plain_headers"),
         F.sum("n_records").alias("n_records"),
-        narrowest_type(F.bit_and("fitting")).alias("type"),
+        _narrowest_type().alias("type"),
     )
     return {(row.side, row.position): row for row in per_side.collect()}
 
@@ -148,7 +144,7 @@ def _census(tallies: Sequence[DataFrame]) -> dict[tuple[int, int], Row]:
 def infer_schema(records: DataFrame) -> T.StructType:
     """For each text column the narrowest type that all of its values fit, from one pass over all records."""
     values = records.select(F.posexplode(F.array(*quote_all(records.columns))).alias("position", "text"))
-    found = dict(values.groupBy("position").agg(narrowest_type(F.bit_and(fitting_types(F.col("text"))))).collect())
+    found = dict(values.withColumn("fitting", _fitting_types()).groupBy("position").agg(_narrowest_type()).collect())
     return _schema(records, found)
 
 
@@ -156,3 +152,33 @@ def _schema(records: DataFrame, found: dict[int, str]) -> T.StructType:
     return T.StructType(
         [T.StructField(name, INFERRED_TYPES[found.get(place, "string")]) for place, name in enumerate(records.columns)]
     )
+
+
+@built_once
+def _is_filled() -> Column:
+    return ~is_blank(F.col("value"))
+
+
+@built_once
+def _fields(delimiter: str) -> Column:
+    return split_fields(F.col("line"), delimiter)
+
+
+@built_once
+def _field_count(delimiter: str) -> Column:
+    return count_fields(F.col("line"), delimiter)
+
+
+@built_once
+def _value(place: int) -> Column:
+    return field_value(F.get("fields", place))
+
+
+@built_once
+def _fitting_types() -> Column:
+    return fitting_types(F.col("text"))
+
+
+@built_once
+def _narrowest_type() -> Column:
+    return narrowest_type(F.bit_and("fitting"))
