@@ -1,5 +1,7 @@
 """Jobs on the file exports, which are kept as a line archive together with their manifest."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,7 +16,7 @@ from counterpart.runtime.concurrency import run_concurrently
 from counterpart.runtime.workspace import scratch_folder, store
 from counterpart.sources.archive import SIDES, Directories, restore_files
 from counterpart.sources.delimited import DelimitedFiles
-from counterpart.sources.manifest import Entry, manifest_entries, parse_manifest
+from counterpart.sources.manifest import Entry, manifest_entries, parse_manifest, read_manifest_file
 
 INVOICE_SCHEMA = (
     "invoice_id bigint, customer string, issued_on date, paid_at timestamp_ntz, line_count int, "
@@ -27,11 +29,18 @@ def _archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Entry]
 
 
 def restore_exports(spark: SparkSession, data_dir: str) -> tuple[Directories, list[Entry]]:
-    """Lay the archive out as two roots and a manifest folder in the shared workspace."""
-    lines, entries = _archive(spark, data_dir)
-    with_header = [entry.dataset for entry in entries if entry.has_header]
-    manifest = read_table(spark, data_dir, "manifest_lines")
-    return restore_files(lines, scratch_folder(spark, "exports"), with_header, manifest), entries
+    """Lay the archive out as two roots and a manifest folder in the shared workspace, and read the manifest."""
+    inputs = _restore_roots(spark, data_dir)
+    return inputs, read_manifest_file(spark, inputs.manifest_folder)
+
+
+def _restore_roots(spark: SparkSession, data_dir: str) -> Directories:
+    lines, manifest = (read_table(spark, data_dir, name) for name in ("export_lines", "manifest_lines"))
+
+    def with_header() -> Iterator[str]:
+        yield from (entry.dataset for entry in manifest_entries(manifest) if entry.has_header)
+
+    return restore_files(lines, scratch_folder(spark, "exports"), with_header(), manifest)
 
 
 def _restore_dataset(lines: DataFrame, dataset: str) -> dict[int, DelimitedFiles]:
@@ -52,7 +61,7 @@ def _write_reports(spark: SparkSession, data_dir: str, status: str) -> tuple[str
 
 def compare_directories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job: compare both roots as the manifest says, write and show the reports, give the verdicts."""
-    inputs, _ = restore_exports(spark, data_dir)
+    inputs = _restore_roots(spark, data_dir)
     output = scratch_folder(spark, "reports")
     verdicts = directories.compare_directories(spark, inputs.root1, inputs.root2, output, inputs.manifest_folder)
     return verdicts.drop("note")
@@ -60,7 +69,7 @@ def compare_directories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_directories_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare both roots with records paired by key, so each dataset gets its missing records and its cells."""
-    inputs, _ = restore_exports(spark, data_dir)
+    inputs = _restore_roots(spark, data_dir)
     output = scratch_folder(spark, "findings")
     verdicts = directories.compare_directories_by_key(
         spark, inputs.root1, inputs.root2, output, inputs.manifest_folder, preview_rows=0

@@ -4,7 +4,7 @@ An archive has the columns ``dataset``, ``side`` (1 or 2), ``file_name``, ``line
 ``line``. It lets one job examine all datasets at once and say exactly where a bad line stands.
 """
 
-from collections.abc import Collection
+from collections.abc import Iterable
 from dataclasses import astuple, dataclass
 from functools import partial
 
@@ -24,8 +24,8 @@ PLACE = [*FILE, "line_no"]
 LINES_PER_PIECE = 500_000
 
 # Names that some file system refuses, or that Hadoop takes for a checksum, an unfinished copy or compressed data.
-_UNFIT_FILE_NAME = r"(?is)[^ -~]|[:/]|.{200}|\A\.*\z|\.(crc|_COPYING_|gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
-_UNFIT_FOLDER = r"[:\x00]|[^/]{200}|(\A|/)\.{0,2}(/|\z)|/part-"
+_UNFIT_FILE_NAME = r"(?is)[^ -~]|[:/]|\A.{200}|\A\.*\z|\.(crc|_COPYING_|gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+_UNFIT_FOLDER = r"[:\x00]|(\A|/)([^/]{200}|\.{0,2}(/|\z))|/part-"
 _OTHER_FILE_PREFIX = "other-"
 
 
@@ -86,7 +86,7 @@ def capture_lines(spark: SparkSession, root1: str, root2: str) -> DataFrame:
 def restore_files(
     lines: DataFrame,
     folder: str,
-    with_header: Collection[str],
+    with_header: Iterable[str],
     manifest_lines: DataFrame | None = None,
     lines_per_piece: int = LINES_PER_PIECE,
 ) -> Directories:
@@ -96,12 +96,14 @@ def restore_files(
     tasks, and in the datasets named by ``with_header`` every further piece repeats the header line. A side that
     has such a file, or a name that no file can have, gets numbered names in the order of the archived ones.
     Either way its data files hold the archived records. A dataset whose name cannot be a folder below a root
-    gets no files on either side, so comparing it gives an error.
+    gets no files on either side, so comparing it gives an error. ``with_header`` is only read if names change.
     """
     spark = lines.sparkSession
-    pieces = lines.where(F.col("side").isin(*SIDES) & ~F.col("dataset").rlike(_UNFIT_FOLDER))
+    pieces = lines.where(F.col("side").isin(*SIDES))
     pieces = pieces.withColumn("piece", F.greatest(F.floor((F.col("line_no") - 1) / lines_per_piece), F.lit(0)))
-    if not pieces.where(_needs_new_name()).isEmpty():
+    last_pieces = pieces.groupBy("file_name").agg(F.max("piece").alias("piece"))
+    pieces = pieces.where(~F.col("dataset").rlike(_UNFIT_FOLDER))
+    if not last_pieces.where(_needs_new_name()).isEmpty():
         pieces = _renamed(_with_repeated_headers(pieces, with_header))
     target = F.concat_ws("/", F.concat(F.lit("root"), "side"), "dataset", "file_name")
     placed = pieces.select(target.alias("target"), "line_no", "line")
@@ -126,7 +128,7 @@ def _needs_new_name() -> Column:
     return (F.col("piece") > 0) | F.col("file_name").rlike(_UNFIT_FILE_NAME)
 
 
-def _with_repeated_headers(pieces: DataFrame, with_header: Collection[str]) -> DataFrame:
+def _with_repeated_headers(pieces: DataFrame, with_header: Iterable[str]) -> DataFrame:
     """Give every piece of a data file that follows the one with the header line a copy of that line."""
     headed = pieces.where(is_data_file() & F.col("dataset").isin(*with_header))
     starts = headed.groupBy(*FILE, "piece").agg(F.min("line_no").alias("start"))
