@@ -1,15 +1,14 @@
 """Finding the pairs of rows that are worth comparing, without comparing all rows with each other.
 
-A *blocking* is an order of the columns together with a width. Rows that agree in that many leading columns form a
-block, and all its left rows meet all its right rows. Each column leads some blocking and comes last in another, so
-two rows that differ in one column, and as a rule in a few, still share a block.
+A *blocking* is an order of the columns. Rows that have the same value in its first column form a block, and all its
+left rows meet all its right rows. Only a block that is measured to be crowded is divided by the following columns.
+Each column leads some blocking, so two rows that share one uncommon value meet however many others differ. Pairs that
+share only crowded blocks are left to :mod:`counterpart.learning.rivals`.
 """
 
-import math
 import random
 from collections.abc import Sequence
 from functools import reduce
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,23 +24,13 @@ MAX_BLOCK_SIDE = 32
 _COLUMN_ORDERS = 3
 
 
-def plan_blockings(information: Sequence[float], n_rows: int) -> list[dict]:
-    """The ``columns`` and ``width`` of each blocking, given how much each column tells rows apart, in nats.
-
-    A width is the least at which a block of ``n_rows`` rows holds about one, so it grows with the data.
-    """
+def plan_blockings(information: Sequence[float]) -> list[list[int]]:
+    """The order of the columns in each blocking, given how much each column tells rows apart."""
     places = range(len(information))
-    blockings = {frozenset(places): {"columns": list(places), "width": len(places)}}
-    for seed in range(_COLUMN_ORDERS):
-        order = random.Random(seed).sample(places, len(places))
-        for start in places:
-            columns = order[start:] + order[:start]
-            gathered = accumulate(information[place] for place in columns[:-2])
-            width = 1 + sum(total < math.log(max(n_rows, 1)) for total in gathered)
-            # The first order keeps all its rotations, so that every column comes last somewhere.
-            identity = frozenset(columns[:width]) if seed else start
-            blockings.setdefault(identity, {"columns": columns, "width": width})
-    return list(blockings.values())
+    orders = [sorted(places, key=lambda place: -information[place])]
+    orders += [random.Random(seed).sample(places, len(places)) for seed in range(1, _COLUMN_ORDERS)]
+    rotations = (tuple(order[start:] + order[:start]) for order in orders for start in places)
+    return list(map(list, dict.fromkeys(rotations)))
 
 
 def candidate_pairs(left: DataFrame, right: DataFrame, information: Sequence[float], n_rows: int) -> DataFrame:
@@ -49,13 +38,15 @@ def candidate_pairs(left: DataFrame, right: DataFrame, information: Sequence[flo
 
     Both sides have a row for each distinct ``content``, with its ``texts``; together they have ``n_rows`` at most.
     """
-    blockings = plan_blockings(information, n_rows)
-    orders = nested_literal([blocking["columns"] for blocking in blockings], "array<array<int>>")
-    widths = nested_literal([blocking["width"] for blocking in blockings], "array<int>")
+    blockings = plan_blockings(information)
+    orders = nested_literal(blockings, "array<array<int>>")
+    firsts = nested_literal([columns[0] for columns in blockings], "array<int>")
     leading = F.slice(orders[F.col("blocking")], 1, F.col("width"))
     block = F.xxhash64("blocking", F.transform(leading, lambda place: F.col("cells")[place]))
     cells = F.transform("texts", lambda text: F.xxhash64(text)).alias("cells")
-    rows = stack(left, right).select(IS_LEFT, "content", cells, F.posexplode(widths).alias("blocking", "width"))
+    started = stack(left, right).select("*", cells).select("*", F.posexplode(firsts).alias("blocking", "first"))
+    rows = started.where(F.isnotnull(F.get("texts", F.col("first"))))
+    rows = rows.select(IS_LEFT, "content", "cells", "blocking", F.lit(1).alias("width"))
 
     found, n_open, step = [], n_rows * len(blockings), 1
     while not found or n_open:

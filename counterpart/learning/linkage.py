@@ -19,6 +19,7 @@ from counterpart.functions.names import column, other_columns
 from counterpart.functions.rules import STANDARD
 from counterpart.functions.text import fold_case
 from counterpart.learning.blocking import candidate_pairs
+from counterpart.learning.rivals import ColumnWeights, rival_pairs, words_of
 from counterpart.operators.pairing import left_value, pair_by_key, right_value
 from counterpart.operators.skew import find_hot_keys, look_up
 from counterpart.runtime.workspace import keep_for_next_pass, materialize, materialize_counted
@@ -36,7 +37,7 @@ class LinkModel:
 
     # Per column and level, the log-likelihood ratio of the same record against another.
     weights: list[list[float]]
-    # Per column, the negative log of the chance that it fails to tell two records apart.
+    # Per column, the negative log of the chance that two records have the same value in it.
     information: list[float]
 
     def log_odds(self, levels: Column) -> Column:
@@ -44,6 +45,13 @@ class LinkModel:
         terms = F.zip_with(matrix_literal(self.weights), levels, lambda weights, level: F.get(weights, level))
         return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
+    def column_weights(self, schema: T.StructType) -> list[ColumnWeights]:
+        """The weights of the levels that each column can show."""
+        return [
+            ColumnWeights(missing, different, shared_word if isinstance(field.dataType, T.StringType) else None, equal)
+            for field, (missing, different, shared_word, equal) in zip(schema, self.weights)
+        ]
+
 
 def _printed(table: DataFrame, key: str, schema: T.StructType) -> DataFrame:
     """``id`` and the other columns as one array of ``texts`` that are equal where the values look alike."""
@@ -62,7 +70,7 @@ def _levels(schema: T.StructType) -> Column:
         left, right = F.get("left_texts", place), F.get("right_texts", place)
         level = F.when(left == right, EQUAL).when(F.isnull(left) | F.isnull(right), MISSING)
         if isinstance(field.dataType, T.StringType):
-            level = level.when(F.arrays_overlap(F.split(F.trim(left), " "), F.split(F.trim(right), " ")), SHARED_WORD)
+            level = level.when(F.arrays_overlap(words_of(left), words_of(right)), SHARED_WORD)
         levels.append(level.otherwise(DIFFERENT))
     return F.array(*levels)
 
@@ -86,7 +94,7 @@ def _train(left: DataFrame, right: DataFrame, agreement: Column, width: int) ->
     def weight(place: int, level: int) -> float:
         return math.log(chance(True, place, level) / chance(False, place, level))
 
-    information = [-math.log(chance(False, place, EQUAL) + chance(False, place, MISSING)) for place in range(width)]
+    information = [-math.log(chance(False, place, EQUAL)) for place in range(width)]
     return LinkModel([[weight(place, level) for level in LEVELS] for place in range(width)], information)
 
 
@@ -96,12 +104,10 @@ def _unmatched(own: DataFrame, other: DataFrame) -> tuple[DataFrame, int]:
     return materialize_counted(own.join(other, "id", "left_anti").withColumn("content", content))
 
 
-def _likely_pairs(lost: DataFrame, added: DataFrame, model: LinkModel, evidence: Column, n_rows: int) -> DataFrame:
+def _likely_pairs(candidates: DataFrame, left: DataFrame, right: DataFrame, evidence: Column) -> DataFrame:
     """The candidate pairs of contents whose ``evidence`` gives a ``score`` above one half."""
-    left, right = (materialize(rows.select("content", "texts").distinct()) for rows in (lost, added))
     return (
-        candidate_pairs(left, right, model.information, n_rows)
-        .join(left.toDF("left_content", "left_texts"), "left_content")
+        candidates.join(left.toDF("left_content", "left_texts"), "left_content")
         .join(right.toDF("right_content", "right_texts"), "right_content")
         .select("left_content", "right_content", computed_once(evidence).alias("evidence"))
         .withColumn("score", 1 / (1 + F.exp(-F.col("evidence"))))
@@ -117,12 +123,35 @@ def _link_best(likely: DataFrame, left: DataFrame, right: DataFrame, n_rows: int
     best = materialize(likely.withColumn("worse_rank", F.greatest(*ranks)).where("worse_rank = 1"))
 
     def members(rows: DataFrame, side: str) -> DataFrame:
-        chosen = best.select(F.col(side).alias("content"), F.col("left_content").alias("link"), "score")
+        chosen = best.select(F.col(side).alias("content"), F.col("left_content").alias("link"), "score", "evidence")
         hot = find_hot_keys(rows, ["content"], n_rows)
-        return look_up(rows, chosen, ["content"], hot, ["id"]).select("link", "id", "score")
+        return look_up(rows, chosen, ["content"], hot, ["id"]).select("link", "id", "score", "evidence")
 
     pairs = pair_by_key(*map(members, (left, right), sides), ["link"], n_rows=n_rows)
-    return pairs.select(left_value("id").alias("left_id"), right_value("id").alias("right_id"), left_value("score"))
+    ids = left_value("id").alias("left_id"), right_value("id").alias("right_id")
+    return pairs.select(*ids, *(left_value(name).alias(name) for name in ("score", "evidence")))
+
+
+def _link_all(likely: DataFrame, lost: DataFrame, added: DataFrame, n_rows: int) -> DataFrame:
+    """Link the rows that are each other's best, again and again until no likely pair has two free rows."""
+    found: list[DataFrame] = []
+    free = {"left": lost.select("id", "content"), "right": added.select("id", "content")}
+    while True:
+        found.append(materialize(_link_best(likely, *free.values(), n_rows)))
+        for side, rows in free.items():
+            free[side] = materialize(rows.join(found[-1], F.col("id") == F.col(f"{side}_id"), "left_anti"))
+            contents = free[side].select(F.col("content").alias(f"{side}_content")).distinct()
+            likely = likely.join(contents, f"{side}_content", "left_semi")
+        likely, n_likely = keep_for_next_pass(likely)
+        if not n_likely:
+            return reduce(DataFrame.union, found)
+
+
+def _with_floors(contents: DataFrame, rows: DataFrame, links: DataFrame, side: str, prior: float) -> DataFrame:
+    """Add ``floor``: the log odds of a content's weakest link, or those that any link needs if it has a free row."""
+    linked = rows.join(links, F.col("id") == F.col(f"{side}_id"), "left")
+    floors = linked.groupBy("content").agg((F.min(F.zeroifnull("evidence")) - prior).alias("floor"))
+    return contents.join(floors, "content")
 
 
 def link_records(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -131,22 +160,27 @@ def link_records(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     ``key`` is a primary key and is never evidence. The score is the chance that the link is right, and
     both are null where no row reaches one half. Rows that are each other's best candidate are linked,
     and this is repeated until no likely pair has two free rows, so no right id is used twice.
+
+    The first candidates come from blocks. Any other pair that could displace a link or join two free rows is
+    then added, until there is none, so the links are those that scoring all pairs would give.
     """
     schema = T.StructType([left.schema[name] for name in other_columns(left, [key])])
     left, right = _printed(left, key, schema), _printed(right, key, schema)
     agreement = _levels(schema)
     model = _train(left, right, agreement, len(schema))
     (lost, n_lost), (added, n_added) = _unmatched(left, right), _unmatched(right, left)
-    evidence = model.log_odds(agreement) - math.log(max(n_added, 1))
-    likely, n_likely = keep_for_next_pass(_likely_pairs(lost, added, model, evidence, n_lost + n_added))
-
-    found: list[DataFrame] = []
-    free = {"left": lost.select("id", "content"), "right": added.select("id", "content")}
-    while not found or n_likely:
-        found.append(materialize(_link_best(likely, *free.values(), n_lost + n_added)))
-        for side, rows in free.items():
-            free[side] = materialize(rows.join(found[-1], F.col("id") == F.col(f"{side}_id"), "left_anti"))
-            contents = free[side].select(F.col("content").alias(f"{side}_content")).distinct()
-            likely = likely.join(contents, f"{side}_content", "left_semi")
-        likely, n_likely = keep_for_next_pass(likely)
-    return lost.select(F.col("id").alias("left_id")).join(reduce(DataFrame.union, found), "left_id", "left")
+    n_rows, prior = n_lost + n_added, -math.log(max(n_added, 1))
+    evidence = model.log_odds(agreement) + prior
+    left, right = (materialize(rows.select("content", "texts").distinct()) for rows in (lost, added))
+    candidates = candidate_pairs(left, right, model.information, n_rows)
+    likely, _ = keep_for_next_pass(_likely_pairs(candidates, left, right, evidence))
+
+    while True:
+        links = _link_all(likely, lost, added, n_rows)
+        floored = _with_floors(left, lost, links, "left", prior), _with_floors(right, added, links, "right", prior)
+        rivals = rival_pairs(*floored, model.column_weights(schema), n_rows).distinct()
+        unseen = rivals.join(likely, ["left_content", "right_content"], "left_anti")
+        missed, n_missed = keep_for_next_pass(_likely_pairs(unseen, left, right, evidence))
+        if not n_missed:
+            return lost.select(F.col("id").alias("left_id")).join(links.drop("evidence"), "left_id", "left")
+        likely = likely.unionByName(missed)

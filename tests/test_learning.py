@@ -1,6 +1,7 @@
 """The learned models, judged on rows that they did not learn from or on faults planted by the test."""
 
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from counterpart import pair_by_primary_key
+from counterpart.learning import linkage
 from counterpart.learning.blocking import MAX_BLOCK_SIDE, candidate_pairs
 from counterpart.learning.clusters import cluster_faults
 from counterpart.learning.explanations import by_day, by_magnitude, explain_mismatches
@@ -124,6 +126,39 @@ def test_a_crowded_block_is_divided_by_more_columns_instead_of_being_cut(spark):
     assert_same_rows(candidate_pairs(left, right, misleading_information, n_rows), [(i, i) for i in range(n_rows)])
 
 
+@pytest.mark.parametrize("n_changed", [2, 3])
+def test_rows_with_several_changed_cells_are_candidates_among_ten_million(spark, n_changed):
+    changes = list(combinations(range(12), n_changed))
+
+    def table(mark: str):
+        texts = [[f"{i}{mark * (place in changed)}" for place in range(12)] for i, changed in enumerate(changes)]
+        return small_table(spark, enumerate(texts), "content bigint, texts array<string>")
+
+    found = candidate_pairs(table(""), table("?"), [2.5] * 12, 10_000_000).collect()
+    assert len(found) == len(changes)
+    assert_same_rows(found, [(i, i) for i in range(len(changes))])
+
+
+def test_links_are_those_of_scoring_all_pairs_even_if_every_value_is_common(spark, monkeypatch):
+    # Made-up records, whose cells are changed or emptied at random on the right.
+    def table(is_right: bool):
+        def value(place: int) -> str:
+            fault = f"if({is_right}, pmod(hash(id, {place}, 1), 40), -1)"
+            number = f"pmod(hash(id, {place}) + int({fault} BETWEEN 1 AND 8), 8)"
+            shown = f"concat({number}, ' w', pmod(hash(id, {place}, 2), 2))" if place < 3 else number
+            return f"if({fault} = 0, NULL, {shown}) AS c{place}"
+
+        return spark.range(3000).selectExpr(f"if({is_right} AND id < 800, id + 9000, id) AS id", *map(value, range(12)))
+
+    def all_pairs(left, right, *_):
+        return left.select("content").toDF("left_content").crossJoin(right.select("content").toDF("right_content"))
+
+    links = set(link_records(table(False), table(True), "id").dropna().collect())
+    monkeypatch.setattr(linkage, "candidate_pairs", all_pairs)
+    expected = set(link_records(table(False), table(True), "id").dropna().collect())
+    assert len(links & expected) == len(expected) == len(links) > 700
+
+
 def test_a_rare_family_gets_its_cluster_beside_more_than_a_thousand_commoner_patterns(spark):
     faults = "if(id < 4096, id % 1024, shiftleft(1099511627775, 10) + id % 32)"
     left = spark.range(4096 + 32).selectExpr("id", *(f"0L AS c{place}" for place in range(50)))
