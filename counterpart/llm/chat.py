@@ -6,15 +6,17 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type, to_arrow_type
 
 from counterpart.functions.names import column
 from counterpart.llm.chat_template import BRACKETS, ChatTemplate, parse_brackets, render_with_spans, unescape_controls
 from counterpart.llm.columns import text_or_empty
+from counterpart.llm.lookup import Lookup
 from counterpart.operators.ordering import running_sums
 from counterpart.operators.skew import find_hot_keys
+from counterpart.runtime.workspace import materialize, shuffle_partitions
 
 _OFFSETS = dict.fromkeys(("start", "end", "text_start", "text_end"), pa.int64())
 _SPAN = pa.struct({"role": pa.string(), **_OFFSETS, "loss": pa.bool_()})
@@ -26,6 +28,7 @@ _AUDIT = {
     "loss_sha256": pa.string(),
     "formatted_chars": pa.int64(),
 }
+_ORDER = ["turn", "role", "text"]
 _ROWS_PER_BATCH = 1000
 
 
@@ -44,7 +47,9 @@ def format_conversations(
 
     Each span has a turn's ``role``, the offsets that :func:`render_with_spans` finds, and ``loss``: whether its text
     is under the loss mask. A conversation is one whole example unless it exceeds ``segment_turns`` or about
-    ``segment_bytes``. Then it goes on in segments with rising numbers, each rendered by itself and by any task.
+    ``segment_bytes``. Then it goes on in segments with rising numbers. Each is rendered by any task, after the earlier
+    turns, and holds only what it appends, so the segments join into the whole rendering. Offsets count from the
+    segment's start. Where the template rewrites history there are no such pieces, and the example is whole at any size.
 
     Turns go by number, nulls first, and ties by role and text; repeated rows are all kept. A null role or text is
     empty, and the rows without a conversation id form one conversation.
@@ -57,25 +62,58 @@ def format_conversations(
     )
     # Measured so that either limit fills a segment.
     weight = F.greatest(F.octet_length("text").cast("long") * segment_turns, F.lit(segment_bytes))
-    order, hot = ["turn", "role", "text"], find_hot_keys(rows, ["conv_id"])
-    summed = running_sums(rows, ["conv_id"], order, {"filled": weight}, hot)
-    segment = F.floor((F.col("filled") - weight) / (segment_turns * segment_bytes))
-    in_order = F.sort_array(F.collect_list(F.struct(*order)))
-    is_whole = (F.sum(weight) == F.max("filled_total")).alias("is_whole")
-    segments = summed.groupBy("conv_id", segment.alias("segment")).agg(is_whole, in_order.alias("turns"))
-
-    def example(own: list[dict]) -> dict:
-        rendered = render_with_spans(template, [(said["role"], said["text"]) for said in own])
-        for said, span in zip(own, rendered["spans"]):
+    capacity, key = segment_turns * segment_bytes, F.xxhash64("conv_id")
+
+    def example(known: list[dict], n_earlier: int) -> dict:
+        rendered = render_with_spans(template, [(said["role"], said["text"]) for said in known], n_earlier)
+        for said, span in zip(known[n_earlier:], rendered["spans"]):
             span.update(role=said["role"], loss=said["role"] in loss_roles and "text_start" in span)
         return rendered
 
     @F.arrow_udf(from_arrow_type(_EXAMPLE))
-    def render_segments(lists: pa.Array) -> pa.Array:
-        return pa.array([example(own.as_py()) for own in lists], _EXAMPLE)
-
-    examples = segments.withColumn("example", render_segments("turns"))
-    return examples.select("conv_id", "segment", "is_whole", "example.*")
+    def render_segments(lists: pa.Array, n_earlier: pa.Array) -> pa.Array:
+        return pa.array([example(known.as_py(), count.as_py()) for known, count in zip(lists, n_earlier)], _EXAMPLE)
+
+    def render(segments: DataFrame) -> DataFrame:
+        examples = segments.withColumn("example", render_segments("turns", "n_earlier"))
+        return examples.select("conv_id", "segment", "is_whole", "example.*")
+
+    def render_whole(part: DataFrame) -> DataFrame:
+        constants = {"segment": F.lit(0).cast("long"), "is_whole": F.lit(True), "n_earlier": F.lit(0)}
+        return render(part.groupBy("conv_id").agg(_turns_in_order()).withColumns(constants))
+
+    sizes = rows.groupBy(key.alias("key")).agg(F.sum(weight).alias("filled"))
+    long = Lookup(sizes.where(F.col("filled") > capacity).select("key"), "key")
+    if not long.n_rows:
+        return render_whole(rows)
+    long_rows = long.matching(rows, key, "found").drop("found")
+    pieces = materialize(render(_segments(long_rows, weight, capacity, template.is_local)))
+    rewritten = Lookup(pieces.where(F.isnotnull("rewritten_at")).select(key.alias("key")).distinct(), "key")
+    undivided = long.without(rows, key)
+    if rewritten.n_rows:
+        undivided = undivided.unionByName(rewritten.matching(rows, key, "found").drop("found"))
+        pieces = rewritten.without(pieces, key)
+    return render_whole(undivided).unionByName(pieces)
+
+
+def _turns_in_order() -> Column:
+    return F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("turns")
+
+
+def _segments(rows: DataFrame, weight: Column, capacity: int, is_local: bool) -> DataFrame:
+    """The ``turns`` of each segment, led by ``n_earlier`` others: all before it, or the last for a local template."""
+    summed = running_sums(rows, ["conv_id"], _ORDER, {"filled": weight}, find_hot_keys(rows, ["conv_id"]))
+    own = F.floor((F.col("filled") - weight) / capacity)
+    last_reader = F.floor(F.col("filled" if is_local else "filled_total") / capacity)
+    dealt = summed.withColumn("segment", F.explode(F.sequence(own, last_reader)))
+    is_whole = ((F.sum(weight) == F.max("filled_total")) & (F.max(own) == 0)).alias("is_whole")
+    # Rendering costs far more than the size of the turns suggests, so Spark must not merge these partitions.
+    return (
+        dealt.repartition(shuffle_partitions(rows.sparkSession), "conv_id", "segment")
+        .groupBy("conv_id", "segment")
+        .agg(is_whole, _turns_in_order(), F.count_if(own < F.col("segment")).alias("n_earlier"))
+        .where(F.size("turns") > F.col("n_earlier"))
+    )
 
 
 def audit_conversations(examples: DataFrame) -> DataFrame:

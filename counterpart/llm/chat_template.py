@@ -21,10 +21,15 @@ _BETWEEN_CONTROLS = re.compile(f"({_CONTROL})")
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """``render`` turns a conversation into text in any way it likes. It gets roles and texts after ``escape``."""
+    """``render`` turns a conversation into text in any way it likes. It gets roles and texts after ``escape``.
+
+    ``is_local`` promises that a turn only ever appends to the text, and that what it appends depends on no turn but
+    itself and the one before. A long conversation can then be continued without its whole history.
+    """
 
     render: Callable[[Sequence[Turn]], str]
     escape: Callable[[str], str] = str
+    is_local: bool = False
 
 
 def escape_controls(text: str) -> str:
@@ -58,34 +63,39 @@ def parse_brackets(formatted: str) -> list[Turn]:
     return turns
 
 
-BRACKETS = ChatTemplate(render_brackets, escape_controls)
+BRACKETS = ChatTemplate(render_brackets, escape_controls, is_local=True)
 
 
-def render_with_spans(template: ChatTemplate, turns: Sequence[Turn]) -> dict:
+def render_with_spans(template: ChatTemplate, turns: Sequence[Turn], n_earlier: int = 0) -> dict:
     """The ``formatted`` conversation, the ``spans`` of its turns in code points, and ``rewritten_at``.
 
     Ever longer beginnings of the conversation are rendered, and what one more turn appends is that turn's span.
     Its text lies where a stand-in appears when it is rendered in the text's place. ``rewritten_at`` is the first
     turn that changed earlier output, if any. Turns then have no spans of their own, and each text is looked for in
     the whole conversation instead. A text that the template does not show exactly once has no span.
+
+    The first ``n_earlier`` turns are only context. They get no spans, and unless a later turn rewrites history,
+    ``formatted`` and its offsets begin after their output.
     """
     turns = [(template.escape(role), template.escape(text)) for role, text in turns]
     formatted = template.render(turns)
     stand_in = next(mark for number in itertools.count() if (mark := f"\ue000{number}\ue001") not in formatted)
 
-    def text_span(context: Sequence[Turn], rendered: str, index: int) -> dict:
+    def text_span(context: Sequence[Turn], rendered: str, index: int, origin: int = 0) -> dict:
         probed = template.render([*context[:index], (context[index][0], stand_in), *context[index + 1 :]])
         before, shown, after = probed.partition(stand_in)
         end = len(rendered) - len(after)
         found = shown and len(before) <= end and rendered.startswith(before) and rendered.endswith(after)
-        return {"text_start": len(before), "text_end": end} if found else {}
+        return {"text_start": len(before) - origin, "text_end": end - origin} if found else {}
 
-    spans, previous = [], ""
-    for index in range(len(turns)):
+    spans, previous = [], template.render(turns[:n_earlier]) if n_earlier else ""
+    origin, own = len(previous), range(n_earlier, len(turns))
+    for index in own:
         current = template.render(turns[: index + 1])
         if not current.startswith(previous):
-            spans = [text_span(turns, formatted, number) for number in range(len(turns))]
+            spans = [text_span(turns, formatted, number) for number in own]
             return {"formatted": formatted, "spans": spans, "rewritten_at": index}
-        spans.append({"start": len(previous), "end": len(current), **text_span(turns[: index + 1], current, index)})
+        appended = {"start": len(previous) - origin, "end": len(current) - origin}
+        spans.append(appended | text_span(turns[: index + 1], current, index, origin))
         previous = current
-    return {"formatted": formatted, "spans": spans, "rewritten_at": None}
+    return {"formatted": formatted[origin:], "spans": spans, "rewritten_at": None}

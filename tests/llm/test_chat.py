@@ -3,6 +3,7 @@
 import hashlib
 import re
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -80,6 +81,38 @@ def test_odd_and_long_conversations_are_read_back_whole(spark, any_size):
     assert_same_rows(audit_conversations(examples).drop("formatted_chars"), expected)
 
 
+def long_conversation(spark, n_turns):
+    said = [("system", "Be brief"), *((("assistant", "user")[i % 2], f"Turn {i}") for i in range(1, n_turns))]
+    rows = [(None, number, *turn) for number, turn in enumerate(said)]
+    return said, small_table(spark, [*rows, (1, 0, "user", "Hi")], SCHEMA)
+
+
+NUMBERED = ChatTemplate(lambda turns: "".join(f"{i} ({turns[0][1]}) {text};" for i, (_, text) in enumerate(turns)))
+
+
+@pytest.mark.parametrize("template", [BRACKETS, NUMBERED], ids=["brackets", "numbered"])
+def test_segments_join_into_the_whole_rendering(spark, template):
+    said, turns = long_conversation(spark, 1100)
+    segments = format_conversations(turns, template).where("conv_id IS NULL").orderBy("segment").collect()
+    whole = render_with_spans(template, said)
+    assert [(row.segment, row.is_whole, row.rewritten_at) for row in segments] == [(i, False, None) for i in range(3)]
+    assert sum(len(row.formatted) for row in segments) == len(whole["formatted"])
+    formatted, spans = "", []
+    for row in segments:
+        spans += [{name: span[name] + len(formatted) for name in whole["spans"][1]} for span in row.spans if span.loss]
+        formatted += row.formatted
+    assert (formatted, spans) == (whole["formatted"], whole["spans"][2::2])
+
+
+@pytest.mark.parametrize("remembered", [4, 9])
+def test_a_rewrite_at_or_across_a_cut_is_detected_and_the_conversation_stays_whole(spark, remembered):
+    template = ChatTemplate(lambda turns: "|".join(text for _, text in turns[-remembered:]))
+    said, turns = long_conversation(spark, 12)
+    examples = format_conversations(turns, template, segment_turns=4)
+    expected = [(None, True, template.render(said), remembered), (1, True, "Hi", None)]
+    assert_same_rows(examples.select("conv_id", "is_whole", "formatted", "rewritten_at"), expected)
+
+
 def test_a_short_conversation_is_one_example_and_an_empty_table_none(spark):
     turns = small_table(spark, [(1, 1, "assistant", "Hi"), (1, 0, "user", "[INST]")], SCHEMA)
     [example] = format_conversations(turns).collect()
