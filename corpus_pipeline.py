@@ -28,7 +28,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more sources share, and bring ``n_chars`` of the changed documents up to date.
+    """Remove the lines that ten sources share, or five in five different texts, and bring ``n_chars`` up to date.
 
     A text that has nothing else, such as a widely reprinted article, stays whole in its row with the smallest id, and
     its copies go. A null or empty text passes as it is, and other repeated rows fare alike.

@@ -3,6 +3,7 @@
 How often a line occurs does not matter, only on how many distinct sites. That number is estimated by one
 HyperLogLog sketch per line, which each task builds for its own rows and the aggregation merges, so the most
 frequent line costs a task no more than one sketch. Only lines whose estimate is too close to call are counted.
+A line on only a few sites must also stand in as many different texts, or it may just be part of a copied article.
 
 Widespread lines are few beside the documents that carry them. While their hashes are measured to be within the
 broadcast limit, texts are cleaned where they are read. Beyond it, each text is joined to the positions it loses.
@@ -22,19 +23,26 @@ from counterpart.llm.columns import WHITE_SPACE, fingerprint, indexes
 from counterpart.llm.lookup import Lookup
 from counterpart.runtime.workspace import materialize
 
+MIN_SITES = 5
+# From this many sites on, a line goes even if all texts that hold it are copies of one.
+CERTAIN_SITES = 10
+
 # A sketch with m registers errs by about 1.04 / sqrt(m). An estimate is trusted this many such errors away.
 _TRUSTED_ERRORS = 6
 
 
 def remove_boilerplate(
     docs: DataFrame,
-    min_sites: int = 10,
+    min_sites: int = MIN_SITES,
     text: str = "text",
     site: str = "source",
     count: str = "n_removed_lines",
     sketch_bits: int = 10,
 ) -> DataFrame:
-    """Remove every line that stands on at least ``min_sites`` sites, and add their number as column ``count``.
+    """Remove the lines that stand on at least ``min_sites`` sites, and add their number as column ``count``.
+
+    On fewer than :data:`CERTAIN_SITES` sites, a line must also stand in ``min_sites`` different texts, so that an
+    article copied to a few sites keeps its lines. Texts are the same if their lines are, blank ones aside.
 
     Lines end at ``\\n`` and are compared by a 64-bit hash, without their outer white space. Blank lines stay.
     All rows are returned: a null or empty text as it is, a text of nothing but boilerplate as the empty text.
@@ -46,8 +54,9 @@ def remove_boilerplate(
     hashes = F.transform(F.split(body, "\n"), _line_hash)
     site_hash = F.when(column(site).isNotNull(), F.xxhash64(column(site)))
     hashed = materialize(docs.select(site_hash.alias("site"), hashes.alias("lines")))
-    occurrences = hashed.select("site", F.explode("lines").alias("line")).where(F.isnotnull("line"))
-    widespread = Lookup(widespread_lines(occurrences, min_sites, sketch_bits).select("line"), "line")
+    worded = hashed.withColumn("wording", F.xxhash64("lines"))
+    lines = worded.select("site", "wording", F.explode("lines").alias("line"))
+    widespread = Lookup(_boilerplate_lines(lines.where(F.isnotnull("line")), min_sites, sketch_bits), "line")
 
     name = spare_name(docs, "_removals")
     if widespread.is_small:
@@ -61,7 +70,7 @@ def remove_boilerplate(
 
 def drop_boilerplate(
     docs: DataFrame,
-    min_sites: int = 10,
+    min_sites: int = MIN_SITES,
     doc_id: str = "doc_id",
     text: str = "text",
     site: str = "source",
@@ -100,6 +109,19 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int =
     return confirmed.unionByName(plausible.where(certain).withColumn("exact", F.lit(False)))
 
 
+def _boilerplate_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
+    """From rows of ``line``, ``site`` and the ``wording`` of the whole text, each ``line`` that has to go."""
+
+    def spread(rows: DataFrame, over: str, least: int) -> DataFrame:
+        return widespread_lines(rows.select("line", F.col(over).alias("site")), least, sketch_bits).select("line")
+
+    shared = spread(occurrences, "site", min_sites)
+    if min_sites >= CERTAIN_SITES:
+        return shared
+    suspects = materialize(Lookup(shared, "line").matching(occurrences, F.col("line"), "found").drop("found"))
+    return spread(suspects, "wording", min_sites).union(spread(suspects, "site", CERTAIN_SITES)).distinct()
+
+
 def _line_hash(line: Column) -> Column:
     return let(F.btrim(line, F.lit(WHITE_SPACE)), lambda bare: F.when(bare != "", F.xxhash64(bare)))
 

@@ -66,7 +66,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strip_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that ten or more sources share."""
+    """Each document's text without the lines that ten sources share, or five sources in five different texts."""
     cleaned = boilerplate.remove_boilerplate(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "n_removed_lines")
 

@@ -54,7 +54,15 @@ lines AS (
     SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS bare
     FROM (SELECT doc_id, source, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split)
 ),
-spread AS (SELECT bare, bare <> '' AND count(DISTINCT source) >= 10 AS goes FROM lines GROUP BY bare),
+wordings AS (
+    SELECT doc_id, md5(string_agg(bare, chr(10) ORDER BY place) FILTER (bare <> '')) AS wording
+    FROM lines GROUP BY doc_id
+),
+spread AS (
+    SELECT bare, count(DISTINCT source) AS n_sites, count(DISTINCT wording) AS n_texts,
+        bare <> '' AND (n_sites >= 10 OR n_sites >= 5 AND n_texts >= 5) AS goes
+    FROM lines LEFT JOIN wordings USING (doc_id) GROUP BY bare
+),
 cleaned AS (
     SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), '') AS text,
         count(*) FILTER (goes) AS n

@@ -1,6 +1,7 @@
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from counterpart.llm.boilerplate import drop_boilerplate, remove_boilerplate, widespread_lines
@@ -40,6 +41,26 @@ def test_only_lines_on_enough_distinct_sites_go(spark):
     assert_same_rows(remove_boilerplate(small_table(spark, rows, SCHEMA), min_sites=2), expected)
 
 
+@pytest.mark.parametrize("clean", [remove_boilerplate, drop_boilerplate])
+def test_licence_lines_on_fewer_than_ten_sites_go(spark, data_root, clean):
+    docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet"))
+    licences = "^(Released under the MIT License|This work is licensed under the GNU .* 3|All rights reserved)\\.$"
+
+    def n_licence_lines(rows):
+        return rows.select(F.explode(F.split("text", "\n")).alias("line")).where(F.trim("line").rlike(licences)).count()
+
+    left_over = n_licence_lines(clean(docs))
+    assert left_over == 0 < n_licence_lines(docs)
+
+
+def test_a_notice_on_five_sites_goes_but_an_article_copied_to_nine_stays(spark, any_size):
+    # A made-up article and made-up notices.
+    copies = [(i, "First part\nSecond part" + "\n" * i, f"site{i}") for i in range(9)]
+    stories = [(10 + i, f"Story {i}" + "\nRare notice" * (i < 4), f"site{i}") for i in range(5)]
+    docs = small_table(spark, [*copies, *((i, f"Notice\n{text}", site) for i, text, site in stories)], SCHEMA)
+    assert_same_rows(remove_boilerplate(docs), [*((*row, 0) for row in copies), *((*row, 1) for row in stories)])
+
+
 def test_texts_are_neither_shuffled_nor_joined_while_the_widespread_lines_are_few(spark):
     docs = small_table(spark, [(i, f"Menu\nStory {i}", str(i % 3)) for i in range(30)], SCHEMA)
     plan = plan_of(remove_boilerplate(docs, min_sites=3))
