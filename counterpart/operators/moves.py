@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from counterpart.functions.names import column, other_columns, quote, quote_all
 from counterpart.operators.pairing import IN_LEFT, IN_RIGHT, LEFT_ROW, RIGHT_ROW
 from counterpart.operators.skew import find_hot_keys, look_up
-from counterpart.runtime.workspace import broadcast_if_small, keep_for_next_pass
+from counterpart.runtime.workspace import broadcast_if_small, keep_for_next_pass, materialize
 
 
 def resolve_moves(moves: DataFrame) -> DataFrame:
@@ -20,6 +20,9 @@ def resolve_moves(moves: DataFrame) -> DataFrame:
     Every pass lets each open path jump to where its target has already got, which doubles its reach:
     a chain of n moves takes about log2(n) passes. As long as an open path has an end, the shortest such
     path closes in the next pass, so a pass that closes none leaves only circular ones.
+
+    The passes' paths are returned as one table. Spark would repeat a semi or anti join, with all the work behind
+    its other side, for each part of a union, and run all those copies in the same few tasks.
     """
     latest = moves.groupBy("old_id").agg(F.max_by("new_id", F.struct("moved_at", "move_id")).alias("new_id"))
     target = F.coalesce("new_id", "old_id")
@@ -36,12 +39,13 @@ def resolve_moves(moves: DataFrame) -> DataFrame:
         paths, n_open = _keep_and_count_open(_jump(paths.where("NOT closed"), n_open, known))
 
     is_closed = F.col("closed")
-    return reduce(DataFrame.union, closed, paths).select(
+    resolved = reduce(DataFrame.union, closed, paths).select(
         "old_id",
         F.when(is_closed, F.col("target")).alias("final_id"),
         F.when(is_closed, F.col("hops")).cast("int").alias("hops"),
         (~is_closed).alias("circular"),
     )
+    return materialize(resolved)
 
 
 def _keep_and_count_open(paths: DataFrame) -> tuple[DataFrame, int]:

@@ -12,6 +12,7 @@ from counterpart.operators.fingerprints import without_identical_keys
 from counterpart.operators.keys import near_miss_keys
 from counterpart.operators.pairing import pair_with_trusted
 from counterpart.operators.patches import sync_patch
+from counterpart.plans.sign_off import sign_off
 from counterpart.queries import accounts, exports, postings, products
 from counterpart.runtime.workspace import BROADCAST_BYTES_SETTING, broadcast_if_small, materialize, small_table, store
 from counterpart.sources.tables import DividedCopy
@@ -39,6 +40,15 @@ def plan_of(spark, capsys):
         yield explain
 
 
+@pytest.fixture
+def checkpointed_plans(spark, plan_of, monkeypatch) -> list[str]:
+    """Collects the plan of every DataFrame that is checkpointed during the test."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    return plans
+
+
 @pytest.mark.parametrize(
     "job, shuffles",
     [
@@ -138,3 +148,13 @@ def test_a_key_with_many_spellings_is_joined_by_many_tasks(spark, as_if_large):
 
 def test_the_manifest_is_not_read_by_one_task(spark, data_root, plan_of):
     assert "Coalesce" not in plan_of(exports.read_manifest(spark, str(data_root / "sf0.001")))
+
+
+def test_a_sign_off_looks_for_lost_keys_once_however_long_the_chains_of_moves_are(spark, tmp_path, checkpointed_plans):
+    left, right = (small_table(spark, [(key, "a"), (20, "b")], "k bigint, v string") for key in (0, 8))
+    fixes = small_table(spark, [(1, "upsert", 1, 20, "c")], "fix_id int, op string, issued_at int, k bigint, v string")
+    moves = spark.range(8).selectExpr("id AS move_id", "id AS old_id", "id + 1 AS new_id", "0 AS moved_at")
+    reviews = small_table(spark, [(1, 20, 2, "defect")], "review_id int, k bigint, reviewed_at int, verdict string")
+    statuses = sign_off(left, right, "k", fixes, moves, reviews, str(tmp_path)).statuses
+    assert_same_rows(statuses, [(0, 8, "SAME", 0), (20, 20, "CHANGED", 1)])
+    assert max(plan.count("LeftSemi") for plan in checkpointed_plans) == 1
