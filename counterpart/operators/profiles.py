@@ -11,7 +11,8 @@ from counterpart.functions.names import column, none_null, quote_all
 from counterpart.functions.rules import STANDARD
 from counterpart.operators.cells import column_entry
 from counterpart.operators.sides import IS_LEFT, count_by, rows_per_side, stack, sum_or_zero
-from counterpart.runtime.workspace import keep_and_measure, small_table
+from counterpart.runtime import storage
+from counterpart.runtime.workspace import keep_and_measure, materialize, store, temporary_folder
 
 _SIDES = ("left", "right")
 
@@ -53,29 +54,29 @@ def rank_candidate_keys(left: DataFrame, right: DataFrame, names: Sequence[str],
 
     ``left_unique`` and ``right_unique`` count the values without nulls that a side has exactly once, and
     ``n_pairable`` those that both have exactly once. Rows that agree in all the columns, as most left and
-    right rows do, are merged first; that halves the one large shuffle that all candidates share. Texts travel as
-    128-bit digests.
+    right rows do, are merged first and stored. Every candidate is then counted by a branch of its own, which reads
+    its columns alone, so no task holds more values than it has read rows. Texts travel as 128-bit digests.
     """
     digests = {name: F.unhex(F.md5(column(name))) for name in names if dict(left.dtypes)[name] == "string"}
     left, right = left.withColumns(digests), right.withColumns(digests)
     candidates = [chosen for width in range(1, max_width + 1) for chosen in combinations(names, width)]
-    # Spark numbers a grouping set by the columns that it leaves out, the first column being the highest bit.
-    bits = {name: 1 << place for place, name in enumerate(reversed(names))}
-    numbered = [(sum(bits[name] for name in names if name not in chosen), ",".join(chosen)) for chosen in candidates]
-    null_bits = sum(F.when(F.isnull(column(name)), bit).otherwise(0) for name, bit in bits.items())
+    with temporary_folder(left.sparkSession, "candidates") as folder:
+        merged = store(count_by(left, right, names), storage.join(folder, "merged"))
+        scored = materialize(reduce(DataFrame.union, (_unique_values(merged, chosen) for chosen in candidates)))
+    return scored.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n_pairable"), "key_columns")))
+
 
-    grouped = count_by(left, right, names).groupingSets([quote_all(chosen) for chosen in candidates], *quote_all(names))
+def _unique_values(merged: DataFrame, chosen: Sequence[str]) -> DataFrame:
+    """One row with a candidate's three counts, from rows that each stand for ``left_rows`` and ``right_rows``."""
     sums = [F.sum(f"{side}_rows").alias(f"{side}_rows") for side in _SIDES]
-    values = grouped.agg(F.grouping_id().alias("_candidate"), *sums).where(null_bits == F.col("_candidate"))
+    values = merged.where(none_null(chosen)).groupBy(*quote_all(chosen)).agg(*sums)
     once_left, once_right = F.col("left_rows") == 1, F.col("right_rows") == 1
-    measured = values.groupBy("_candidate").agg(
+    return values.agg(
+        F.lit(",".join(chosen)).alias("key_columns"),
         F.count_if(once_left).alias("left_unique"),
         F.count_if(once_right).alias("right_unique"),
         F.count_if(once_left & once_right).alias("n_pairable"),
     )
-    listed = small_table(left.sparkSession, numbered, "_candidate bigint, key_columns string")
-    scored = listed.join(measured, "_candidate", "left").drop("_candidate").fillna(0)
-    return scored.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n_pairable"), "key_columns")))
 
 
 def best_key(left: DataFrame, right: DataFrame, names: Sequence[str]) -> list[str]:

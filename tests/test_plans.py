@@ -12,6 +12,7 @@ from counterpart.operators.fingerprints import without_identical_keys
 from counterpart.operators.keys import near_miss_keys
 from counterpart.operators.pairing import pair_with_trusted
 from counterpart.operators.patches import sync_patch
+from counterpart.operators.profiles import rank_candidate_keys
 from counterpart.plans.sign_off import sign_off
 from counterpart.queries import accounts, exports, postings, products
 from counterpart.runtime.workspace import BROADCAST_BYTES_SETTING, broadcast_if_small, materialize, small_table, store
@@ -158,3 +159,13 @@ def test_a_sign_off_looks_for_lost_keys_once_however_long_the_chains_of_moves_ar
     statuses = sign_off(left, right, "k", fixes, moves, reviews, str(tmp_path)).statuses
     assert_same_rows(statuses, [(0, 8, "SAME", 0), (20, 20, "CHANGED", 1)])
     assert max(plan.count("LeftSemi") for plan in checkpointed_plans) == 1
+
+
+def test_no_task_holds_the_values_of_several_candidate_keys(spark, plan_of, checkpointed_plans):
+    left = [(1, 0.0, "x"), (1, float("nan"), "y"), (2, None, "y"), (3, 5.0, "z"), (3, 5.0, "z")]
+    right = [(1, -0.0, "X"), (1, float("nan"), "y"), (2, None, "y"), (3, 5.0, "z")]
+    sides = (small_table(spark, rows, "a int, b double, c string") for rows in (left, right))
+    ranked = rank_candidate_keys(*sides, ["a", "b", "c"])
+    scores = [("a,b", 2, 3, 2), ("a,c", 3, 4, 2), ("b", 2, 3, 2), ("a", 1, 2, 1), ("b,c", 2, 3, 1), ("c", 1, 2, 0)]
+    assert_same_rows(ranked, [(*score, rank) for rank, score in enumerate(scores, start=1)])
+    assert not re.search("Expand|Generate", "".join([*checkpointed_plans, plan_of(ranked)]))
